@@ -1,0 +1,68 @@
+"""Fitting with MLlib, for trees that are shallow relative to the number of rows."""
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.models.trees.binning import BINS, MAX_BINS
+from shelfcast.models.trees.nodes import make_leaves
+from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
+from shelfcast.sources.scratch import scratch_folder
+
+# Settings that MLlib's trees have no counterpart for.
+UNSUPPORTED = ("min_samples_split", "leaf_penalty")
+
+
+def fit_trees(
+    binned: DataFrame, settings: ForestSettings | BoostingSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit binned rows with a ``label`` and return the trees as (nodes, roots)."""
+    examples = binned.select(array_to_vector(F.col(BINS)).alias("features"), "label")
+    model = _estimator(settings).fit(examples)
+    # The saved model is the public way to reach the nodes.
+    path = f"{scratch_folder(binned.sparkSession, 'trees')}/model"
+    model.save(path)
+    saved = binned.sparkSession.read.parquet(f"{path}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.prediction",
+        "nodeData.rawCount",
+        "nodeData.leftChild",
+        "nodeData.rightChild",
+        "nodeData.split.featureIndex",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+    )
+    table = saved.toArrow().to_pandas().sort_values(["tree", "id"], ignore_index=True)
+
+    weights = np.array(model.treeWeights)[table["tree"]]
+    nodes = make_leaves(table["prediction"] * weights, table["rawCount"])
+    roots, splits = np.flatnonzero(table["id"] == 0), table[table["leftChild"] >= 0]
+    children = roots[splits["tree"], None] + splits[["leftChild", "rightChild"]].to_numpy()
+    # Listing the roots and then each pair of children puts siblings side by side.
+    order = np.concatenate([roots, children.ravel()])
+    place = np.argsort(order)
+    nodes["feature"][splits.index] = splits["featureIndex"]
+    nodes["threshold"][splits.index] = np.floor(splits["threshold"])
+    nodes["jump"][splits.index] = place[children[:, 0]] - place[splits.index]
+    return nodes[order], np.arange(len(roots))
+
+
+def _estimator(settings: ForestSettings | BoostingSettings):
+    shared = {"maxDepth": settings.max_depth, "maxBins": MAX_BINS, "seed": settings.seed}
+    if isinstance(settings, ForestSettings):
+        return RandomForestRegressor(
+            numTrees=settings.n_estimators,
+            minInstancesPerNode=settings.min_samples_leaf,
+            featureSubsetStrategy="all",
+            **shared,
+        )
+    return GBTRegressor(
+        maxIter=settings.rounds,
+        # MLlib fits each tree to twice the residual.
+        stepSize=settings.eta / 2,
+        subsamplingRate=settings.subsample,
+        featureSubsetStrategy=str(float(settings.colsample)),
+        **shared,
+    )

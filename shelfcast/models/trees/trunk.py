@@ -1,0 +1,91 @@
+"""The splits that all trees of an ensemble share. They cut the input space into regions."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelfcast.models.batches import to_matrix
+from shelfcast.models.trees.binning import BINS
+from shelfcast.models.trees.nodes import find_leaves, make_leaves
+
+# Where it can, a trunk split leaves at least this share of a node's cells on each side.
+BALANCE = 0.45
+
+
+class Trunk:
+    """A tree whose leaves, numbered in node order, are the regions."""
+
+    def __init__(self, spark: SparkSession, nodes: np.ndarray):
+        self.nodes = nodes
+        self.leaves = np.flatnonzero(nodes["jump"] == 0)
+        self._shared = spark.sparkContext.broadcast((nodes, self.leaves))
+
+    def region(self) -> Column:
+        """The region of each binned row."""
+        shared = self._shared
+
+        @F.arrow_udf("int")
+        def find_region(bins: pa.Array) -> pa.Array:
+            nodes, leaves = shared.value
+            (reached,) = find_leaves(nodes, [0], to_matrix(bins))
+            return pa.array(np.searchsorted(leaves, reached), pa.int32())
+
+        return find_region(BINS)
+
+    def depths(self) -> np.ndarray:
+        """The number of splits above each region."""
+        depths, level = [], 1
+        while level:
+            first = len(depths)
+            depths += [depths[-1] + 1 if depths else 0] * level
+            level = 2 * np.count_nonzero(self.nodes["jump"][first : first + level])
+        return np.array(depths)[self.leaves]
+
+
+def grow_trunk(cells: DataFrame, least_depth: int, capacity: int) -> Trunk:
+    """Split for ``least_depth`` levels, then until no region has more than ``capacity`` cells.
+
+    Each level is one pass over the cells that returns one row per split. Cells are distinct, so
+    any two can be separated and no value is too common to fit.
+    """
+    nodes, open_nodes, depth = make_leaves(np.zeros(1)), np.array([0]), 0
+    while len(open_nodes):
+        trunk = Trunk(cells.sparkSession, nodes)
+        regions = pa.table({"region": np.searchsorted(trunk.leaves, open_nodes)})
+        wanted = F.broadcast(cells.sparkSession.createDataFrame(regions))
+        routed = cells.withColumn("region", trunk.region()).join(wanted, "region", "left_semi")
+        splits = _best_splits(routed).toArrow().sort_by("region").to_pandas()
+
+        parents = trunk.leaves[splits["region"]]
+        children = len(nodes) + np.arange(2 * len(parents))
+        nodes = np.concatenate([nodes, make_leaves(np.zeros(len(children)))])
+        nodes["feature"][parents] = splits["feature"]
+        nodes["threshold"][parents] = splits["threshold"]
+        nodes["jump"][parents] = children[::2] - parents
+        depth += 1
+        sizes = splits[["left_cells", "right_cells"]].to_numpy().ravel()
+        open_nodes = children[sizes > (1 if depth < least_depth else capacity)]
+    return Trunk(cells.sparkSession, nodes)
+
+
+def _best_splits(cells: DataFrame) -> DataFrame:
+    """Per region, the balanced split that removes the most squared error."""
+    histogram = (
+        cells.select("region", "rows", "total", F.posexplode(BINS).alias("feature", "threshold"))
+        .groupBy("region", "feature", "threshold")
+        .agg(F.count("*").alias("cells"), F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+    )
+    by_bin = Window.partitionBy("region", "feature").orderBy("threshold")
+    whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides = {}
+    for name in ("cells", "rows", "total"):
+        sides[f"left_{name}"] = F.sum(name).over(by_bin)
+        sides[f"right_{name}"] = F.sum(name).over(whole) - F.sum(name).over(by_bin)
+    candidates = histogram.repartition("region").withColumns(sides).where("right_cells > 0")
+
+    smaller_share = F.expr("least(left_cells, right_cells) / (left_cells + right_cells)")
+    fit = F.pow("left_total", 2) / F.col("left_rows") + F.pow("right_total", 2) / F.col("right_rows")
+    preference = F.struct(F.least(smaller_share, F.lit(BALANCE)), fit, "feature", "threshold")
+    best = F.max_by(F.struct("feature", "threshold", "left_cells", "right_cells"), preference)
+    return candidates.groupBy("region").agg(best.alias("best")).select("region", "best.*")
