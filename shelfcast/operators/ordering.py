@@ -60,7 +60,7 @@ def running_total(frame: DataFrame, group: str, order: str, weight: str) -> Data
         (F.sum("subtotal").over(whole_group.orderBy(_SLICE)) - F.col("subtotal")).alias("_before"),
         F.sum("subtotal").over(whole_group).alias("group_total"),
     )
-    inside = F.sum(weight).over(Window.partitionBy("_piece").orderBy(order))
+    inside = F.sum(weight).over(Window.partitionBy("_piece").orderBy(*ascending([order])))
     return (
         sliced.withColumn("_piece", F.struct(_SLICE, group))
         .join(offsets, "_piece")

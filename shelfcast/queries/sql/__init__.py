@@ -1,8 +1,8 @@
 """What the exact queries return, stated plainly in DuckDB SQL. The tests compare the two.
 
 Each file is one SELECT over the input tables. A first line ``-- uses: a, b`` names other files
-that it reads as tables. ``@number(x)``, ``@whole(x)`` and ``@day(x)`` stand for the rules by
-which text is read.
+that it reads as tables, and ``-- in a: b stands in for c`` gives one of them another input.
+``@number(x)``, ``@whole(x)`` and ``@day(x)`` stand for the rules by which text is read.
 """
 
 import re
@@ -40,6 +40,8 @@ def _gather(name: str, selects: dict[str, str]) -> None:
     if uses := re.match(r"-- uses: (.*)", text):
         for used in uses[1].split(", "):
             _gather(used, selects)
+    for reader, new, old in re.findall(r"-- in (\w+): (\w+) stands in for (\w+)", text):
+        selects[reader] = selects[reader].replace(old, new)
     selects[name] = re.sub(
         r"@(\w+)\((\w+)\)", lambda call: _READERS[call[1]].replace("#", call[2]), text
     )
