@@ -5,10 +5,11 @@ import pyarrow as pa
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One matrix row per list. There must be at least one."""
+    """One matrix row per list."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -8,7 +8,7 @@ an ensemble share their first few splits here, the *trunk* (Gieseke and Igel, 20
 2. ``trunk`` finds the shared splits from Spark SQL histograms. Its leaves are *regions* of
    bounded size, and one shuffle brings each region's rows together.
 3. Rows of one region never influence the subtrees of another, in any tree or boosting round, so
-   each task grows its part of all trees without further exchange (``growing``).
+   each task grows its part of all trees without further exchange (``regions``).
 
 With very many rows, the trunk would use up the depth of shallow trees. ``training`` then hands
 the fit to MLlib (``mllib``), which is at its best on small models of large data.

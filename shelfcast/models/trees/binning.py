@@ -1,11 +1,15 @@
 """Quantile bins of the model inputs."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.models.batches import to_lists, to_matrix
+
 BINS = "_bins"
 MAX_BINS = 256
 
@@ -22,33 +26,32 @@ def single_precision(value: Column) -> Column:
 def quantile_edges(rows: DataFrame, inputs: Sequence[str]) -> Edges:
     """Inner bin edges per input.
 
-    They are exact quantiles of the rows with the least hash. Unlike a sketch, that gives the same
-    edges under any partitioning.
+    They are exact quantiles of a bounded probe, the distinct rows with the least hash. Unlike a
+    sketch, that gives the same edges under any partitioning, and copies of a row do not crowd it.
     """
     values = rows.select(*(single_precision(F.col(name)).alias(name) for name in inputs))
-    shares = F.expr(f"transform(sequence(1, {MAX_BINS - 1}), place -> place / {MAX_BINS})")
-    probe = values.orderBy(F.xxhash64(*inputs)).limit(_ROWS_FOR_EDGES)
-    ordered = probe.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in inputs))
-
-    def edges(name: str) -> Column:
-        at_shares = F.transform(shares, lambda share: F.get(name, (share * F.size(name)).cast("int")))
-        return F.array_distinct(at_shares).alias(name)
-
-    found = ordered.select(*map(edges, inputs)).first().asDict()
-    return {name: [x for x in xs if abs(x) < float("inf")] or [0.0] for name, xs in found.items()}
+    probe = values.distinct().orderBy(F.xxhash64(*inputs)).limit(_ROWS_FOR_EDGES)
+    edge = f"step -> ordered[step * size(ordered) div {MAX_BINS}]"
+    quantiles = (
+        probe.unpivot([], None, "name", "value")
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list("value")).alias("ordered"))
+        .selectExpr("name", f"array_distinct(transform(sequence(1, {MAX_BINS - 1}), {edge}))")
+    )
+    found = dict(quantiles.collect())
+    return {name: list(filter(math.isfinite, found[name])) or [0.0] for name in inputs}
 
 
 def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
     """Add the array of each row's bin numbers. A missing input is an error."""
-    numbers = [f"_bin_{index}" for index in range(len(edges))]
-    bucketizer = Bucketizer(
-        splitsArray=[[-float("inf"), *inner, float("inf")] for inner in edges.values()],
-        inputCols=[f"{number}_value" for number in numbers],
-        outputCols=numbers,
-    )
-    values = {
-        column: F.coalesce(single_precision(F.col(name)), F.raise_error(f"{name} is null"))
-        for column, name in zip(bucketizer.getInputCols(), edges)
-    }
-    binned = bucketizer.transform(rows.withColumns(values))
-    return binned.select(*rows.columns, F.array(*numbers).cast("array<smallint>").alias(BINS))
+    inner_edges = [np.array(inner) for inner in edges.values()]
+
+    @F.arrow_udf("array<smallint>")
+    def find_bins(inputs: pa.Array) -> pa.Array:
+        values = to_matrix(inputs)
+        if np.isnan(values).any():
+            raise ValueError("a model input is missing")
+        bins = [np.searchsorted(*each, side="right") for each in zip(inner_edges, values.T)]
+        return to_lists(np.column_stack(bins).astype(np.int16))
+
+    return rows.withColumn(BINS, find_bins(F.array(*edges).cast("array<float>")))

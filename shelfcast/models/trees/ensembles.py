@@ -12,12 +12,11 @@ from shelfcast.models.batches import to_lists, to_matrix
 from shelfcast.models.trees.binning import BINS, Edges, with_bins
 from shelfcast.models.trees.nodes import NODE, sum_of_trees
 from shelfcast.models.trees.shapley import MAX_INPUTS, shapley_values
-from shelfcast.models.trees.trunk import Trunk
+from shelfcast.models.trees.trunk import LANE, REGION, ROWS_PER_LANE, Lanes, Trunk
 from shelfcast.session import task_count
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import TableStore
 
-BLOCK_SCHEMA = "region int, nodes binary, roots array<bigint>"
+BLOCK_SCHEMA = f"{REGION} int, nodes binary, roots array<bigint>"
 
 # The most nodes that a model held in one piece may have: 120 MB.
 COMPACT_NODES = 8_000_000
@@ -28,7 +27,7 @@ _NO_REGION = -1
 def to_block(region: int, nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     """Some trees as one row of ``BLOCK_SCHEMA``."""
     return pa.record_batch(
-        {"region": pa.array([region], pa.int32()), "nodes": [nodes.tobytes()], "roots": [roots]}
+        {REGION: pa.array([region], pa.int32()), "nodes": [nodes.tobytes()], "roots": [roots]}
     )
 
 
@@ -135,34 +134,21 @@ class RegionalEnsemble:
         self.encoding, self.trunk, self.blocks = encoding, trunk, blocks
 
     def transform(
-        self, rows: DataFrame, output: str = "prediction", rows_per_task: int = 200_000
+        self, rows: DataFrame, output: str = "prediction", rows_per_lane: int = ROWS_PER_LANE
     ) -> DataFrame:
-        """Add the prediction as column ``output``, by bringing rows to their region's subtrees.
-
-        A crowded region is salted into several lanes that each get a copy of its subtrees.
-        """
-        routed = with_bins(rows, self.encoding.edges).withColumn("_region", self.trunk.region())
-        routed = materialize(routed)
-        lanes = F.ceil(F.count("*") / rows_per_task).alias("_lanes")
-        # One row per region, so it is smaller than the trunk.
-        crowding = F.broadcast(routed.groupBy("_region").agg(lanes))
-        salted = routed.join(crowding, "_region").withColumn(
-            "_lane", F.pmod(F.xxhash64(*rows.columns), "_lanes")
-        )
-        copies = self.blocks.join(crowding.toDF("region", "lanes"), "region").withColumn(
-            "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        )
+        """Add the prediction as column ``output``, by bringing rows to their region's subtrees."""
+        lanes = Lanes(self.trunk, with_bins(rows, self.encoding.edges), rows_per_lane)
         columns = rows.columns
 
         def score(lane: pa.Table, blocks: pa.Table) -> pa.Table:
-            total = np.zeros(len(lane))
-            for index in range(len(blocks) if len(lane) else 0):
+            bins, total = to_matrix(lane[BINS]), np.zeros(len(lane))
+            for index in range(len(blocks)):
                 (block,) = blocks.slice(index, 1).to_pylist()
-                total += sum_of_trees(*from_block(block), to_matrix(lane[BINS]))
+                total += sum_of_trees(*from_block(block), bins)
             return lane.select(columns).append_column(output, pa.array(total))
 
-        schema = StructType([*routed.select(*columns).schema, StructField(output, DoubleType())])
-        paired = salted.groupBy("_region", "_lane").cogroup(copies.groupBy("region", "lane"))
+        schema = StructType([*lanes.rows.select(*columns).schema, StructField(output, DoubleType())])
+        paired = lanes.rows.groupBy(LANE).cogroup(lanes.copied(self.blocks).groupBy(LANE))
         summed = paired.applyInArrow(score, schema)
         return summed.withColumn(output, self.encoding.prediction(F.col(output)))
 
@@ -172,7 +158,7 @@ class RegionalEnsemble:
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "RegionalEnsemble":
-        blocks, is_trunk = store.read(name), F.col("region") == _NO_REGION
+        blocks, is_trunk = store.read(name), F.col(REGION) == _NO_REGION
         nodes, _ = from_block(blocks.where(is_trunk).first())
         encoding = Encoding(**store.properties(name)["encoding"])
         return cls(encoding, Trunk(store.spark, nodes), blocks.where(~is_trunk))

@@ -1,15 +1,15 @@
 """What one task does with its region: grow the part of every tree that lies below the trunk."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.models.trees.nodes import find_leaves, make_leaves
+from shelfcast.models.trees.histograms import ROUNDING, Histograms
+from shelfcast.models.trees.nodes import find_leaves, join, make_leaves
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
 
-_SAMPLES_AT_ONCE = 16_384
-_ROUNDING = 1e-12
+_SAMPLES_AT_ONCE = 8192
 
 
 class Cells(NamedTuple):
@@ -28,12 +28,26 @@ class Limits(NamedTuple):
     rows_per_leaf: int = 1
     leaf_penalty: float = 0.0
 
+    def value(self, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What a leaf predicts, from the label total and the number of its rows."""
+        return total / (np.maximum(weight, 1) + self.leaf_penalty)
+
+    def fit(self, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The squared error that such a leaf removes."""
+        return total * self.value(total, weight)
+
+    def merit(self, totals: Sequence[np.ndarray], weights: Sequence[np.ndarray]) -> np.ndarray:
+        """The fit of a split's left and right side together; 0 if either is too small."""
+        both = self.fit(totals[0], weights[0]) + self.fit(totals[1], weights[1])
+        return both * (np.minimum(*weights) >= self.rows_per_leaf)
+
 
 def grow_forest(
     cells: Cells, settings: ForestSettings, depth: int | None, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of (nodes, roots) that together hold one subtree per tree of the forest."""
-    limits = Limits(depth, settings.min_samples_split or 2, settings.min_samples_leaf)
+    rows_to_split = max(settings.min_samples_split or 0, 2 * settings.min_samples_leaf)
+    limits = Limits(depth, rows_to_split, settings.min_samples_leaf)
     total = cells.rows.sum()
     trees_at_once = max(1, _SAMPLES_AT_ONCE // len(cells.rows))
     for first in range(0, settings.n_estimators, trees_at_once):
@@ -64,80 +78,38 @@ def grow_boosted(
         nodes["rows"] = np.bincount(leaves, cells.rows, len(nodes))
         residuals -= nodes["value"][leaves]
         trees.append(nodes)
-    yield np.concatenate(trees), np.cumsum([0, *map(len, trees[:-1])])
-
+    yield join(trees), np.cumsum([0, *map(len, trees[:-1])])
 
-def grow(sample: Cells, node: np.ndarray, limits: Limits, random: np.random.Generator) -> np.ndarray:
-    """Grow trees level by level; ``node`` gives each sampled cell's root, counted from 0.
 
-    A slot is one occupied histogram entry: a bin of an input in a node. Slots stay sorted in that
-    nesting, so running sums give the left side of every possible split. Splitting moves the rows
-    that go right into a second copy of the slots, which keeps the order without sorting.
-    """
-    inputs, width, count = sample.bins.shape[1], int(sample.bins.max()) + 1, node[-1] + 1
+def grow(
+    sample: Cells, node: np.ndarray, limits: Limits, random: np.random.Generator
+) -> np.ndarray:
+    """Grow trees level by level; ``node`` gives each sampled cell's root, counted from 0."""
     weight, total = sample.rows.astype(float), sample.rows * sample.labels
-    slots = (node[:, None] * inputs + np.arange(inputs)) * width + sample.bins
-    histogram, slot_bin = np.divmod(np.arange(count * inputs * width, dtype=np.int32), width)
-    place, levels = np.arange(count), []
-
-    def score(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return sums * sums / (np.maximum(weights, 1) + limits.leaf_penalty)
-
-    while count:
-        node_weight, node_total = np.bincount(node, weight), np.bincount(node, total)
-        level = make_leaves(np.zeros(count))
-        level["value"][place] = node_total / (node_weight + limits.leaf_penalty)
-        levels.append(level)
+    levels = [make_leaves(limits.value(np.bincount(node, total), np.bincount(node, weight)))]
+    if limits.depth == 0:
+        return levels[0]
+    histograms, places = Histograms(sample.bins, node), np.arange(len(levels[0]))
+    while count := len(places):
+        feature, threshold, right = histograms.best_splits(node, weight, total, limits.merit, random)
+        child = node + right * count
+        cells, weights, totals = (
+            np.bincount(child, values, 2 * count).reshape(2, count) for values in (None, weight, total)
+        )
+        unsplit = limits.fit(totals.sum(axis=0), weights.sum(axis=0))
+        splits = limits.merit(totals, weights) > unsplit * (1 + ROUNDING)
+        splits &= weights.sum(axis=0) >= limits.rows_to_split
+
+        level, parents, first_child = levels[-1], places[splits], 2 * (np.cumsum(splits) - 1)
+        level["feature"][parents], level["threshold"][parents] = feature[splits], threshold[splits]
+        level["jump"][parents] = len(level) - parents + first_child[splits]
+        levels.append(make_leaves(limits.value(totals.T[splits], weights.T[splits]).ravel()))
         if len(levels) - 1 == limits.depth:
             break
 
-        slot_weight = np.bincount(slots.ravel(), weight.repeat(inputs))
-        used = np.flatnonzero(slot_weight > 0)
-        slot_total = np.bincount(slots.ravel(), total.repeat(inputs))[used]
-        histogram, slot_bin = histogram[used], slot_bin[used]
-        lengths = np.bincount(histogram)
-        left_weight, right_weight = _sides(slot_weight[used], lengths)
-        left_total, right_total = _sides(slot_total, lengths)
-        scores = score(left_total, left_weight) + score(right_total, right_weight)
-        scores *= np.minimum(left_weight, right_weight) >= limits.rows_per_leaf
-
-        best = _best_slots(scores, lengths.reshape(count, inputs).sum(axis=1), random)
-        splits = scores[best] > score(node_total, node_weight) * (1 + _ROUNDING)
-        splits &= node_weight >= limits.rows_to_split
-        chosen, parents = best[splits], place[splits]
-        pairs = np.arange(len(chosen))
-        level["feature"][parents] = histogram[chosen] % inputs
-        level["threshold"][parents] = (slot_bin[chosen] + slot_bin[chosen + 1]) // 2
-        level["jump"][parents] = count - parents + 2 * pairs
-
-        renumbered = np.empty(len(slot_weight), np.intp)
-        renumbered[used] = np.arange(len(used))
-        going_on = np.flatnonzero(splits[node])
-        node, weight, total = node[going_on], weight[going_on], total[going_on]
-        slots = renumbered[slots.take(going_on, 0)]
-        right = slots[np.arange(len(node)), (histogram[best] % inputs)[node]] > best[node]
-        slots += (right * len(used))[:, None]
-        pair = np.cumsum(splits) - 1
-        node = pair[node] + right * len(pairs)
-        moved = (pair[:, None] * inputs + np.arange(inputs)).astype(np.int32).repeat(lengths)
-        histogram = np.concatenate([moved, moved + len(pairs) * inputs])
-        slot_bin = np.concatenate([slot_bin, slot_bin])
-        place, count = np.concatenate([2 * pairs, 2 * pairs + 1]), 2 * len(pairs)
-    return np.concatenate(levels)
-
-
-def _sides(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Within runs of the given lengths: the sum up to and including each value, and after it."""
-    running = np.cumsum(values)
-    ends = running[np.cumsum(lengths) - 1]
-    starts = np.concatenate([[0], ends[:-1]])
-    return running - starts.repeat(lengths), ends.repeat(lengths) - running
-
-
-def _best_slots(scores: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The top score's index in each run. Ties are drawn by lot, so that no input is favored."""
-    ends = np.cumsum(lengths)
-    top = np.maximum.reduceat(scores, ends - lengths)
-    tied = np.flatnonzero(scores >= (top * (1 - _ROUNDING)).repeat(lengths))
-    first, last = np.searchsorted(tied, ends - lengths), np.searchsorted(tied, ends)
-    return tied[first + (random.random(len(first)) * (last - first)).astype(np.intp)]
+        still_open = (splits & (cells > 1) & (weights >= limits.rows_to_split)).ravel()
+        kept = np.flatnonzero(still_open[child])
+        histograms.descend(kept, right[kept], still_open)
+        node, weight, total = (np.cumsum(still_open) - 1)[child[kept]], weight[kept], total[kept]
+        places = np.concatenate([first_child, first_child + 1])[still_open]
+    return join(levels)

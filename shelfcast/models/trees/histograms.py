@@ -1,0 +1,79 @@
+"""Split search for all open nodes of a level at once."""
+
+from collections.abc import Callable
+
+import numpy as np
+
+# Merits closer than this share are taken as equal.
+ROUNDING = 1e-12
+
+
+class Histograms:
+    """One sparse histogram per open node and input.
+
+    A slot is an occupied bin of one histogram. Slots stay sorted by node, input and bin, so
+    running sums give both sides of every possible split, and the work shrinks with the rows
+    however many nodes there are.
+    """
+
+    def __init__(self, bins: np.ndarray, node: np.ndarray):
+        inputs, width, count = bins.shape[1], int(bins.max()) + 1, node[-1] + 1
+        self._slots = np.arange(inputs)[:, None] * width + node * (inputs * width)
+        self._slots += bins.T
+        self._bins = np.tile(np.arange(width, dtype=np.int16), count * inputs)
+        self._ends = np.arange(1, count * inputs + 1).reshape(count, inputs) * width
+
+    def best_splits(
+        self,
+        node: np.ndarray,
+        weight: np.ndarray,
+        total: np.ndarray,
+        merit: Callable,
+        random: np.random.Generator,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best input and threshold, and whether that sends each cell to the right."""
+        weights = self._sum_per_slot(weight)
+        used = np.flatnonzero(weights > 0)
+        renumbered = np.zeros(len(weights) + 1, np.intp)
+        np.cumsum(weights > 0, out=renumbered[1:])
+        self._slots, self._ends = renumbered.take(self._slots), renumbered.take(self._ends)
+        self._bins = self._bins.take(used)
+
+        merits = merit(self._sides(self._sum_per_slot(total)), self._sides(weights.take(used)))
+        best = _best_in_each_run(merits, self._ends[:, -1], random)
+        feature = (self._ends <= best[:, None]).sum(axis=1)
+        threshold = (self._bins[best] + self._bins.take(best + 1, mode="clip")) // 2
+        own_slot = self._slots.take(feature[node] * len(node) + np.arange(len(node)))
+        return feature, threshold, own_slot > best[node]
+
+    def descend(self, kept: np.ndarray, right: np.ndarray, still_open: np.ndarray) -> None:
+        """Go on to the open children, which are listed as all left ones, then all right ones.
+
+        Cells that go right move into a second copy of the slots, so no sorting is needed.
+        """
+        self._slots = self._slots.take(kept, axis=1)
+        self._slots += right * len(self._bins)
+        self._ends = np.concatenate([self._ends, self._ends + len(self._bins)])[still_open]
+        self._bins = np.concatenate([self._bins, self._bins])
+
+    def _sum_per_slot(self, values: np.ndarray) -> np.ndarray:
+        per_input = np.concatenate([values] * len(self._slots))
+        return np.bincount(self._slots.ravel(), per_input, len(self._bins))
+
+    def _sides(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Within each histogram: the sum up to and including each slot, and the sum after it."""
+        bounds = np.concatenate([[0], self._ends.ravel()])
+        running = np.zeros(len(values) + 1)
+        np.cumsum(values, out=running[1:])
+        at_bounds, lengths = running[bounds], bounds[1:] - bounds[:-1]
+        before, through = at_bounds[:-1].repeat(lengths), at_bounds[1:].repeat(lengths)
+        return running[1:] - before, through - running[1:]
+
+
+def _best_in_each_run(merits: np.ndarray, ends: np.ndarray, random: np.random.Generator):
+    """The index of each run's top merit. Ties are drawn by lot, so that no input is favored."""
+    starts = np.concatenate([[0], ends[:-1]])
+    top = np.maximum.reduceat(merits, starts)
+    tied = np.flatnonzero(merits >= (top * (1 - ROUNDING)).repeat(ends - starts))
+    first, last = tied.searchsorted(starts), tied.searchsorted(ends)
+    return tied[first + (random.random(len(first)) * (last - first)).astype(np.intp)]

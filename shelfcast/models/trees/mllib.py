@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.trees.binning import BINS, MAX_BINS
 from shelfcast.models.trees.nodes import make_leaves
-from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
+from shelfcast.models.trees.settings import ForestSettings, Settings
 from shelfcast.sources.scratch import scratch_folder
 
 # Settings that MLlib's trees have no counterpart for.
 UNSUPPORTED = ("min_samples_split", "leaf_penalty")
 
 
-def fit_trees(
-    binned: DataFrame, settings: ForestSettings | BoostingSettings
-) -> tuple[np.ndarray, np.ndarray]:
+def fit_trees(binned: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """Fit binned rows with a ``label`` and return the trees as (nodes, roots)."""
     examples = binned.select(array_to_vector(F.col(BINS)).alias("features"), "label")
     model = _estimator(settings).fit(examples)
@@ -49,7 +47,7 @@ def fit_trees(
     return nodes[order], np.arange(len(roots))
 
 
-def _estimator(settings: ForestSettings | BoostingSettings):
+def _estimator(settings: Settings):
     shared = {"maxDepth": settings.max_depth, "maxBins": MAX_BINS, "seed": settings.seed}
     if isinstance(settings, ForestSettings):
         return RandomForestRegressor(

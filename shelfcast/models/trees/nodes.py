@@ -1,5 +1,7 @@
 """Regression trees over binned inputs, as flat arrays that tasks can evaluate in bulk."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # A row goes right if its bin of ``feature`` exceeds ``threshold``. The left child lies ``jump``
@@ -19,6 +21,11 @@ def make_leaves(values: np.ndarray, rows: np.ndarray | float = 0.0) -> np.ndarra
     return nodes
 
 
+def join(blocks: Sequence[np.ndarray]) -> np.ndarray:
+    """Blocks of nodes end to end. Joining their bytes is far quicker than joining field by field."""
+    return np.concatenate([block.view(np.uint8) for block in blocks]).view(NODE)
+
+
 def find_leaves(nodes: np.ndarray, roots: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``bins`` reaches from each root, shaped (roots, rows)."""
     feature, threshold, jump = nodes["feature"], nodes["threshold"], nodes["jump"]

@@ -1,0 +1,94 @@
+"""The Spark jobs that grow subtrees, with one region to a task."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.models.batches import to_matrix
+from shelfcast.models.trees.binning import BINS
+from shelfcast.models.trees.ensembles import BLOCK_SCHEMA, from_block, to_block
+from shelfcast.models.trees.growing import Cells, grow_boosted, grow_forest
+from shelfcast.models.trees.nodes import join, sum_of_trees
+from shelfcast.models.trees.settings import ForestSettings, Settings
+from shelfcast.models.trees.trunk import LANE, REGION, Lanes, Trunk
+
+
+def least_own_depth(max_depth: int) -> int:
+    """Levels that each tree keeps below the trunk, even if a deep forest then exceeds its limit."""
+    return math.ceil(max_depth / 3)
+
+
+def _grower(trunk: Trunk, settings: Settings) -> Callable[[pa.Table], Iterator[tuple]]:
+    """The work on one region's cells. It is seeded per region, so a retried task repeats it."""
+    depths = trunk.depths()
+    first_region_at_depth = np.searchsorted(depths, np.arange(depths.max() + 1))
+    grow = grow_forest if isinstance(settings, ForestSettings) else grow_boosted
+
+    def grow_region(table: pa.Table) -> Iterator[tuple]:
+        region = table[REGION][0].as_py()
+        table = table.take(np.lexsort(to_matrix(table[BINS]).T))
+        rows = table["rows"].to_numpy()
+        cells = Cells(to_matrix(table[BINS]), rows, table["total"].to_numpy() / rows)
+        depth = settings.max_depth
+        if depth is not None:
+            shared = np.searchsorted(first_region_at_depth, region, side="right") - 1
+            depth = max(depth - shared, least_own_depth(depth))
+        return grow(cells, settings, depth, np.random.default_rng([settings.seed, region]))
+
+    return grow_region
+
+
+def grow_blocks(trunk: Trunk, cells: DataFrame, settings: Settings) -> DataFrame:
+    """All subtrees, as rows of ``BLOCK_SCHEMA``."""
+    grow_region = _grower(trunk, settings)
+
+    def emit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        for block in grow_region(table):
+            yield to_block(table[REGION][0].as_py(), *block)
+
+    placed = trunk.route(cells).repartitionById(len(trunk.leaves), REGION)
+    return placed.mapInArrow(emit_blocks, BLOCK_SCHEMA)
+
+
+def graft(trunk: Trunk, blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Whole trees of a compact model: per round, the trunk with subtrees in place of its leaves."""
+    subtrees = [from_block(row) for row in sorted(blocks.collect(), key=lambda row: row[REGION])]
+    roots = np.arange(len(subtrees[0][1])) * len(trunk.nodes)
+    nodes = join([trunk.nodes] * len(roots) + [part for part, _ in subtrees])
+    start = len(roots) * len(trunk.nodes)
+    for leaf, (part, part_roots) in zip(trunk.leaves, subtrees, strict=True):
+        tops, sockets = part[part_roots], roots + leaf
+        tops["jump"] += (start + part_roots - sockets) * (tops["jump"] != 0)
+        nodes[sockets] = tops
+        start += len(part)
+    return nodes, roots
+
+
+def pair_up(trunk: Trunk, cells: DataFrame, held_out: DataFrame, rows_per_lane: int) -> DataFrame:
+    """Binned rows with an ``actual``, in one partition per lane with their region's cells."""
+    lanes = Lanes(trunk, held_out, rows_per_lane)
+    together = lanes.copied(trunk.route(cells)).unionByName(lanes.rows, allowMissingColumns=True)
+    return together.repartitionById(lanes.count, LANE)
+
+
+def grow_and_score(trunk: Trunk, paired: DataFrame, settings: Settings) -> DataFrame:
+    """``actual`` and ``leaf_sum`` of each held-out row. The subtrees never leave their task.
+
+    A forest is a hundred times the size of its training rows, so this is what makes trials cheap.
+    """
+    grow_region = _grower(trunk, settings)
+
+    def score_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        held_out = table.filter(table["rows"].is_null())
+        if len(held_out):
+            bins, cells = to_matrix(held_out[BINS]), table.filter(table["rows"].is_valid())
+            leaf_sum = sum(sum_of_trees(*block, bins) for block in grow_region(cells))
+            yield from pa.table({"actual": held_out["actual"], "leaf_sum": leaf_sum}).to_batches()
+
+    return paired.mapInArrow(score_lane, "actual double, leaf_sum double")

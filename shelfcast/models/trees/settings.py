@@ -13,6 +13,10 @@ class ForestSettings:
     min_samples_leaf: int = 1
     seed: int = 42
 
+    @property
+    def trees(self) -> int:
+        return self.n_estimators
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -29,3 +33,10 @@ class BoostingSettings:
     colsample: float = 0.8
     leaf_penalty: float | None = 1.0
     seed: int = 42
+
+    @property
+    def trees(self) -> int:
+        return self.rounds
+
+
+Settings = ForestSettings | BoostingSettings

@@ -2,34 +2,27 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.batches import to_matrix
-from shelfcast.models.trees import mllib
+from shelfcast.functions.statistics import rmse
+from shelfcast.models.trees import mllib, regions
 from shelfcast.models.trees.binning import BINS, quantile_edges, single_precision, with_bins
 from shelfcast.models.trees.ensembles import (
-    BLOCK_SCHEMA,
     COMPACT_NODES,
     CompactEnsemble,
     Encoding,
     RegionalEnsemble,
-    from_block,
-    to_block,
 )
-from shelfcast.models.trees.growing import Cells, grow_boosted, grow_forest
-from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
-from shelfcast.models.trees.trunk import Trunk, grow_trunk
+from shelfcast.models.trees.settings import BoostingSettings, ForestSettings, Settings
+from shelfcast.models.trees.trunk import ROWS_PER_LANE, Trunk, grow_trunk
 from shelfcast.schemas import LABEL, MODEL_INPUTS
 from shelfcast.sources.scratch import materialize
 
-Settings = ForestSettings | BoostingSettings
-
 # Beyond about this many regions they grow instead, which bounds the broadcast trunk.
 _MOST_REGIONS = 1 << 20
 
@@ -47,10 +40,7 @@ BOOSTING_LAYOUT = Layout(least_depth=2, capacity=1_000_000)
 
 
 class TreeTrainer:
-    """Training rows, prepared once for any number of fits, also from several threads.
-
-    The rows must be complete and not empty. Use it in a ``with`` block to release its caches.
-    """
+    """Complete training rows, prepared once for any number of fits, also from several threads."""
 
     def __init__(
         self,
@@ -60,111 +50,100 @@ class TreeTrainer:
         forest_layout: Layout = FOREST_LAYOUT,
         boosting_layout: Layout = BOOSTING_LAYOUT,
     ):
-        self.spark = rows.sparkSession
+        self.spark, self.label = rows.sparkSession, label
         summary = rows.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first()
         self.row_count, mean, *self._bounds = summary
         if not self.row_count:
             raise ValueError("there are no rows to train on")
-        self._edges = quantile_edges(rows, inputs)
+        self.edges = quantile_edges(rows, inputs)
         # Leaves hold distances from the mean, in units of a power of two near the largest label.
         self._unit = 2.0 ** math.frexp(max(map(abs, self._bounds)))[1]
         self._mean = float(np.float32(mean / self._unit)) * self._unit
         target = single_precision(F.col(label) / self._unit) - self._mean / self._unit
-        self._binned = with_bins(rows, self._edges).select(BINS, target.alias("label"))
+        self._binned = with_bins(rows, self.edges).select(BINS, target.alias("label"))
         merged = F.count("*").alias("rows"), F.sum("label").alias("total")
-        self._cells = materialize(self._binned.groupBy(BINS).agg(*merged))
+        self.cells = materialize(self._binned.groupBy(BINS).agg(*merged))
         self._layouts = {ForestSettings: forest_layout, BoostingSettings: boosting_layout}
-        self._regions: dict[Layout, tuple[Trunk, DataFrame]] = {}
-        self._locks = {layout: threading.Lock() for layout in self._layouts.values()}
-
-    def __enter__(self) -> "TreeTrainer":
-        return self
-
-    def __exit__(self, *failure) -> None:
-        for _, cells in self._regions.values():
-            cells.unpersist()
+        self._locks = {kind: threading.Lock() for kind in self._layouts}
+        self._trunks: dict[type, Trunk] = {}
 
     def fit(self, settings: Settings) -> CompactEnsemble | RegionalEnsemble:
-        """Fit one ensemble. Equal rows and settings give an equal model."""
-        is_forest = isinstance(settings, ForestSettings)
-        if is_forest:
-            factor = self._unit / settings.n_estimators
-            encoding = Encoding(self._edges, self._mean, factor, self._bounds)
-        elif _is_compact(settings):
-            encoding = Encoding(self._edges, self._mean, self._unit)
-        else:
-            raise ValueError("boosted trees this many and this deep are too large to broadcast")
-
+        """Fit one ensemble."""
+        encoding = self.encoding(settings)
         if self.needs_mllib(settings):
             return CompactEnsemble(self.spark, encoding, *mllib.fit_trees(self._binned, settings))
-        trunk, cells = self._regions_for(settings)
-        blocks = _grow_regions(trunk, cells, settings, grow_forest if is_forest else grow_boosted)
-        if is_forest:
-            return RegionalEnsemble(encoding, trunk, blocks)
-        return CompactEnsemble(self.spark, encoding, *_graft(trunk, blocks))
+        trunk = self.trunk(settings)
+        blocks = regions.grow_blocks(trunk, self.cells, settings)
+        if isinstance(settings, BoostingSettings) and _is_compact(settings):
+            return CompactEnsemble(self.spark, encoding, *regions.graft(trunk, blocks))
+        return RegionalEnsemble(encoding, trunk, blocks)
+
+    def encoding(self, settings: Settings) -> Encoding:
+        """A forest averages its trees and stays within the labels' range; boosting adds them."""
+        if isinstance(settings, ForestSettings):
+            return Encoding(self.edges, self._mean, self._unit / settings.trees, self._bounds)
+        return Encoding(self.edges, self._mean, self._unit)
+
+    def trunk(self, settings: Settings) -> Trunk:
+        """The trunk for this kind of model, grown on first use."""
+        kind = type(settings)
+        with self._locks[kind]:
+            if kind not in self._trunks:
+                least_depth, capacity = self._layouts[kind]
+                capacity = max(capacity, self.row_count // _MOST_REGIONS)
+                self._trunks[kind] = grow_trunk(self.cells, least_depth, capacity)
+            return self._trunks[kind]
 
     def needs_mllib(self, settings: Settings) -> bool:
         """Whether a trunk would take over two thirds of the depth of a model that MLlib can hold."""
         if not _is_compact(settings):
             return False
-        allowed = settings.max_depth - _least_own_depth(settings.max_depth)
-        if self.row_count > self._layouts[type(settings)].capacity << allowed:
-            return True
-        trunk, _ = self._regions_for(settings)
-        return bool(trunk.depths().max() > allowed)
-
-    def _regions_for(self, settings: Settings) -> tuple[Trunk, DataFrame]:
-        """The trunk for this kind of model, and the cells with one region per partition."""
-        layout = self._layouts[type(settings)]
-        with self._locks[layout]:
-            if layout not in self._regions:
-                capacity = max(layout.capacity, self.row_count // _MOST_REGIONS)
-                trunk = grow_trunk(self._cells, layout.least_depth, capacity)
-                routed = self._cells.withColumn("region", trunk.region())
-                placed = routed.repartitionById(len(trunk.leaves), "region").persist()
-                self._regions[layout] = trunk, placed
-            return self._regions[layout]
+        allowed = settings.max_depth - regions.least_own_depth(settings.max_depth)
+        too_many = self.row_count > self._layouts[type(settings)].capacity << allowed
+        return too_many or bool(self.trunk(settings).depths().max() > allowed)
 
 
 def _is_compact(settings: Settings) -> bool:
-    trees = settings.n_estimators if isinstance(settings, ForestSettings) else settings.rounds
-    return settings.max_depth is not None and trees << (settings.max_depth + 2) <= COMPACT_NODES
-
-
-def _least_own_depth(max_depth: int) -> int:
-    """Levels that each tree keeps below the trunk, even if a deep forest then exceeds its limit."""
-    return math.ceil(max_depth / 3)
-
-
-def _grow_regions(trunk: Trunk, cells: DataFrame, settings: Settings, grow: Callable) -> DataFrame:
-    """Blocks of subtrees. Draws are seeded per region, so a retried task repeats its work."""
-    first_region_at_depth = np.searchsorted(trunk.depths(), np.arange(trunk.depths().max() + 1))
-
-    def grow_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        region = table["region"][0].as_py()
-        table = table.take(np.lexsort(to_matrix(table[BINS]).T))
-        rows = table["rows"].to_numpy()
-        own = Cells(to_matrix(table[BINS]), rows, table["total"].to_numpy() / rows)
-        depth = settings.max_depth
-        if depth is not None:
-            shared = np.searchsorted(first_region_at_depth, region, side="right") - 1
-            depth = max(depth - shared, _least_own_depth(depth))
-        for block in grow(own, settings, depth, np.random.default_rng([settings.seed, region])):
-            yield to_block(region, *block)
-
-    return cells.mapInArrow(grow_region, BLOCK_SCHEMA)
-
-
-def _graft(trunk: Trunk, blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Whole trees of a compact model: per round, the trunk with subtrees in place of its leaves."""
-    subtrees = [from_block(row) for row in sorted(blocks.collect(), key=lambda row: row.region)]
-    roots = np.arange(len(subtrees[0][1])) * len(trunk.nodes)
-    nodes = np.concatenate([np.tile(trunk.nodes, len(roots)), *(part for part, _ in subtrees)])
-    start = len(roots) * len(trunk.nodes)
-    for leaf, (part, part_roots) in zip(trunk.leaves, subtrees, strict=True):
-        tops, sockets = part[part_roots], roots + leaf
-        tops["jump"] += (start + part_roots - sockets) * (tops["jump"] != 0)
-        nodes[sockets] = tops
-        start += len(part)
-    return nodes, roots
+    if settings.max_depth is None:
+        return False
+    return settings.trees << (settings.max_depth + 2) <= COMPACT_NODES
+
+
+class Holdout:
+    """Held-out rows, cached beside the training cells to measure many settings.
+
+    Use it in a ``with`` block to release the caches. It may be called from several threads.
+    """
+
+    def __init__(self, trainer: TreeTrainer, rows: DataFrame, rows_per_lane: int = ROWS_PER_LANE):
+        self._trainer, self._rows_per_lane = trainer, rows_per_lane
+        self._rows = rows.select(*trainer.edges, F.col(trainer.label).cast("double").alias("actual"))
+        self._locks = {kind: threading.Lock() for kind in (ForestSettings, BoostingSettings)}
+        self._paired: dict[type, DataFrame] = {}
+
+    def __enter__(self) -> "Holdout":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for paired in self._paired.values():
+            paired.unpersist()
+
+    def rmse(self, settings: Settings) -> float:
+        """The error on these rows of the model that ``TreeTrainer.fit`` gives for the settings."""
+        trainer = self._trainer
+        if trainer.needs_mllib(settings):
+            scored, prediction = trainer.fit(settings).transform(self._rows), F.col("prediction")
+        else:
+            scored = regions.grow_and_score(trainer.trunk(settings), self._pair_up(settings), settings)
+            prediction = trainer.encoding(settings).prediction(F.col("leaf_sum"))
+        return scored.agg(rmse(F.col("actual"), prediction)).first()[0]
+
+    def _pair_up(self, settings: Settings) -> DataFrame:
+        trainer, kind = self._trainer, type(settings)
+        with self._locks[kind]:
+            if kind not in self._paired:
+                trunk, binned = trainer.trunk(settings), with_bins(self._rows, trainer.edges)
+                held_out = binned.select(BINS, "actual")
+                paired = regions.pair_up(trunk, trainer.cells, held_out, self._rows_per_lane)
+                self._paired[kind] = paired.persist()
+            return self._paired[kind]

@@ -1,5 +1,7 @@
 """The splits that all trees of an ensemble share. They cut the input space into regions."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,22 +9,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.batches import to_matrix
 from shelfcast.models.trees.binning import BINS
-from shelfcast.models.trees.nodes import find_leaves, make_leaves
+from shelfcast.models.trees.nodes import find_leaves, join, make_leaves
+from shelfcast.sources.scratch import materialize
+
+REGION, LANE = "_region", "_lane"
+ROWS_PER_LANE = 500_000
 
 # Where it can, a trunk split leaves at least this share of a node's cells on each side.
-BALANCE = 0.45
+_BALANCE = 0.45
 
 
 class Trunk:
-    """A tree whose leaves, numbered in node order, are the regions."""
+    """A tree, stored level by level, whose leaves are the regions and are numbered in that order."""
 
     def __init__(self, spark: SparkSession, nodes: np.ndarray):
         self.nodes = nodes
         self.leaves = np.flatnonzero(nodes["jump"] == 0)
         self._shared = spark.sparkContext.broadcast((nodes, self.leaves))
 
-    def region(self) -> Column:
-        """The region of each binned row."""
+    def route(self, binned: DataFrame) -> DataFrame:
+        """Add the region of each row."""
         shared = self._shared
 
         @F.arrow_udf("int")
@@ -31,61 +37,85 @@ class Trunk:
             (reached,) = find_leaves(nodes, [0], to_matrix(bins))
             return pa.array(np.searchsorted(leaves, reached), pa.int32())
 
-        return find_region(BINS)
+        return binned.withColumn(REGION, find_region(BINS) if len(self.leaves) > 1 else F.lit(0))
 
     def depths(self) -> np.ndarray:
         """The number of splits above each region."""
-        depths, level = [], 1
-        while level:
-            first = len(depths)
-            depths += [depths[-1] + 1 if depths else 0] * level
-            level = 2 * np.count_nonzero(self.nodes["jump"][first : first + level])
-        return np.array(depths)[self.leaves]
+        sizes = [1]
+        while sizes[-1]:
+            level = self.nodes[sum(sizes[:-1]) : sum(sizes)]
+            sizes.append(2 * np.count_nonzero(level["jump"]))
+        return np.arange(len(sizes)).repeat(sizes)[self.leaves]
+
+
+class Lanes:
+    """Rows to be scored, divided by region into lanes of bounded size.
+
+    The trunk bounds training cells only. Any number of other rows may fall in one region, so a
+    crowded region is salted into several lanes, and whatever it needs is copied to each.
+    """
+
+    def __init__(self, trunk: Trunk, binned: DataFrame, rows_per_lane: int):
+        # The serial numbers are stored before use, so a retried task sees the same ones.
+        routed = materialize(trunk.route(binned).withColumn(LANE, F.monotonically_increasing_id()))
+        # One row per region, which is smaller than the trunk itself.
+        crowds = routed.groupBy(REGION).count().toArrow()
+        lanes = -(-crowds["count"].to_numpy() // rows_per_lane)
+        plan = pa.table({REGION: crowds[REGION], "_first": lanes.cumsum() - lanes, "_lanes": lanes})
+        self._plan = F.broadcast(binned.sparkSession.createDataFrame(plan))
+        self.count = int(lanes.sum())
+        self.rows = self._in_lanes(routed, F.pmod(F.xxhash64(LANE), "_lanes"))
+
+    def copied(self, per_region: DataFrame) -> DataFrame:
+        """Rows that have a region, once for each of its lanes."""
+        return self._in_lanes(per_region, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+
+    def _in_lanes(self, rows: DataFrame, offset: Column) -> DataFrame:
+        placed = rows.join(self._plan, REGION).withColumn(LANE, offset)
+        lane = (F.col("_first") + F.col(LANE)).cast("int")
+        return placed.withColumn(LANE, lane).drop("_first", "_lanes")
 
 
 def grow_trunk(cells: DataFrame, least_depth: int, capacity: int) -> Trunk:
     """Split for ``least_depth`` levels, then until no region has more than ``capacity`` cells.
 
-    Each level is one pass over the cells that returns one row per split. Cells are distinct, so
+    Each level is one pass over the cells that returns one row per region. Cells are distinct, so
     any two can be separated and no value is too common to fit.
     """
-    nodes, open_nodes, depth = make_leaves(np.zeros(1)), np.array([0]), 0
-    while len(open_nodes):
-        trunk = Trunk(cells.sparkSession, nodes)
-        regions = pa.table({"region": np.searchsorted(trunk.leaves, open_nodes)})
-        wanted = F.broadcast(cells.sparkSession.createDataFrame(regions))
-        routed = cells.withColumn("region", trunk.region()).join(wanted, "region", "left_semi")
-        splits = _best_splits(routed).toArrow().sort_by("region").to_pandas()
-
-        parents = trunk.leaves[splits["region"]]
-        children = len(nodes) + np.arange(2 * len(parents))
-        nodes = np.concatenate([nodes, make_leaves(np.zeros(len(children)))])
+    trunk = Trunk(cells.sparkSession, make_leaves(np.zeros(1)))
+    for depth in itertools.count(1):
+        splits = _best_splits(trunk.route(cells)).toArrow().sort_by(REGION).to_pandas()
+        if depth > least_depth:
+            splits = splits[splits["left_cells"] + splits["right_cells"] > capacity]
+        parents = trunk.leaves[splits[REGION]]
+        nodes = join([trunk.nodes, make_leaves(np.zeros(2 * len(parents)))])
         nodes["feature"][parents] = splits["feature"]
         nodes["threshold"][parents] = splits["threshold"]
-        nodes["jump"][parents] = children[::2] - parents
-        depth += 1
-        sizes = splits[["left_cells", "right_cells"]].to_numpy().ravel()
-        open_nodes = children[sizes > (1 if depth < least_depth else capacity)]
-    return Trunk(cells.sparkSession, nodes)
+        nodes["jump"][parents] = len(trunk.nodes) + 2 * np.arange(len(parents)) - parents
+        trunk = Trunk(cells.sparkSession, nodes)
+        largest = splits[["left_cells", "right_cells"]].to_numpy().max(initial=0)
+        if largest <= (capacity if depth >= least_depth else 1):
+            return trunk
 
 
 def _best_splits(cells: DataFrame) -> DataFrame:
     """Per region, the balanced split that removes the most squared error."""
+    sums = {"cells": F.count("*"), "rows": F.sum("rows"), "total": F.sum("total")}
     histogram = (
-        cells.select("region", "rows", "total", F.posexplode(BINS).alias("feature", "threshold"))
-        .groupBy("region", "feature", "threshold")
-        .agg(F.count("*").alias("cells"), F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        cells.select(REGION, "rows", "total", F.posexplode(BINS).alias("feature", "threshold"))
+        .groupBy(REGION, "feature", "threshold")
+        .agg(*(column.alias(name) for name, column in sums.items()))
     )
-    by_bin = Window.partitionBy("region", "feature").orderBy("threshold")
+    by_bin = Window.partitionBy(REGION, "feature").orderBy("threshold")
     whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sides = {}
-    for name in ("cells", "rows", "total"):
+    for name in sums:
         sides[f"left_{name}"] = F.sum(name).over(by_bin)
-        sides[f"right_{name}"] = F.sum(name).over(whole) - F.sum(name).over(by_bin)
-    candidates = histogram.repartition("region").withColumns(sides).where("right_cells > 0")
+        sides[f"right_{name}"] = F.sum(name).over(whole) - sides[f"left_{name}"]
+    candidates = histogram.repartition(REGION).withColumns(sides).where("right_cells > 0")
 
-    smaller_share = F.expr("least(left_cells, right_cells) / (left_cells + right_cells)")
-    fit = F.pow("left_total", 2) / F.col("left_rows") + F.pow("right_total", 2) / F.col("right_rows")
-    preference = F.struct(F.least(smaller_share, F.lit(BALANCE)), fit, "feature", "threshold")
+    balance = f"least(least(left_cells, right_cells) / (left_cells + right_cells), {_BALANCE})"
+    fit = "left_total * left_total / left_rows + right_total * right_total / right_rows"
+    preference = F.struct(F.expr(balance), F.expr(fit), "feature", "threshold")
     best = F.max_by(F.struct("feature", "threshold", "left_cells", "right_cells"), preference)
-    return candidates.groupBy("region").agg(best.alias("best")).select("region", "best.*")
+    return candidates.groupBy(REGION).agg(best.alias("best")).select(REGION, "best.*")

@@ -11,12 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.statistics import rmse
 from shelfcast.models.trees import mllib
-from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
-from shelfcast.models.trees.training import Settings, TreeTrainer
+from shelfcast.models.trees.settings import BoostingSettings, ForestSettings, Settings
+from shelfcast.models.trees.training import Holdout, TreeTrainer
 from shelfcast.operators.training_logs import best_trials, with_best_flag
-from shelfcast.schemas import LABEL
 from shelfcast.session import concurrently
 from shelfcast.sources.trial_log import TrialLog
 
@@ -132,9 +130,7 @@ def run_trials(
         params = study.propose(trial)
         if trainer.needs_mllib(study.settings(params)):
             params.update((name, None) for name in mllib.UNSUPPORTED if name in params)
-        scored = trainer.fit(study.settings(params)).transform(validation)
-        (error,) = scored.agg(rmse(F.col(LABEL), F.col("prediction"))).first()
-        trials.record(study.name, trial, params, error)
+        trials.record(study.name, trial, params, holdout.rmse(study.settings(params)))
 
     ours = F.col("study").isin([study.name for study in studies]) & (F.col("trial") < until)
     stored = set(map(tuple, trials.read().where(ours).select("study", "trial").collect()))
@@ -144,4 +140,5 @@ def run_trials(
         for study in studies
         if (study.name, trial) not in stored
     ]
-    concurrently(trainer.spark, waiting, threads)
+    with Holdout(trainer, validation) as holdout:
+        concurrently(trainer.spark, waiting, threads)

@@ -12,7 +12,7 @@ from shelfcast.operators.monthly import (
     one_row_per_store,
     with_month_value,
 )
-from shelfcast.operators.ordering import previous_known, sort_key
+from shelfcast.operators.ordering import previous_known
 from shelfcast.operators.timeseries import (
     lag_columns,
     last_known,
@@ -64,10 +64,9 @@ def opening_prices(rollups: Rollups) -> DataFrame:
         terms = F.struct(F.col(price).alias("opening_price"), series_key().alias("lent_by"))
         return F.when(F.col(price).isNotNull(), terms)
 
-    chained = previous_known(ends.withColumn("last", loan("last")), SERIES, "last", "above")
-    first_in_table = chained.dropna(subset="first").agg(F.min_by(loan("first"), sort_key(SERIES)))
-    opening = F.coalesce("above", first_in_table.scalar()).alias("opening")
-    return chained.select(series_key(), opening).select("series", "opening.*")
+    loans = ends.withColumns({end: loan(end) for end in ("first", "last")})
+    chained = previous_known(loans, SERIES, value="last", initial="first", name="opening")
+    return chained.select(series_key(), "opening.*")
 
 
 def monthly_features(

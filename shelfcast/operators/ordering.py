@@ -7,7 +7,7 @@ The slices are stored first, because Spark samples their bounds anew in every pl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.sources.scratch import materialize
@@ -20,7 +20,7 @@ def ascending(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def sort_key(columns: Sequence[str]) -> Column:
+def _sort_key(columns: Sequence[str]) -> Column:
     """One value that sorts as ``ascending`` does, for use in ``min_by`` and ``max_by``."""
     return F.struct(*(part for column in columns for part in (F.isnull(column), F.col(column))))
 
@@ -68,23 +68,29 @@ def running_total(frame: DataFrame, group: str, order: str, weight: str) -> Data
     )
 
 
-def previous_known(frame: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the nearest non-null ``value`` of any strictly earlier row as column ``name``."""
-    sliced = _slices(frame, order)
-    place_if_known = F.when(F.col(value).isNotNull(), sort_key(order))
-    earlier_slices = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(_SLICE)
-        .agg(F.max_by(value, place_if_known).alias(value))
-        .select(_SLICE, F.last(value, ignorenulls=True).over(earlier_slices).alias("_carried"))
-    )
-    earlier_rows = (
-        Window.partitionBy(_SLICE)
-        .orderBy(*ascending(order))
-        .rowsBetween(Window.unboundedPreceding, -1)
+def previous_known(
+    frame: DataFrame, order: Sequence[str], value: str, initial: str, name: str
+) -> DataFrame:
+    """Add the nearest non-null ``value`` of any strictly earlier row as column ``name``.
+
+    Rows that have none before them take the first non-null ``initial`` of the whole table.
+    """
+    sliced, place = _slices(frame, order), _sort_key(order)
+    ends = sliced.groupBy(_SLICE).agg(
+        F.max_by(value, F.when(F.isnotnull(value), place)).alias("_last"),
+        F.min_by(initial, F.when(F.isnotnull(initial), place)).alias("_first"),
     )
-    previous = F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), "_carried")
-    return sliced.join(F.broadcast(carried), _SLICE).select(*frame.columns, previous.alias(name))
+
+    def last_before(column: str, ordered: WindowSpec) -> Column:
+        return F.last(column, True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+    by_slice = Window.orderBy(_SLICE)
+    every_slice = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inherited = F.coalesce(last_before("_last", by_slice), F.first("_first", True).over(every_slice))
+    carried = ends.select(_SLICE, inherited.alias("_carried"))
+    inside = last_before(value, Window.partitionBy(_SLICE).orderBy(*ascending(order)))
+    joined = sliced.withColumn(name, inside).join(F.broadcast(carried), _SLICE)
+    return joined.select(*frame.columns, F.coalesce(name, "_carried").alias(name))
 
 
 def first_rows(frame: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:

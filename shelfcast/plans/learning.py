@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.statistics import rmse
 from shelfcast.models.lstm import LstmSettings, loss_curve, train_lstm
 from shelfcast.models.saved import Model, load_model
-from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
-from shelfcast.models.trees.training import Settings, TreeTrainer
+from shelfcast.models.trees.settings import BoostingSettings, ForestSettings, Settings
+from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.models.tuning import BOOSTING_STUDY, FOREST_STUDY, Study, run_trials
 from shelfcast.operators.evaluation import ensemble_mean
 from shelfcast.operators.scaling import value_ranges
@@ -44,6 +44,10 @@ class Recipe:
     boosting_study: Study = BOOSTING_STUDY
     trials_per_session: int = 20
 
+    def untuned_trees(self) -> dict[str, Settings]:
+        """Both tree models' settings by the name under which they are saved."""
+        return {FOREST: self.forest, BOOSTED: self.boosting}
+
     def studies(self, suffix: str = "") -> dict[str, Study]:
         """Both studies by the name under which their winner is saved."""
         return {FOREST + suffix: self.forest_study, BOOSTED + suffix: self.boosting_study}
@@ -53,20 +57,26 @@ def can_train(rows: DataFrame) -> bool:
     return not sides(rows)[0].isEmpty()
 
 
+def tree_trainer(rows: DataFrame) -> TreeTrainer:
+    """The train rows, prepared for fitting trees."""
+    return TreeTrainer(sides(rows)[0])
+
+
 def keep(workspace: Workspace, name: str, model: Model) -> Model:
     """Save a model and load it back."""
     model.save(workspace.models, name)
     return load_model(workspace.models, name)
 
 
-def fit_trees(workspace: Workspace, rows: DataFrame, models: Mapping[str, Settings]) -> list[Model]:
-    """Fit and keep tree ensembles, given by name, on the train rows."""
-    with TreeTrainer(sides(rows)[0]) as trainer:
+def fit_trees(
+    workspace: Workspace, trainer: TreeTrainer, models: Mapping[str, Settings]
+) -> list[Model]:
+    """Fit and keep tree ensembles, given by name."""
 
-        def fit(name: str) -> Model:
-            return keep(workspace, name, trainer.fit(models[name]))
+    def fit(name: str) -> Model:
+        return keep(workspace, name, trainer.fit(models[name]))
 
-        return concurrently(workspace.spark, [partial(fit, name) for name in models])
+    return concurrently(workspace.spark, [partial(fit, name) for name in models])
 
 
 def fit_network(
@@ -92,32 +102,33 @@ def fit_all(
     trees, network = concurrently(
         workspace.spark,
         [
-            lambda: fit_trees(workspace, rows, {FOREST: recipe.forest, BOOSTED: recipe.boosting}),
+            lambda: fit_trees(workspace, tree_trainer(rows), recipe.untuned_trees()),
             lambda: fit_network(workspace, rows, recipe.lstm, scale_on_all),
         ],
     )
     return [*trees, network]
 
 
-def tune(workspace: Workspace, rows: DataFrame, studies: Mapping[str, Study], until: int) -> None:
-    """Bring the studies up to ``until`` trials and keep each one's winner under its given name.
+def tune(
+    workspace: Workspace,
+    rows: DataFrame,
+    trainer: TreeTrainer,
+    studies: Mapping[str, Study],
+    until: int,
+) -> None:
+    """Bring the studies up to ``until`` trials and save each one's winner under its given name.
 
     A forest is refitted on the train rows. Boosted trees are refitted on all rows, so their later
     validation error flatters them; ``time_comparison`` gives errors free of that.
     """
-    train, validation = sides(rows)
-    with TreeTrainer(train) as trainer:
-        run_trials(list(studies.values()), trainer, validation, workspace.trials, until)
-
-        def refit(name: str) -> None:
-            settings = studies[name].best(workspace.trials).settings
-            if isinstance(settings, ForestSettings):
-                trainer.fit(settings).save(workspace.models, name)
-            else:
-                with TreeTrainer(rows) as on_all_rows:
-                    on_all_rows.fit(settings).save(workspace.models, name)
-
-        concurrently(workspace.spark, [partial(refit, name) for name in studies])
+    run_trials(list(studies.values()), trainer, sides(rows)[1], workspace.trials, until)
+
+    def refit(name: str) -> None:
+        settings = studies[name].best(workspace.trials).settings
+        chosen = trainer if isinstance(settings, ForestSettings) else TreeTrainer(rows)
+        chosen.fit(settings).save(workspace.models, name)
+
+    concurrently(workspace.spark, [partial(refit, name) for name in studies])
 
 
 def validation_predictions(model: Model, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.operators import evaluation, features, next_month
 from shelfcast.operators.splits import sides
 from shelfcast.plans import evaluation_stage, learning, time_comparison
-from shelfcast.plans.learning import Recipe, can_train
+from shelfcast.plans.learning import BOOSTED, FOREST, Recipe, can_train, fit_trees, tree_trainer
 from shelfcast.plans.workspace import Workspace
 from shelfcast.queries.features import model_rows, split_model_rows
 from shelfcast.queries.inputs import clean_tables
@@ -39,7 +39,7 @@ def stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted(workspace: Workspace, rows: DataFrame, recipe: Recipe) -> CompactEnsemble:
     """Fit, save and reload the untuned boosted trees."""
-    (model,) = learning.fit_trees(workspace, rows, {learning.BOOSTED: recipe.boosting})
+    (model,) = fit_trees(workspace, tree_trainer(rows), {BOOSTED: recipe.boosting})
     return model
 
 
@@ -48,7 +48,7 @@ def random_forest(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe())
     rows = stored_split(spark, data_dir)
     if not can_train(rows):
         return spark.createDataFrame([], _PREDICTED)
-    (model,) = learning.fit_trees(Workspace.temporary(spark), rows, {learning.FOREST: recipe.forest})
+    (model,) = fit_trees(Workspace.temporary(spark), tree_trainer(rows), {FOREST: recipe.forest})
     return learning.validation_predictions(model, rows)
 
 
@@ -128,6 +128,5 @@ def recursive_forecast(spark: SparkSession, data_dir: str, recipe: Recipe = Reci
     rows = materialize(features.model_rows(features.monthly_features(rollups, clean.stores)))
     if rows.isEmpty():
         return spark.createDataFrame([], _FORECAST)
-    with TreeTrainer(rows) as trainer:
-        model = trainer.fit(recipe.boosting)
-    return next_month.recursive_forecast(rollups.sales, rollups.oil, rollups.holidays, model.transform)
+    predict = TreeTrainer(rows).fit(recipe.boosting).transform
+    return next_month.recursive_forecast(rollups.sales, rollups.oil, rollups.holidays, predict)

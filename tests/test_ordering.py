@@ -40,8 +40,8 @@ def test_running_totals_restart_in_each_group(scattered):
 
 def test_values_are_carried_across_slices_that_have_none(scattered):
     values = [place if place in (3, 250, 305) else None for place in range(len(KEYS))]
-    carried = previous_known(shuffled(scattered, values), ["a", "b"], "value", "above")
-    expected = [None, *accumulate(values[:-1], lambda known, new: new or known)]
+    carried = previous_known(shuffled(scattered, values), ["a", "b"], "value", "value", "above")
+    expected = list(accumulate(values[:-1], lambda known, new: new or known, initial=3))
     assert [row[2] for row in tuples(carried, "a", "b", "above")] == expected
 
 

@@ -14,8 +14,8 @@ from shelfcast.models.trees.growing import Cells, Limits, grow, grow_boosted
 from shelfcast.models.trees.nodes import make_leaves, sum_of_trees
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
 from shelfcast.models.trees.shapley import shapley_values
-from shelfcast.models.trees.training import Layout, TreeTrainer
-from shelfcast.models.trees.trunk import grow_trunk
+from shelfcast.models.trees.training import Holdout, Layout, TreeTrainer
+from shelfcast.models.trees.trunk import REGION, grow_trunk
 from shelfcast.sources.scratch import materialize
 from tests.support import column
 
@@ -114,8 +114,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def trainer(rows):
-    with TreeTrainer(rows.where("id < 1200"), INPUTS) as prepared:
-        yield prepared
+    return TreeTrainer(rows.where("id < 1200"), INPUTS)
 
 
 def held_out_error(model, rows):
@@ -135,19 +134,28 @@ def test_models_learn_and_survive_saving(trainer, rows, workspace, settings):
 
 @pytest.mark.parametrize("settings", SMALL_MODELS)
 def test_fits_do_not_depend_on_row_order_or_partitions(scattered, trainer, rows, settings):
-    with TreeTrainer(rows.where("id < 1200").repartition(5), INPUTS) as other:
-        again = column(other.fit(settings).transform(rows), "prediction", "id")
+    other = TreeTrainer(rows.where("id < 1200").repartition(5), INPUTS)
+    again = column(other.fit(settings).transform(rows), "prediction", "id")
     assert again == column(trainer.fit(settings).transform(rows), "prediction", "id")
 
 
 def test_a_crowded_region_is_scored_in_lanes_without_losing_rows(trainer, rows):
     forest = trainer.fit(SMALL_MODELS[0])
     whole = column(forest.transform(rows), "prediction", "id")
-    assert column(forest.transform(rows, rows_per_task=40), "prediction", "id") == whole
+    assert column(forest.transform(rows, rows_per_lane=40), "prediction", "id") == whole
     low, high = rows.where("id < 1200").agg(F.min("sales"), F.max("sales")).first()
     assert low <= min(whole) and max(whole) <= high
 
 
+@pytest.mark.parametrize("settings", SMALL_MODELS)
+def test_a_trial_measures_the_model_that_a_fit_gives(trainer, rows, settings):
+    held_out = rows.where("id >= 1200")
+    scored = trainer.fit(settings).transform(held_out)
+    (expected,) = scored.selectExpr("sqrt(avg(pow(sales - prediction, 2)))").first()
+    with Holdout(trainer, held_out, rows_per_lane=2) as holdout:
+        assert holdout.rmse(settings) == pytest.approx(expected, rel=1e-12)
+
+
 def test_boosted_trees_keep_their_number_and_depth(trainer):
     model = trainer.fit(BoostingSettings(rounds=7, max_depth=3))
     assert [depth_below(model.nodes, root) for root in model.roots] == [3] * 7
@@ -158,7 +166,7 @@ def test_regions_stay_within_capacity(spark):
     columns = {BINS: list(bins), "rows": np.ones(len(bins), int), "total": bins[:, 0] * 1.0}
     cells = spark.createDataFrame(pa.table(columns))
     trunk = grow_trunk(cells, least_depth=1, capacity=100)
-    sizes = column(cells.groupBy(trunk.region().alias("region")).count(), "count", "region")
+    sizes = column(trunk.route(cells).groupBy(REGION).count(), "count", REGION)
     assert len(sizes) == len(trunk.leaves) and sum(sizes) == len(bins) and max(sizes) <= 100
 
 
@@ -167,9 +175,9 @@ def test_regions_stay_within_capacity(spark):
 )
 def test_mllib_takes_over_when_the_trunk_would_be_too_deep(rows, settings):
     tiny = Layout(least_depth=2, capacity=10)
-    with TreeTrainer(rows.where("id < 1200"), INPUTS, "sales", tiny, tiny) as trainer:
-        assert trainer.needs_mllib(settings)
-        model = trainer.fit(settings)
+    trainer = TreeTrainer(rows.where("id < 1200"), INPUTS, "sales", tiny, tiny)
+    assert trainer.needs_mllib(settings)
+    model = trainer.fit(settings)
     assert held_out_error(model, rows) < 0.2
     assert_attributions_add_up(model, rows)
 
@@ -190,7 +198,7 @@ def test_attributions_add_up_to_predictions(trainer, rows):
 @pytest.mark.parametrize("kept", ["id = 1", "id IN (0, 3, 6)"])
 def test_rows_that_cannot_be_split_give_their_mean(rows, kept):
     (mean,) = rows.where(kept).agg(F.avg("sales")).first()
-    with TreeTrainer(rows.where(kept), INPUTS) as trainer:
-        for settings in SMALL_MODELS:
-            predicted = column(trainer.fit(settings).transform(rows.limit(5)), "prediction", "id")
-            assert predicted == pytest.approx([mean] * 5, rel=1e-5)
+    trainer = TreeTrainer(rows.where(kept), INPUTS)
+    for settings in SMALL_MODELS:
+        predicted = column(trainer.fit(settings).transform(rows.limit(5)), "prediction", "id")
+        assert predicted == pytest.approx([mean] * 5, rel=1e-5)
