@@ -18,7 +18,7 @@ from shelfcast.sources.store import TableStore
 
 BLOCK_SCHEMA = f"{REGION} int, nodes binary, roots array<bigint>"
 
-# The most nodes that a model held in one piece may have: 120 MB.
+# The most nodes that a model held in one piece may have: 128 MB.
 COMPACT_NODES = 8_000_000
 
 _NO_REGION = -1

@@ -9,7 +9,9 @@ from shelfcast.models.trees.histograms import ROUNDING, Histograms
 from shelfcast.models.trees.nodes import find_leaves, join, make_leaves
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
 
-_SAMPLES_AT_ONCE = 8192
+_SAMPLES_AT_ONCE = 4096
+# Keeps an empty side from dividing by zero, and vanishes when added to any row count.
+_NEARLY_ZERO = 1e-30
 
 
 class Cells(NamedTuple):
@@ -30,7 +32,7 @@ class Limits(NamedTuple):
 
     def value(self, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """What a leaf predicts, from the label total and the number of its rows."""
-        return total / (np.maximum(weight, 1) + self.leaf_penalty)
+        return total / (weight + (self.leaf_penalty or _NEARLY_ZERO))
 
     def fit(self, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """The squared error that such a leaf removes."""
@@ -38,8 +40,10 @@ class Limits(NamedTuple):
 
     def merit(self, totals: Sequence[np.ndarray], weights: Sequence[np.ndarray]) -> np.ndarray:
         """The fit of a split's left and right side together; 0 if either is too small."""
-        both = self.fit(totals[0], weights[0]) + self.fit(totals[1], weights[1])
-        return both * (np.minimum(*weights) >= self.rows_per_leaf)
+        both = self.fit(totals[0], weights[0])
+        both += self.fit(totals[1], weights[1])
+        both *= np.minimum(*weights) >= self.rows_per_leaf
+        return both
 
 
 def grow_forest(

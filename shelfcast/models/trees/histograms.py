@@ -33,13 +33,15 @@ class Histograms:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best input and threshold, and whether that sends each cell to the right."""
         weights = self._sum_per_slot(weight)
-        used = np.flatnonzero(weights > 0)
-        renumbered = np.zeros(len(weights) + 1, np.intp)
-        np.cumsum(weights > 0, out=renumbered[1:])
-        self._slots, self._ends = renumbered.take(self._slots), renumbered.take(self._ends)
+        (used,) = (weights > 0).nonzero()
+        renumbered = np.empty(len(weights), np.intp)
+        renumbered[used] = np.arange(len(used))
+        self._slots, self._ends = renumbered.take(self._slots), used.searchsorted(self._ends)
         self._bins = self._bins.take(used)
 
-        merits = merit(self._sides(self._sum_per_slot(total)), self._sides(weights.take(used)))
+        lengths = np.ediff1d(self._ends, to_begin=self._ends[0, 0])
+        totals, weights = self._sum_per_slot(total), weights.take(used)
+        merits = merit(self._sides(totals, lengths), self._sides(weights, lengths))
         best = _best_in_each_run(merits, self._ends[:, -1], random)
         feature = (self._ends <= best[:, None]).sum(axis=1)
         threshold = (self._bins[best] + self._bins.take(best + 1, mode="clip")) // 2
@@ -60,14 +62,14 @@ class Histograms:
         per_input = np.concatenate([values] * len(self._slots))
         return np.bincount(self._slots.ravel(), per_input, len(self._bins))
 
-    def _sides(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sides(self, values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Within each histogram: the sum up to and including each slot, and the sum after it."""
-        bounds = np.concatenate([[0], self._ends.ravel()])
-        running = np.zeros(len(values) + 1)
-        np.cumsum(values, out=running[1:])
-        at_bounds, lengths = running[bounds], bounds[1:] - bounds[:-1]
-        before, through = at_bounds[:-1].repeat(lengths), at_bounds[1:].repeat(lengths)
-        return running[1:] - before, through - running[1:]
+        running = values.cumsum()
+        through = running.take(self._ends.ravel() - 1)
+        after = through.repeat(lengths)
+        after -= running
+        running[lengths[0] :] -= through[:-1].repeat(lengths[1:])
+        return running, after
 
 
 def _best_in_each_run(merits: np.ndarray, ends: np.ndarray, random: np.random.Generator):

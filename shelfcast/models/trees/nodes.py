@@ -8,7 +8,7 @@ import numpy as np
 # places on and the right one just behind it, so blocks of nodes can be joined end to end. A leaf
 # jumps 0 places and has a threshold that no bin exceeds. ``rows`` counts a leaf's training rows.
 NODE = np.dtype(
-    [("feature", "u1"), ("threshold", "<i2"), ("jump", "<i4"), ("value", "<f4"), ("rows", "<f4")]
+    [("feature", "<u2"), ("threshold", "<i2"), ("jump", "<i4"), ("value", "<f4"), ("rows", "<f4")]
 )
 LEAF_THRESHOLD = np.iinfo(np.int16).max
 
@@ -28,16 +28,18 @@ def join(blocks: Sequence[np.ndarray]) -> np.ndarray:
 
 def find_leaves(nodes: np.ndarray, roots: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``bins`` reaches from each root, shaped (roots, rows)."""
-    feature, threshold, jump = nodes["feature"], nodes["threshold"], nodes["jump"]
     flat = bins.ravel()
     reached = np.repeat(np.asarray(roots, np.intp), len(bins))
     row_start = np.tile(np.arange(len(bins)) * bins.shape[1], len(roots))
-    walking = np.arange(len(reached))
+    walking, at = np.arange(len(reached)), reached
     while len(walking):
-        at = reached[walking]
-        at += jump[at] + (flat[row_start[walking] + feature[at]] > threshold[at])
-        reached[walking] = at
-        walking = walking[jump[at] != 0]
+        node = nodes.take(at)
+        at = at + node["jump"] + (flat.take(row_start + node["feature"]) > node["threshold"])
+        # Leaves lead to themselves, so finished walks are set aside only once they are many.
+        (moved,) = (node["jump"] != 0).nonzero()
+        if len(moved) < len(walking) / 2:
+            reached[walking] = at
+            walking, at, row_start = walking[moved], at[moved], row_start[moved]
     return reached.reshape(len(roots), len(bins))
 
 

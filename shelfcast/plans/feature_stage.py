@@ -14,7 +14,7 @@ from shelfcast.session import concurrently
 from shelfcast.sources.exports import export_parquet_or_csv
 from shelfcast.sources.inputs import Sources
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.store import by_period
+from shelfcast.sources.store import by_year
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ MONTHLY_SALES = "monthly_sales"
 MONTHLY_TABLES = tuple(f"monthly_{name}" for name in Rollups._fields)
 
 # The two tables that revisions update. Most revisions are recent, so old years stay untouched.
-BY_YEAR = by_period("month", "year")
+BY_YEAR = by_year("month")
 
 
 def read_rollups(workspace: Workspace) -> Rollups:

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,30 @@ _PART = "_part"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {}, "csv": CSV_OPTIONS}
 
 
-def by_period(column: str, period: str) -> str:
-    """Partitioning by a date's ``month`` or ``year``, which suits changes that cluster in time."""
-    return f"coalesce(string(trunc({column}, '{period}')), 'undated')"
+class Partitioning(NamedTuple):
+    """A SQL expression that names each row's partition.
 
+    With ``gather``, rows are shuffled by partition before they are written. That pays when there
+    are many partitions, since otherwise every task writes a file to each of them.
+    """
 
-def by_hash(columns: Sequence[str], buckets: int) -> str:
-    """Partitioning into a fixed number of buckets of equal size."""
-    return f"string(pmod(xxhash64({', '.join(columns)}), {buckets}))"
+    expression: str
+    gather: bool = True
+
+
+def by_month(column: str) -> Partitioning:
+    """Partitions by a date's month, which suits changes that cluster in time."""
+    return Partitioning(f"coalesce(string(trunc({column}, 'month')), 'undated')")
+
+
+def by_year(column: str) -> Partitioning:
+    """Partitions by a date's year."""
+    return Partitioning(f"coalesce(string(year({column})), 'undated')", gather=False)
+
+
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """Partitions by a column's hash into a fixed number of buckets."""
+    return Partitioning(f"string(pmod(xxhash64({column}), {buckets}))")
 
 
 @dataclass(frozen=True)
@@ -45,7 +62,7 @@ class _Version:
 
     schema: dict
     file_format: str = "parquet"
-    partitioning: str | None = None
+    partitioning: Sequence | None = None
     folders: list[str] = field(default_factory=list)
     properties: dict = field(default_factory=dict)
 
@@ -107,13 +124,14 @@ class TableStore:
         partitioning = self._current(name).partitioning
         if partitioning is None:
             raise ValueError(f"table {name} is not partitioned")
-        return {row[0] for row in rows.selectExpr(partitioning).distinct().collect()}
+        labels = rows.selectExpr(Partitioning(*partitioning).expression).distinct()
+        return {label for (label,) in labels.collect()}
 
     def replace(
         self,
         name: str,
         rows: DataFrame,
-        partitioning: str | None = None,
+        partitioning: Partitioning | None = None,
         file_format: str = "parquet",
         properties: dict | None = None,
     ) -> None:
@@ -143,7 +161,7 @@ class TableStore:
             self._commit(name, replace(before, schema=schema, folders=kept + folders))
 
     def upsert(
-        self, name: str, changes: DataFrame, keys: Sequence[str], partitioning: str
+        self, name: str, changes: DataFrame, keys: Sequence[str], partitioning: Partitioning
     ) -> set[str]:
         """Update and insert rows by key. Only their partitions are rewritten, and returned.
 
@@ -188,9 +206,11 @@ class TableStore:
         folder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         writer = rows.write
         if layout.partitioning:
+            expression, gather = layout.partitioning
+            labelled = rows.withColumn(_PART, F.expr(expression))
             # Rebalancing merges small partitions into few files and splits a hot one over tasks.
-            labelled = rows.withColumn(_PART, F.expr(layout.partitioning))
-            writer = labelled.hint("rebalance", _PART).write.partitionBy(_PART)
+            writer = (labelled.hint("rebalance", _PART) if gather else labelled).write
+            writer = writer.partitionBy(_PART)
         writer = writer.format(layout.file_format).options(**_FORMAT_OPTIONS[layout.file_format])
         writer.save(f"{self.root}/{name}/{folder}")
         return self._partition_folders(name, folder) if layout.partitioning else [folder]

@@ -16,7 +16,7 @@ from shelfcast.operators.naive import naive_errors
 from shelfcast.operators.next_month import next_month_lags
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES, SERIES_MONTH
-from shelfcast.sources.store import by_hash, by_period
+from shelfcast.sources.store import by_hash, by_month, by_year
 from shelfcast.streaming.sinks import on_changes
 
 MONTHLY_SALES = "live_monthly_sales"
@@ -24,7 +24,7 @@ SERIES_LAGS = "live_series_lags"
 SALES_PER_TRANSACTION = "live_sales_per_transaction"
 NAIVE_ERROR = "live_naive_error"
 
-_BY_MONTH = by_period("month", "month")
+_BY_MONTH = by_month("month")
 
 
 def start_monthly_sales(
@@ -43,7 +43,7 @@ def start_series_lags(
     raw_sales: DataFrame, workspace: Workspace, interval: str | None = None, buckets: int = 16
 ) -> StreamingQuery:
     """Keep each series' lags and rolling means for its next month in ``SERIES_LAGS``."""
-    tables, sums, by_store = workspace.tables, f"{SERIES_LAGS}_sums", by_hash(["store_nbr"], buckets)
+    tables, sums, by_store = workspace.tables, f"{SERIES_LAGS}_sums", by_hash("store_nbr", buckets)
 
     def update(changes: DataFrame, _batch: int) -> None:
         touched = tables.upsert(sums, changes, SERIES_MONTH, by_store)
@@ -89,7 +89,7 @@ def start_naive_error(
     A changed month can shift the predictions of every later month of its series, so a family's
     errors are renewed from its earliest changed month on.
     """
-    tables, sums, by_family = workspace.tables, f"{NAIVE_ERROR}_sums", by_hash(["family"], buckets)
+    tables, sums, by_family = workspace.tables, f"{NAIVE_ERROR}_sums", by_hash("family", buckets)
 
     def update(changes: DataFrame, _batch: int) -> None:
         touched = tables.upsert(sums, changes, SERIES_MONTH, by_family)
@@ -100,7 +100,7 @@ def start_naive_error(
             .groupBy("family", "month")
             .agg(*naive_errors())
         )
-        tables.upsert(NAIVE_ERROR, errors, ["family", "month"], by_period("month", "year"))
+        tables.upsert(NAIVE_ERROR, errors, ["family", "month"], by_year("month"))
 
     totals = keyed(monthly_sales(clean_sales(raw_sales)))
     return on_changes(totals, update, workspace.stream_state(NAIVE_ERROR), interval)

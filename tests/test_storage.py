@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from shelfcast.sources import exports
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.scratch import checkpoint_root, materialize
-from shelfcast.sources.store import TableStore, by_hash, by_period
+from shelfcast.sources.store import TableStore, by_hash, by_month
 from tests.support import month, table, tuples
 
 AWKWARD_TEXT = ["a,b", '"', '""', 'a\\"', "\\", " x ", "\t", "a\nb", "a\r\nb", "x\r", "#c", "麺", "\0"]
@@ -41,7 +41,7 @@ def test_a_failed_write_leaves_the_old_table(spark, store):
         store.read("new")
 
 
-@pytest.mark.parametrize("partitioning", [by_period("month", "month"), by_hash(["month"], 64)])
+@pytest.mark.parametrize("partitioning", [by_month("month"), by_hash("month", 64)])
 def test_upsert_rewrites_only_touched_partitions_and_matches_null_keys(spark, store, partitioning):
     def upsert(*rows):
         changes = table(spark, "key int, month date, value int", rows)
