@@ -12,6 +12,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def once(value: Column) -> Column:
+    """The value as a one-row generator, for a costly column that is filtered on and also kept.
+
+    Spark would otherwise copy the expression into the filter and evaluate it twice.
+    """
+    return F.explode(F.array(value))
+
+
 def number(text: Column) -> Column:
     """Finite decimal text such as ``5``, ``.5`` or ``+5E2``; outer spaces are ignored.
 

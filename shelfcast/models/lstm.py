@@ -17,6 +17,7 @@ from shelfcast.models.batches import to_matrix
 from shelfcast.models.lstm_cell import initial_weights, predict, run_adam
 from shelfcast.operators.scaling import Ranges, scaled_columns, value_ranges
 from shelfcast.schemas import LABEL, MODEL_INPUTS
+from shelfcast.session import cached
 from shelfcast.sources.store import TableStore
 
 
@@ -95,17 +96,14 @@ def train_lstm(
         _scaled_inputs(ranges).alias("x"),
         ((F.col(label) - mean) / untrained.label_spread).alias("y"),
     )
-    examples = examples.repartition(shards, "lot").sortWithinPartitions("lot").persist()
 
     weights = initial_weights(len(ranges), settings.units, settings.seed)
     state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
     networks = []
-    try:
+    with cached(examples.repartition(shards, "lot").sortWithinPartitions("lot")) as sharded:
         for epoch in range(settings.epochs):
-            state = _run_epoch(examples, state, epoch, settings)
+            state = _run_epoch(sharded, state, epoch, settings)
             networks.append(replace(untrained, weights=state[0].tolist()))
-    finally:
-        examples.unpersist()
     return networks
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import day, number, strip, whole_number
+from shelfcast.functions.parsing import day, number, once, strip, whole_number
 from shelfcast.operators.timeseries import fill_edges, interpolate_daily
 from shelfcast.sources.inputs import Sources
 
@@ -19,14 +19,9 @@ def with_promotions(sales: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Type daily sales and keep amounts of at least 0. Further columns pass through."""
-    typed = raw.withColumns(
-        {
-            "date": day(F.col("date")),
-            "sales": number(F.col("sales")),
-            "onpromotion": whole_number(F.col("onpromotion")),
-        }
-    )
-    return with_promotions(typed.where(F.col("sales") >= 0))
+    valid = raw.withColumn("sales", once(number(F.col("sales")))).where(F.col("sales") >= 0)
+    typed = {"date": day(F.col("date")), "onpromotion": whole_number(F.col("onpromotion"))}
+    return with_promotions(valid.withColumns(typed))
 
 
 def sales_outcome(text: Column) -> Column:
@@ -52,10 +47,8 @@ def clean_stores(raw: DataFrame) -> DataFrame:
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Type the daily receipt counts and drop rows without one."""
-    typed = raw.withColumns(
-        {"date": day(F.col("date")), "transactions": whole_number(F.col("transactions"))}
-    )
-    return typed.where(F.col("transactions").isNotNull())
+    counted = raw.withColumn("transactions", once(whole_number(F.col("transactions"))))
+    return counted.dropna(subset="transactions").withColumn("date", day(F.col("date")))
 
 
 def clean_holidays(raw: DataFrame) -> DataFrame:
@@ -91,11 +84,8 @@ def oil_daily(raw: DataFrame) -> DataFrame:
 
 def transactions_daily_filled(transactions: DataFrame) -> DataFrame:
     """Each store's receipts for every day of its span, interpolated where it did not report."""
-    known = (
-        transactions.dropna(subset=["store_nbr", "date"])
-        .groupBy("store_nbr", "date")
-        .agg(F.sum(F.col("transactions").cast("double")).alias("transactions"))
-    )
+    receipts = F.sum(F.col("transactions").cast("double")).alias("transactions")
+    known = transactions.groupBy("store_nbr", "date").agg(receipts).dropna()
     return interpolate_daily(known, "transactions", ["store_nbr"])
 
 

@@ -46,12 +46,13 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"month_of_year": F.month("month"), "year": F.year("month")})
 
 
-def opening_prices(rollups: Rollups) -> DataFrame:
+def opening_prices(rollups: Rollups, across_series: bool = True) -> DataFrame:
     """The oil price that each ``series`` starts with, and the series that it is ``lent_by``.
 
     Oil prices are filled down the whole table in store, family and month order. A series that
     starts before the first quote thus borrows the last price of the series above it, or else the
-    first price in the table. Only this one row per series needs that global order.
+    first price in the table. Only this one row per series needs that global order. Without
+    ``across_series``, each series opens with its own first price.
     """
     priced = with_month_value(rollups.sales, rollups.oil, "oil_price")
     priced_month = F.when(F.col("oil_price").isNotNull(), F.col("month"))
@@ -64,6 +65,8 @@ def opening_prices(rollups: Rollups) -> DataFrame:
         terms = F.struct(F.col(price).alias("opening_price"), series_key().alias("lent_by"))
         return F.when(F.col(price).isNotNull(), terms)
 
+    if not across_series:
+        return ends.select(series_key(), loan("first").alias("own")).select("series", "own.*")
     loans = ends.withColumns({end: loan(end) for end in ("first", "last")})
     chained = previous_known(loans, SERIES, value="last", initial="first", name="opening")
     return chained.select(series_key(), "opening.*")

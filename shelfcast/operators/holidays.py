@@ -14,7 +14,7 @@ def _comparable(text: str) -> Column:
     return F.lower(F.trim(text))
 
 
-def store_holiday_counts(sales: DataFrame, stores: DataFrame, holidays: DataFrame) -> DataFrame:
+def store_holiday_counts(monthly: DataFrame, stores: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per store and trading month, the national, regional and local events that apply there.
 
     Events are first reduced to a count and a bit mask of days per place and month. Each join is
@@ -28,7 +28,7 @@ def store_holiday_counts(sales: DataFrame, stores: DataFrame, holidays: DataFram
         F.count("*").alias("events"),
         F.bit_or(F.expr("shiftleft(1L, dayofmonth(date))")).alias("days"),
     )
-    trading = sales.select("store_nbr", month_start("date").alias("month")).distinct().dropna()
+    trading = monthly.select("store_nbr", "month", "sales").dropna().drop("sales").distinct()
     rows = with_stores(trading, one_row_per_store(stores)).withColumn("all_days", F.lit(0))
     for name, attribute in _LOCALES.items():
         rows = (

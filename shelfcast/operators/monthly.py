@@ -39,8 +39,8 @@ def monthly_promotions(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*SERIES, _month()).agg(
         F.sum("sales").alias("sales"),
         F.count("*").alias("row_count"),
-        F.sum("promo_count").alias("promo_count_sum"),
-        (F.sum("promo_count") > 0).cast("int").alias("promo_flag_any"),
+        F.try_sum("promo_count").alias("promo_count_sum"),
+        (F.avg("promo_count") > 0).cast("int").alias("promo_flag_any"),
     )
 
 
@@ -57,9 +57,9 @@ def monthly_holidays(holidays: DataFrame) -> DataFrame:
 
 
 def monthly_transactions(transactions: DataFrame) -> DataFrame:
-    """Receipts per store and month."""
+    """Receipts per store and month. Like any whole number, a sum is null beyond 64 bits."""
     by_store = transactions.groupBy("store_nbr", _month())
-    return by_store.agg(F.sum("transactions").alias("transactions"))
+    return by_store.agg(F.try_sum("transactions").alias("transactions"))
 
 
 def roll_up(clean: Sources) -> Rollups:
@@ -73,8 +73,11 @@ def roll_up(clean: Sources) -> Rollups:
 
 
 def keyed(monthly: DataFrame) -> DataFrame:
-    """The rows that belong to a series: store, family and month are all known."""
-    return monthly.dropna(subset=list(SERIES_MONTH))
+    """The rows that belong to a series: store, family, month and sales are all known.
+
+    Naming the summed column keeps the filter above the rollup, where it parses no date again.
+    """
+    return monthly.dropna(subset=[*SERIES_MONTH, "sales"])
 
 
 def monthly_total(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +85,7 @@ def monthly_total(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return (
         monthly.groupBy(*keys, F.col("month").alias("ds"))
         .agg(F.sum("sales").alias("y"), F.count("*").alias("row_count"))
-        .dropna(subset="ds")
+        .dropna(subset=["ds", "y"])
     )
 
 

@@ -9,6 +9,7 @@ from shelfcast.operators.monthly import keyed
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.timeseries import month_grid
 from shelfcast.schemas import HORIZON_MONTHS, SERIES_MONTH
+from shelfcast.sources.scratch import materialize
 
 
 def _split(is_train: Column) -> Column:
@@ -50,6 +51,6 @@ def sample_rows(
 
 def pick_series(monthly: DataFrame, store: int = 1) -> DataFrame:
     """The store's first family as a regular monthly series, missing months as 0."""
-    of_store = keyed(monthly).where(F.col("store_nbr") == store)
+    of_store = materialize(keyed(monthly).where(F.col("store_nbr") == store))
     chosen = of_store.where(F.col("family") == of_store.agg(F.min("family")).scalar())
     return month_grid(chosen).select(*SERIES_MONTH, F.col("sales_filled").alias("sales"))

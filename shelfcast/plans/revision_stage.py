@@ -40,7 +40,7 @@ def refresh_features(workspace: Workspace, revisions: DataFrame) -> DataFrame:
     tables, winners = workspace.tables, materialize(winning_revisions(revisions))
     merged_months = tables.read(CLEAN_SALES, _merge(workspace, winners))
     totals = monthly_sales(merged_months).join(revised_months(winners), list(SERIES_MONTH), "semi")
-    tables.upsert(MONTHLY_SALES, materialize(totals), SERIES_MONTH, BY_YEAR)
+    tables.upsert(MONTHLY_SALES, totals, SERIES_MONTH, BY_YEAR)
 
     # Revisions add months but never remove one. A series' features can thus change only if it was
     # revised itself, or if it borrows its opening oil price from a series that was.
@@ -55,7 +55,7 @@ def refresh_features(workspace: Workspace, revisions: DataFrame) -> DataFrame:
     rebuilt = monthly_features(rollups, tables.read(CLEAN_STORES), affected)
     stored = read_features(workspace).select(F.struct("*").alias("stored"))
     changed = rebuilt.join(stored, F.struct(*rebuilt.columns) == F.col("stored"), "anti")
-    tables.upsert(FEATURES, materialize(changed), SERIES_MONTH, BY_YEAR)
+    tables.upsert(FEATURES, changed, SERIES_MONTH, BY_YEAR)
     return with_revised_flag(read_features(workspace), winners)
 
 

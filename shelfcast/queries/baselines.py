@@ -53,6 +53,11 @@ def total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.total_forecast(monthly_sales(spark, data_dir))
 
 
+def complete_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``total_forecast`` of the complete rows alone, the ones that the learned models see."""
+    return forecasting.total_forecast(model_rows(spark, data_dir))
+
+
 def total_forecast_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last five months of the chain total's forecast."""
     return baseline_stage.forecast_tail(total_forecast(spark, data_dir))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.session import cached
 from shelfcast.sources.csv_files import CSV_OPTIONS
 from shelfcast.sources.filesystem import FileSystem
 
@@ -162,22 +163,22 @@ class TableStore:
 
     def upsert(
         self, name: str, changes: DataFrame, keys: Sequence[str], partitioning: Partitioning
-    ) -> set[str]:
-        """Update and insert rows by key. Only their partitions are rewritten, and returned.
+    ) -> None:
+        """Update and insert rows by key, rewriting only the partitions that they fall in.
 
         Null keys match each other. ``partitioning`` must depend on the keys alone and applies
-        when this call creates the table. ``changes`` is read several times.
+        when this call creates the table.
         """
         if not self.exists(name):
             self.replace(name, changes, partitioning)
-            return set(map(_partition_of, self._current(name).folders))
-        touched = self.partitions_of(name, changes)
-        if touched:
-            changed_keys = changes.select(F.struct(*keys).alias("_key"))
-            same_key = F.struct(*keys) == F.col("_key")
-            kept = self.read(name, touched).join(changed_keys, same_key, "anti")
-            self.replace_partitions(name, kept.unionByName(changes))
-        return touched
+            return
+        with cached(changes):
+            touched = self.partitions_of(name, changes)
+            if touched:
+                changed_keys = changes.select(F.struct(*keys).alias("_key"))
+                same_key = F.struct(*keys) == F.col("_key")
+                kept = self.read(name, touched).join(changed_keys, same_key, "anti")
+                self.replace_partitions(name, kept.unionByName(changes))
 
     def unused_folders(self, name: str) -> list[str]:
         """Folders left by earlier versions and stopped writes. Ask while no write is running."""

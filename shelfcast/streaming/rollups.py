@@ -39,16 +39,21 @@ def start_monthly_sales(
     return on_changes(totals, update, workspace.stream_state(MONTHLY_SALES), interval)
 
 
+def _update_sums(workspace: Workspace, job: str, changes: DataFrame) -> DataFrame:
+    """Apply the changes to a job's own table of monthly sums, and return that table."""
+    workspace.tables.upsert(f"{job}_sums", changes, SERIES_MONTH, by_year("month"))
+    return workspace.tables.read(f"{job}_sums")
+
+
 def start_series_lags(
     raw_sales: DataFrame, workspace: Workspace, interval: str | None = None, buckets: int = 16
 ) -> StreamingQuery:
     """Keep each series' lags and rolling means for its next month in ``SERIES_LAGS``."""
-    tables, sums, by_store = workspace.tables, f"{SERIES_LAGS}_sums", by_hash("store_nbr", buckets)
 
     def update(changes: DataFrame, _batch: int) -> None:
-        touched = tables.upsert(sums, changes, SERIES_MONTH, by_store)
-        histories = tables.read(sums, touched).join(changes, list(SERIES), "semi")
-        tables.upsert(SERIES_LAGS, next_month_lags(histories), SERIES, by_store)
+        sums = _update_sums(workspace, SERIES_LAGS, changes)
+        lags = next_month_lags(sums.join(changes, list(SERIES), "semi"))
+        workspace.tables.upsert(SERIES_LAGS, lags, SERIES, by_hash("store_nbr", buckets))
 
     totals = keyed(monthly_sales(clean_sales(raw_sales)))
     return on_changes(totals, update, workspace.stream_state(SERIES_LAGS), interval)
@@ -68,39 +73,38 @@ def start_sales_per_transaction(
 
     def update(changes: DataFrame, _batch: int) -> None:
         ratio = F.when(F.col("transactions") > 0, F.col("sales") / F.col("transactions"))
-        selling = changes.dropna(subset="sales").withColumn("sales_per_transaction", ratio)
+        selling = changes.withColumn("sales_per_transaction", ratio)
         workspace.tables.upsert(SALES_PER_TRANSACTION, selling, ["store_nbr", "month"], _BY_MONTH)
 
     totals = (
         clean_sales(raw_sales)
         .unionByName(clean_transactions(raw_transactions), allowMissingColumns=True)
         .groupBy("store_nbr", month_start("date").alias("month"))
-        .agg(F.sum("sales").alias("sales"), F.sum("transactions").alias("transactions"))
-        .dropna(subset=["store_nbr", "month"])
+        .agg(F.sum("sales").alias("sales"), F.try_sum("transactions").alias("transactions"))
+        .dropna(subset=["store_nbr", "month", "sales"])
     )
     return on_changes(totals, update, workspace.stream_state(SALES_PER_TRANSACTION), interval)
 
 
 def start_naive_error(
-    raw_sales: DataFrame, workspace: Workspace, interval: str | None = None, buckets: int = 16
+    raw_sales: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the error of last year's value per family and month in ``NAIVE_ERROR``.
 
     A changed month can shift the predictions of every later month of its series, so a family's
     errors are renewed from its earliest changed month on.
     """
-    tables, sums, by_family = workspace.tables, f"{NAIVE_ERROR}_sums", by_hash("family", buckets)
 
     def update(changes: DataFrame, _batch: int) -> None:
-        touched = tables.upsert(sums, changes, SERIES_MONTH, by_family)
+        sums = _update_sums(workspace, NAIVE_ERROR, changes)
         earliest = changes.groupBy("family").agg(F.min("month").alias("since"))
         errors = (
-            with_history(tables.read(sums, touched).join(earliest, "family"))
+            with_history(sums.join(earliest, "family"))
             .where(F.col("month") >= F.col("since"))
             .groupBy("family", "month")
             .agg(*naive_errors())
         )
-        tables.upsert(NAIVE_ERROR, errors, ["family", "month"], by_year("month"))
+        workspace.tables.upsert(NAIVE_ERROR, errors, ["family", "month"], by_year("month"))
 
     totals = keyed(monthly_sales(clean_sales(raw_sales)))
     return on_changes(totals, update, workspace.stream_state(NAIVE_ERROR), interval)

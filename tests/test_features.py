@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from shelfcast.operators import features, splits
 from shelfcast.operators.monthly import Rollups
 from shelfcast.operators.next_month import next_month_features, recursive_forecast
@@ -34,7 +36,11 @@ def test_rolling_means_need_a_full_window_and_skip_their_own_month(spark):
     assert column(lagged, "sales_roll_3", "month") == [None, None, None, 20, 30]
 
 
-def test_a_series_borrows_its_first_oil_price_from_the_one_above(spark):
+@pytest.mark.parametrize(
+    ("across_series", "prices"),
+    [(True, [50, 50, 60, 60, 60, 50, 60]), (False, [50, 50, 60, None, 50, 50, 60])],
+)
+def test_a_series_may_borrow_its_first_oil_price_from_the_one_above(spark, across_series, prices):
     sales = [(1, family, month(i), 1.0) for family in "AC" for i in range(3)] + [(1, "B", None, 1.0)]
     tables = Rollups(
         sales=table(spark, MONTHLY, sales),
@@ -42,8 +48,9 @@ def test_a_series_borrows_its_first_oil_price_from_the_one_above(spark):
         holidays=per_month(spark, "holiday_count bigint", {}),
         transactions=table(spark, "store_nbr bigint, month date, transactions bigint", []),
     )
-    built = features.monthly_features(tables, table(spark, "stores", []))
-    assert column(built, "oil_price", *SERIES_MONTH) == [50, 50, 60, 60, 60, 50, 60]
+    openings = features.opening_prices(tables, across_series)
+    built = features.monthly_features(tables, table(spark, "stores", []), openings)
+    assert column(built, "oil_price", *SERIES_MONTH) == prices
 
 
 def test_features_do_not_depend_on_partitions_or_join_strategy(scattered, odd_dir):
