@@ -32,7 +32,10 @@ _STREAMS = {
     "monthly-sales": (rollups.start_monthly_sales, ["daily_sales"]),
     "series-lags": (rollups.start_series_lags, ["daily_sales"]),
     "naive-error": (rollups.start_naive_error, ["daily_sales"]),
-    "units-per-receipt": (rollups.start_sales_per_transaction, ["daily_sales", "daily_transactions"]),
+    "units-per-receipt": (
+        rollups.start_sales_per_transaction,
+        ["daily_sales", "daily_transactions"],
+    ),
 }
 
 

@@ -5,7 +5,8 @@ Tasks then fit whole Arrow batches of series at once.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,20 +19,23 @@ from shelfcast.models.sarima import COEFFICIENTS, fit_forecast
 from shelfcast.operators.monthly import keyed, monthly_total
 from shelfcast.schemas import HORIZON_MONTHS, SERIES
 from shelfcast.session import task_count
+from shelfcast.sources.scratch import materialize
 
-# Differencing uses up 13 months and the longest lag 13 more. Shorter series repeat their last value.
+# Differencing uses 13 months and the longest lag 13 more. Shorter series repeat their last value.
 LEAST_HISTORY_MONTHS = 27
 
 LEVELS = {"series": SERIES, "store": ("store_nbr",), "family": ("family",)}
 
 
-def _grouped(keys: Iterable[Hashable]) -> Iterable[list[int]]:
-    """The positions of equal keys, leaving out None."""
+def _grouped(keys: Iterable[Hashable], size: int) -> Iterator[list[int]]:
+    """The positions of equal keys but None, ``size`` at a time so that the work stays in cache."""
     groups = defaultdict(list)
     for position, key in enumerate(keys):
         if key is not None:
             groups[key].append(position)
-    return groups.values()
+    for positions in groups.values():
+        for first in range(0, len(positions), size):
+            yield positions[first : first + size]
 
 
 def _sarima_fit(history: Column, horizon: int) -> Column:
@@ -39,7 +43,8 @@ def _sarima_fit(history: Column, horizon: int) -> Column:
     def fit_sarima(histories: pd.Series) -> pd.DataFrame:
         fits = [(None, None)] * len(histories)
         # Series are padded to the longest of their group, so they are grouped by decades of length.
-        for group in _grouped(None if h is None else len(h) // 120 for h in histories):
+        decades = (None if history is None else len(history) // 120 for history in histories)
+        for group in _grouped(decades, size=512):
             for position, *fit in zip(group, *fit_forecast(list(histories.iloc[group]), horizon)):
                 fits[position] = fit
         return pd.DataFrame(fits, columns=["forecast", "coefficients"])
@@ -53,15 +58,19 @@ def _additive_fit(
     @F.pandas_udf("trend array<double>, yearly array<double>")
     def fit_additive(days: pd.Series, histories: pd.Series, wanted: pd.Series) -> pd.DataFrame:
         fits = [(None, None)] * len(histories)
-        rows = zip(days, histories, wanted)
-        for group in _grouped(None if h is None else (d.tobytes(), w.tobytes()) for d, h, w in rows):
+        calendars = (
+            None if history is None else (past.tobytes(), future.tobytes())
+            for past, history, future in zip(days, histories, wanted)
+        )
+        for group in _grouped(calendars, size=32):
             values = np.stack(list(histories.iloc[group]))
             parts = fit_components(days.iloc[group[0]], values, wanted.iloc[group[0]], settings)
             for position, *fit in zip(group, *parts):
                 fits[position] = fit
         return pd.DataFrame(fits, columns=["trend", "yearly"])
 
-    return fit_additive(F.transform(months, F.unix_date), history, F.transform(targets, F.unix_date))
+    known_days, target_days = (F.transform(dates, F.unix_date) for dates in (months, targets))
+    return fit_additive(known_days, history, target_days)
 
 
 def pack_series(
@@ -114,6 +123,12 @@ def _per_future_month(series: DataFrame, fit: Column, horizon: int) -> DataFrame
     return fitted.drop("history").select("*", steps)
 
 
+def with_naive(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Turn packed series into one row per future ``month`` that repeats their last year."""
+    rows = _per_future_month(series, F.slice("history", -12, 12), horizon)
+    return rows.withColumn("forecast", F.coalesce(F.get("fit", F.col("step") % 12), "last_value"))
+
+
 def with_sarima(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Turn packed series into one row per future ``month`` with ``forecast`` and coefficients."""
     rows = _per_future_month(series, _sarima_fit(_long_history(), horizon), horizon)
@@ -129,7 +144,8 @@ def with_additive(
 ) -> DataFrame:
     """Turn packed series into one row per future ``month`` with ``forecast`` and its parts."""
     months, future = month_range("first_month", "last_month"), months_after("last_month", horizon)
-    rows = _per_future_month(series, _additive_fit(months, _long_history(), future, settings), horizon)
+    fit = _additive_fit(months, _long_history(), future, settings)
+    rows = _per_future_month(series, fit, horizon)
     trend, yearly = F.get("fit.trend", "step"), F.get("fit.yearly", "step")
     forecast = F.coalesce(trend + yearly, "last_value")
     return rows.withColumns({"trend": trend, "yearly": yearly, "forecast": forecast})
@@ -162,6 +178,26 @@ def additive_forecast(
     return rows.select(*keys, "month", "history_months", "status", "trend", "yearly", "forecast")
 
 
+def chosen_forecast(
+    monthly: DataFrame, choices: DataFrame, horizon: int = HORIZON_MONTHS
+) -> DataFrame:
+    """Forecast each series with its ``best_model`` in ``choices``, or else with last year's value.
+
+    Each series is fitted by its own model only.
+    """
+    forecasters = {"naive_lag12": with_naive, "sarima": with_sarima, "additive": with_additive}
+    chosen = choices.select(*SERIES, F.col("best_model").alias("model"))
+    series = pack_series(keyed(monthly), SERIES).join(chosen, list(SERIES), "left")
+    stored = materialize(series.fillna({"model": "naive_lag12"}))
+    spread = stored.repartition(task_count(monthly.sparkSession), *SERIES)
+    columns = (*SERIES, "month", "history_months", "model", "forecast")
+    parts = (
+        forecaster(spread.where(F.col("model") == model), horizon).select(*columns)
+        for model, forecaster in forecasters.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def total_forecast(
     monthly: DataFrame,
     horizon: int = HORIZON_MONTHS,

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfcast.models.batches import to_lists, to_matrix
 from shelfcast.models.trees.binning import BINS, Edges, with_bins
@@ -61,7 +60,9 @@ class CompactEnsemble:
 
     KIND = "compact_trees"
 
-    def __init__(self, spark: SparkSession, encoding: Encoding, nodes: np.ndarray, roots: np.ndarray):
+    def __init__(
+        self, spark: SparkSession, encoding: Encoding, nodes: np.ndarray, roots: np.ndarray
+    ):
         if len(nodes) > COMPACT_NODES:
             raise ValueError(f"{len(nodes)} nodes are too many to broadcast")
         self.encoding, self.nodes, self.roots = encoding, nodes, roots
@@ -105,7 +106,8 @@ class CompactEnsemble:
 
     def save(self, store: TableStore, name: str) -> None:
         properties = {"kind": self.KIND, "encoding": asdict(self.encoding)}
-        store.replace(name, _block_table(store.spark, self.nodes, self.roots), properties=properties)
+        block = _block_table(store.spark, self.nodes, self.roots)
+        store.replace(name, block, properties=properties)
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "CompactEnsemble":
@@ -147,14 +149,15 @@ class RegionalEnsemble:
                 total += sum_of_trees(*from_block(block), bins)
             return lane.select(columns).append_column(output, pa.array(total))
 
-        schema = StructType([*lanes.rows.select(*columns).schema, StructField(output, DoubleType())])
+        schema = lanes.rows.select(*columns, F.lit(0.0).alias(output)).schema
         paired = lanes.rows.groupBy(LANE).cogroup(lanes.copied(self.blocks).groupBy(LANE))
         summed = paired.applyInArrow(score, schema)
         return summed.withColumn(output, self.encoding.prediction(F.col(output)))
 
     def save(self, store: TableStore, name: str) -> None:
+        properties = {"kind": self.KIND, "encoding": asdict(self.encoding)}
         blocks = self.blocks.union(_block_table(store.spark, self.trunk.nodes, np.array([0])))
-        store.replace(name, blocks, properties={"kind": self.KIND, "encoding": asdict(self.encoding)})
+        store.replace(name, blocks, properties=properties)
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "RegionalEnsemble":

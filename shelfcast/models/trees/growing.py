@@ -95,10 +95,13 @@ def grow(
         return levels[0]
     histograms, places = Histograms(sample.bins, node), np.arange(len(levels[0]))
     while count := len(places):
-        feature, threshold, right = histograms.best_splits(node, weight, total, limits.merit, random)
+        feature, threshold, right = histograms.best_splits(
+            node, weight, total, limits.merit, random
+        )
         child = node + right * count
         cells, weights, totals = (
-            np.bincount(child, values, 2 * count).reshape(2, count) for values in (None, weight, total)
+            np.bincount(child, values, 2 * count).reshape(2, count)
+            for values in (None, weight, total)
         )
         unsplit = limits.fit(totals.sum(axis=0), weights.sum(axis=0))
         splits = limits.merit(totals, weights) > unsplit * (1 + ROUNDING)

@@ -22,7 +22,7 @@ def make_leaves(values: np.ndarray, rows: np.ndarray | float = 0.0) -> np.ndarra
 
 
 def join(blocks: Sequence[np.ndarray]) -> np.ndarray:
-    """Blocks of nodes end to end. Joining their bytes is far quicker than joining field by field."""
+    """Blocks of nodes end to end. Joining bytes is far quicker than joining field by field."""
     return np.concatenate([block.view(np.uint8) for block in blocks]).view(NODE)
 
 

@@ -1,5 +1,6 @@
 """Fitting forests and boosted trees to one set of training rows."""
 
+import itertools
 import math
 import threading
 from collections.abc import Sequence
@@ -26,17 +27,15 @@ from shelfcast.sources.scratch import materialize
 # Beyond about this many regions they grow instead, which bounds the broadcast trunk.
 _MOST_REGIONS = 1 << 20
 
+# The trunk's depth on few rows. Forest trees cost more to grow, so they spread over more tasks.
+_LEAST_DEPTH = {BoostingSettings: 2, ForestSettings: 3}
 
-class Layout(NamedTuple):
-    """The trunk's least depth, and the most cells that one task is given."""
 
-    least_depth: int
-    capacity: int
+class RegionCells(NamedTuple):
+    """The cells that a region should have at most, and those that it may have in shallow trees."""
 
-
-# A forest keeps about one node per cell and tree, so its regions must be the smaller ones.
-FOREST_LAYOUT = Layout(least_depth=3, capacity=100_000)
-BOOSTING_LAYOUT = Layout(least_depth=2, capacity=1_000_000)
+    usual: int = 100_000
+    limit: int = 1_000_000
 
 
 class TreeTrainer:
@@ -47,8 +46,7 @@ class TreeTrainer:
         rows: DataFrame,
         inputs: Sequence[str] = MODEL_INPUTS,
         label: str = LABEL,
-        forest_layout: Layout = FOREST_LAYOUT,
-        boosting_layout: Layout = BOOSTING_LAYOUT,
+        region_cells: RegionCells = RegionCells(),
     ):
         self.spark, self.label = rows.sparkSession, label
         summary = rows.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first()
@@ -63,16 +61,17 @@ class TreeTrainer:
         self._binned = with_bins(rows, self.edges).select(BINS, target.alias("label"))
         merged = F.count("*").alias("rows"), F.sum("label").alias("total")
         self.cells = materialize(self._binned.groupBy(BINS).agg(*merged))
-        self._layouts = {ForestSettings: forest_layout, BoostingSettings: boosting_layout}
-        self._locks = {kind: threading.Lock() for kind in self._layouts}
-        self._trunks: dict[type, Trunk] = {}
+        usual = max(region_cells.usual, self.row_count // _MOST_REGIONS)
+        self._region_cells = region_cells._replace(usual=usual)
+        self._deeper_trunks = grow_trunk(self.cells, max(_LEAST_DEPTH.values()), usual)
+        self._trunks: list[tuple[Trunk, int]] = []
+        self._lock = threading.Lock()
 
     def fit(self, settings: Settings) -> CompactEnsemble | RegionalEnsemble:
         """Fit one ensemble."""
-        encoding = self.encoding(settings)
-        if self.needs_mllib(settings):
+        encoding, trunk = self.encoding(settings), self.trunk(settings)
+        if trunk is None:
             return CompactEnsemble(self.spark, encoding, *mllib.fit_trees(self._binned, settings))
-        trunk = self.trunk(settings)
         blocks = regions.grow_blocks(trunk, self.cells, settings)
         if isinstance(settings, BoostingSettings) and _is_compact(settings):
             return CompactEnsemble(self.spark, encoding, *regions.graft(trunk, blocks))
@@ -84,23 +83,25 @@ class TreeTrainer:
             return Encoding(self.edges, self._mean, self._unit / settings.trees, self._bounds)
         return Encoding(self.edges, self._mean, self._unit)
 
-    def trunk(self, settings: Settings) -> Trunk:
-        """The trunk for this kind of model, grown on first use."""
-        kind = type(settings)
-        with self._locks[kind]:
-            if kind not in self._trunks:
-                least_depth, capacity = self._layouts[kind]
-                capacity = max(capacity, self.row_count // _MOST_REGIONS)
-                self._trunks[kind] = grow_trunk(self.cells, least_depth, capacity)
-            return self._trunks[kind]
-
-    def needs_mllib(self, settings: Settings) -> bool:
-        """Whether a trunk would take over two thirds of the depth of a model that MLlib can hold."""
-        if not _is_compact(settings):
-            return False
-        allowed = settings.max_depth - regions.least_own_depth(settings.max_depth)
-        too_many = self.row_count > self._layouts[type(settings)].capacity << allowed
-        return too_many or bool(self.trunk(settings).depths().max() > allowed)
+    def trunk(self, settings: Settings) -> Trunk | None:
+        """The shallowest trunk that suits the settings, or None if the fit is left to MLlib.
+
+        A trunk may take two thirds of the depth of a model that MLlib could hold.
+        """
+        allowed = math.inf
+        if _is_compact(settings):
+            allowed = settings.max_depth - regions.least_own_depth(settings.max_depth)
+        if not allowed or self.row_count > self._region_cells.limit * 2**allowed:
+            return None
+        for depth in itertools.count(1):
+            with self._lock:
+                if depth > len(self._trunks):
+                    self._trunks.append(next(self._deeper_trunks))
+            trunk, largest = self._trunks[depth - 1]
+            if depth >= _LEAST_DEPTH[type(settings)] and largest <= self._region_cells.usual:
+                return trunk
+            if depth == allowed:
+                return trunk if largest <= self._region_cells.limit else None
 
 
 def _is_compact(settings: Settings) -> bool:
@@ -117,9 +118,10 @@ class Holdout:
 
     def __init__(self, trainer: TreeTrainer, rows: DataFrame, rows_per_lane: int = ROWS_PER_LANE):
         self._trainer, self._rows_per_lane = trainer, rows_per_lane
-        self._rows = rows.select(*trainer.edges, F.col(trainer.label).cast("double").alias("actual"))
-        self._locks = {kind: threading.Lock() for kind in (ForestSettings, BoostingSettings)}
-        self._paired: dict[type, DataFrame] = {}
+        actual = F.col(trainer.label).cast("double").alias("actual")
+        self._rows = rows.select(*trainer.edges, actual)
+        self._paired: dict[Trunk, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def __enter__(self) -> "Holdout":
         return self
@@ -130,20 +132,18 @@ class Holdout:
 
     def rmse(self, settings: Settings) -> float:
         """The error on these rows of the model that ``TreeTrainer.fit`` gives for the settings."""
-        trainer = self._trainer
-        if trainer.needs_mllib(settings):
+        trainer, trunk = self._trainer, self._trainer.trunk(settings)
+        if trunk is None:
             scored, prediction = trainer.fit(settings).transform(self._rows), F.col("prediction")
         else:
-            scored = regions.grow_and_score(trainer.trunk(settings), self._pair_up(settings), settings)
+            scored = regions.grow_and_score(trunk, self._pair_up(trunk), settings)
             prediction = trainer.encoding(settings).prediction(F.col("leaf_sum"))
         return scored.agg(rmse(F.col("actual"), prediction)).first()[0]
 
-    def _pair_up(self, settings: Settings) -> DataFrame:
-        trainer, kind = self._trainer, type(settings)
-        with self._locks[kind]:
-            if kind not in self._paired:
-                trunk, binned = trainer.trunk(settings), with_bins(self._rows, trainer.edges)
-                held_out = binned.select(BINS, "actual")
-                paired = regions.pair_up(trunk, trainer.cells, held_out, self._rows_per_lane)
-                self._paired[kind] = paired.persist()
-            return self._paired[kind]
+    def _pair_up(self, trunk: Trunk) -> DataFrame:
+        with self._lock:
+            if trunk not in self._paired:
+                held_out = with_bins(self._rows, self._trainer.edges).select(BINS, "actual")
+                paired = regions.pair_up(trunk, self._trainer.cells, held_out, self._rows_per_lane)
+                self._paired[trunk] = paired.persist()
+            return self._paired[trunk]

@@ -1,6 +1,7 @@
 """The splits that all trees of an ensemble share. They cut the input space into regions."""
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ _BALANCE = 0.45
 
 
 class Trunk:
-    """A tree, stored level by level, whose leaves are the regions and are numbered in that order."""
+    """A tree, stored level by level, whose leaves in that order are the regions."""
 
     def __init__(self, spark: SparkSession, nodes: np.ndarray):
         self.nodes = nodes
@@ -76,26 +77,25 @@ class Lanes:
         return placed.withColumn(LANE, lane).drop("_first", "_lanes")
 
 
-def grow_trunk(cells: DataFrame, least_depth: int, capacity: int) -> Trunk:
-    """Split for ``least_depth`` levels, then until no region has more than ``capacity`` cells.
+def grow_trunk(cells: DataFrame, full_depth: int, capacity: int) -> Iterator[tuple[Trunk, int]]:
+    """Ever deeper trunks, each with the number of cells in its largest region.
 
-    Each level is one pass over the cells that returns one row per region. Cells are distinct, so
-    any two can be separated and no value is too common to fit.
+    Beyond ``full_depth`` only regions above ``capacity`` are split. A level is one pass over the
+    cells that returns one row per region. Cells are distinct, so any two can be separated and no
+    value is too common to fit.
     """
     trunk = Trunk(cells.sparkSession, make_leaves(np.zeros(1)))
     for depth in itertools.count(1):
-        splits = _best_splits(trunk.route(cells)).toArrow().sort_by(REGION).to_pandas()
-        if depth > least_depth:
-            splits = splits[splits["left_cells"] + splits["right_cells"] > capacity]
-        parents = trunk.leaves[splits[REGION]]
+        found = _best_splits(trunk.route(cells)).toArrow().sort_by(REGION).to_pandas()
+        halves = found[["left_cells", "right_cells"]].to_numpy()
+        wanted = (halves.sum(axis=1) > capacity) | (depth <= full_depth)
+        parents = trunk.leaves[found[REGION][wanted]]
         nodes = join([trunk.nodes, make_leaves(np.zeros(2 * len(parents)))])
-        nodes["feature"][parents] = splits["feature"]
-        nodes["threshold"][parents] = splits["threshold"]
+        nodes["feature"][parents] = found["feature"][wanted]
+        nodes["threshold"][parents] = found["threshold"][wanted]
         nodes["jump"][parents] = len(trunk.nodes) + 2 * np.arange(len(parents)) - parents
         trunk = Trunk(cells.sparkSession, nodes)
-        largest = splits[["left_cells", "right_cells"]].to_numpy().max(initial=0)
-        if largest <= (capacity if depth >= least_depth else 1):
-            return trunk
+        yield trunk, np.where(wanted, halves.max(axis=1), halves.sum(axis=1)).max(initial=1)
 
 
 def _best_splits(cells: DataFrame) -> DataFrame:

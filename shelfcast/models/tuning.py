@@ -3,7 +3,7 @@
 import logging
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -71,7 +71,7 @@ class Study:
         if found is None:
             raise LookupError(f"study {self.name} has no scored trial")
         params = dict(found.params)
-        log.info("%s: trial %d is best with rmse %g: %s", self.name, found.trial, found.rmse, params)
+        log.info("%s: best trial %d, rmse %g, %s", self.name, found.trial, found.rmse, params)
         return BestTrial(found.trial, self.settings(params), found.rmse)
 
     def parameter_columns(self) -> list[Column]:
@@ -113,7 +113,7 @@ BOOSTING_STUDY = Study(
 
 
 def run_trials(
-    studies: Sequence[Study],
+    studies: Collection[Study],
     trainer: TreeTrainer,
     validation: DataFrame,
     trials: TrialLog,
@@ -128,7 +128,7 @@ def run_trials(
 
     def run(study: Study, trial: int) -> None:
         params = study.propose(trial)
-        if trainer.needs_mllib(study.settings(params)):
+        if trainer.trunk(study.settings(params)) is None:
             params.update((name, None) for name in mllib.UNSUPPORTED if name in params)
         trials.record(study.name, trial, params, holdout.rmse(study.settings(params)))
 

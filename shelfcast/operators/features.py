@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.operators.monthly import (
     Rollups,
     keyed,
-    monthly_context,
     one_row_per_store,
+    with_month_context,
     with_month_value,
+    with_stores,
 )
 from shelfcast.operators.ordering import previous_known
 from shelfcast.operators.timeseries import (
@@ -82,9 +83,11 @@ def monthly_features(
     """
     if openings is None:
         openings = opening_prices(rollups)
-    context = monthly_context(rollups, one_row_per_store(stores))
-    # The join and the window share one shuffle by series.
-    rows = context.select("*", series_key()).join(openings, "series")
+    # Stores are joined to one row per series. Monthly rows thus stay narrow until their last
+    # shuffle, which the join by series and the window share.
+    series = openings.select("series", "series.store_nbr", "opening_price")
+    described = with_stores(series, one_row_per_store(stores)).drop("store_nbr")
+    rows = with_month_context(rollups).select("*", series_key()).join(described, "series")
     by_month = Window.partitionBy("series").orderBy(F.asc_nulls_last("month"))
     oil_price = F.coalesce(last_known("oil_price", by_month), "opening_price")
     rows = rows.withColumns({"oil_price": oil_price, **_history_columns(by_month)})

@@ -111,13 +111,16 @@ def with_month_value(rows: DataFrame, per_month: DataFrame, value: str) -> DataF
     return rows.join(F.broadcast(per_month.select("month", value)), "month", "left")
 
 
-def monthly_context(rollups: Rollups, stores: DataFrame) -> DataFrame:
-    """Monthly sales beside the store's description, oil price, holidays and receipts.
+def with_month_context(rollups: Rollups) -> DataFrame:
+    """Monthly sales beside the month's oil price and holidays, and the store's receipts in it.
 
-    Stores and receipts grow with the chain, so Spark picks their join from measured sizes.
+    Receipts grow with the chain, so Spark picks their join from measured sizes.
     """
-    rows = with_stores(rollups.sales, stores)
+    rows = rollups.sales.join(rollups.transactions, ["store_nbr", "month"], "left")
     rows = with_month_value(rows, rollups.oil, "oil_price")
-    rows = with_month_value(rows, rollups.holidays, "holiday_count")
-    rows = rows.join(rollups.transactions, ["store_nbr", "month"], "left")
-    return rows.select(*CONTEXT_COLUMNS)
+    return with_month_value(rows, rollups.holidays, "holiday_count")
+
+
+def monthly_context(rollups: Rollups, stores: DataFrame) -> DataFrame:
+    """All five sources side by side, with nothing filled in."""
+    return with_stores(with_month_context(rollups), stores).select(*CONTEXT_COLUMNS)

@@ -82,11 +82,13 @@ def previous_known(
     )
 
     def last_before(column: str, ordered: WindowSpec) -> Column:
-        return F.last(column, True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
 
     by_slice = Window.orderBy(_SLICE)
     every_slice = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inherited = F.coalesce(last_before("_last", by_slice), F.first("_first", True).over(every_slice))
+    first_of_all = F.first("_first", ignorenulls=True).over(every_slice)
+    inherited = F.coalesce(last_before("_last", by_slice), first_of_all)
     carried = ends.select(_SLICE, inherited.alias("_carried"))
     inside = last_before(value, Window.partitionBy(_SLICE).orderBy(*ascending(order)))
     joined = sliced.withColumn(name, inside).join(F.broadcast(carried), _SLICE)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.months import month_start
 from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.skew import salted_anti_join
 from shelfcast.schemas import SERIES, SERIES_MONTH
 
 _DAY_KEY = ["date", *SERIES]
@@ -37,7 +38,7 @@ def merge_revisions(sales: DataFrame, winners: DataFrame) -> DataFrame:
     come in any order and any number of times.
     """
     stamped = with_revision_stamps(sales)
-    original = stamped.where(F.col("revision_id").isNull()).join(winners, _DAY_KEY, "left_anti")
+    original = salted_anti_join(stamped.where(F.col("revision_id").isNull()), winners, _DAY_KEY)
     revised = stamped.where(F.col("revision_id").isNotNull())
     current = _latest(revised.unionByName(winners, allowMissingColumns=True))
     return original.unionByName(current).select(*stamped.columns)

@@ -7,6 +7,7 @@ from shelfcast.functions.csv_lines import field_text, fields
 from shelfcast.functions.parsing import day, number, whole_number
 from shelfcast.operators.cleaning import with_promotions
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _READERS = {
     "id": whole_number,
     "date": day,
@@ -23,13 +24,14 @@ def parse_sales_files(files: DataFrame) -> DataFrame:
     A line is ``malformed``, and has no values, if it or its header has broken quoting or if it
     has more fields than the header.
     """
-    lines = F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), r"\r?\n")
-    header = F.transform(fields(F.get("lines", 0)), field_text)
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    first_line = F.regexp_replace(F.get("lines", 0), _BYTE_ORDER_MARK, "")
+    header = F.transform(fields(first_line), field_text)
     headed = files.select("file_id", lines.alias("lines")).withColumn("header", header)
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in _READERS))
     records = (
         headed.select("file_id", "lines", F.array_size("header").alias("width"), places.alias("at"))
-        .select("file_id", "width", "at", F.posexplode("lines").alias("index", "line"))
+        .select("file_id", "width", "at", F.posexplode_outer("lines").alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
         .withColumn("fields", fields(F.col("line")))
     )

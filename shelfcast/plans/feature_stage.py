@@ -36,7 +36,7 @@ def read_features(workspace: Workspace) -> DataFrame:
 
 def read_split(workspace: Workspace) -> DataFrame:
     """The complete rows of the stored feature table, divided into train and validation."""
-    return materialize(positional_split(model_rows(read_features(workspace))))
+    return materialize(positional_split(model_rows(read_features(workspace))).drop("position"))
 
 
 def build_tables(workspace: Workspace, clean: Sources) -> None:
@@ -54,5 +54,6 @@ def run(workspace: Workspace, clean: Sources | None = None) -> DataFrame:
     """Build, export and return the feature table, by default from the stored clean tables."""
     build_tables(workspace, clean or read_clean(workspace))
     features = read_features(workspace)
-    log.info("features exported to %s", export_parquet_or_csv(workspace.exports, FEATURES, features))
+    exported = export_parquet_or_csv(workspace.exports, FEATURES, features)
+    log.info("features exported to %s", exported)
     return features

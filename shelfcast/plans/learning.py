@@ -87,7 +87,8 @@ def fit_network(
     With ``scale_on_all`` the input ranges include the validation rows; nothing else does.
     """
     train, _ = sides(rows)
-    networks = train_lstm(train, settings, value_ranges(rows if scale_on_all else train, MODEL_INPUTS))
+    ranges = value_ranges(rows if scale_on_all else train, MODEL_INPUTS)
+    networks = train_lstm(train, settings, ranges)
     curve = workspace.report(LSTM_CURVE, loss_curve(networks, rows))
     epochs = F.sort_array(F.collect_list(F.struct("epoch", "loss", "val_loss")))
     history = curve.agg(epochs["loss"].alias("loss"), epochs["val_loss"].alias("val_loss"))
@@ -121,7 +122,7 @@ def tune(
     A forest is refitted on the train rows. Boosted trees are refitted on all rows, so their later
     validation error flatters them; ``time_comparison`` gives errors free of that.
     """
-    run_trials(list(studies.values()), trainer, sides(rows)[1], workspace.trials, until)
+    run_trials(studies.values(), trainer, sides(rows)[1], workspace.trials, until)
 
     def refit(name: str) -> None:
         settings = studies[name].best(workspace.trials).settings

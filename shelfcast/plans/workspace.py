@@ -34,7 +34,8 @@ class Workspace:
 
     def report(self, name: str, summary: DataFrame) -> DataFrame:
         """Publish a summary of a few rows as one CSV file, and return it as stored."""
-        self.reports.replace(name, summary.repartition(1), file_format="csv")
+        ordered = summary.repartition(1).sortWithinPartitions(*summary.columns)
+        self.reports.replace(name, ordered, file_format="csv")
         log.info("report %s: %s", name, *self.reports.locations(name))
         return self.reports.read(name)
 

@@ -7,7 +7,12 @@ from shelfcast.operators import evaluation, naive
 from shelfcast.operators.features import with_history
 from shelfcast.operators.splits import sides
 from shelfcast.plans import baseline_stage
-from shelfcast.queries.features import feature_workspace, model_rows, split_model_rows
+from shelfcast.queries.features import (
+    feature_workspace,
+    model_rows,
+    rollups_and_model_rows,
+    split_model_rows,
+)
 from shelfcast.queries.inputs import clean_stores
 from shelfcast.queries.rollups import monthly_sales
 from shelfcast.sources.scratch import materialize
@@ -24,7 +29,8 @@ def seasonal_naive_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """That error by store, family, state, store type and cluster."""
-    return naive.naive_error_by_segment(_lagged_sales(spark, data_dir), clean_stores(spark, data_dir))
+    stores = clean_stores(spark, data_dir)
+    return naive.naive_error_by_segment(_lagged_sales(spark, data_dir), stores)
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +86,12 @@ def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.best_model_per_series(materialize(model_rows(spark, data_dir)))
 
 
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six months for every series from the forecaster that won its backtest."""
+    rollups, rows = rollups_and_model_rows(spark, data_dir)
+    return forecasting.chosen_forecast(rollups.sales, backtests.best_model_per_series(rows))
+
+
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the baseline stage: the naive error, and forecasts of every series and the total."""
     return baseline_stage.run(feature_workspace(spark, data_dir))

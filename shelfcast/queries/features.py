@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import features, scaling, splits
+from shelfcast.operators.monthly import Rollups
 from shelfcast.operators.ordering import first_rows
 from shelfcast.operators.profiling import table_profile
 from shelfcast.plans import feature_stage
@@ -60,6 +61,14 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.model_rows(feature_table(spark, data_dir))
 
 
+def rollups_and_model_rows(spark: SparkSession, data_dir: str) -> tuple[Rollups, DataFrame]:
+    """The monthly tables and ``model_rows``, both stored, from one scan of the daily tables."""
+    clean = clean_tables(spark, data_dir)
+    rollups = stored_rollups(clean)
+    rows = features.model_rows(features.monthly_features(rollups, clean.stores))
+    return rollups, materialize(rows)
+
+
 def split_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``model_rows`` with their ``position`` and ``split``."""
     return splits.positional_split(model_rows(spark, data_dir))

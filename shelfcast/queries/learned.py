@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.trees.ensembles import CompactEnsemble
 from shelfcast.models.trees.training import TreeTrainer
-from shelfcast.operators import evaluation, features, next_month
+from shelfcast.operators import evaluation, next_month
 from shelfcast.operators.splits import sides
 from shelfcast.plans import evaluation_stage, learning, time_comparison
 from shelfcast.plans.learning import BOOSTED, FOREST, Recipe, can_train, fit_trees, tree_trainer
 from shelfcast.plans.workspace import Workspace
-from shelfcast.queries.features import model_rows, split_model_rows
-from shelfcast.queries.inputs import clean_tables
-from shelfcast.queries.rollups import stored_rollups
+from shelfcast.queries.features import model_rows, rollups_and_model_rows, split_model_rows
 from shelfcast.schemas import HISTORY_COLUMNS, LABEL, MODEL_INPUTS, SERIES_MONTH
 from shelfcast.sources.scratch import materialize
 
@@ -123,9 +121,7 @@ def model_comparison_by_time(
 
 def recursive_forecast(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Six months for every series from boosted trees, each month feeding the next one's lags."""
-    clean = clean_tables(spark, data_dir)
-    rollups = stored_rollups(clean)
-    rows = materialize(features.model_rows(features.monthly_features(rollups, clean.stores)))
+    rollups, rows = rollups_and_model_rows(spark, data_dir)
     if rows.isEmpty():
         return spark.createDataFrame([], _FORECAST)
     predict = TreeTrainer(rows).fit(recipe.boosting).transform

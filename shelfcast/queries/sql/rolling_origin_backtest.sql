@@ -17,7 +17,8 @@ WITH origins AS (
         AND before.month = cutoff + to_months(horizon - 12)
     WHERE target.observed
 )
-SELECT model, cutoff, horizon, count(*) AS scored_rows, sqrt(avg(pow(sales - prediction, 2))) AS rmse
+SELECT model, cutoff, horizon, count(*) AS scored_rows,
+       sqrt(avg(pow(sales - prediction, 2))) AS rmse
 FROM predicted
 UNPIVOT (prediction FOR model IN (last_value, mean_3, seasonal_naive))
 GROUP BY ALL

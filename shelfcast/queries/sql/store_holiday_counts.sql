@@ -1,6 +1,7 @@
 -- uses: monthly_features, active_holidays
 WITH trading AS (
-    SELECT DISTINCT store_nbr, month, lower(trim(city, ' ')) AS city, lower(trim(state, ' ')) AS state
+    SELECT DISTINCT store_nbr, month,
+           lower(trim(city, ' ')) AS city, lower(trim(state, ' ')) AS state
     FROM monthly_features
     WHERE store_nbr IS NOT NULL AND month IS NOT NULL
 ), days AS (

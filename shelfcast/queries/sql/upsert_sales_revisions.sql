@@ -1,7 +1,8 @@
 -- uses: clean_sales
 WITH winners AS (
     SELECT NULL::BIGINT AS id, date, store_nbr, family, sales, onpromotion,
-           coalesce(onpromotion, 0) AS promo_count, (promo_count > 0)::INT AS promo_flag, revision_id
+           coalesce(onpromotion, 0) AS promo_count, (promo_count > 0)::INT AS promo_flag,
+           revision_id
     FROM (
         SELECT * REPLACE (
             @day(date) AS date, @number(sales) AS sales, @whole(onpromotion) AS onpromotion

@@ -1,7 +1,7 @@
 """Spark session settings and helpers for keeping a cluster busy."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -27,7 +27,8 @@ _SETTINGS = {
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session tuned for these jobs. They also run on any other session."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**_SETTINGS, **(settings or {})})
+    chosen = {**_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("shelfcast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -59,6 +60,8 @@ def concurrently(
     pool = ThreadPoolExecutor(threads)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

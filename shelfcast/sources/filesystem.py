@@ -19,7 +19,8 @@ class FileSystem:
         """The sorted names directly inside a folder; none if it is absent."""
         if not self.exists(folder):
             return []
-        return sorted(each.getPath().getName() for each in self._hadoop.listStatus(self._path(folder)))
+        entries = self._hadoop.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

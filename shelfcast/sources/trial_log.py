@@ -31,7 +31,9 @@ class TrialLog:
         trials = self._store.read(self._name)
         return trials if study is None else trials.where(F.col("study") == study)
 
-    def record(self, study: str, trial: int, params: Mapping[str, float | None], rmse: float) -> None:
+    def record(
+        self, study: str, trial: int, params: Mapping[str, float | None], rmse: float
+    ) -> None:
         """Store one finished trial whose number the caller knows to be unused."""
         settings = [{"name": name, "value": value} for name, value in params.items()]
         row = {"study": study, "trial": trial, "params": settings, "rmse": rmse}

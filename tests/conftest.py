@@ -5,7 +5,6 @@ from dataclasses import replace
 
 import pytest
 
-from shelfcast.models.lstm import LstmSettings
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
 from shelfcast.models.tuning import BOOSTING_STUDY, FOREST_STUDY, Span
 from shelfcast.plans.learning import Recipe
@@ -70,11 +69,11 @@ def workspace(spark, tmp_path):
 @pytest.fixture(scope="session")
 def quick_recipe():
     """Small models and two trials a session, for tests of how the jobs fit together."""
+    few_trees = {**FOREST_STUDY.space, "n_estimators": Span(5, 9)}
     return Recipe(
         forest=ForestSettings(n_estimators=10),
         boosting=BoostingSettings(rounds=20, eta=0.2),
-        lstm=LstmSettings(),
-        forest_study=replace(FOREST_STUDY, space={**FOREST_STUDY.space, "n_estimators": Span(5, 9)}),
+        forest_study=replace(FOREST_STUDY, space=few_trees),
         boosting_study=replace(BOOSTING_STUDY, base=BoostingSettings(rounds=20)),
         trials_per_session=2,
     )

@@ -1,4 +1,4 @@
-"""A small chain with every kind of odd row. All values, junk included, are made up for the tests."""
+"""A small chain with every kind of odd row. All values are made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta, timezone
@@ -11,8 +11,10 @@ from tests.support import arrow_table, month
 
 FAMILIES = ["TEA", "tea", "TEA ", 'PIPES, 1/2"', "two\r\nlines\\", "\uff5e", "\U0001f35c", "", None]
 ODD_DATES = [None, "", "2021-02-30", "2021-2-3", "03/04/2021", "2021", "0000-01-01", " 2021-03-04"]
-ODD_AMOUNTS = [None, "", "NA", "NaN", "inf", "-3", "12,50", " 7 ", "+5E1", ".5", "1e999", "0.0", "5d"]
+ODD_AMOUNTS = [None, "", "NA", "NaN", "inf", "-3", "12,50"]
+ODD_AMOUNTS += [" 7 ", "+5E1", ".5", "1e999", "0.0", "5d"]
 MONTHS = 50
+REVISED_MONTHS = [1, 31, 44, 49, 50]
 
 
 def _date_text(source: random.Random, day: date) -> str | None:
@@ -55,7 +57,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     revisions = [
         (
             number,
-            *_sale(source, source.choice([1, 31, 44, 49, 50]), source.choice([0, 1, 3, None]), family),
+            *_sale(source, source.choice(REVISED_MONTHS), source.choice([0, 1, 3, None]), family),
             received + timedelta(hours=source.randint(0, 2)),
         )
         for number, family in enumerate(source.choices(["TEA", "EARLY", "NEW", None], k=250))
@@ -98,15 +100,15 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for day in source.choices(days[::9], k=250)
         ],
         "sales_files": [
-            (1, "a.csv", "id,date,store_nbr,family,sales\n1,2020-01-01,1,TEA,4\n2,x,1,TEA,-1\n\"\n"),
+            (1, "a.csv", 'id,date,store_nbr,family,sales\n1,2020-01-01,1,TEA,4\n2,x,1,TEA,-1\n"\n'),
             (2, "a.csv", "\ufeffsales,family\r\n2.5,\"A,B\"\r\n\r\n2.5,\"A,B\"\r\n"),
             (3, "empty.csv", ""),
             (4, "lost.csv", None),
         ],
         "sales_revisions": revisions + revisions[::9],
         "tuning_trials": [
-            (number, "aA b"[number % 4], number // 4, source.choice(settings), source.choice(errors))
-            for number in range(120)
+            (key, "aA b"[key % 4], key // 4, source.choice(settings), source.choice(errors))
+            for key in range(120)
         ]
         + [(500, "failed", 3, None, None)],
         "loss_logs": [(1, '{"loss": [4, 2], "val_loss": []}'), (2, None)],

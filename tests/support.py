@@ -24,7 +24,8 @@ def month(index: int) -> date:
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows as an Arrow table; ``schema`` is DDL or the name of an input table."""
     declared = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([dict(zip(declared.names, row, strict=True)) for row in rows], declared)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, declared)
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:

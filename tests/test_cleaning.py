@@ -9,8 +9,9 @@ from shelfcast.functions.parsing import day, number, strip, whole_number
 from shelfcast.operators import cleaning
 from tests.support import column, table, tuples
 
-NOT_NUMBERS = ["", " ", ".", "+", "e5", "1e", "1 2", "1.2.3", "\t5", "5\n", "NaN", "inf", "Infinity"]
-NOT_NUMBERS += ["1e999", "9" * 400, "0x10", "0x1p3", "5d", "5f", "12,50", "1_0", "\u0665", "--1", None]
+NOT_NUMBERS = ["", " ", ".", "+", "e5", "1e", "1 2", "1.2.3", "\t5", "5\n"]
+NOT_NUMBERS += ["NaN", "inf", "Infinity", "1e999", "9" * 400]
+NOT_NUMBERS += ["0x10", "0x1p3", "5d", "5f", "12,50", "1_0", "\u0665", "--1", None]
 NOT_DAYS = ["2021-02-29", "2020-2-3", "2020", "20200203", "03/02/2020", " 2020-02-03", "0000-01-01"]
 NOT_DAYS += ["2020-02-031", "2020-02-03\n", "2020-02-03t1", "2020-13-01", "+2020-02-03", "", None]
 
@@ -72,5 +73,6 @@ def test_only_three_spellings_mean_transferred(spark):
     ],
 )
 def test_oil_is_interpolated_and_flat_at_the_edges(spark, quotes, prices):
-    raw = table(spark, "oil_quotes", [(f"2020-01-0{d}", price) for d, price in quotes] + [("x", "1")])
+    dated = [(f"2020-01-0{number}", price) for number, price in quotes]
+    raw = table(spark, "oil_quotes", [*dated, ("undated", "1")])
     assert column(cleaning.oil_daily(raw), "oil_price", "date") == prices

@@ -41,7 +41,8 @@ def test_rolling_means_need_a_full_window_and_skip_their_own_month(spark):
     [(True, [50, 50, 60, 60, 60, 50, 60]), (False, [50, 50, 60, None, 50, 50, 60])],
 )
 def test_a_series_may_borrow_its_first_oil_price_from_the_one_above(spark, across_series, prices):
-    sales = [(1, family, month(i), 1.0) for family in "AC" for i in range(3)] + [(1, "B", None, 1.0)]
+    sales = [(1, family, month(i), 1.0) for family in "AC" for i in range(3)]
+    sales.append((1, "B", None, 1.0))
     tables = Rollups(
         sales=table(spark, MONTHLY, sales),
         oil=per_month(spark, "oil_price double", {1: 50, 2: 60}),
@@ -70,7 +71,8 @@ def test_positional_split_holds_out_the_last_store(scattered):
 
 def test_time_holdout_takes_the_last_six_months(spark):
     _, validation = splits.sides(splits.time_holdout(series(spark, dict.fromkeys(range(12), 1))))
-    assert tuples(validation, "month", "cutoff") == [(month(i), date(2020, 6, 1)) for i in range(6, 12)]
+    expected = [(month(i), date(2020, 6, 1)) for i in range(6, 12)]
+    assert tuples(validation, "month", "cutoff") == expected
 
 
 def test_a_constant_column_scales_to_zero(spark):

@@ -1,5 +1,7 @@
 """The learned models on held-out rows, and the queries built on them."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -26,27 +28,32 @@ def test_every_model_beats_the_training_mean_by_far(split_rows, full_size_models
     train, validation = sides(split_rows)
     scored = materialize(learning.score_all(validation, full_size_models))
     compared = scored.withColumn("mean", train.agg(F.avg("sales")).scalar())
-    errors = dict(tuples(leaderboard(compared, {**learning.PREDICTIONS, "mean": "mean"}), "model", "rmse"))
+    board = leaderboard(compared, {**learning.PREDICTIONS, "mean": "mean"})
+    errors = dict(tuples(board, "model", "rmse"))
     assert all(errors[name] < 0.4 * errors["mean"] for name in learning.PREDICTIONS)
     tail = tuples(validation_tail(scored), "point", *SERIES_MONTH)
     assert [row[1:] for row in tail] == tuples(validation, *SERIES_MONTH)[-50:]
 
 
 def test_past_sales_explain_the_most(split_rows, full_size_models):
-    ranked = column(top_features(full_size_models[1].explain(sides(split_rows)[1])), "feature", "rank")
+    (_, boosted, _), (_, validation) = full_size_models, sides(split_rows)
+    ranked = column(top_features(boosted.explain(validation)), "feature", "rank")
     assert len(ranked) == 10 and ranked[0] in HISTORY_COLUMNS
 
 
 def test_nested_tuning_never_sees_the_outer_months(spark, split_rows, quick_recipe):
     latest = split_rows.agg(F.add_months(F.max("month"), -6)).scalar()
     doubled = F.when(F.col("month") > latest, 2).otherwise(1) * F.col("sales")
-    plain, changed = (
-        time_comparison.nested_tuning(Workspace.temporary(spark), rows, quick_recipe).toPandas()
-        for rows in (split_rows, split_rows.withColumn("sales", doubled))
-    )
+
+    def tune(sales):
+        rows, workspace = split_rows.withColumn("sales", sales), Workspace.temporary(spark)
+        return time_comparison.nested_tuning(workspace, rows, quick_recipe).toPandas()
+
+    plain, changed = concurrently(spark, [partial(tune, F.col("sales")), partial(tune, doubled)])
     np.testing.assert_allclose(plain["inner_rmse"], changed["inner_rmse"], rtol=1e-12)
     assert (plain["outer_rmse"] < changed["outer_rmse"]).all()
-    assert set(plain["fit_rows"] + plain["inner_rows"] + plain["outer_rows"]) == {split_rows.count()}
+    counted = plain["fit_rows"] + plain["inner_rows"] + plain["outer_rows"]
+    assert set(counted) == {split_rows.count()}
 
 
 def test_recursive_forecasts_follow_last_year(spark, small_dir):
@@ -54,32 +61,52 @@ def test_recursive_forecasts_follow_last_year(spark, small_dir):
     assert forecasts["forecast"].corr(forecasts["sales_lag_12"]) > 0.7
 
 
+QUERIES = [
+    tuning.nested_tuning_by_time,
+    tuning.train_models,
+    tuning.tune_forest,
+    learned.random_forest,
+    learned.boosted_trees,
+    learned.lstm_regressor,
+    learned.lstm_loss_curve,
+    learned.batch_score,
+    learned.tree_attributions,
+    learned.model_comparison_by_time,
+    learned.recursive_forecast,
+    updates.stream_score,
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, tmp_path_factory, quick_recipe):
+    """Each query's result on the odd tables and on tables without sales, run side by side."""
+    nothing_sold = write_odd_tables(tmp_path_factory.mktemp("unsold"), daily_sales=[])
+
+    def run(query):
+        return [query(spark, folder, quick_recipe).toArrow() for folder in (odd_dir, nothing_sold)]
+
+    return dict(zip(QUERIES, concurrently(spark, [partial(run, query) for query in QUERIES], 6)))
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_odd_rows_give_finite_results_and_no_rows_give_none(results, query):
+    fitted, empty = results[query]
+    assert len(fitted) and not len(empty)
+    assert (fitted.schema.names, fitted.schema.types) == (empty.schema.names, empty.schema.types)
+    assert np.isfinite(fitted.to_pandas().select_dtypes("number")).all(axis=None)
+
+
 @pytest.mark.parametrize(
-    "query",
+    ("query", "name"),
     [
-        learned.random_forest,
-        learned.boosted_trees,
-        learned.lstm_regressor,
-        learned.lstm_loss_curve,
-        learned.validation_tail,
-        learned.tree_attributions,
-        learned.model_comparison_by_time,
-        learned.recursive_forecast,
-        tuning.tune_forest,
-        tuning.nested_tuning_by_time,
-        tuning.train_models,
-        updates.stream_score,
+        (learned.random_forest, "forest"),
+        (learned.boosted_trees, "boosted"),
+        (learned.lstm_regressor, "lstm"),
+        (learned.tree_attributions, "boosted"),
+        (updates.stream_score, "boosted"),
     ],
 )
-def test_odd_rows_give_finite_results_and_no_rows_give_none(spark, odd_dir, tmp_path, quick_recipe, query):
-    nothing_sold = write_odd_tables(tmp_path, daily_sales=[])
-    fitted, empty = concurrently(
-        spark,
-        [
-            lambda: query(spark, odd_dir, quick_recipe).toArrow(),
-            lambda: query(spark, nothing_sold, quick_recipe).toArrow(),
-        ],
-    )
-    assert len(fitted) and not len(empty)
-    assert (fitted.schema.names, fitted.schema.types) == (empty.schema.names, empty.schema.types)
-    assert np.isfinite(fitted.to_pandas().select_dtypes("number")).all(axis=None)
+def test_separate_runs_fit_the_same_model(results, query, name):
+    together, alone = (results[each][0].to_pandas() for each in (learned.batch_score, query))
+    paired = together.merge(alone, "left", list(SERIES_MONTH))
+    np.testing.assert_allclose(paired["prediction"], paired[name], rtol=1e-9)

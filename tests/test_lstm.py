@@ -28,6 +28,13 @@ def test_gradient_matches_finite_differences():
     np.testing.assert_allclose(lstm_cell.gradient(weights, x, y), slopes, atol=1e-7)
 
 
+def test_a_row_is_predicted_alike_in_any_batch():
+    weights = lstm_cell.initial_weights(10, 64, seed=0)
+    x = np.random.default_rng(0).uniform(size=(333, 10))
+    alone = [lstm_cell.predict(weights, row[None])[0] for row in x]
+    np.testing.assert_array_equal(lstm_cell.predict(weights, x), alone)
+
+
 def test_the_first_adam_step_moves_each_weight_by_the_rate():
     random = np.random.default_rng(0)
     weights = random.normal(size=len(lstm_cell.initial_weights(3, 4, seed=0)))

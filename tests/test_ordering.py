@@ -34,7 +34,7 @@ def test_running_totals_restart_in_each_group(scattered):
     expected = []
     for group in (1, 2, None):
         values = [value for value, key in enumerate(KEYS) if key[0] == group]
-        expected += [(value, total, sum(values)) for value, total in zip(values, accumulate(values))]
+        expected += [(*pair, sum(values)) for pair in zip(values, accumulate(values))]
     assert tuples(totals, "value", "running_total", "group_total") == expected
 
 

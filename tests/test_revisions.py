@@ -1,12 +1,23 @@
 """Revisions in any order, and refreshes after a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.operators.skew import salted_anti_join
 from shelfcast.plans import cleaning_stage, feature_stage, revision_stage
 from shelfcast.queries.inputs import clean_sales, clean_tables
 from shelfcast.queries.sql import statement
 from shelfcast.sources.inputs import read_input
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, table
+
+
+def test_hot_keys_are_spread_without_changing_the_result(scattered):
+    rows = scattered.range(3000).selectExpr("id", "nullif(if(id < 2400, id % 3, id), 2) AS key")
+    unwanted = table(scattered, "key bigint", [(0,), (2500,), (None,)])
+    kept = salted_anti_join(rows, unwanted, ["key"], rows_per_lane=100)
+    assert_same_rows(kept, rows.join(unwanted, "key", "anti").select("id", "key"))
+    tasks = kept.select("key", F.spark_partition_id()).where("key = 1").distinct().count()
+    assert tasks > 2
 
 
 def test_batches_in_any_order_and_repeats_give_the_same_table(spark, workspace, odd_dir):

@@ -13,7 +13,8 @@ from shelfcast.sources.scratch import checkpoint_root, materialize
 from shelfcast.sources.store import TableStore, by_hash, by_month
 from tests.support import month, table, tuples
 
-AWKWARD_TEXT = ["a,b", '"', '""', 'a\\"', "\\", " x ", "\t", "a\nb", "a\r\nb", "x\r", "#c", "麺", "\0"]
+AWKWARD_TEXT = ["a,b", '"', '""', 'a\\"', "\\", " x ", "\t"]
+AWKWARD_TEXT += ["a\nb", "a\r\nb", "x\r", "#c", "麺", "\0"]
 
 
 @pytest.fixture
@@ -31,7 +32,8 @@ def test_a_table_can_be_replaced_from_itself(spark, store):
 
 
 def test_a_failed_write_leaves_the_old_table(spark, store):
-    failing = spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('stop')) AS id")
+    rows = spark.range(9, numPartitions=3)
+    failing = rows.selectExpr("if(id < 8, id, raise_error('stop')) AS id")
     store.replace("t", spark.range(1))
     for name in ("t", "new"):
         with pytest.raises(PySparkException, match="stop"):
@@ -67,7 +69,11 @@ def test_sorted_csv_keeps_order_characters_and_digits(scattered, store):
 
 def test_export_falls_back_to_csv_and_says_so(spark, store, monkeypatch, caplog):
     choose = DataFrameWriter.format
-    monkeypatch.setattr(DataFrameWriter, "format", lambda w, f: choose(w, f.replace("parquet", "x")))
+
+    def without_parquet(writer, name):
+        return choose(writer, name.replace("parquet", "unavailable"))
+
+    monkeypatch.setattr(DataFrameWriter, "format", without_parquet)
     folder = exports.export_parquet_or_csv(store, "t", spark.range(2))
     assert list(Path(folder).glob("*.csv")) and folder in caplog.text
     assert tuples(store.read("t")) == [(0,), (1,)]

@@ -14,7 +14,7 @@ from shelfcast.models.trees.growing import Cells, Limits, grow, grow_boosted
 from shelfcast.models.trees.nodes import make_leaves, sum_of_trees
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
 from shelfcast.models.trees.shapley import shapley_values
-from shelfcast.models.trees.training import Holdout, Layout, TreeTrainer
+from shelfcast.models.trees.training import Holdout, RegionCells, TreeTrainer
 from shelfcast.models.trees.trunk import REGION, grow_trunk
 from shelfcast.sources.scratch import materialize
 from tests.support import column
@@ -108,7 +108,7 @@ def rows(spark):
     random = np.random.default_rng(0)
     a, b = random.uniform(0, 10, (2, 1500)) * (np.arange(1500) % 3 > 0)
     sales = a * a + 20 * (b > 5) + random.uniform(size=1500)
-    columns = {"id": np.arange(1500), "a": a, "b": b, "constant": np.ones(1500, int), "sales": sales}
+    columns = {"id": np.arange(1500), "a": a, "b": b, "constant": [1] * 1500, "sales": sales}
     return materialize(spark.createDataFrame(pa.table(columns)).coalesce(2))
 
 
@@ -165,18 +165,17 @@ def test_regions_stay_within_capacity(spark):
     bins = np.unique(np.random.default_rng(0).geometric(0.2, (3000, 3)).astype(np.int16), axis=0)
     columns = {BINS: list(bins), "rows": np.ones(len(bins), int), "total": bins[:, 0] * 1.0}
     cells = spark.createDataFrame(pa.table(columns))
-    trunk = grow_trunk(cells, least_depth=1, capacity=100)
+    trunk, largest = next(level for level in grow_trunk(cells, 1, 100) if level[1] <= 100)
     sizes = column(trunk.route(cells).groupBy(REGION).count(), "count", REGION)
-    assert len(sizes) == len(trunk.leaves) and sum(sizes) == len(bins) and max(sizes) <= 100
+    assert len(sizes) == len(trunk.leaves) and sum(sizes) == len(bins) and max(sizes) == largest
 
 
 @pytest.mark.parametrize(
     "settings", [ForestSettings(5, max_depth=5), BoostingSettings(5, eta=0.5, max_depth=4)]
 )
 def test_mllib_takes_over_when_the_trunk_would_be_too_deep(rows, settings):
-    tiny = Layout(least_depth=2, capacity=10)
-    trainer = TreeTrainer(rows.where("id < 1200"), INPUTS, "sales", tiny, tiny)
-    assert trainer.needs_mllib(settings)
+    trainer = TreeTrainer(rows.where("id < 1200"), INPUTS, region_cells=RegionCells(10, 10))
+    assert trainer.trunk(settings) is None
     model = trainer.fit(settings)
     assert held_out_error(model, rows) < 0.2
     assert_attributions_add_up(model, rows)

@@ -64,26 +64,33 @@ def test_merging_a_log_again_changes_nothing(spark, workspace, odd_dir):
 @pytest.mark.parametrize("block_size", [1, 2, 100])
 def test_best_so_far_carries_across_blocks(spark, block_size):
     errors = [None, 5, 7, 3, 3, float("nan"), None, 4]
-    trials = table(spark, "study string, trial int, rmse double", [("s", *e) for e in enumerate(errors)])
+    rows = [("s", trial, error) for trial, error in enumerate(errors)]
+    trials = table(spark, "study string, trial int, rmse double", rows)
     history = training_logs.tuning_history(trials, block_size)
     assert column(history, "best_rmse", "trial") == [None, 5, 5, 3, 3, 3, 3, 3]
     assert column(history.where("improved"), "trial", "trial") == [1, 3]
 
 
 def test_loss_history_reads_only_well_formed_objects(spark):
+    blank = (None, None)
     readable = {
-        '{"loss": [4, 2], "val_loss": []}': [(1, 4, None), (2, 2, None)],
-        '{"val_loss":[NaN,1e3,-Infinity],"loss":null}': [(1, None, None), (2, None, 1e3), (3, None, None)],
-        '\n{"x": {"loss": "NaN"}, "y": NaN, "loss": [\n Infinity, null]} ': [(1, None, None), (2, None, None)],
-        '{"Loss": [1, 2], "loss": [1e999]}': [(1, None, None)],
+        '{"loss": [4, 2], "val_loss": []}': [(4, None), (2, None)],
+        '{"val_loss":[NaN,1e3,-Infinity],"loss":null}': [blank, (None, 1e3), blank],
+        '\n{"x": {"loss": "NaN"}, "y": NaN, "loss": [\n Infinity, null]} ': [blank, blank],
+        '{"Loss": [1, 2], "loss": [1e999]}': [blank],
     }
     # Deliberately corrupted histories, made up for the test.
     unreadable = [None, "", "null", "[1]", "{}", '{"loss": [1, 2', '{"loss": [1]', "{'loss': [1]}"]
     unreadable += ['{"loss": [1]} x', '{"loss": [1]}}', '{"loss": [1]}]}', '{"loss": [1]}, {}']
     unreadable += ['[{"loss": [1]}]', '{"loss": [1], "val_loss": 2}', '{"loss": [1, "2"]}']
-    unreadable += ['{"loss": [1, "NaN"]}', '{"loss": [1, true]}', '{"loss": [[1]]}', '{"loss": [1,]}']
+    unreadable += ['{"loss": [1, "NaN"]}', '{"loss": [1, true]}']
+    unreadable += ['{"loss": [[1]]}', '{"loss": [1,]}']
     logs = table(spark, "loss_logs", enumerate([*readable, *unreadable]))
-    expected = [(run, *epoch) for run, epochs in enumerate(readable.values()) for epoch in epochs]
+    expected = [
+        (run, epoch, *losses)
+        for run, epochs in enumerate(readable.values())
+        for epoch, losses in enumerate(epochs, 1)
+    ]
     assert tuples(training_logs.loss_history(logs)) == expected
 
 
