@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.batches import to_lists, to_matrix
 from shelfcast.models.trees.binning import BINS, Edges, with_bins
-from shelfcast.models.trees.nodes import NODE, sum_of_trees
+from shelfcast.models.trees.nodes import COMPACT_NODES, NODE, sum_of_trees
 from shelfcast.models.trees.shapley import MAX_INPUTS, shapley_values
 from shelfcast.models.trees.trunk import LANE, REGION, ROWS_PER_LANE, Lanes, Trunk
 from shelfcast.session import task_count
@@ -17,9 +17,6 @@ from shelfcast.sources.store import TableStore
 
 BLOCK_SCHEMA = f"{REGION} int, nodes binary, roots array<bigint>"
 
-# The most nodes that a model held in one piece may have: 128 MB.
-COMPACT_NODES = 8_000_000
-
 _NO_REGION = -1
 
 

@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.trees.binning import BINS, MAX_BINS
-from shelfcast.models.trees.nodes import make_leaves
+from shelfcast.models.trees.nodes import COMPACT_NODES, make_leaves
 from shelfcast.models.trees.settings import ForestSettings, Settings
 from shelfcast.sources.scratch import scratch_folder
 
 # Settings that MLlib's trees have no counterpart for.
 UNSUPPORTED = ("min_samples_split", "leaf_penalty")
 
+_DEEPEST = 30
+
 
 def fit_trees(binned: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """Fit binned rows with a ``label`` and return the trees as (nodes, roots)."""
     examples = binned.select(array_to_vector(F.col(BINS)).alias("features"), "label")
     model = _estimator(settings).fit(examples)
+    if model.totalNumNodes > COMPACT_NODES:
+        raise ValueError(f"{model.totalNumNodes} nodes are too many to hold in one piece")
     # The saved model is the public way to reach the nodes.
     path = f"{scratch_folder(binned.sparkSession, 'trees')}/model"
     model.save(path)
@@ -48,7 +52,8 @@ def fit_trees(binned: DataFrame, settings: Settings) -> tuple[np.ndarray, np.nda
 
 
 def _estimator(settings: Settings):
-    shared = {"maxDepth": settings.max_depth, "maxBins": MAX_BINS, "seed": settings.seed}
+    depth = _DEEPEST if settings.max_depth is None else settings.max_depth
+    shared = {"maxDepth": depth, "maxBins": MAX_BINS, "seed": settings.seed}
     if isinstance(settings, ForestSettings):
         return RandomForestRegressor(
             numTrees=settings.n_estimators,

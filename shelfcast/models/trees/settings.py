@@ -1,4 +1,7 @@
-"""Settings of the two tree ensembles."""
+"""Settings of the two tree ensembles.
+
+``use_mllib`` asks for MLlib's learner at any size. Its trees share no splits, but take far longer.
+"""
 
 from dataclasses import dataclass
 
@@ -12,6 +15,7 @@ class ForestSettings:
     min_samples_split: int | None = 2
     min_samples_leaf: int = 1
     seed: int = 42
+    use_mllib: bool = False
 
     @property
     def trees(self) -> int:
@@ -33,6 +37,7 @@ class BoostingSettings:
     colsample: float = 0.8
     leaf_penalty: float | None = 1.0
     seed: int = 42
+    use_mllib: bool = False
 
     @property
     def trees(self) -> int:

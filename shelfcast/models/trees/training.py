@@ -91,7 +91,8 @@ class TreeTrainer:
         allowed = math.inf
         if _is_compact(settings):
             allowed = settings.max_depth - regions.least_own_depth(settings.max_depth)
-        if not allowed or self.row_count > self._region_cells.limit * 2**allowed:
+        too_many_rows = self.row_count > self._region_cells.limit * 2**allowed
+        if settings.use_mllib or too_many_rows or not allowed:
             return None
         for depth in itertools.count(1):
             with self._lock:
