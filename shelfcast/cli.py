@@ -13,6 +13,7 @@ from shelfcast.plans import (
     end_to_end,
     evaluation_stage,
     feature_stage,
+    forecast_stage,
     revision_stage,
     time_comparison,
     training_stage,
@@ -109,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
         default=training_stage.TUNED,
         help="the tree models of the train job or of the tune job",
     )
+    command("forecast", lambda ws, _: forecast_stage.run(ws), "publish the next six months")
     command("rank", lambda ws, _: evaluation_stage.rank_saved_errors(ws), "rank all saved errors")
     command(
         "compare",

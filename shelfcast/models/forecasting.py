@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.months import month_number, month_range, months_after
+from shelfcast.functions.parsing import finite
 from shelfcast.models.additive import AdditiveSettings, fit_components
 from shelfcast.models.sarima import COEFFICIENTS, fit_forecast
 from shelfcast.operators.monthly import keyed, monthly_total
@@ -132,7 +133,7 @@ def with_naive(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
 def with_sarima(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Turn packed series into one row per future ``month`` with ``forecast`` and coefficients."""
     rows = _per_future_month(series, _sarima_fit(_long_history(), horizon), horizon)
-    forecast = F.coalesce(F.get("fit.forecast", "step"), "last_value")
+    forecast = F.coalesce(finite(F.get("fit.forecast", "step")), "last_value")
     coefficients = {name: F.get("fit.coefficients", i) for i, name in enumerate(COEFFICIENTS)}
     return rows.withColumns({"forecast": forecast, **coefficients})
 
@@ -147,7 +148,7 @@ def with_additive(
     fit = _additive_fit(months, _long_history(), future, settings)
     rows = _per_future_month(series, fit, horizon)
     trend, yearly = F.get("fit.trend", "step"), F.get("fit.yearly", "step")
-    forecast = F.coalesce(trend + yearly, "last_value")
+    forecast = F.coalesce(finite(trend + yearly), "last_value")
     return rows.withColumns({"trend": trend, "yearly": yearly, "forecast": forecast})
 
 

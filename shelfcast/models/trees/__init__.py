@@ -4,7 +4,7 @@ Growing trees one level per Spark job, as MLlib does, takes thousands of passes
 a few hundred boosting rounds, and needs every node of a deep forest in one JVM. So the trees of
 an ensemble share their first few splits here, the *trunk* (Gieseke and Igel, 2018):
 
-1. ``binning`` replaces inputs by quantile bins and merges the rows that then look alike.
+1. ``binning`` replaces inputs by quantile bins and merges rows that then look alike into *cells*.
 2. ``trunk`` finds the shared splits from Spark SQL histograms. Its leaves are *regions* of
    bounded size, and one shuffle brings each region's rows together.
 3. Rows of one region never influence the subtrees of another, in any tree or boosting round, so

@@ -2,8 +2,13 @@
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.trees.binning import BINS, MAX_BINS
@@ -20,13 +25,19 @@ _DEEPEST = 30
 def fit_trees(binned: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """Fit binned rows with a ``label`` and return the trees as (nodes, roots)."""
     examples = binned.select(array_to_vector(F.col(BINS)).alias("features"), "label")
-    model = _estimator(settings).fit(examples)
+    return to_nodes(binned.sparkSession, estimator(settings).fit(examples))
+
+
+def to_nodes(
+    spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """The (nodes, roots) of an MLlib ensemble that was fitted to bin numbers."""
     if model.totalNumNodes > COMPACT_NODES:
         raise ValueError(f"{model.totalNumNodes} nodes are too many to hold in one piece")
     # The saved model is the public way to reach the nodes.
-    path = f"{scratch_folder(binned.sparkSession, 'trees')}/model"
+    path = f"{scratch_folder(spark, 'trees')}/model"
     model.save(path)
-    saved = binned.sparkSession.read.parquet(f"{path}/data").selectExpr(
+    saved = spark.read.parquet(f"{path}/data").selectExpr(
         "treeID AS tree",
         "nodeData.id",
         "nodeData.prediction",
@@ -51,7 +62,8 @@ def fit_trees(binned: DataFrame, settings: Settings) -> tuple[np.ndarray, np.nda
     return nodes[order], np.arange(len(roots))
 
 
-def _estimator(settings: Settings):
+def estimator(settings: Settings) -> GBTRegressor | RandomForestRegressor:
+    """MLlib's counterpart of the settings."""
     depth = _DEEPEST if settings.max_depth is None else settings.max_depth
     shared = {"maxDepth": depth, "maxBins": MAX_BINS, "seed": settings.seed}
     if isinstance(settings, ForestSettings):

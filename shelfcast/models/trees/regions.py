@@ -1,6 +1,5 @@
 """The Spark jobs that grow subtrees, with one region to a task."""
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,11 +15,6 @@ from shelfcast.models.trees.settings import ForestSettings, Settings
 from shelfcast.models.trees.trunk import LANE, REGION, Lanes, Trunk
 
 
-def least_own_depth(max_depth: int) -> int:
-    """Levels that each tree keeps below the trunk, even if a deep forest then exceeds its limit."""
-    return math.ceil(max_depth / 3)
-
-
 def _grower(trunk: Trunk, settings: Settings) -> Callable[[pa.Table], Iterator[tuple]]:
     """The work on one region's cells. It is seeded per region, so a retried task repeats it."""
     depths = trunk.depths()
@@ -28,14 +22,15 @@ def _grower(trunk: Trunk, settings: Settings) -> Callable[[pa.Table], Iterator[t
     grow = grow_forest if isinstance(settings, ForestSettings) else grow_boosted
 
     def grow_region(table: pa.Table) -> Iterator[tuple]:
-        region = table[REGION][0].as_py()
+        (region,) = table[REGION].unique().to_pylist()
         table = table.take(np.lexsort(to_matrix(table[BINS]).T))
         rows = table["rows"].to_numpy()
         cells = Cells(to_matrix(table[BINS]), rows, table["total"].to_numpy() / rows)
         depth = settings.max_depth
         if depth is not None:
             shared = np.searchsorted(first_region_at_depth, region, side="right") - 1
-            depth = max(depth - shared, least_own_depth(depth))
+            # The trunk must bound every region, even if it alone then exceeds a forest's depth.
+            depth = max(depth - shared, 0)
         return grow(cells, settings, depth, np.random.default_rng([settings.seed, region]))
 
     return grow_region

@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.statistics import rmse
 from shelfcast.models.trees import mllib, regions
 from shelfcast.models.trees.binning import BINS, quantile_edges, single_precision, with_bins
-from shelfcast.models.trees.ensembles import (
-    COMPACT_NODES,
-    CompactEnsemble,
-    Encoding,
-    RegionalEnsemble,
-)
+from shelfcast.models.trees.ensembles import CompactEnsemble, Encoding, RegionalEnsemble
+from shelfcast.models.trees.nodes import COMPACT_NODES
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings, Settings
 from shelfcast.models.trees.trunk import ROWS_PER_LANE, Trunk, grow_trunk
 from shelfcast.schemas import LABEL, MODEL_INPUTS
@@ -88,9 +84,7 @@ class TreeTrainer:
 
         A trunk may take two thirds of the depth of a model that MLlib could hold.
         """
-        allowed = math.inf
-        if _is_compact(settings):
-            allowed = settings.max_depth - regions.least_own_depth(settings.max_depth)
+        allowed = settings.max_depth * 2 // 3 if _is_compact(settings) else math.inf
         too_many_rows = self.row_count > self._region_cells.limit * 2**allowed
         if settings.use_mllib or too_many_rows or not allowed:
             return None
@@ -106,9 +100,10 @@ class TreeTrainer:
 
 
 def _is_compact(settings: Settings) -> bool:
+    """Whether even complete trees, with their copies of the trunk, fit in one piece."""
     if settings.max_depth is None:
         return False
-    return settings.trees << (settings.max_depth + 2) <= COMPACT_NODES
+    return settings.trees * 2 ** (settings.max_depth + 2) <= COMPACT_NODES
 
 
 class Holdout:

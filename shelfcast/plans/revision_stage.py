@@ -45,7 +45,7 @@ def refresh_features(workspace: Workspace, revisions: DataFrame) -> DataFrame:
     # Revisions add months but never remove one. A series' features can thus change only if it was
     # revised itself, or if it borrows its opening oil price from a series that was.
     rollups, revised = read_rollups(workspace), winners.select(series_key().alias("cause"))
-    affected = (
+    affected = materialize(
         opening_prices(rollups)
         .withColumn("cause", F.explode(F.array("series", "lent_by")))
         .join(revised.distinct(), "cause", "semi")
@@ -53,8 +53,9 @@ def refresh_features(workspace: Workspace, revisions: DataFrame) -> DataFrame:
         .distinct()
     )
     rebuilt = monthly_features(rollups, tables.read(CLEAN_STORES), affected)
-    stored = read_features(workspace).select(F.struct("*").alias("stored"))
-    changed = rebuilt.join(stored, F.struct(*rebuilt.columns) == F.col("stored"), "anti")
+    stored = read_features(workspace).select(series_key(), F.struct("*").alias("stored"))
+    outdated = stored.join(affected, "series", "semi")
+    changed = rebuilt.join(outdated, F.struct(*rebuilt.columns) == F.col("stored"), "anti")
     tables.upsert(FEATURES, changed, SERIES_MONTH, BY_YEAR)
     return with_revised_flag(read_features(workspace), winners)
 

@@ -99,10 +99,12 @@ def start_naive_error(
         sums = _update_sums(workspace, NAIVE_ERROR, changes)
         earliest = changes.groupBy("family").agg(F.min("month").alias("since"))
         errors = (
-            with_history(sums.join(earliest, "family"))
-            .where(F.col("month") >= F.col("since"))
+            with_history(sums)
             .groupBy("family", "month")
             .agg(*naive_errors())
+            .join(earliest, "family")
+            .where(F.col("month") >= F.col("since"))
+            .drop("since")
         )
         workspace.tables.upsert(NAIVE_ERROR, errors, ["family", "month"], by_year("month"))
 

@@ -1,6 +1,10 @@
 """Reading text, and the rules of each clean table. The junk values are made up for the tests."""
 
+import math
+import re
 from datetime import date
+from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +40,20 @@ def test_text_is_read_strictly(spark, read):
     assert dict(texts.select("text", read(F.col("text"))).collect()) == READINGS[read]
 
 
+def test_every_short_text_is_read_as_the_grammar_says(spark):
+    grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ["".join(letters) for size in range(6) for letters in product("09.e+- ", repeat=size)]
+    read = table(spark, "text string", [(text,) for text in texts]).select(
+        "text", number(F.col("text")), whole_number(F.col("text"))
+    )
+    for text, value, whole in read.collect():
+        if grammar.fullmatch(text) and math.isfinite(float(text)):
+            exact = int(Decimal(text))
+            assert (value, whole) == (float(text), exact if abs(exact) < 2**63 else None), text
+        else:
+            assert (value, whole) == (None, None), text
+
+
 def test_every_sales_row_is_either_clean_or_rejected(spark):
     amounts = ["5", "0", "-1", None, "NaN", "abc"]
     raw = table(spark, "daily_sales", [(i, None, 1, "A", x, None) for i, x in enumerate(amounts)])

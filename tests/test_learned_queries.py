@@ -57,7 +57,9 @@ def test_nested_tuning_never_sees_the_outer_months(spark, split_rows, quick_reci
 
 
 def test_recursive_forecasts_follow_last_year(spark, small_dir):
-    forecasts = learned.recursive_forecast(spark, small_dir).toPandas()
+    forecasts = learned.recursive_forecast(spark, small_dir).orderBy(*SERIES_MONTH).toPandas()
+    fed_back, made = (forecasts[x].to_numpy().reshape(-1, 6) for x in ("sales_lag_1", "forecast"))
+    np.testing.assert_array_equal(fed_back[:, 1:], made[:, :-1])
     assert forecasts["forecast"].corr(forecasts["sales_lag_12"]) > 0.7
 
 

@@ -6,9 +6,11 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfcast.models.saved import load_model
+from shelfcast.models.trees import mllib
 from shelfcast.models.trees.binning import BINS
 from shelfcast.models.trees.growing import Cells, Limits, grow, grow_boosted
 from shelfcast.models.trees.nodes import make_leaves, sum_of_trees
@@ -181,6 +183,19 @@ def test_mllib_takes_over_when_the_trunk_would_be_too_deep(rows, settings):
     assert_attributions_add_up(model, rows)
 
 
+@pytest.mark.parametrize(
+    ("settings", "divisor"), [(ForestSettings(3, max_depth=5), 3), (BoostingSettings(3), 1)]
+)
+def test_converted_trees_predict_what_mllib_does(spark, settings, divisor):
+    cells = random_cells(1)
+    binned = spark.createDataFrame(pa.table({BINS: list(cells.bins), "label": cells.labels}))
+    examples = binned.coalesce(1).withColumn("features", array_to_vector(F.col(BINS)))
+    model = mllib.estimator(settings).fit(examples)
+    converted = sum_of_trees(*mllib.to_nodes(spark, model), cells.bins) / divisor
+    expected = [row.prediction for row in model.transform(examples).collect()]
+    np.testing.assert_allclose(converted, expected, atol=1e-4)
+
+
 def assert_attributions_add_up(model, rows):
     explained = model.explain(rows).toPandas()
     totals = explained.groupby("id").agg({"attribution": "sum", "prediction": "first"})

@@ -1,9 +1,11 @@
 """Searches, the trial log, and reports on training logs."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
+from shelfcast.models.trees.settings import BoostingSettings
 from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.models.tuning import BOOSTING_STUDY, FOREST_STUDY, run_trials
 from shelfcast.operators import training_logs
@@ -48,6 +50,15 @@ def test_a_stopped_search_resumes_without_losing_or_doubling_trials(
     assert column(study.results(trials).where("is_best"), "trial", "trial") == [best.trial]
 
 
+def test_mllib_trials_record_no_value_for_a_setting_it_lacks(split_rows, workspace):
+    study = replace(BOOSTING_STUDY, base=BoostingSettings(rounds=2, use_mllib=True))
+    train, validation = sides(split_rows)
+    run_trials([study], TreeTrainer(train), validation, workspace.trials, until=1)
+    (result,) = study.results(workspace.trials).collect()
+    assert result.leaf_penalty is None and result.rmse > 0
+    assert study.best(workspace.trials).settings.leaf_penalty is None
+
+
 def test_merging_a_log_again_changes_nothing(spark, workspace, odd_dir):
     delivered, trials = read_input(spark, odd_dir, "tuning_trials"), workspace.trials
     trials.merge(delivered.where("trial < 20"))
