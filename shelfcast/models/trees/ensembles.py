@@ -4,7 +4,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.batches import to_lists, to_matrix
@@ -27,7 +27,7 @@ def to_block(region: int, nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatc
     )
 
 
-def from_block(block) -> tuple[np.ndarray, np.ndarray]:
+def from_block(block: Row | dict) -> tuple[np.ndarray, np.ndarray]:
     """The nodes and roots in one row of ``BLOCK_SCHEMA``."""
     return np.frombuffer(block["nodes"], NODE), np.array(block["roots"])
 

@@ -72,7 +72,9 @@ class Histograms:
         return running, after
 
 
-def _best_in_each_run(merits: np.ndarray, ends: np.ndarray, random: np.random.Generator):
+def _best_in_each_run(
+    merits: np.ndarray, ends: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """The index of each run's top merit. Ties are drawn by lot, so that no input is favored."""
     starts = np.concatenate([[0], ends[:-1]])
     top = np.maximum.reduceat(merits, starts)

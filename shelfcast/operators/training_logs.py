@@ -1,6 +1,6 @@
 """Reports on stored parameter searches and network trainings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import finite
@@ -20,7 +20,7 @@ def tuning_history(trials: DataFrame, block_size: int = 65_536) -> DataFrame:
         {"rmse": finite(F.col("rmse")), "_block": F.floor(F.col("trial") / block_size)}
     )
 
-    def best_before(order: str, *within: str):
+    def best_before(order: str, *within: str) -> Column:
         earlier = Window.partitionBy(*within).orderBy(order)
         return F.min("rmse").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 

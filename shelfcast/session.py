@@ -15,11 +15,16 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # One store may hold a third of the rows: split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per family and month have several hundred groups; by default, 128 trigger a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams accept rows however late they come, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Trials, epochs and stream batches repeat the same plans; let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,8 +4,8 @@ Spark's overwrite mode deletes a table before it writes the next one, so a stop
 nothing, and a table cannot be rewritten from itself. Here Spark writes every change to a new
 folder, and a small numbered pointer file then names the folders that make up the table::
 
-    monthly_sales/_versions/2.json
-    monthly_sales/20240901T060000-5f0c1a2b/_part=2024-08-01/part-00000.parquet
+    train_clean/_versions/2.json
+    train_clean/20240901T060000-5f0c1a2b/_part=2024-08-01/part-00000.parquet
 
 Nothing is ever deleted; ``unused_folders`` tells a retention job what it may remove. Each table
 takes one writing process at a time.
@@ -15,7 +15,6 @@ import json
 import threading
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -57,15 +56,14 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning(f"string(pmod(xxhash64({column}), {buckets}))")
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Version(NamedTuple):
     """The content of a pointer file. Folders are relative, so a store can be moved."""
 
     schema: dict
-    file_format: str = "parquet"
-    partitioning: Sequence | None = None
-    folders: list[str] = field(default_factory=list)
-    properties: dict = field(default_factory=dict)
+    file_format: str
+    partitioning: Sequence | None
+    folders: list[str]
+    properties: dict
 
 
 def _partition_of(folder: str) -> str:
@@ -137,19 +135,19 @@ class TableStore:
         properties: dict | None = None,
     ) -> None:
         """Create or replace a table."""
-        layout = _Version(rows.schema.jsonValue(), file_format, partitioning)
+        layout = _Version(rows.schema.jsonValue(), file_format, partitioning, [], properties or {})
         folders = self._write(name, rows, layout)
         with self._commit_lock:
-            self._commit(name, replace(layout, folders=folders, properties=properties or {}))
+            self._commit(name, layout._replace(folders=folders))
 
     def append(self, name: str, rows: DataFrame, properties: dict | None = None) -> None:
         """Add rows, creating the table if need be. ``properties`` change in the same step."""
-        empty = _Version(rows.schema.jsonValue())
+        empty = _Version(rows.schema.jsonValue(), "parquet", None, [], {})
         folders = self._write(name, rows, self._current(name) if self.exists(name) else empty)
         with self._commit_lock:
             before = self._current(name) if self.exists(name) else empty
             merged = {**before.properties, **(properties or {})}
-            self._commit(name, replace(before, folders=before.folders + folders, properties=merged))
+            self._commit(name, before._replace(folders=before.folders + folders, properties=merged))
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in and keep the files of all others."""
@@ -159,7 +157,7 @@ class TableStore:
             before = self._current(name)
             kept = [folder for folder in before.folders if _partition_of(folder) not in rewritten]
             schema = rows.schema.jsonValue()
-            self._commit(name, replace(before, schema=schema, folders=kept + folders))
+            self._commit(name, before._replace(schema=schema, folders=kept + folders))
 
     def upsert(
         self, name: str, changes: DataFrame, keys: Sequence[str], partitioning: Partitioning
@@ -201,7 +199,7 @@ class TableStore:
 
     def _commit(self, name: str, content: _Version) -> None:
         pointer = self._pointer(name, self.version(name) + 1)
-        self._files.create_text(pointer, json.dumps(asdict(content)))
+        self._files.create_text(pointer, json.dumps(content._asdict()))
 
     def _write(self, name: str, rows: DataFrame, layout: _Version) -> list[str]:
         folder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
