@@ -65,9 +65,9 @@ class Study:
         whole = {name: int(value) for name, value in known.items() if self.space[name].whole}
         return replace(self.base, **{**params, **whole})
 
-    def best(self, trials: TrialLog) -> BestTrial:
-        """The stored trial with the least error."""
-        found = best_trials(trials.read(self.name)).first()
+    def best(self, trials: TrialLog, until: float = math.inf) -> BestTrial:
+        """The stored trial with the least error, among those numbered below ``until``."""
+        found = best_trials(trials.read(self.name).where(F.col("trial") < until)).first()
         if found is None:
             raise LookupError(f"study {self.name} has no scored trial")
         params = dict(found.params)

@@ -125,7 +125,7 @@ def tune(
     run_trials(studies.values(), trainer, sides(rows)[1], workspace.trials, until)
 
     def refit(name: str) -> None:
-        settings = studies[name].best(workspace.trials).settings
+        settings = studies[name].best(workspace.trials, until).settings
         chosen = trainer if isinstance(settings, ForestSettings) else TreeTrainer(rows)
         chosen.fit(settings).save(workspace.models, name)
 

@@ -46,6 +46,7 @@ def test_a_stopped_search_resumes_without_losing_or_doubling_trials(
     assert before and set(before) < set(after) and [trial for trial, _ in after] == [0, 1, 2, 3]
     best = study.best(trials)
     assert (best.trial, best.rmse) == min(after, key=lambda row: row[1])
+    assert study.best(trials, until=1).trial == 0
     assert best.settings == study.settings(study.propose(best.trial))
     assert column(study.results(trials).where("is_best"), "trial", "trial") == [best.trial]
 
