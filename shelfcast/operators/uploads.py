@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.csv_lines import field_text, fields
 from shelfcast.functions.parsing import day, number, whole_number
 from shelfcast.operators.cleaning import with_promotions
+from shelfcast.session import task_count
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _READERS = {
@@ -18,23 +19,31 @@ _READERS = {
 }
 
 
-def parse_sales_files(files: DataFrame) -> DataFrame:
-    """One typed row per non-empty line after the header, with columns found by header name.
-
-    A line is ``malformed``, and has no values, if it or its header has broken quoting or if it
-    has more fields than the header.
-    """
+def _lines(files: DataFrame) -> DataFrame:
+    """Each record with its ``index``, its header's ``width`` and where each column is ``at``."""
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
     first_line = F.regexp_replace(F.get("lines", 0), _BYTE_ORDER_MARK, "")
     header = F.transform(fields(first_line), field_text)
     headed = files.select("file_id", lines.alias("lines")).withColumn("header", header)
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in _READERS))
-    records = (
+    return (
         headed.select("file_id", "lines", F.array_size("header").alias("width"), places.alias("at"))
         .select("file_id", "width", "at", F.posexplode_outer("lines").alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumn("fields", fields(F.col("line")))
     )
+
+
+def parse_sales_files(files: DataFrame, large_bytes: int = 16 << 20) -> DataFrame:
+    """One typed row per non-empty line after the header, with columns found by header name.
+
+    A line is ``malformed``, and has no values, if it or its header has broken quoting or if it
+    has more fields than the header. Most files are parsed where they are read; the lines of those
+    above ``large_bytes`` are first spread over the cluster.
+    """
+    large = F.octet_length("content") > large_bytes
+    tasks = task_count(files.sparkSession)
+    spread = _lines(files.where(large)).repartition(tasks, "file_id", "index")
+    records = _lines(files.where(~large)).union(spread).withColumn("fields", fields(F.col("line")))
     ok = F.array_size("fields") <= F.col("width")
     texts = records.select(
         "file_id",

@@ -9,6 +9,7 @@ from shelfcast.functions.parsing import day, number
 from shelfcast.operators.cleaning import clean_sales, rejected_sales
 from shelfcast.operators.uploads import load_log, loaded_lines, parse_sales_files
 from shelfcast.plans.workspace import Workspace
+from shelfcast.session import cached
 from shelfcast.streaming.sinks import append_once, on_changes
 
 STREAMED_SALES = "streamed_sales"
@@ -49,8 +50,8 @@ def start_uploads(
     """Append each upload's good lines to ``UPLOADED_SALES`` and its account to ``UPLOAD_LOG``."""
 
     def load(arrived: DataFrame, batch: int) -> None:
-        lines = parse_sales_files(arrived)
-        append_once(workspace.tables, UPLOADED_SALES, loaded_lines(lines), batch)
-        append_once(workspace.tables, UPLOAD_LOG, load_log(arrived, lines), batch)
+        with cached(parse_sales_files(arrived)) as lines:
+            append_once(workspace.tables, UPLOADED_SALES, loaded_lines(lines), batch)
+            append_once(workspace.tables, UPLOAD_LOG, load_log(arrived, lines), batch)
 
     return on_changes(files, load, workspace.stream_state(UPLOADED_SALES), interval)

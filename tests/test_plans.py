@@ -5,8 +5,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.operators.uploads import parse_sales_files
 from shelfcast.queries import baselines, exploration, features, inputs, rollups
+from tests.support import table, tuples
 
 
 def physical_plan(frame) -> str:
@@ -58,5 +61,9 @@ def test_each_series_is_fitted_once(spark, small_dir, query):
     assert operators(query(spark, small_dir)).count("ArrowEvalPython") == 1
 
 
-def test_parsing_uploads_needs_no_shuffle(spark, small_dir):
-    assert "Exchange" not in operators(inputs.parse_sales_files(spark, small_dir))
+def test_only_large_uploads_are_spread_over_tasks(spark):
+    uploads = [(1, "small", "id\n" + "7\n" * 100), (2, "large", "x,id\n" + ",8\n" * 1000)]
+    parsed = parse_sales_files(table(spark, "sales_files", uploads), large_bytes=1000)
+    placed = parsed.withColumn("task", F.spark_partition_id()).groupBy("file_id", "id")
+    summary = placed.agg(F.count_distinct("line_no"), F.count_distinct("task") > 1)
+    assert tuples(summary) == [(1, 7, 100, False), (2, 8, 1000, True)]
