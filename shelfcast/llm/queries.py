@@ -21,6 +21,24 @@ from shelfcast.sources.scratch import scratch_folder
 TOXIC_FROM = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# What ``exact_dedup`` returns, for DuckDB.
+EXACT_DEDUP_SQL = r"""
+WITH compared AS (
+    SELECT
+        doc_id,
+        length(coalesce(text, '')) AS code_points,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT
+    doc_id,
+    first_value(doc_id) OVER (PARTITION BY content ORDER BY code_points DESC, doc_id) AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size,
+    doc_id = keep_id AS kept,
+    sha256(content) AS text_sha256
+FROM compared
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
