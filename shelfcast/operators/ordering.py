@@ -31,7 +31,7 @@ def _slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def number_rows(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 1 in the given order, and ``total_rows``."""
+    """Add ``position``, from 1 in the given order, and ``total_rows``. The result is stored."""
     ranged = frame.repartitionByRange(*ascending(order)).sortWithinPartitions(*ascending(order))
     return number_sorted_slices(ranged, F.spark_partition_id())
 
@@ -47,7 +47,8 @@ def number_sorted_slices(frame: DataFrame, slice_key: Column) -> DataFrame:
         F.sum("size").over(Window.partitionBy()).alias("total_rows"),
     )
     position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return sliced.join(F.broadcast(shifts), _SLICE).select(*frame.columns, position, "total_rows")
+    numbered = sliced.join(F.broadcast(materialize(shifts)), _SLICE)
+    return numbered.select(*frame.columns, position, "total_rows")
 
 
 def running_total(frame: DataFrame, group: str, order: str, weight: str) -> DataFrame:

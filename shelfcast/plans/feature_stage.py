@@ -13,7 +13,6 @@ from shelfcast.plans.workspace import Workspace
 from shelfcast.session import concurrently
 from shelfcast.sources.exports import export_parquet_or_csv
 from shelfcast.sources.inputs import Sources
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import by_year
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,7 @@ def read_features(workspace: Workspace) -> DataFrame:
 
 def read_split(workspace: Workspace) -> DataFrame:
     """The complete rows of the stored feature table, divided into train and validation."""
-    return materialize(positional_split(model_rows(read_features(workspace))).drop("position"))
+    return positional_split(model_rows(read_features(workspace))).drop("position")
 
 
 def build_tables(workspace: Workspace, clean: Sources) -> None:

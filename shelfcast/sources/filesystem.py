@@ -46,3 +46,8 @@ class FileSystem:
         self._hadoop.mkdirs(self._path(folder))
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
+
+    def remove_temporary(self, folder: str) -> None:
+        """Remove a folder of ``temporary_folder`` ahead of time. Any other path is left alone."""
+        if self._hadoop.cancelDeleteOnExit(self._path(folder)):
+            self._hadoop.delete(self._path(folder), True)

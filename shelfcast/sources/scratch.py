@@ -1,11 +1,16 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.filesystem import FileSystem
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -20,9 +25,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until its ``scratch_scope``, or else the application, ends."""
     root = checkpoint_root(spark)
-    return FileSystem(spark, root).temporary_folder(root, f"shelfcast-{label}")
+    folder = FileSystem(spark, root).temporary_folder(root, f"shelfcast-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the scratch folders that this thread made in it."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            FileSystem(spark, folder).remove_temporary(folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -31,7 +51,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     They are written as Parquet, not checkpointed, so that later plans can prune columns and
     choose joins from true sizes.
     """
-    spark = frame.sparkSession
+    return materialize_only(frame.sparkSession, lambda: frame)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove whatever it stored on the way."""
     path = f"{scratch_folder(spark, 'rows')}/data"
-    frame.write.parquet(path)
+    with scratch_scope(spark):
+        frame = build()
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
