@@ -1,15 +1,6 @@
 """Regression forests and boosted trees, learned across all series.
 
-Growing trees one level per Spark job, as MLlib does, takes thousands of passes over the rows for
-a few hundred boosting rounds, and needs every node of a deep forest in one JVM. So the trees of
-an ensemble share their first few splits here, the *trunk* (Gieseke and Igel, 2018):
-
-1. ``binning`` replaces inputs by quantile bins and merges rows that then look alike into *cells*.
-2. ``trunk`` finds the shared splits from Spark SQL histograms. Its leaves are *regions* of
-   bounded size, and one shuffle brings each region's rows together.
-3. Rows of one region never influence the subtrees of another, in any tree or boosting round, so
-   each task grows its part of all trees without further exchange (``regions``).
-
-With very many rows, the trunk would use up the depth of shallow trees. ``training`` then hands
-the fit to MLlib (``mllib``), which is at its best on small models of large data.
+Each model has one learner at every size of data. Both see their inputs as bins (``binning``).
+Boosted trees are MLlib's (``boosting``). A deep forest has more nodes than one JVM should hold, as
+MLlib would need, so it is grown by Spark jobs of its own and stays a table (``forest``).
 """

@@ -1,21 +1,21 @@
 """Quantile bins of the model inputs."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.parsing import finite
 from shelfcast.models.batches import to_lists, to_matrix
 
 BINS = "_bins"
-MAX_BINS = 256
+MAX_BINS = 64
 
 Edges = Mapping[str, Sequence[float]]
 
-_ROWS_FOR_EDGES = 32_768
+_GRID_BITS = 10
 
 
 def single_precision(value: Column) -> Column:
@@ -24,22 +24,36 @@ def single_precision(value: Column) -> Column:
 
 
 def quantile_edges(rows: DataFrame, inputs: Sequence[str]) -> Edges:
-    """Inner bin edges per input.
+    """Inner bin edges per input, from all rows and the same under any partitioning.
 
-    They are exact quantiles of a bounded probe, the distinct rows with the least hash. Unlike a
-    sketch, that gives the same edges under any partitioning, and copies of a row do not crowd it.
+    Values are first counted on a grid of three significant digits, so each input has a bounded
+    number of counts. A bin then takes an equal share of the rows and of their magnitudes together:
+    squared error lives in the long tail, which equal shares of rows alone would put in one bin.
     """
     values = rows.select(*(single_precision(F.col(name)).alias(name) for name in inputs))
-    probe = values.distinct().orderBy(F.xxhash64(*inputs)).limit(_ROWS_FOR_EDGES)
-    edge = f"step -> ordered[step * size(ordered) div {MAX_BINS}]"
-    quantiles = (
-        probe.unpivot([], None, "name", "value")
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list("value")).alias("ordered"))
-        .selectExpr("name", f"array_distinct(transform(sequence(1, {MAX_BINS - 1}), {edge}))")
+    value = F.col("value")
+    step = F.pow(F.lit(2), F.floor(F.log2(F.abs(value))) - _GRID_BITS)
+    on_grid = F.when(value == 0, 0.0).otherwise(F.floor(value / step) * step)
+    counts = (
+        values.unpivot([], None, "name", "value")
+        .where(finite(value).isNotNull())
+        .groupBy("name", on_grid.alias("value"))
+        .count()
     )
-    found = dict(quantiles.collect())
-    return {name: list(filter(math.isfinite, found[name])) or [0.0] for name in inputs}
+    whole = Window.partitionBy("name")
+    earlier = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    rows_below, magnitude_below = (
+        F.coalesce(F.try_divide(F.sum(weight).over(earlier), F.sum(weight).over(whole)), F.lit(0))
+        for weight in (F.col("count"), F.col("count") * F.abs(value))
+    )
+    lowest = (
+        counts.withColumn("bin", F.floor((rows_below + magnitude_below) / 2 * MAX_BINS))
+        .where("bin > 0")
+        .groupBy("name", "bin")
+        .agg(F.min("value").alias("edge"))
+        .collect()
+    )
+    return {name: sorted(row.edge for row in lowest if row.name == name) for name in inputs}
 
 
 def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:

@@ -1,37 +1,51 @@
-"""Fitting with MLlib, for trees that are shallow relative to the number of rows."""
+"""Boosted trees fitted by MLlib, and turned into flat arrays for scoring and explaining."""
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.trees.binning import BINS, MAX_BINS
 from shelfcast.models.trees.nodes import COMPACT_NODES, make_leaves
-from shelfcast.models.trees.settings import ForestSettings, Settings
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.models.trees.settings import BoostingSettings
+from shelfcast.sources.scratch import checkpoint_root, scratch_folder
 
-# Settings that MLlib's trees have no counterpart for.
-UNSUPPORTED = ("min_samples_split", "leaf_penalty")
+# Every level of every tree is a job, whose tasks must be large enough to be worth scheduling.
+_ROWS_PER_TASK = 100_000
 
-_DEEPEST = 30
 
+def prepare(examples: DataFrame, row_count: int) -> DataFrame:
+    """The examples as MLlib wants them, laid out by their keys so that its draws repeat.
 
-def fit_trees(binned: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Fit binned rows with a ``label`` and return the trees as (nodes, roots)."""
-    examples = binned.select(array_to_vector(F.col(BINS)).alias("features"), "label")
-    return to_nodes(binned.sparkSession, estimator(settings).fit(examples))
+    They are checkpointed, since thousands of tasks would each carry their whole plan.
+    """
+    spark = examples.sparkSession
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    tasks = row_count // _ROWS_PER_TASK + 1
+    placed = examples.repartition(tasks, "key").sortWithinPartitions("key")
+    return placed.select(array_to_vector(F.col(BINS)).alias("features"), "label").checkpoint()
 
 
-def to_nodes(
-    spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (nodes, roots) of an MLlib ensemble that was fitted to bin numbers."""
+def estimator(settings: BoostingSettings) -> GBTRegressor:
+    """MLlib's counterpart of the settings."""
+    return GBTRegressor(
+        maxIter=settings.rounds,
+        maxDepth=settings.max_depth,
+        maxBins=MAX_BINS,
+        # MLlib fits each tree to twice the residual.
+        stepSize=settings.eta / 2,
+        subsamplingRate=settings.subsample,
+        featureSubsetStrategy=str(float(settings.colsample)),
+        checkpointInterval=10,
+        seed=settings.seed,
+    )
+
+
+def to_nodes(spark: SparkSession, model: GBTRegressionModel) -> tuple[np.ndarray, np.ndarray]:
+    """The (nodes, roots) of an ensemble that was fitted to bin numbers."""
     if model.totalNumNodes > COMPACT_NODES:
         raise ValueError(f"{model.totalNumNodes} nodes are too many to hold in one piece")
     # The saved model is the public way to reach the nodes.
@@ -60,24 +74,3 @@ def to_nodes(
     nodes["threshold"][splits.index] = np.floor(splits["threshold"])
     nodes["jump"][splits.index] = place[children[:, 0]] - place[splits.index]
     return nodes[order], np.arange(len(roots))
-
-
-def estimator(settings: Settings) -> GBTRegressor | RandomForestRegressor:
-    """MLlib's counterpart of the settings."""
-    depth = _DEEPEST if settings.max_depth is None else settings.max_depth
-    shared = {"maxDepth": depth, "maxBins": MAX_BINS, "seed": settings.seed}
-    if isinstance(settings, ForestSettings):
-        return RandomForestRegressor(
-            numTrees=settings.n_estimators,
-            minInstancesPerNode=settings.min_samples_leaf,
-            featureSubsetStrategy="all",
-            **shared,
-        )
-    return GBTRegressor(
-        maxIter=settings.rounds,
-        # MLlib fits each tree to twice the residual.
-        stepSize=settings.eta / 2,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(float(settings.colsample)),
-        **shared,
-    )

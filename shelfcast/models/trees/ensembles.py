@@ -1,39 +1,22 @@
 """Fitted tree ensembles: scoring, explaining, saving and loading."""
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.batches import to_lists, to_matrix
 from shelfcast.models.trees.binning import BINS, Edges, with_bins
 from shelfcast.models.trees.nodes import COMPACT_NODES, NODE, sum_of_trees
 from shelfcast.models.trees.shapley import MAX_INPUTS, shapley_values
-from shelfcast.models.trees.trunk import LANE, REGION, ROWS_PER_LANE, Lanes, Trunk
 from shelfcast.session import task_count
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import TableStore
 
-BLOCK_SCHEMA = f"{REGION} int, nodes binary, roots array<bigint>"
-
-_NO_REGION = -1
-
-
-def to_block(region: int, nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
-    """Some trees as one row of ``BLOCK_SCHEMA``."""
-    return pa.record_batch(
-        {REGION: pa.array([region], pa.int32()), "nodes": [nodes.tobytes()], "roots": [roots]}
-    )
-
-
-def from_block(block: Row | dict) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes and roots in one row of ``BLOCK_SCHEMA``."""
-    return np.frombuffer(block["nodes"], NODE), np.array(block["roots"])
-
-
-def _block_table(spark: SparkSession, nodes: np.ndarray, roots: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table(to_block(_NO_REGION, nodes, roots)))
+_LANE = "_lane"
 
 
 @dataclass(frozen=True)
@@ -103,13 +86,14 @@ class CompactEnsemble:
 
     def save(self, store: TableStore, name: str) -> None:
         properties = {"kind": self.KIND, "encoding": asdict(self.encoding)}
-        block = _block_table(store.spark, self.nodes, self.roots)
-        store.replace(name, block, properties=properties)
+        arrays = pa.table({"nodes": [self.nodes.tobytes()], "roots": [self.roots]})
+        store.replace(name, store.spark.createDataFrame(arrays), properties=properties)
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "CompactEnsemble":
         encoding = Encoding(**store.properties(name)["encoding"])
-        return cls(store.spark, encoding, *from_block(store.read(name).first()))
+        nodes, roots = store.read(name).select("nodes", "roots").first()
+        return cls(store.spark, encoding, np.frombuffer(nodes, NODE), np.array(roots))
 
     def _prediction(self) -> Column:
         shared = self._shared
@@ -121,44 +105,55 @@ class CompactEnsemble:
         return self.encoding.prediction(leaf_sum(BINS))
 
 
-class RegionalEnsemble:
+class Forest:
     """Deep trees, whose size grows with the training rows and which therefore stay a table.
 
-    ``blocks`` may be a lazy plan; save and load the model to use it more than once.
+    ``trees`` has ``tree`` and ``nodes``. It may be a lazy plan; save and load the model to use it
+    more than once.
     """
 
-    KIND = "regional_trees"
+    KIND = "forest"
 
-    def __init__(self, encoding: Encoding, trunk: Trunk, blocks: DataFrame):
-        self.encoding, self.trunk, self.blocks = encoding, trunk, blocks
+    def __init__(self, encoding: Encoding, trees: DataFrame):
+        self.encoding, self.trees = encoding, trees
 
     def transform(
-        self, rows: DataFrame, output: str = "prediction", rows_per_lane: int = ROWS_PER_LANE
+        self, rows: DataFrame, output: str = "prediction", rows_per_lane: int = 500_000
     ) -> DataFrame:
-        """Add the prediction as column ``output``, by bringing rows to their region's subtrees."""
-        lanes = Lanes(self.trunk, with_bins(rows, self.encoding.edges), rows_per_lane)
-        columns = rows.columns
-
-        def score(lane: pa.Table, blocks: pa.Table) -> pa.Table:
-            bins, total = to_matrix(lane[BINS]), np.zeros(len(lane))
-            for index in range(len(blocks)):
-                (block,) = blocks.slice(index, 1).to_pylist()
-                total += sum_of_trees(*from_block(block), bins)
-            return lane.select(columns).append_column(output, pa.array(total))
-
-        schema = lanes.rows.select(*columns, F.lit(0.0).alias(output)).schema
-        paired = lanes.rows.groupBy(LANE).cogroup(lanes.copied(self.blocks).groupBy(LANE))
-        summed = paired.applyInArrow(score, schema)
-        return summed.withColumn(output, self.encoding.prediction(F.col(output)))
+        """Add the prediction as column ``output``.
+
+        Each task holds one lane of the rows, and the trees pass by it in order.
+        """
+        # The serial numbers are stored before use, so a retried task sees the same ones.
+        binned = with_bins(rows, self.encoding.edges)
+        serial = F.monotonically_increasing_id().alias(_LANE)
+        numbered = materialize(binned.select(F.struct(*rows.columns).alias("row"), BINS, serial))
+        lanes = numbered.count() // rows_per_lane + 1
+        placed = numbered.withColumn(_LANE, F.pmod(F.xxhash64(_LANE), F.lit(lanes)).cast("int"))
+        copies = self.trees.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        together = placed.unionByName(copies, allowMissingColumns=True)
+        in_order = together.repartitionById(lanes, _LANE).sortWithinPartitions("tree")
+        schema = in_order.select("row", F.lit(0.0).alias("sum")).schema
+        summed = in_order.mapInArrow(_score_lane, schema)
+        return summed.select("row.*", self.encoding.prediction(F.col("sum")).alias(output))
 
     def save(self, store: TableStore, name: str) -> None:
         properties = {"kind": self.KIND, "encoding": asdict(self.encoding)}
-        blocks = self.blocks.union(_block_table(store.spark, self.trunk.nodes, np.array([0])))
-        store.replace(name, blocks, properties=properties)
+        store.replace(name, self.trees, properties=properties)
 
     @classmethod
-    def load(cls, store: TableStore, name: str) -> "RegionalEnsemble":
-        blocks, is_trunk = store.read(name), F.col(REGION) == _NO_REGION
-        nodes, _ = from_block(blocks.where(is_trunk).first())
-        encoding = Encoding(**store.properties(name)["encoding"])
-        return cls(encoding, Trunk(store.spark, nodes), blocks.where(~is_trunk))
+    def load(cls, store: TableStore, name: str) -> "Forest":
+        return cls(Encoding(**store.properties(name)["encoding"]), store.read(name))
+
+
+def _score_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, which have no ``tree`` and so come first, with the sum of their leaves."""
+    held, bins, total = [], None, 0.0
+    for batch in batches:
+        held.append(batch.filter(batch["tree"].is_null()).select(["row", BINS]))
+        for nodes in batch["nodes"].drop_null():
+            bins = to_matrix(pa.Table.from_batches(held)[BINS]) if bins is None else bins
+            total += sum_of_trees(np.frombuffer(nodes.as_py(), NODE), [0], bins)
+    if held:
+        rows = pa.Table.from_batches(held)["row"]
+        yield from pa.table({"row": rows, "sum": total + np.zeros(len(rows))}).to_batches()

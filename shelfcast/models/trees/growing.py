@@ -1,122 +1,157 @@
-"""What one task does with its region: grow the part of every tree that lies below the trunk."""
+"""The forest's rule for splitting a node, and growing a subtree whose rows fit in one task.
+
+Nodes are numbered as in a heap: the root is 1, and the children of ``n`` are ``2n`` and ``2n + 1``.
+Labels and weights are whole numbers, so their sums are exact in any order, and ties are drawn by a
+hash of the node's number. A node thus splits alike wherever its histogram was summed.
+"""
 
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.models.trees.histograms import ROUNDING, Histograms
-from shelfcast.models.trees.nodes import find_leaves, join, make_leaves
-from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
+from shelfcast.functions.hashing import combine
+from shelfcast.models.trees.binning import MAX_BINS
+from shelfcast.models.trees.nodes import join, make_leaves
+from shelfcast.models.trees.settings import ForestSettings
+
+# Merits closer than this share are taken as equal.
+_ROUNDING = 1e-12
+
+
+def sample_type(inputs: int) -> np.dtype:
+    """A row of a tree's sample; ``weight`` tells how often it was drawn."""
+    return np.dtype([("label", "<i4"), ("weight", "u1"), ("bins", "u1", (inputs,))])
+
+
+def tree_seed(settings: ForestSettings, tree: int) -> np.ndarray:
+    return combine(combine(np.zeros(1, np.uint64), settings.seed), tree)
 
-_SAMPLES_AT_ONCE = 4096
-# Keeps an empty side from dividing by zero, and vanishes when added to any row count.
-_NEARLY_ZERO = 1e-30
 
+class Histograms(NamedTuple):
+    """The occupied bins of some nodes, sorted by node, input and bin.
 
-class Cells(NamedTuple):
-    """Distinct binned inputs, with the number and mean label of the rows that have them."""
+    ``ends`` has a row per node and tells where the bins of each input end.
+    """
 
     bins: np.ndarray
-    rows: np.ndarray
-    labels: np.ndarray
-
-
-class Limits(NamedTuple):
-    """When a node stops splitting, and how far its value is shrunk."""
-
-    depth: int | None
-    rows_to_split: int = 2
-    rows_per_leaf: int = 1
-    leaf_penalty: float = 0.0
-
-    def value(self, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """What a leaf predicts, from the label total and the number of its rows."""
-        return total / (weight + (self.leaf_penalty or _NEARLY_ZERO))
-
-    def fit(self, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """The squared error that such a leaf removes."""
-        return total * self.value(total, weight)
-
-    def merit(self, totals: Sequence[np.ndarray], weights: Sequence[np.ndarray]) -> np.ndarray:
-        """The fit of a split's left and right side together; 0 if either is too small."""
-        both = self.fit(totals[0], weights[0])
-        both += self.fit(totals[1], weights[1])
-        both *= np.minimum(*weights) >= self.rows_per_leaf
-        return both
-
-
-def grow_forest(
-    cells: Cells, settings: ForestSettings, depth: int | None, random: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of (nodes, roots) that together hold one subtree per tree of the forest."""
-    rows_to_split = max(settings.min_samples_split or 0, 2 * settings.min_samples_leaf)
-    limits = Limits(depth, rows_to_split, settings.min_samples_leaf)
-    total = cells.rows.sum()
-    trees_at_once = max(1, _SAMPLES_AT_ONCE // len(cells.rows))
-    for first in range(0, settings.n_estimators, trees_at_once):
-        trees = min(trees_at_once, settings.n_estimators - first)
-        draws = random.multinomial(total, cells.rows / total, trees)
-        tree, drawn = np.nonzero(draws)
-        sample = Cells(cells.bins[drawn], draws[tree, drawn], cells.labels[drawn])
-        yield grow(sample, tree, limits, random), np.arange(trees)
-
-
-def grow_boosted(
-    cells: Cells, settings: BoostingSettings, depth: int, random: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """One block of (nodes, roots) with a subtree per round, each fitted to what is left over."""
-    limits = Limits(depth, leaf_penalty=settings.leaf_penalty or 0.0)
-    inputs = cells.bins.shape[1]
-    residuals, trees = cells.labels.copy(), []
-    for _ in range(settings.rounds):
-        draws = random.binomial(cells.rows, settings.subsample)
-        draws = draws if draws.any() else cells.rows
-        drawn = np.flatnonzero(draws)
-        seen = random.permutation(inputs)[: max(1, round(inputs * settings.colsample))]
-        sample = Cells(cells.bins.take(drawn, 0).take(seen, 1), draws[drawn], residuals[drawn])
-        nodes = grow(sample, np.zeros_like(drawn), limits, random)
-        nodes["feature"] = seen[nodes["feature"]]
-        nodes["value"] *= settings.eta
-        (leaves,) = find_leaves(nodes, [0], cells.bins)
-        nodes["rows"] = np.bincount(leaves, cells.rows, len(nodes))
-        residuals -= nodes["value"][leaves]
-        trees.append(nodes)
-    yield join(trees), np.cumsum([0, *map(len, trees[:-1])])
-
-
-def grow(
-    sample: Cells, node: np.ndarray, limits: Limits, random: np.random.Generator
-) -> np.ndarray:
-    """Grow trees level by level; ``node`` gives each sampled cell's root, counted from 0."""
-    weight, total = sample.rows.astype(float), sample.rows * sample.labels
-    levels = [make_leaves(limits.value(np.bincount(node, total), np.bincount(node, weight)))]
-    if limits.depth == 0:
-        return levels[0]
-    histograms, places = Histograms(sample.bins, node), np.arange(len(levels[0]))
-    while count := len(places):
-        feature, threshold, right = histograms.best_splits(
-            node, weight, total, limits.merit, random
-        )
+    ends: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+
+
+class Splits(NamedTuple):
+    """Each node's best split, with the weight and label total of its left and right side."""
+
+    worthwhile: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+
+
+def best_splits(histograms: Histograms, settings: ForestSettings, lots: np.ndarray) -> Splits:
+    """The splits that remove the most squared error. ``lots`` has a hash for each node."""
+    bins, ends = histograms.bins, histograms.ends
+    weights, totals = (_sides(values, ends) for values in (histograms.weights, histograms.totals))
+    merits = totals[0] ** 2 / weights[0] + totals[1] ** 2 / np.maximum(weights[1], 1)
+    merits *= np.minimum(*weights) >= settings.min_samples_leaf
+    best = _best_in_each_run(merits, ends[:, -1], lots)
+    weights, totals = (np.array([left[best], right[best]]) for left, right in (weights, totals))
+    weight, total = weights.sum(axis=0), totals.sum(axis=0)
+    gains = merits[best] > total**2 / weight * (1 + _ROUNDING)
+    return Splits(
+        worthwhile=gains & (weight >= settings.min_samples_split),
+        feature=(ends <= best[:, None]).sum(axis=1),
+        threshold=(bins[best] + bins.take(best + 1, mode="clip")) // 2,
+        weights=weights,
+        totals=totals,
+    )
+
+
+def grow(sample: np.ndarray, settings: ForestSettings, tree: int, top: int = 1) -> np.ndarray:
+    """The subtree from node number ``top`` down, grown level by level."""
+    bins, weight = np.ascontiguousarray(sample["bins"].T), sample["weight"].astype(float)
+    total, seed = weight * sample["label"], tree_seed(settings, tree)
+    least_rows = max(settings.min_samples_split, 2 * settings.min_samples_leaf)
+    levels = [make_leaves(np.array([total.sum() / weight.sum()]))]
+    numbers, places, node = np.array([top]), np.array([0]), np.zeros(len(sample), np.intp)
+    slots = _Slots(bins)
+    for _ in range(top.bit_length() - 1, settings.max_depth):
+        splits = best_splits(slots.sum(weight, total), settings, combine(seed, numbers))
+        chosen, count = splits.worthwhile, len(places)
+        level, parents, first_child = levels[-1], places[chosen], 2 * (np.cumsum(chosen) - 1)
+        level["feature"][parents] = splits.feature[chosen]
+        level["threshold"][parents] = splits.threshold[chosen]
+        level["jump"][parents] = len(level) - parents + first_child[chosen]
+        levels.append(make_leaves((splits.totals.T[chosen] / splits.weights.T[chosen]).ravel()))
+
+        right = slots.bins_of(splits.feature[node]) > splits.threshold[node]
         child = node + right * count
-        cells, weights, totals = (
-            np.bincount(child, values, 2 * count).reshape(2, count)
-            for values in (None, weight, total)
-        )
-        unsplit = limits.fit(totals.sum(axis=0), weights.sum(axis=0))
-        splits = limits.merit(totals, weights) > unsplit * (1 + ROUNDING)
-        splits &= weights.sum(axis=0) >= limits.rows_to_split
-
-        level, parents, first_child = levels[-1], places[splits], 2 * (np.cumsum(splits) - 1)
-        level["feature"][parents], level["threshold"][parents] = feature[splits], threshold[splits]
-        level["jump"][parents] = len(level) - parents + first_child[splits]
-        levels.append(make_leaves(limits.value(totals.T[splits], weights.T[splits]).ravel()))
-        if len(levels) - 1 == limits.depth:
-            break
-
-        still_open = (splits & (cells > 1) & (weights >= limits.rows_to_split)).ravel()
+        distinct_rows = np.bincount(child, minlength=2 * count).reshape(2, count)
+        still_open = (chosen & (distinct_rows > 1) & (splits.weights >= least_rows)).ravel()
         kept = np.flatnonzero(still_open[child])
-        histograms.descend(kept, right[kept], still_open)
+        if not len(kept):
+            break
+        slots.descend(kept, right[kept], still_open)
         node, weight, total = (np.cumsum(still_open) - 1)[child[kept]], weight[kept], total[kept]
         places = np.concatenate([first_child, first_child + 1])[still_open]
+        numbers = np.concatenate([2 * numbers, 2 * numbers + 1])[still_open]
     return join(levels)
+
+
+class _Slots:
+    """For each input and row, the occupied bin of the row's node that it falls in."""
+
+    def __init__(self, bins: np.ndarray):
+        inputs = np.arange(len(bins))
+        self._slots = inputs[:, None] * MAX_BINS + bins
+        self._bins = np.tile(np.arange(MAX_BINS, dtype=np.int16), len(bins))
+        self._ends = (inputs[None] + 1) * MAX_BINS
+
+    def sum(self, weight: np.ndarray, total: np.ndarray) -> Histograms:
+        """The histograms of all open nodes. Bins that have become empty are dropped for good."""
+        weights = self._sum_per_slot(weight)
+        (used,) = (weights > 0).nonzero()
+        renumbered = np.empty(len(weights), np.intp)
+        renumbered[used] = np.arange(len(used))
+        self._slots, self._ends = renumbered.take(self._slots), used.searchsorted(self._ends)
+        self._bins = self._bins.take(used)
+        return Histograms(self._bins, self._ends, weights.take(used), self._sum_per_slot(total))
+
+    def bins_of(self, feature: np.ndarray) -> np.ndarray:
+        """Each row's bin of the input given for it."""
+        return self._bins.take(self._slots.take(feature * len(feature) + np.arange(len(feature))))
+
+    def descend(self, kept: np.ndarray, right: np.ndarray, still_open: np.ndarray) -> None:
+        """Go on to the open children, which are listed as all left ones, then all right ones.
+
+        Rows that go right move into a second copy of the slots, so no sorting is needed.
+        """
+        self._slots = self._slots.take(kept, axis=1)
+        self._slots += right * len(self._bins)
+        self._ends = np.concatenate([self._ends, self._ends + len(self._bins)])[still_open]
+        self._bins = np.concatenate([self._bins, self._bins])
+
+    def _sum_per_slot(self, values: np.ndarray) -> np.ndarray:
+        per_input = np.concatenate([values] * len(self._slots))
+        return np.bincount(self._slots.ravel(), per_input, len(self._bins))
+
+
+def _sides(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within each histogram: the sum up to and including each bin, and the sum after it."""
+    lengths = np.ediff1d(ends, to_begin=ends[0, 0])
+    running = values.cumsum()
+    through = running.take(ends.ravel() - 1)
+    after = through.repeat(lengths)
+    after -= running
+    running[lengths[0] :] -= through[:-1].repeat(lengths[1:])
+    return running, after
+
+
+def _best_in_each_run(merits: np.ndarray, ends: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """The index of each run's top merit. Ties are drawn by lot, so that no input is favored."""
+    starts = np.concatenate([[0], ends[:-1]])
+    top = np.maximum.reduceat(merits, starts)
+    tied = np.flatnonzero(merits >= (top * (1 - _ROUNDING)).repeat(ends - starts))
+    first, last = tied.searchsorted(starts), tied.searchsorted(ends)
+    return tied[first + lots.view(np.int64) % (last - first)]

@@ -1,33 +1,31 @@
-"""Settings of the two tree ensembles.
-
-``use_mllib`` asks for MLlib's learner at any size. Its trees share no splits, but take far longer.
-"""
+"""Settings of the two tree ensembles."""
 
 from dataclasses import dataclass
 
+# At this depth a tree has at most two million nodes, 32 MB, however many rows it learned from.
+DEEPEST_FOREST = 20
+
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Squared-error trees on bootstrap draws, with every input available at each split."""
 
     n_estimators: int = 200
-    max_depth: int | None = None
-    min_samples_split: int | None = 2
+    max_depth: int = DEEPEST_FOREST
+    min_samples_split: int = 2
     min_samples_leaf: int = 1
     seed: int = 42
-    use_mllib: bool = False
 
-    @property
-    def trees(self) -> int:
-        return self.n_estimators
+    def __post_init__(self):
+        if not 1 <= self.max_depth <= DEEPEST_FOREST:
+            raise ValueError(f"max_depth must lie between 1 and {DEEPEST_FOREST}")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Squared-error boosting at learning rate ``eta``.
+    """Squared-error boosting at learning rate ``eta``, starting from the first tree's fit.
 
-    Each tree sees the share ``subsample`` of the rows and ``colsample`` of the inputs.
-    ``leaf_penalty`` weighs squared leaf values, which shrinks leaves that hold few rows.
+    Each tree sees the share ``subsample`` of the rows, and each split ``colsample`` of the inputs.
     """
 
     rounds: int = 300
@@ -35,13 +33,7 @@ class BoostingSettings:
     max_depth: int = 6
     subsample: float = 0.8
     colsample: float = 0.8
-    leaf_penalty: float | None = 1.0
     seed: int = 42
-    use_mllib: bool = False
-
-    @property
-    def trees(self) -> int:
-        return self.rounds
 
 
 Settings = ForestSettings | BoostingSettings

@@ -1,145 +1,71 @@
 """Fitting forests and boosted trees to one set of training rows."""
 
-import itertools
 import math
 import threading
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import rmse
-from shelfcast.models.trees import mllib, regions
+from shelfcast.models.trees import boosting
 from shelfcast.models.trees.binning import BINS, quantile_edges, single_precision, with_bins
-from shelfcast.models.trees.ensembles import CompactEnsemble, Encoding, RegionalEnsemble
-from shelfcast.models.trees.nodes import COMPACT_NODES
-from shelfcast.models.trees.settings import BoostingSettings, ForestSettings, Settings
-from shelfcast.models.trees.trunk import ROWS_PER_LANE, Trunk, grow_trunk
-from shelfcast.schemas import LABEL, MODEL_INPUTS
-from shelfcast.sources.scratch import materialize
+from shelfcast.models.trees.ensembles import CompactEnsemble, Encoding, Forest
+from shelfcast.models.trees.forest import ROWS_PER_TASK, grow_forest
+from shelfcast.models.trees.settings import ForestSettings, Settings
+from shelfcast.schemas import LABEL, MODEL_INPUTS, SERIES_MONTH
+from shelfcast.sources.scratch import materialize, scratch_scope
 
-# Beyond about this many regions they grow instead, which bounds the broadcast trunk.
-_MOST_REGIONS = 1 << 20
-
-# The trunk's depth on few rows. Forest trees cost more to grow, so they spread over more tasks.
-_LEAST_DEPTH = {BoostingSettings: 2, ForestSettings: 3}
-
-
-class RegionCells(NamedTuple):
-    """The cells that a region should have at most, and those that it may have in shallow trees."""
-
-    usual: int = 100_000
-    limit: int = 1_000_000
+# Trees see whole-number labels: distances from the mean, in this many bits of the largest label.
+_LABEL_BITS = 29
 
 
 class TreeTrainer:
-    """Complete training rows, prepared once for any number of fits, also from several threads."""
+    """Complete training rows, prepared once for any number of fits, also from several threads.
+
+    ``keys`` name a row. Its random draws follow from them, so a fit depends neither on the order
+    nor on the partitions of the rows.
+    """
 
     def __init__(
         self,
         rows: DataFrame,
         inputs: Sequence[str] = MODEL_INPUTS,
         label: str = LABEL,
-        region_cells: RegionCells = RegionCells(),
+        keys: Sequence[str] = SERIES_MONTH,
+        rows_per_task: int = ROWS_PER_TASK,
     ):
-        self.spark, self.label = rows.sparkSession, label
+        self.spark, self.label, self._rows_per_task = rows.sparkSession, label, rows_per_task
         summary = rows.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first()
         self.row_count, mean, *self._bounds = summary
         if not self.row_count:
             raise ValueError("there are no rows to train on")
         self.edges = quantile_edges(rows, inputs)
-        # Leaves hold distances from the mean, in units of a power of two near the largest label.
-        self._unit = 2.0 ** math.frexp(max(map(abs, self._bounds)))[1]
+        self._unit = 2.0 ** (math.frexp(max(map(abs, self._bounds)))[1] - _LABEL_BITS)
         self._mean = float(np.float32(mean / self._unit)) * self._unit
-        target = single_precision(F.col(label) / self._unit) - self._mean / self._unit
-        self._binned = with_bins(rows, self.edges).select(BINS, target.alias("label"))
-        merged = F.count("*").alias("rows"), F.sum("label").alias("total")
-        self.cells = materialize(self._binned.groupBy(BINS).agg(*merged))
-        usual = max(region_cells.usual, self.row_count // _MOST_REGIONS)
-        self._region_cells = region_cells._replace(usual=usual)
-        self._deeper_trunks = grow_trunk(self.cells, max(_LEAST_DEPTH.values()), usual)
-        self._trunks: list[tuple[Trunk, int]] = []
+        steps = F.round(single_precision(F.col(label) / self._unit) - self._mean / self._unit)
+        columns = F.xxhash64(*keys).alias("key"), BINS, steps.alias("label")
+        self._examples = materialize(with_bins(rows, self.edges).select(*columns))
+        self._vectors: DataFrame | None = None
         self._lock = threading.Lock()
 
-    def fit(self, settings: Settings) -> CompactEnsemble | RegionalEnsemble:
-        """Fit one ensemble."""
-        encoding, trunk = self.encoding(settings), self.trunk(settings)
-        if trunk is None:
-            return CompactEnsemble(self.spark, encoding, *mllib.fit_trees(self._binned, settings))
-        blocks = regions.grow_blocks(trunk, self.cells, settings)
-        if isinstance(settings, BoostingSettings) and _is_compact(settings):
-            return CompactEnsemble(self.spark, encoding, *regions.graft(trunk, blocks))
-        return RegionalEnsemble(encoding, trunk, blocks)
-
-    def encoding(self, settings: Settings) -> Encoding:
+    def fit(self, settings: Settings) -> CompactEnsemble | Forest:
         """A forest averages its trees and stays within the labels' range; boosting adds them."""
         if isinstance(settings, ForestSettings):
-            return Encoding(self.edges, self._mean, self._unit / settings.trees, self._bounds)
-        return Encoding(self.edges, self._mean, self._unit)
-
-    def trunk(self, settings: Settings) -> Trunk | None:
-        """The shallowest trunk that suits the settings, or None if the fit is left to MLlib.
-
-        A trunk may take two thirds of the depth of a model that MLlib could hold.
-        """
-        allowed = settings.max_depth * 2 // 3 if _is_compact(settings) else math.inf
-        too_many_rows = self.row_count > self._region_cells.limit * 2**allowed
-        if settings.use_mllib or too_many_rows or not allowed:
-            return None
-        for depth in itertools.count(1):
-            with self._lock:
-                if depth > len(self._trunks):
-                    self._trunks.append(next(self._deeper_trunks))
-            trunk, largest = self._trunks[depth - 1]
-            if depth >= _LEAST_DEPTH[type(settings)] and largest <= self._region_cells.usual:
-                return trunk
-            if depth == allowed:
-                return trunk if largest <= self._region_cells.limit else None
-
-
-def _is_compact(settings: Settings) -> bool:
-    """Whether even complete trees, with their copies of the trunk, fit in one piece."""
-    if settings.max_depth is None:
-        return False
-    return settings.trees * 2 ** (settings.max_depth + 2) <= COMPACT_NODES
-
-
-class Holdout:
-    """Held-out rows, cached beside the training cells to measure many settings.
-
-    Use it in a ``with`` block to release the caches. It may be called from several threads.
-    """
-
-    def __init__(self, trainer: TreeTrainer, rows: DataFrame, rows_per_lane: int = ROWS_PER_LANE):
-        self._trainer, self._rows_per_lane = trainer, rows_per_lane
-        actual = F.col(trainer.label).cast("double").alias("actual")
-        self._rows = rows.select(*trainer.edges, actual)
-        self._paired: dict[Trunk, DataFrame] = {}
-        self._lock = threading.Lock()
-
-    def __enter__(self) -> "Holdout":
-        return self
-
-    def __exit__(self, *failure) -> None:
-        for paired in self._paired.values():
-            paired.unpersist()
-
-    def rmse(self, settings: Settings) -> float:
-        """The error on these rows of the model that ``TreeTrainer.fit`` gives for the settings."""
-        trainer, trunk = self._trainer, self._trainer.trunk(settings)
-        if trunk is None:
-            scored, prediction = trainer.fit(settings).transform(self._rows), F.col("prediction")
-        else:
-            scored = regions.grow_and_score(trunk, self._pair_up(trunk), settings)
-            prediction = trainer.encoding(settings).prediction(F.col("leaf_sum"))
-        return scored.agg(rmse(F.col("actual"), prediction)).first()[0]
-
-    def _pair_up(self, trunk: Trunk) -> DataFrame:
+            trees = grow_forest(
+                self._examples, self.row_count, len(self.edges), settings, self._rows_per_task
+            )
+            factor = self._unit / settings.n_estimators
+            return Forest(Encoding(self.edges, self._mean, factor, self._bounds), trees)
         with self._lock:
-            if trunk not in self._paired:
-                held_out = with_bins(self._rows, self._trainer.edges).select(BINS, "actual")
-                paired = regions.pair_up(trunk, self._trainer.cells, held_out, self._rows_per_lane)
-                self._paired[trunk] = paired.persist()
-            return self._paired[trunk]
+            if self._vectors is None:
+                self._vectors = boosting.prepare(self._examples, self.row_count)
+        arrays = boosting.to_nodes(self.spark, boosting.estimator(settings).fit(self._vectors))
+        return CompactEnsemble(self.spark, Encoding(self.edges, self._mean, self._unit), *arrays)
+
+    def rmse(self, settings: Settings, held_out: DataFrame) -> float:
+        """The error on other rows of the model that ``fit`` gives."""
+        with scratch_scope(self.spark):
+            scored = self.fit(settings).transform(held_out.select(*self.edges, self.label))
+            return scored.agg(rmse(F.col(self.label), F.col("prediction"))).first()[0]

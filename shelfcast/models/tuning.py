@@ -11,9 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.trees import mllib
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings, Settings
-from shelfcast.models.trees.training import Holdout, TreeTrainer
+from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.operators.training_logs import best_trials, with_best_flag
 from shelfcast.session import concurrently
 from shelfcast.sources.trial_log import TrialLog
@@ -48,22 +47,26 @@ class BestTrial(NamedTuple):
 
 @dataclass(frozen=True)
 class Study:
-    """A named search: the settings that stay fixed and the spans of those that vary."""
+    """A named search: the settings that stay fixed and the spans of those that vary.
+
+    ``lacking`` names parameters that other learners have and this one has not. Reports show them as
+    null, so that they line up with logs from elsewhere.
+    """
 
     name: str
     base: Settings
     space: Mapping[str, Span]
+    lacking: tuple[str, ...] = ()
 
     def propose(self, trial: int) -> dict[str, float]:
         """A trial's parameters follow from its number, so trials can run in any order."""
         source = random.Random(f"{self.base.seed}/{self.name}/{trial}")
         return {name: span.draw(source) for name, span in self.space.items()}
 
-    def settings(self, params: Mapping[str, float | None]) -> Settings:
+    def settings(self, params: Mapping[str, float]) -> Settings:
         """The base settings with a trial's parameters, which the log keeps as doubles."""
-        known = {name: value for name, value in params.items() if value is not None}
-        whole = {name: int(value) for name, value in known.items() if self.space[name].whole}
-        return replace(self.base, **{**params, **whole})
+        kinds = {name: int if span.whole else float for name, span in self.space.items()}
+        return replace(self.base, **{name: kind(params[name]) for name, kind in kinds.items()})
 
     def best(self, trials: TrialLog, until: float = math.inf) -> BestTrial:
         """The stored trial with the least error, among those numbered below ``until``."""
@@ -77,10 +80,11 @@ class Study:
     def parameter_columns(self) -> list[Column]:
         """A stored trial's ``params`` as one typed column each."""
         params = F.map_from_entries("params")
-        return [
+        searched = [
             params[name].cast("int" if span.whole else "double").alias(name)
             for name, span in self.space.items()
         ]
+        return searched + [F.lit(None).cast("double").alias(name) for name in self.lacking]
 
     def results(self, trials: TrialLog) -> DataFrame:
         """The stored trials with their parameters and the best one marked."""
@@ -107,8 +111,8 @@ BOOSTING_STUDY = Study(
         "eta": Span(0.01, 0.3, logarithmic=True),
         "subsample": Span(0.6, 1.0),
         "colsample": Span(0.6, 1.0),
-        "leaf_penalty": Span(0.001, 10.0, logarithmic=True),
     },
+    lacking=("leaf_penalty",),
 )
 
 
@@ -128,9 +132,7 @@ def run_trials(
 
     def run(study: Study, trial: int) -> None:
         params = study.propose(trial)
-        if trainer.trunk(study.settings(params)) is None:
-            params.update((name, None) for name in mllib.UNSUPPORTED if name in params)
-        trials.record(study.name, trial, params, holdout.rmse(study.settings(params)))
+        trials.record(study.name, trial, params, trainer.rmse(study.settings(params), validation))
 
     ours = F.col("study").isin([study.name for study in studies]) & (F.col("trial") < until)
     stored = set(map(tuple, trials.read().where(ours).select("study", "trial").collect()))
@@ -140,5 +142,4 @@ def run_trials(
         for study in studies
         if (study.name, trial) not in stored
     ]
-    with Holdout(trainer, validation) as holdout:
-        concurrently(trainer.spark, waiting, threads)
+    concurrently(trainer.spark, waiting, threads)

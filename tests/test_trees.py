@@ -10,14 +10,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfcast.models.saved import load_model
-from shelfcast.models.trees import mllib
-from shelfcast.models.trees.binning import BINS
-from shelfcast.models.trees.growing import Cells, Limits, grow, grow_boosted
-from shelfcast.models.trees.nodes import make_leaves, sum_of_trees
+from shelfcast.models.trees import boosting
+from shelfcast.models.trees.binning import BINS, MAX_BINS, quantile_edges
+from shelfcast.models.trees.growing import grow, sample_type
+from shelfcast.models.trees.nodes import NODE, join, make_leaves, sum_of_trees
 from shelfcast.models.trees.settings import BoostingSettings, ForestSettings
 from shelfcast.models.trees.shapley import shapley_values
-from shelfcast.models.trees.training import Holdout, RegionCells, TreeTrainer
-from shelfcast.models.trees.trunk import REGION, grow_trunk
+from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.sources.scratch import materialize
 from tests.support import column
 
@@ -25,29 +24,31 @@ INPUTS = ["a", "b", "constant"]
 SMALL_MODELS = [ForestSettings(n_estimators=20), BoostingSettings(rounds=40, eta=0.2)]
 
 
-def random_cells(seed, size=200, inputs=4):
-    random = np.random.default_rng(seed)
-    bins = random.integers(0, 12, (size, inputs)).astype(np.int16)
-    labels = bins[:, 0] * bins[:, 1] - 3.0 * bins[:, 2] + random.normal(size=size)
-    return Cells(bins, random.integers(1, 4, size), labels)
+def random_sample(seed, size=200, inputs=4):
+    random, sample = np.random.default_rng(seed), np.zeros(size, sample_type(inputs))
+    sample["bins"] = bins = random.integers(0, 12, (size, inputs))
+    sample["label"] = 1e5 * (bins[:, 0] * bins[:, 1] - 3.0 * bins[:, 2] + random.normal(size=size))
+    sample["weight"] = random.integers(1, 4, size)
+    return sample
 
 
-def fit_by_trying_every_split(cells, limits, members, depth=0):
+def fit_by_trying_every_split(sample, settings, members, depth=0):
+    weights = sample["weight"].astype(float)
+
     def score(side):
-        return (cells.rows @ (cells.labels * side)) ** 2 / (cells.rows @ side + limits.leaf_penalty)
+        return (weights @ (sample["label"] * side)) ** 2 / (weights @ side)
 
-    best, choice = score(members) + 1e-9, None
-    if depth != limits.depth and cells.rows @ members >= limits.rows_to_split:
-        for values in cells.bins.T:
+    best, choice = score(members) * (1 + 1e-12), None
+    if depth != settings.max_depth and weights @ members >= settings.min_samples_split:
+        for values in sample["bins"].T:
             for threshold in set(values[members]):
                 sides = members & (values <= threshold), members & (values > threshold)
-                allowed = min(cells.rows @ side for side in sides) >= limits.rows_per_leaf
+                allowed = min(weights @ side for side in sides) >= settings.min_samples_leaf
                 if allowed and sum(map(score, sides)) > best:
                     best, choice = sum(map(score, sides)), sides
     if choice:
-        return sum(fit_by_trying_every_split(cells, limits, side, depth + 1) for side in choice)
-    total = cells.rows @ (cells.labels * members)
-    return members * total / (cells.rows @ members + limits.leaf_penalty)
+        return sum(fit_by_trying_every_split(sample, settings, side, depth + 1) for side in choice)
+    return members * (weights @ (sample["label"] * members)) / (weights @ members)
 
 
 def output_given(nodes, at, row, present):
@@ -66,16 +67,13 @@ def depth_below(nodes, at):
     return 1 + max(depth_below(nodes, at + jump + side) for side in (0, 1)) if jump else 0
 
 
-@pytest.mark.parametrize(
-    "limits", [Limits(None), Limits(3), Limits(None, 12, 4), Limits(5, leaf_penalty=3.0), Limits(0)]
-)
-def test_trees_grown_together_equal_an_exhaustive_search(limits):
-    samples = [random_cells(seed) for seed in range(3)]
-    joined = Cells(*map(np.concatenate, zip(*samples)))
-    nodes = grow(joined, np.arange(3).repeat(200), limits, np.random.default_rng(0))
-    for root, cells in enumerate(samples):
-        expected = fit_by_trying_every_split(cells, limits, np.ones(200, bool))
-        np.testing.assert_allclose(sum_of_trees(nodes, [root], cells.bins), expected, rtol=1e-6)
+@pytest.mark.parametrize("limits", [(20, 2, 1), (3, 2, 1), (20, 12, 4), (5, 30, 1), (1, 2, 1)])
+def test_a_grown_tree_equals_an_exhaustive_search(limits):
+    settings = ForestSettings(3, *limits)
+    for tree, sample in enumerate(map(random_sample, range(3))):
+        expected = fit_by_trying_every_split(sample, settings, np.ones(200, bool))
+        found = sum_of_trees(grow(sample, settings, tree), [0], sample["bins"])
+        np.testing.assert_allclose(found, expected, rtol=1e-6)
 
 
 def test_shapley_values_of_one_split():
@@ -87,15 +85,17 @@ def test_shapley_values_of_one_split():
 
 
 def test_shapley_values_equal_the_sum_over_all_coalitions():
-    cells = random_cells(5, inputs=5)
-    ((nodes, roots),) = grow_boosted(cells, BoostingSettings(3, 0.5), 6, np.random.default_rng(0))
-    attributions, base_value = shapley_values(nodes, roots, cells.bins[:4])
+    trees = [grow(random_sample(tree, inputs=5), ForestSettings(3, 6), tree) for tree in range(3)]
+    nodes, roots = join(trees), np.cumsum([0, *map(len, trees[:-1])])
+    nodes["rows"] = np.random.default_rng(0).integers(1, 9, len(nodes))
+    bins = random_sample(5, size=4, inputs=5)["bins"]
+    attributions, base_value = shapley_values(nodes, roots, bins)
 
     def worth(row, present):
         return sum(output_given(nodes, root, row, present)[0] for root in roots)
 
     assert base_value == pytest.approx(worth(None, ()))
-    for row, actual in zip(cells.bins, attributions):
+    for row, actual in zip(bins, attributions):
         expected = np.zeros(5)
         for known in (group for size in range(5) for group in combinations(range(5), size)):
             for added in set(range(5)) - set(known):
@@ -116,7 +116,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def trainer(rows):
-    return TreeTrainer(rows.where("id < 1200"), INPUTS)
+    return TreeTrainer(rows.where("id < 1200"), INPUTS, keys=["id"])
 
 
 def held_out_error(model, rows):
@@ -136,12 +136,12 @@ def test_models_learn_and_survive_saving(trainer, rows, workspace, settings):
 
 @pytest.mark.parametrize("settings", SMALL_MODELS)
 def test_fits_do_not_depend_on_row_order_or_partitions(scattered, trainer, rows, settings):
-    other = TreeTrainer(rows.where("id < 1200").repartition(5), INPUTS)
+    other = TreeTrainer(rows.where("id < 1200").repartition(5), INPUTS, keys=["id"])
     again = column(other.fit(settings).transform(rows), "prediction", "id")
     assert again == column(trainer.fit(settings).transform(rows), "prediction", "id")
 
 
-def test_a_crowded_region_is_scored_in_lanes_without_losing_rows(trainer, rows):
+def test_many_rows_are_scored_in_lanes_without_losing_rows(trainer, rows):
     forest = trainer.fit(SMALL_MODELS[0])
     whole = column(forest.transform(rows), "prediction", "id")
     assert column(forest.transform(rows, rows_per_lane=40), "prediction", "id") == whole
@@ -154,8 +154,7 @@ def test_a_trial_measures_the_model_that_a_fit_gives(trainer, rows, settings):
     held_out = rows.where("id >= 1200")
     scored = trainer.fit(settings).transform(held_out)
     (expected,) = scored.selectExpr("sqrt(avg(pow(sales - prediction, 2)))").first()
-    with Holdout(trainer, held_out, rows_per_lane=2) as holdout:
-        assert holdout.rmse(settings) == pytest.approx(expected, rel=1e-12)
+    assert trainer.rmse(settings, held_out) == pytest.approx(expected, rel=1e-12)
 
 
 def test_boosted_trees_keep_their_number_and_depth(trainer):
@@ -163,37 +162,49 @@ def test_boosted_trees_keep_their_number_and_depth(trainer):
     assert [depth_below(model.nodes, root) for root in model.roots] == [3] * 7
 
 
-def test_regions_stay_within_capacity(spark):
-    bins = np.unique(np.random.default_rng(0).geometric(0.2, (3000, 3)).astype(np.int16), axis=0)
-    columns = {BINS: list(bins), "rows": np.ones(len(bins), int), "total": bins[:, 0] * 1.0}
-    cells = spark.createDataFrame(pa.table(columns))
-    trunk, largest = next(level for level in grow_trunk(cells, 1, 100) if level[1] <= 100)
-    sizes = column(trunk.route(cells).groupBy(REGION).count(), "count", REGION)
-    assert len(sizes) == len(trunk.leaves) and sum(sizes) == len(bins) and max(sizes) == largest
+def test_boosted_trees_have_roots_of_their_own(trainer):
+    model = trainer.fit(BoostingSettings(rounds=10, eta=0.3, max_depth=2))
+    assert len(set(model.nodes[model.roots][["feature", "threshold"]].tolist())) > 3
 
 
-@pytest.mark.parametrize(
-    "settings", [ForestSettings(5, max_depth=5), BoostingSettings(5, eta=0.5, max_depth=4)]
-)
-def test_mllib_takes_over_when_the_trunk_would_be_too_deep(rows, settings):
-    trainer = TreeTrainer(rows.where("id < 1200"), INPUTS, region_cells=RegionCells(10, 10))
-    assert trainer.trunk(settings) is None
-    model = trainer.fit(settings)
-    assert held_out_error(model, rows) < 0.2
-    assert_attributions_add_up(model, rows)
+@pytest.mark.parametrize("rows_per_task", [10_000, 100])
+def test_forest_trees_differ_at_the_top_and_keep_their_depth(rows, rows_per_task):
+    trainer = TreeTrainer(rows, INPUTS, keys=["id"], rows_per_task=rows_per_task)
+    forest = trainer.fit(ForestSettings(n_estimators=30, max_depth=2))
+    trees = [np.frombuffer(nodes, NODE) for nodes in column(forest.trees, "nodes", "tree")]
+    assert [depth_below(nodes, 0) for nodes in trees] == [2] * 30
+    assert len({nodes[["feature", "threshold"]][0].item() for nodes in trees}) > 1
+    assert len({nodes["value"][0] for nodes in trees}) == 30
+
+
+def test_a_forest_is_the_same_wherever_its_nodes_are_split(trainer, rows):
+    settings = ForestSettings(n_estimators=6, max_depth=9, min_samples_leaf=2)
+    spread = TreeTrainer(rows.where("id < 1200"), INPUTS, keys=["id"], rows_per_task=150)
+    predictions = (
+        column(each.fit(settings).transform(rows), "prediction", "id") for each in (trainer, spread)
+    )
+    assert next(predictions) == next(predictions)
+
+
+def test_bin_edges_come_from_all_rows(spark):
+    rows = spark.range(200_000).selectExpr(
+        "if(id = 123456, 1e12, id) AS rare", "-id AS even", "7 AS flat"
+    )
+    edges = quantile_edges(rows, rows.columns)
+    assert max(edges["rare"]) > 190_000 and edges["flat"] == []
+    assert len(edges["rare"]) < len(edges["even"]) == MAX_BINS - 1
 
 
-@pytest.mark.parametrize(
-    ("settings", "divisor"), [(ForestSettings(3, max_depth=5), 3), (BoostingSettings(3), 1)]
-)
-def test_converted_trees_predict_what_mllib_does(spark, settings, divisor):
-    cells = random_cells(1)
-    binned = spark.createDataFrame(pa.table({BINS: list(cells.bins), "label": cells.labels}))
+def test_converted_trees_predict_what_mllib_does(spark):
+    sample = random_sample(1)
+    bins = sample["bins"].astype(np.int16)
+    binned = spark.createDataFrame(pa.table({BINS: list(bins), "label": sample["label"] / 1e5}))
     examples = binned.coalesce(1).withColumn("features", array_to_vector(F.col(BINS)))
-    model = mllib.estimator(settings).fit(examples)
-    converted = sum_of_trees(*mllib.to_nodes(spark, model), cells.bins) / divisor
+    model = boosting.estimator(BoostingSettings(3)).fit(examples)
     expected = [row.prediction for row in model.transform(examples).collect()]
-    np.testing.assert_allclose(converted, expected, atol=1e-4)
+    np.testing.assert_allclose(
+        sum_of_trees(*boosting.to_nodes(spark, model), bins), expected, atol=1e-4
+    )
 
 
 def assert_attributions_add_up(model, rows):
@@ -210,9 +221,11 @@ def test_attributions_add_up_to_predictions(trainer, rows):
 
 
 @pytest.mark.parametrize("kept", ["id = 1", "id IN (0, 3, 6)"])
-def test_rows_that_cannot_be_split_give_their_mean(rows, kept):
-    (mean,) = rows.where(kept).agg(F.avg("sales")).first()
-    trainer = TreeTrainer(rows.where(kept), INPUTS)
+def test_rows_that_cannot_be_split_give_a_mean_of_the_drawn_ones(rows, kept):
+    low, high = rows.where(kept).agg(F.min("sales"), F.max("sales")).first()
+    trainer = TreeTrainer(rows.where(kept), INPUTS, keys=["id"])
     for settings in SMALL_MODELS:
-        predicted = column(trainer.fit(settings).transform(rows.limit(5)), "prediction", "id")
-        assert predicted == pytest.approx([mean] * 5, rel=1e-5)
+        (predicted,) = set(
+            column(trainer.fit(settings).transform(rows.limit(5)), "prediction", "id")
+        )
+        assert low * (1 - 1e-5) <= predicted <= high * (1 + 1e-5)

@@ -1,11 +1,11 @@
 """Searches, the trial log, and reports on training logs."""
 
 import json
-from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.models.trees.settings import BoostingSettings
+from shelfcast.functions.statistics import rmse
 from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.models.tuning import BOOSTING_STUDY, FOREST_STUDY, run_trials
 from shelfcast.operators import training_logs
@@ -51,13 +51,21 @@ def test_a_stopped_search_resumes_without_losing_or_doubling_trials(
     assert column(study.results(trials).where("is_best"), "trial", "trial") == [best.trial]
 
 
-def test_mllib_trials_record_no_value_for_a_setting_it_lacks(split_rows, workspace):
-    study = replace(BOOSTING_STUDY, base=BoostingSettings(rounds=2, use_mllib=True))
+@pytest.mark.parametrize("search", [tuning.tune_forest, tuning.tune_boosting])
+def test_a_search_marks_a_winner_that_beats_the_mean(
+    spark, medium_dir, split_rows, quick_recipe, search
+):
     train, validation = sides(split_rows)
-    run_trials([study], TreeTrainer(train), validation, workspace.trials, until=1)
-    (result,) = study.results(workspace.trials).collect()
-    assert result.leaf_penalty is None and result.rmse > 0
-    assert study.best(workspace.trials).settings.leaf_penalty is None
+    (of_mean,) = validation.agg(
+        rmse(F.col("sales"), F.lit(train.agg(F.avg("sales")).first()[0]))
+    ).first()
+    trials = search(spark, medium_dir, quick_recipe).toPandas()
+    assert sorted(trials["trial"]) == [0, 1]
+    assert list(trials["rmse"][trials["is_best"]]) == [trials["rmse"].min()]
+    assert trials["rmse"].min() < 0.75 * of_mean
+    lacking = ["leaf_penalty"] if search is tuning.tune_boosting else []
+    assert trials[lacking].isna().all(axis=None)
+    assert trials.drop(columns=lacking).notna().all(axis=None)
 
 
 def test_merging_a_log_again_changes_nothing(spark, workspace, odd_dir):
