@@ -27,6 +27,8 @@ from shelfcast.sources.csv_files import CSV_OPTIONS
 from shelfcast.sources.filesystem import FileSystem
 
 _PART = "_part"
+# This many appended folders of one generation become one folder of the next.
+_FAN_IN = 8
 _FORMAT_OPTIONS = {"parquet": {}, "json": {}, "csv": CSV_OPTIONS}
 
 
@@ -51,9 +53,9 @@ def by_year(column: str) -> Partitioning:
     return Partitioning(f"coalesce(string(year({column})), 'undated')", gather=False)
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """Partitions by a column's hash into a fixed number of buckets."""
-    return Partitioning(f"string(pmod(xxhash64({column}), {buckets}))")
+def by_hash(columns: str, buckets: int) -> Partitioning:
+    """Partitions by the hash of some columns into a fixed number of buckets."""
+    return Partitioning(f"string(pmod(xxhash64({columns}), {buckets}))")
 
 
 class _Version(NamedTuple):
@@ -64,6 +66,7 @@ class _Version(NamedTuple):
     partitioning: Sequence | None
     folders: list[str]
     properties: dict
+    appends: int = 0
 
 
 def _partition_of(folder: str) -> str:
@@ -109,21 +112,27 @@ class TableStore:
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later changes do not affect it."""
         current = self._current(name)
-        schema = StructType.fromJson(current.schema)
-        paths = [
-            f"{self.root}/{name}/{folder}"
+        folders = [
+            folder
             for folder in current.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
-        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[current.file_format])
-        return reader.load(paths, format=current.file_format)
+        return self._read_folders(name, current, folders)
 
-    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
-        """The table's partitions that the rows fall in: at most one per period or bucket."""
+    def partitioning(self, name: str) -> Partitioning:
+        """The partitioning that the table was created with."""
         partitioning = self._current(name).partitioning
         if partitioning is None:
             raise ValueError(f"table {name} is not partitioned")
-        labels = rows.selectExpr(Partitioning(*partitioning).expression).distinct()
+        return Partitioning(*partitioning)
+
+    def partitions(self, name: str) -> set[str]:
+        """The partitions that hold rows."""
+        return set(map(_partition_of, self._current(name).folders))
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The table's partitions that the rows fall in: at most one per period or bucket."""
+        labels = rows.selectExpr(self.partitioning(name).expression).distinct()
         return {label for (label,) in labels.collect()}
 
     def replace(
@@ -140,14 +149,31 @@ class TableStore:
         with self._commit_lock:
             self._commit(name, layout._replace(folders=folders))
 
-    def append(self, name: str, rows: DataFrame, properties: dict | None = None) -> None:
-        """Add rows, creating the table if need be. ``properties`` change in the same step."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, creating the table if need be. Several threads may do so at once."""
         empty = _Version(rows.schema.jsonValue(), "parquet", None, [], {})
         folders = self._write(name, rows, self._current(name) if self.exists(name) else empty)
         with self._commit_lock:
             before = self._current(name) if self.exists(name) else empty
-            merged = {**before.properties, **(properties or {})}
-            self._commit(name, before._replace(folders=before.folders + folders, properties=merged))
+            self._commit(name, before._replace(folders=before.folders + folders))
+
+    def append_compacting(self, name: str, rows: DataFrame, properties: dict) -> None:
+        """Add rows and set ``properties`` in one step, for a stream that appends without end.
+
+        Every eighth append takes the seven before it into its folder, every 64th also the seven
+        such folders before those, and so on. Folders and rewrites both grow with the logarithm of
+        the appends.
+        """
+        empty = _Version(rows.schema.jsonValue(), "parquet", None, [], {})
+        before = self._current(name) if self.exists(name) else empty
+        kept, count = len(before.folders), before.appends + 1
+        while count % _FAN_IN == 0:
+            kept, count = kept - (_FAN_IN - 1), count // _FAN_IN
+        if before.folders[kept:]:
+            rows = self._read_folders(name, before, before.folders[kept:]).unionByName(rows)
+        folders = before.folders[:kept] + self._write(name, rows, before)
+        after = before._replace(folders=folders, properties=properties, appends=before.appends + 1)
+        self._commit(name, after)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in and keep the files of all others."""
@@ -201,6 +227,11 @@ class TableStore:
         pointer = self._pointer(name, self.version(name) + 1)
         self._files.create_text(pointer, json.dumps(content._asdict()))
 
+    def _read_folders(self, name: str, layout: _Version, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
+        paths = [f"{self.root}/{name}/{folder}" for folder in folders]
+        return reader.load(paths, layout.file_format, **_FORMAT_OPTIONS[layout.file_format])
+
     def _write(self, name: str, rows: DataFrame, layout: _Version) -> list[str]:
         folder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         writer = rows.write

@@ -10,7 +10,7 @@ from shelfcast.operators.cleaning import clean_sales, rejected_sales
 from shelfcast.operators.uploads import load_log, loaded_lines, parse_sales_files
 from shelfcast.plans.workspace import Workspace
 from shelfcast.session import cached
-from shelfcast.streaming.sinks import append_once, on_changes
+from shelfcast.streaming.sinks import Batch, append_once, on_changes
 
 STREAMED_SALES = "streamed_sales"
 QUARANTINE = "streamed_sales_quarantine"
@@ -23,7 +23,7 @@ def start_cleaning(
 ) -> StreamingQuery:
     """Append good daily rows to ``STREAMED_SALES`` and all others to ``QUARANTINE``."""
 
-    def divide(arrived: DataFrame, batch: int) -> None:
+    def divide(arrived: DataFrame, batch: Batch) -> None:
         append_once(workspace.tables, STREAMED_SALES, clean_sales(arrived), batch)
         append_once(workspace.tables, QUARANTINE, rejected_sales(arrived), batch)
 
@@ -49,7 +49,7 @@ def start_uploads(
 ) -> StreamingQuery:
     """Append each upload's good lines to ``UPLOADED_SALES`` and its account to ``UPLOAD_LOG``."""
 
-    def load(arrived: DataFrame, batch: int) -> None:
+    def load(arrived: DataFrame, batch: Batch) -> None:
         with cached(parse_sales_files(arrived)) as lines:
             append_once(workspace.tables, UPLOADED_SALES, loaded_lines(lines), batch)
             append_once(workspace.tables, UPLOAD_LOG, load_log(arrived, lines), batch)
