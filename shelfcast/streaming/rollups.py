@@ -12,18 +12,20 @@ from shelfcast.functions.months import month_start
 from shelfcast.operators.cleaning import clean_sales, clean_transactions
 from shelfcast.operators.features import with_history
 from shelfcast.operators.monthly import keyed, monthly_promotions, monthly_sales
-from shelfcast.operators.naive import naive_errors
 from shelfcast.operators.next_month import next_month_lags
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES, SERIES_MONTH
-from shelfcast.sources.store import by_hash, by_month, by_year
-from shelfcast.streaming.sinks import on_changes
+from shelfcast.sources.store import Partitioning, TableStore, by_hash, by_month, by_year
+from shelfcast.streaming.sinks import Batch, on_changes
 
 MONTHLY_SALES = "live_monthly_sales"
 SERIES_LAGS = "live_series_lags"
 SALES_PER_TRANSACTION = "live_sales_per_transaction"
 NAIVE_ERROR = "live_naive_error"
 
+# A batch reads and rewrites only the buckets of its series. A table keeps its first count.
+SERIES_BUCKETS = 16
+
 _BY_MONTH = by_month("month")
 
 
@@ -32,28 +34,39 @@ def start_monthly_sales(
 ) -> StreamingQuery:
     """Keep sales and promotion totals per store, family and month in ``MONTHLY_SALES``."""
 
-    def update(changes: DataFrame, _batch: int) -> None:
+    def update(changes: DataFrame, _batch: Batch) -> None:
         workspace.tables.upsert(MONTHLY_SALES, changes, SERIES_MONTH, _BY_MONTH)
 
     totals = monthly_promotions(clean_sales(raw_sales))
     return on_changes(totals, update, workspace.stream_state(MONTHLY_SALES), interval)
 
 
-def _update_sums(workspace: Workspace, job: str, changes: DataFrame) -> DataFrame:
-    """Apply the changes to a job's own table of monthly sums, and return that table."""
-    workspace.tables.upsert(f"{job}_sums", changes, SERIES_MONTH, by_year("month"))
-    return workspace.tables.read(f"{job}_sums")
+def _by_series(buckets: int) -> Partitioning:
+    return by_hash(", ".join(SERIES), buckets)
+
+
+def _read_buckets(tables: TableStore, name: str, changes: DataFrame) -> DataFrame:
+    """The rows of the buckets that hold the changed series."""
+    return tables.read(name, tables.partitions_of(name, changes))
+
+
+def _changed_series(tables: TableStore, job: str, changes: DataFrame, buckets: int) -> DataFrame:
+    """Apply the changes to a job's own monthly sums, and return all months of their series."""
+    tables.upsert(f"{job}_sums", changes, SERIES_MONTH, _by_series(buckets))
+    return _read_buckets(tables, f"{job}_sums", changes).join(changes, list(SERIES), "semi")
 
 
 def start_series_lags(
-    raw_sales: DataFrame, workspace: Workspace, interval: str | None = None, buckets: int = 16
+    raw_sales: DataFrame,
+    workspace: Workspace,
+    interval: str | None = None,
+    buckets: int = SERIES_BUCKETS,
 ) -> StreamingQuery:
     """Keep each series' lags and rolling means for its next month in ``SERIES_LAGS``."""
 
-    def update(changes: DataFrame, _batch: int) -> None:
-        sums = _update_sums(workspace, SERIES_LAGS, changes)
-        lags = next_month_lags(sums.join(changes, list(SERIES), "semi"))
-        workspace.tables.upsert(SERIES_LAGS, lags, SERIES, by_hash("store_nbr", buckets))
+    def update(changes: DataFrame, _batch: Batch) -> None:
+        lags = next_month_lags(_changed_series(workspace.tables, SERIES_LAGS, changes, buckets))
+        workspace.tables.upsert(SERIES_LAGS, lags, SERIES, _by_series(buckets))
 
     totals = keyed(monthly_sales(clean_sales(raw_sales)))
     return on_changes(totals, update, workspace.stream_state(SERIES_LAGS), interval)
@@ -71,7 +84,7 @@ def start_sales_per_transaction(
     stream may run ahead by any amount.
     """
 
-    def update(changes: DataFrame, _batch: int) -> None:
+    def update(changes: DataFrame, _batch: Batch) -> None:
         ratio = F.when(F.col("transactions") > 0, F.col("sales") / F.col("transactions"))
         selling = changes.withColumn("sales_per_transaction", ratio)
         workspace.tables.upsert(SALES_PER_TRANSACTION, selling, ["store_nbr", "month"], _BY_MONTH)
@@ -87,26 +100,39 @@ def start_sales_per_transaction(
 
 
 def start_naive_error(
-    raw_sales: DataFrame, workspace: Workspace, interval: str | None = None
+    raw_sales: DataFrame,
+    workspace: Workspace,
+    interval: str | None = None,
+    buckets: int = SERIES_BUCKETS,
 ) -> StreamingQuery:
     """Keep the error of last year's value per family and month in ``NAIVE_ERROR``.
 
-    A changed month can shift the predictions of every later month of its series, so a family's
-    errors are renewed from its earliest changed month on.
+    A changed month can shift the predictions of every later month of its series. So the squared
+    errors of the changed series are renewed, then the subtotals of their buckets, and from all
+    subtotals each family's errors from its earliest changed month on.
     """
+    tables = workspace.tables
+    squares, subtotals = f"{NAIVE_ERROR}_squares", f"{NAIVE_ERROR}_buckets"
+
+    def update(changes: DataFrame, _batch: Batch) -> None:
+        lagged = with_history(_changed_series(tables, NAIVE_ERROR, changes, buckets))
+        square = F.pow(F.col("sales") - F.col("sales_lag_12"), 2).alias("square")
+        tables.upsert(squares, lagged.select(*SERIES_MONTH, square), SERIES, _by_series(buckets))
+
+        bucket = F.expr(tables.partitioning(squares).expression).alias("bucket")
+        in_buckets = _read_buckets(tables, squares, changes).groupBy(bucket, "family", "month")
+        counts = F.count("square").alias("scored"), F.count("*").alias("rows")
+        summed = in_buckets.agg(*counts, F.sum("square").alias("squares"))
+        tables.upsert(subtotals, summed, ["bucket", "family", "month"], Partitioning("bucket"))
 
-    def update(changes: DataFrame, _batch: int) -> None:
-        sums = _update_sums(workspace, NAIVE_ERROR, changes)
         earliest = changes.groupBy("family").agg(F.min("month").alias("since"))
-        errors = (
-            with_history(sums)
-            .groupBy("family", "month")
-            .agg(*naive_errors())
-            .join(earliest, "family")
-            .where(F.col("month") >= F.col("since"))
-            .drop("since")
+        affected = tables.read(subtotals).join(earliest, "family").where("month >= since")
+        errors = affected.groupBy("family", "month").agg(
+            F.sum("scored").alias("scored_rows"),
+            (F.sum("rows") - F.sum("scored")).alias("skipped_rows"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum("scored"))).alias("rmse"),
         )
-        workspace.tables.upsert(NAIVE_ERROR, errors, ["family", "month"], by_year("month"))
+        tables.upsert(NAIVE_ERROR, errors, ["family", "month"], by_year("month"))
 
     totals = keyed(monthly_sales(clean_sales(raw_sales)))
     return on_changes(totals, update, workspace.stream_state(NAIVE_ERROR), interval)
