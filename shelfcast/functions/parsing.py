@@ -34,10 +34,12 @@ def number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """A number cut toward zero, exact over all 64 bits and null beyond them."""
     size = F.abs(number(text))
+    # A plain fraction goes first, or the cast would round a long one up.
+    cut = F.regexp_replace(text, r"\.[0-9]*+(?![eE])", ".0")
     return (
         F.when(~text.rlike("[^0-9]"), text.try_cast("bigint"))
         .when(size < 1, 0)
-        .when(size < 1e19, text.try_cast("decimal(38, 18)").try_cast("bigint"))
+        .when(size < 1e19, cut.try_cast("decimal(38, 18)").try_cast("bigint"))
     )
 
 
