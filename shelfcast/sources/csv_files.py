@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -26,6 +26,10 @@ CSV_OPTIONS = {
 # Cell texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
+# A line that is a whole record: no quoted value is still open at its end.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 class CsvSource(NamedTuple):
     """A CSV export: the raw table it fills, its file or folder name, and its columns."""
@@ -44,15 +48,20 @@ CSV_SOURCES = (
 )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, picking columns by header name.
 
-    Columns may come in any order and extra ones are ignored. A file whose values may hold
-    ``line_breaks`` is read by one task, so deliver a large source as many files, or pass
-    ``False`` to let Spark split it.
+    Columns may come in any order and extra ones are ignored. A parallel scan first makes sure that
+    every line is a whole record, and files of any size are then split over tasks. If some value
+    holds a line break, each file of this source is read by one task.
     """
-    options = {**CSV_OPTIONS, "multiLine": line_breaks, "enforceSchema": False}
-    cells = spark.read.options(**options).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False)
+    line = F.col("value")
+    if spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty():
+        cells = reader.csv(path, multiLine=False)
+    else:
+        log.info("%s has records of several lines, so its files are not split", path)
+        cells = _read_whole_files(spark, reader, path)
     declared = StructType.fromDDL(schema)
     absent = [name for name in declared.names if name not in cells.columns]
     if absent:
@@ -65,6 +74,23 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Tr
     return cells.select(*map(typed, declared))
 
 
+def _read_whole_files(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    """Spark turns a file's own line end into LF even inside values, so CRLF files are read by LF.
+
+    That leaves a carriage return on the last cell of a record, and one alone on a blank line.
+    """
+    (crlf,) = spark.read.text(path, lineSep="\n").select(F.col("value").endswith("\r")).first()
+    if not crlf:
+        return reader.csv(path)
+    cells = reader.csv(path, lineSep="\n")
+    names = [name.removesuffix("\r") for name in cells.columns]
+    cells = cells.toDF(*names)
+    first, *others = (cells[index] for index in range(len(names)))
+    blank = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
+    trimmed = F.regexp_replace(cells[len(names) - 1], r"\r\z", "")
+    return cells.where(~blank).withColumn(names[-1], trimmed)
+
+
 def present_sources(spark: SparkSession, input_dir: str) -> list[CsvSource]:
     """The sources found in a folder. Each missing one is reported and left out."""
     files = FileSystem(spark, input_dir)

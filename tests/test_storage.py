@@ -1,5 +1,6 @@
 """Stored tables, CSV sources and exports."""
 
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrameWriter
 
 from shelfcast.sources import exports
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.scratch import checkpoint_root, materialize
+from shelfcast.sources.filesystem import FileSystem
+from shelfcast.sources.scratch import checkpoint_root, materialize, materialize_only
 from shelfcast.sources.store import TableStore, by_hash, by_month
 from tests.support import month, table, tuples
 
@@ -79,14 +81,32 @@ def test_export_falls_back_to_csv_and_says_so(spark, store, monkeypatch, caplog)
     assert tuples(store.read("t")) == [(0,), (1,)]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_csv_columns_are_found_by_header_name(spark, tmp_path, line_breaks):
+def test_csv_columns_are_found_by_header_name(spark, tmp_path):
     path = tmp_path / "source.csv"
     path.write_bytes('\ufeffname,extra,id\r\n" a,""b""\\",x,7\r\nNA,x,\r\nna,x,null\r\n'.encode())
-    read = read_csv(spark, str(path), "id bigint, name string", line_breaks)
+    read = read_csv(spark, str(path), "id bigint, name string")
     assert tuples(read) == [(7, ' a,"b"\\'), (None, "na"), (None, None)]
     with pytest.raises(ValueError, match="lacks the columns price"):
-        read_csv(spark, str(path), "price string", line_breaks)
+        read_csv(spark, str(path), "price string")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ["a\r\nb", "a\nb", "x\r"]])
+def test_one_file_is_split_over_tasks_unless_that_would_damage_a_row(
+    spark, tmp_path, line_end, breaks
+):
+    texts = [text for text in AWKWARD_TEXT if len(f"{text}.".splitlines()) == 1] * 100 + breaks
+    rows = [(number, text, f"{text}.") for number, text in enumerate(texts)]
+    with open(tmp_path / "source.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "a", "b"), *rows, ()])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        read = read_csv(spark, str(tmp_path / "source.csv"), "id bigint, a string, b string")
+        assert tuples(read) == rows
+        tasks = read.selectExpr("spark_partition_id()").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks == 1 if breaks else tasks > 4
 
 
 def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
@@ -94,6 +114,20 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_removes_its_own_intermediate_rows_and_nothing_else(spark, tmp_path):
+    earlier, on_the_way = materialize(spark.range(3)), []
+
+    def build():
+        on_the_way.append(materialize(earlier.where("id > 0")))
+        return on_the_way[0]
+
+    assert tuples(materialize_only(spark, build)) == [(1,), (2,)] and earlier.count() == 3
+    files = FileSystem(spark, str(tmp_path))
+    assert not any(map(files.exists, on_the_way[0].inputFiles()))
+    files.remove_temporary(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
