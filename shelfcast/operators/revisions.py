@@ -9,6 +9,8 @@ from shelfcast.operators.skew import salted_anti_join
 from shelfcast.schemas import SERIES, SERIES_MONTH
 
 _DAY_KEY = ["date", *SERIES]
+# Revised store months are broadcast as hashes below this number, which bounds their size.
+_STORE_MONTH_HASHES = 1 << 22
 
 
 def _latest(revisions: DataFrame) -> DataFrame:
@@ -35,10 +37,17 @@ def merge_revisions(sales: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winner replace all rows of its key.
 
     Revised rows keep their stamp and compete with the new winners, so batches of revisions may
-    come in any order and any number of times.
+    come in any order and any number of times. Rows of a store and month without a winner pass by
+    the join and are never shuffled for it.
     """
     stamped = with_revision_stamps(sales)
-    original = salted_anti_join(stamped.where(F.col("revision_id").isNull()), winners, _DAY_KEY)
+    store_month = F.pmod(F.xxhash64("store_nbr", month_start("date")), F.lit(_STORE_MONTH_HASHES))
+    touched = F.broadcast(winners.select(store_month.alias("_touched")).distinct())
+    unrevised = stamped.where(F.col("revision_id").isNull())
+    near, far = (
+        unrevised.join(touched, store_month == F.col("_touched"), how) for how in ("semi", "anti")
+    )
+    original = far.unionByName(salted_anti_join(near, winners, _DAY_KEY))
     revised = stamped.where(F.col("revision_id").isNotNull())
     current = _latest(revised.unionByName(winners, allowMissingColumns=True))
     return original.unionByName(current).select(*stamped.columns)

@@ -7,6 +7,7 @@ changed. Running the job again, or after a stop, therefore reaches the same tabl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.models.forecasting import sarima_forecast
 from shelfcast.operators.features import monthly_features, opening_prices, series_key
 from shelfcast.operators.monthly import monthly_sales
 from shelfcast.operators.revisions import (
@@ -16,7 +17,7 @@ from shelfcast.operators.revisions import (
     with_revised_flag,
     with_revision_stamps,
 )
-from shelfcast.plans.cleaning_stage import CLEAN_SALES, CLEAN_STORES
+from shelfcast.plans.cleaning_stage import CLEAN_SALES, CLEAN_STORES, read_store_histories
 from shelfcast.plans.feature_stage import (
     BY_YEAR,
     FEATURES,
@@ -25,8 +26,13 @@ from shelfcast.plans.feature_stage import (
     read_rollups,
 )
 from shelfcast.plans.workspace import Workspace
-from shelfcast.schemas import SERIES_MONTH
+from shelfcast.schemas import SERIES, SERIES_MONTH
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.store import by_hash
+
+SERIES_FORECASTS = "sarima_forecasts"
+
+_BY_STORE = by_hash("store_nbr", 16)
 
 
 def upsert_sales(workspace: Workspace, revisions: DataFrame) -> DataFrame:
@@ -60,11 +66,38 @@ def refresh_features(workspace: Workspace, revisions: DataFrame) -> DataFrame:
     return with_revised_flag(read_features(workspace), winners)
 
 
+def store_forecasts(workspace: Workspace) -> None:
+    """Forecast every series from the stored clean sales, to compare later revisions with."""
+    forecasts = sarima_forecast(monthly_sales(workspace.tables.read(CLEAN_SALES)))
+    unrevised = {"revised": F.lit(False), "previous_forecast": F.col("forecast")}
+    workspace.tables.replace(SERIES_FORECASTS, forecasts.withColumns(unrevised), _BY_STORE)
+
+
+def refresh_forecasts(workspace: Workspace, revisions: DataFrame) -> DataFrame:
+    """Merge raw revisions, refit the series that they fall in, and return the stored forecasts.
+
+    ``previous_forecast`` stays what ``store_forecasts`` gave for the month; it runs first if it
+    never has. Only the store buckets of the revised series are read.
+    """
+    tables, winners = workspace.tables, materialize(winning_revisions(revisions))
+    if not tables.exists(SERIES_FORECASTS):
+        store_forecasts(workspace)
+    histories = read_store_histories(workspace, _merge(workspace, winners))
+    monthly, revised = materialize(monthly_sales(histories)), winners.select(*SERIES).distinct()
+    refitted = sarima_forecast(monthly.join(revised, list(SERIES), "semi"))
+    stored = tables.read(SERIES_FORECASTS, tables.partitions_of(SERIES_FORECASTS, winners))
+    previous = stored.select(*SERIES_MONTH, "previous_forecast")
+    renewed = refitted.withColumn("revised", F.lit(True)).join(previous, list(SERIES_MONTH), "left")
+    # Keyed by series alone, the new rows also displace months that are no longer in the future.
+    tables.upsert(SERIES_FORECASTS, renewed, SERIES, _BY_STORE)
+    return tables.read(SERIES_FORECASTS)
+
+
 def _merge(workspace: Workspace, winners: DataFrame) -> set[str]:
-    """Rewrite the months of the clean sales that have a winner, and return those partitions."""
+    """Rewrite the partitions of the clean sales that have a winner, and return them."""
     tables = workspace.tables
-    months = tables.partitions_of(CLEAN_SALES, winners)
-    if months:
-        merged = merge_revisions(tables.read(CLEAN_SALES, months), winners)
+    touched = tables.partitions_of(CLEAN_SALES, winners)
+    if touched:
+        merged = merge_revisions(tables.read(CLEAN_SALES, touched), winners)
         tables.replace_partitions(CLEAN_SALES, merged)
-    return months
+    return touched

@@ -1,14 +1,21 @@
 """Revisions in any order, and refreshes after a stop."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.forecasting import sarima_forecast
+from shelfcast.operators import cleaning
+from shelfcast.operators.monthly import monthly_sales
 from shelfcast.operators.skew import salted_anti_join
 from shelfcast.plans import cleaning_stage, feature_stage, revision_stage
+from shelfcast.queries import baselines, updates
 from shelfcast.queries.inputs import clean_sales, clean_tables
 from shelfcast.queries.sql import statement
+from shelfcast.schemas import SERIES, SERIES_MONTH
 from shelfcast.sources.inputs import read_input
-from tests.support import assert_same_rows, run_sql, table
+from tests.support import assert_same_rows, month, run_sql, table, tuples
 
 
 def test_hot_keys_are_spread_without_changing_the_result(scattered):
@@ -50,3 +57,61 @@ def test_a_stopped_refresh_reaches_the_full_rebuild(spark, workspace, odd_dir, m
     for _ in range(2):
         assert_same_rows(revision_stage.refresh_features(workspace, revisions), expected)
         assert tables.version(feature_stage.FEATURES) == 2
+
+
+def test_revising_one_store_in_every_month_leaves_other_buckets_alone(spark, workspace):
+    sold = [
+        (1, str(month(at)), store, "A", "1", "") for at in range(3) for store in (1, 2, 500, 900)
+    ]
+    cleaning_stage.store_clean_sales(
+        workspace, cleaning.clean_sales(table(spark, "daily_sales", sold))
+    )
+    before = set(workspace.tables.read(cleaning_stage.CLEAN_SALES).inputFiles())
+    revised = [(at, str(month(at)), 1, "A", "5", "", datetime(2024, 1, 1)) for at in range(3)]
+    merged = revision_stage.upsert_sales(workspace, table(spark, "sales_revisions", revised))
+    assert tuples(merged.groupBy("store_nbr").sum("sales")) == [(1, 15), (2, 3), (500, 3), (900, 3)]
+    untouched = spark.read.parquet(*before.intersection(merged.inputFiles()))
+    assert tuples(untouched, "store_nbr") == [(500,)] * 3 + [(900,)] * 3
+
+
+def test_refreshed_forecasts_equal_a_full_refit_and_remember_the_first(spark, odd_dir):
+    def by_key(forecasts):
+        return {row[:3]: row[3] for row in tuples(forecasts, *SERIES_MONTH, "forecast")}
+
+    merged = updates.upsert_sales_revisions(spark, odd_dir)
+    refreshed = updates.refresh_forecasts(spark, odd_dir)
+    assert by_key(refreshed) == pytest.approx(
+        by_key(sarima_forecast(monthly_sales(merged))), rel=1e-4
+    )
+    first = by_key(baselines.sarima_forecast(spark, odd_dir))
+    revised = set(tuples(merged.dropna(subset="revision_id"), *SERIES))
+    for row in refreshed.collect():
+        assert row.revised == (row[:2] in revised)
+        expected = pytest.approx(first[row[:3]], rel=1e-4) if row[:3] in first else None
+        assert row.previous_forecast == expected
+
+
+def test_a_later_month_moves_the_forecasts_even_after_a_stop(spark, workspace, monkeypatch):
+    sold = table(
+        spark, "daily_sales", [(1, str(month(0)), store, "A", "1", "") for store in (1, 2)]
+    )
+    cleaning_stage.store_clean_sales(workspace, cleaning.clean_sales(sold))
+    revised = [
+        (store, str(month(2)), store, "A", "5", "", datetime(2024, 1, 1)) for store in (2, 900)
+    ]
+    revisions = table(spark, "sales_revisions", revised)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(workspace.tables, "upsert", stop)
+        revision_stage.refresh_forecasts(workspace, revisions)
+    expected = [(1, month(at), 1, False, 1) for at in range(1, 7)]
+    expected += [(2, month(at), 5, True, 1 if at < 7 else None) for at in range(3, 9)]
+    expected += [(900, month(at), 5, True, None) for at in range(3, 9)]
+    for batch in (revisions, revisions, revisions.limit(0)):
+        forecasts = revision_stage.refresh_forecasts(workspace, batch)
+        assert tuples(
+            forecasts, "store_nbr", "month", "forecast", "revised", "previous_forecast"
+        ) == expected
