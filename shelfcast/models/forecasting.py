@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.months import month_number, month_range, months_after
 from shelfcast.functions.parsing import finite
 from shelfcast.models.additive import AdditiveSettings, fit_components
-from shelfcast.models.sarima import COEFFICIENTS, fit_forecast
+from shelfcast.models.sarima import COEFFICIENTS, fit_forecast, forecast_deviations
+from shelfcast.models.sarima_gaps import forecast_with_gaps
 from shelfcast.operators.monthly import keyed, monthly_total
 from shelfcast.schemas import HORIZON_MONTHS, SERIES
 from shelfcast.session import task_count
@@ -39,20 +40,40 @@ def _grouped(keys: Iterable[Hashable], size: int) -> Iterator[list[int]]:
             yield positions[first : first + size]
 
 
+def _of_similar_length(histories: pd.Series) -> Iterator[list[int]]:
+    """Series are padded to the longest of their group, so they are grouped by decades of length."""
+    decades = (None if history is None else len(history) // 120 for history in histories)
+    return _grouped(decades, size=512)
+
+
 def _sarima_fit(history: Column, horizon: int) -> Column:
-    @F.pandas_udf("forecast array<double>, coefficients array<double>")
+    @F.pandas_udf("forecast array<double>, coefficients array<double>, deviation array<double>")
     def fit_sarima(histories: pd.Series) -> pd.DataFrame:
-        fits = [(None, None)] * len(histories)
-        # Series are padded to the longest of their group, so they are grouped by decades of length.
-        decades = (None if history is None else len(history) // 120 for history in histories)
-        for group in _grouped(decades, size=512):
-            for position, *fit in zip(group, *fit_forecast(list(histories.iloc[group]), horizon)):
+        fits = [(None, None, None)] * len(histories)
+        for group in _of_similar_length(histories):
+            members = list(histories.iloc[group])
+            forecasts, coefficients = fit_forecast(members, horizon)
+            deviations = forecast_deviations(members, coefficients, horizon)
+            for position, *fit in zip(group, forecasts, coefficients, deviations):
                 fits[position] = fit
-        return pd.DataFrame(fits, columns=["forecast", "coefficients"])
+        return pd.DataFrame(fits, columns=["forecast", "coefficients", "deviation"])
 
     return fit_sarima(history)
 
 
+def _gap_sarima_fit(history: Column, horizon: int) -> Column:
+    @F.pandas_udf("array<double>")
+    def fit_gap_sarima(histories: pd.Series) -> pd.Series:
+        fits = [None] * len(histories)
+        for group in _of_similar_length(histories):
+            forecasts = forecast_with_gaps(list(histories.iloc[group]), horizon)
+            for position, fit in zip(group, forecasts):
+                fits[position] = fit
+        return pd.Series(fits, dtype=object)
+
+    return fit_gap_sarima(history)
+
+
 def _additive_fit(
     months: Column, history: Column, targets: Column, settings: AdditiveSettings
 ) -> Column:
@@ -79,8 +100,9 @@ def pack_series(
     keys: Sequence[str],
     until: Column | None = None,
     extra: Sequence[Column] = (),
+    missing: float = 0.0,
 ) -> DataFrame:
-    """One row per series with its ``history``: sales for every month, missing ones as 0.
+    """One row per series with its ``history``: sales for every month, or else ``missing``.
 
     A history ends at the series' last month or, if given, at ``until``; later rows are then seen
     only by the ``extra`` aggregates, and series that start later are left out.
@@ -103,17 +125,21 @@ def pack_series(
 
     def with_gap(point: Column, index: Column) -> Column:
         gap = F.coalesce(F.get("points", index + 1)["at"], past_end) - point["at"] - 1
-        return F.concat(F.array(point["sales"]), F.array_repeat(F.lit(0.0), gap))
+        return F.concat(F.array(point["sales"]), F.array_repeat(F.lit(missing), gap))
 
     return packed.withColumns(
         {
             "history": F.flatten(F.transform("points", with_gap)),
             "history_months": months,
-            "status": F.when(months >= LEAST_HISTORY_MONTHS, "fitted").otherwise("short"),
+            "status": _status(months),
         }
     ).drop("points")
 
 
+def _status(months: Column) -> Column:
+    return F.when(months >= LEAST_HISTORY_MONTHS, "fitted").otherwise("short")
+
+
 def _long_history() -> Column:
     return F.when(F.col("status") == "fitted", F.col("history"))
 
@@ -138,6 +164,23 @@ def with_sarima(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     return rows.withColumns({"forecast": forecast, **coefficients})
 
 
+def with_gap_sarima(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Like ``with_sarima``, for histories with NaN for months that give no evidence.
+
+    ``status`` then goes by ``known_months``, and a short series repeats its last known value.
+    """
+    known = F.filter("history", lambda value: ~F.isnan(value))
+    counted = series.withColumns(
+        {
+            "known_months": F.size(known),
+            "last_known": F.element_at(known, -1),
+            "status": _status(F.size(known)),
+        }
+    )
+    rows = _per_future_month(counted, _gap_sarima_fit(_long_history(), horizon), horizon)
+    return rows.withColumn("forecast", F.coalesce(finite(F.get("fit", "step")), "last_known"))
+
+
 def with_additive(
     series: DataFrame,
     horizon: int = HORIZON_MONTHS,
@@ -158,13 +201,8 @@ def sarima_forecast(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFr
     return rows.select(*SERIES, "month", "history_months", "status", "forecast", *COEFFICIENTS)
 
 
-def additive_forecast(
-    monthly: DataFrame,
-    levels: Mapping[str, Sequence[str]] = LEVELS,
-    horizon: int = HORIZON_MONTHS,
-    settings: AdditiveSettings = AdditiveSettings(),
-) -> DataFrame:
-    """Trend-plus-season forecasts of sales summed at each level; other keys are null there."""
+def groups_of_series(levels: Mapping[str, Sequence[str]]) -> Column:
+    """Generates ``level``, ``store_nbr`` and ``family`` of each group that a series belongs to."""
     memberships = (
         F.struct(
             F.lit(level).alias("level"),
@@ -172,8 +210,33 @@ def additive_forecast(
         )
         for level, kept in levels.items()
     )
+    return F.inline(F.array(*memberships))
+
+
+def forecast_lists(horizon: int = HORIZON_MONTHS) -> dict[str, Column]:
+    """For packed series, what ``with_sarima`` and ``with_additive`` forecast, as an array each."""
+    months, future = month_range("first_month", "last_month"), months_after("last_month", horizon)
+    parts = _additive_fit(months, _long_history(), future, AdditiveSettings())
+    fits = {
+        "sarima": _sarima_fit(_long_history(), horizon)["forecast"],
+        "additive": F.zip_with(parts["trend"], parts["yearly"], lambda a, b: a + b),
+    }
+    last_value = F.element_at("history", -1)
+    return {
+        model: F.array(*(F.coalesce(finite(F.get(fit, at)), last_value) for at in range(horizon)))
+        for model, fit in fits.items()
+    }
+
+
+def additive_forecast(
+    monthly: DataFrame,
+    levels: Mapping[str, Sequence[str]] = LEVELS,
+    horizon: int = HORIZON_MONTHS,
+    settings: AdditiveSettings = AdditiveSettings(),
+) -> DataFrame:
+    """Trend-plus-season forecasts of sales summed at each level; other keys are null there."""
     keys = ("level", *SERIES)
-    members = keyed(monthly).select(F.inline(F.array(*memberships)), "month", "sales")
+    members = keyed(monthly).select(groups_of_series(levels), "month", "sales")
     totals = members.groupBy(*keys, "month").agg(F.sum("sales").alias("sales"))
     rows = with_additive(pack_series(totals, keys), horizon, settings)
     return rows.select(*keys, "month", "history_months", "status", "trend", "yearly", "forecast")

@@ -1,10 +1,12 @@
-"""Publish the coming six months for every series, once the models have been trained."""
+"""Publish the coming six months for every series."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.backtests import best_model_per_series
 from shelfcast.models.forecasting import chosen_forecast
+from shelfcast.models.intervals import forecast_intervals
+from shelfcast.models.reconciliation import reconciled_forecast
 from shelfcast.models.saved import load_model
 from shelfcast.operators.features import model_rows
 from shelfcast.operators.next_month import recursive_forecast
@@ -15,6 +17,8 @@ from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES_MONTH
 
 FORECASTS = "forecasts"
+RECONCILED = "reconciled_forecasts"
+INTERVALS = "forecast_intervals"
 
 
 def run(workspace: Workspace, model: str = BOOSTED + TUNED) -> DataFrame:
@@ -30,3 +34,16 @@ def run(workspace: Workspace, model: str = BOOSTED + TUNED) -> DataFrame:
     both = chosen_forecast(monthly, choices).select(*columns).union(learned.select(*columns))
     workspace.tables.replace(FORECASTS, both)
     return workspace.tables.read(FORECASTS)
+
+
+def publish_reconciled(workspace: Workspace) -> DataFrame:
+    """Store forecasts of series, stores, families and the chain that add up to each other."""
+    workspace.tables.replace(RECONCILED, reconciled_forecast(read_rollups(workspace).sales))
+    return workspace.tables.read(RECONCILED)
+
+
+def publish_intervals(workspace: Workspace) -> DataFrame:
+    """Store seasonal ARIMA forecasts with their intervals, and how those fared on the holdout."""
+    monthly, rows = read_rollups(workspace).sales, model_rows(read_features(workspace))
+    workspace.tables.replace(INTERVALS, forecast_intervals(monthly, rows))
+    return workspace.tables.read(INTERVALS)

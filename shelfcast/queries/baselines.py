@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import backtests, forecasting
+from shelfcast.models import backtests, forecasting, intervals, reconciliation
 from shelfcast.operators import evaluation, naive
 from shelfcast.operators.features import with_history
 from shelfcast.operators.splits import sides
@@ -54,6 +54,17 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.additive_forecast(monthly_sales(spark, data_dir))
 
 
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six months for every series, store, family and the chain, adjusted so that they add up."""
+    return reconciliation.reconciled_forecast(materialize(monthly_sales(spark, data_dir)))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """80% intervals around the seasonal ARIMA forecasts, and their coverage on the holdout."""
+    rollups, rows = rollups_and_model_rows(spark, data_dir)
+    return intervals.forecast_intervals(rollups.sales, rows)
+
+
 def total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain total's fit and six-month forecast beside its actuals."""
     return forecasting.total_forecast(monthly_sales(spark, data_dir))
@@ -75,6 +86,11 @@ def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.series_backtest(rows, forecasting.with_sarima)
 
 
+def sarima_gap_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sarima_backtest`` with missing months taken as unknown instead of as no demand."""
+    return backtests.gap_backtest(materialize(model_rows(spark, data_dir)))
+
+
 def additive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend-plus-season model against the last six months of every series."""
     rows = materialize(model_rows(spark, data_dir))
