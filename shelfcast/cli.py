@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.features import model_rows
 from shelfcast.plans import (
+    ablation,
     baseline_stage,
     cleaning_stage,
     end_to_end,
@@ -38,16 +39,16 @@ _STREAMS = {
         ["daily_sales", "daily_transactions"],
     ),
 }
+_BUCKETED_STREAMS = ("series-lags", "naive-error")
 
 
 def _load(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
-    loaded = cleaning_stage.load_raw(workspace, args.input, not args.single_line)
+    loaded = cleaning_stage.load_raw(workspace, args.input)
     return cleaning_stage.raw_profile(workspace, loaded)
 
 
-def _revise(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
-    revisions = read_input(workspace.spark, args.input, "sales_revisions")
-    return revision_stage.refresh_features(workspace, revisions)
+def _on_revisions(job: Callable[[Workspace, DataFrame], DataFrame]) -> Job:
+    return lambda ws, args: job(ws, read_input(ws.spark, args.input, "sales_revisions"))
 
 
 def _on_model_rows(job: Callable[[Workspace, DataFrame], DataFrame]) -> Job:
@@ -57,7 +58,8 @@ def _on_model_rows(job: Callable[[Workspace, DataFrame], DataFrame]) -> Job:
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     start, tables = _STREAMS[args.name]
     inputs = (stream_input(workspace.spark, args.input, t, args.files_per_batch) for t in tables)
-    start(*inputs, workspace, interval=args.interval).awaitTermination()
+    layout = {"buckets": args.buckets} if args.name in _BUCKETED_STREAMS else {}
+    start(*inputs, workspace, interval=args.interval, **layout).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -70,24 +72,18 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--output", required=True, help="the workspace folder")
         if reads:
             options.add_argument("--input", required=True, help=f"the folder of {reads}")
-        if reads == "CSV sources":
-            options.add_argument(
-                "--single-line",
-                action="store_true",
-                help="no value holds a line break, so large files can be split over tasks",
-            )
         return options
 
     command(
         "all",
-        lambda ws, args: end_to_end.run(ws, args.input, line_breaks=not args.single_line),
+        lambda ws, args: end_to_end.run(ws, args.input),
         "run every stage, resuming after a stop",
         reads="CSV sources",
     )
     command("load", _load, "load the CSV sources into raw tables", reads="CSV sources")
     command(
         "clean",
-        lambda ws, args: cleaning_stage.run(ws, args.input, not args.single_line),
+        lambda ws, args: cleaning_stage.run(ws, args.input),
         "load and clean the CSV sources",
         reads="CSV sources",
     )
@@ -111,6 +107,16 @@ def build_parser() -> argparse.ArgumentParser:
         help="the tree models of the train job or of the tune job",
     )
     command("forecast", lambda ws, _: forecast_stage.run(ws), "publish the next six months")
+    command(
+        "reconcile",
+        lambda ws, _: forecast_stage.publish_reconciled(ws),
+        "publish forecasts that add up from series to chain",
+    )
+    command(
+        "intervals",
+        lambda ws, _: forecast_stage.publish_intervals(ws),
+        "publish seasonal ARIMA forecasts with prediction intervals",
+    )
     command("rank", lambda ws, _: evaluation_stage.rank_saved_errors(ws), "rank all saved errors")
     command(
         "compare",
@@ -122,11 +128,29 @@ def build_parser() -> argparse.ArgumentParser:
         _on_model_rows(time_comparison.nested_tuning),
         "tune on earlier months and measure on the last six",
     )
-    command("revise", _revise, "merge sales revisions and refresh features", reads="Parquet inputs")
+    command("ablate", lambda ws, _: ablation.run(ws), "measure what each source adds to a forecast")
+    command(
+        "revise",
+        _on_revisions(revision_stage.refresh_features),
+        "merge sales revisions and refresh features",
+        reads="Parquet inputs",
+    )
+    command(
+        "revise-forecasts",
+        _on_revisions(revision_stage.refresh_forecasts),
+        "merge sales revisions and refit the revised series",
+        reads="Parquet inputs",
+    )
     stream = command("stream", _stream, "keep a table current", reads="Parquet inputs")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
     stream.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
+    stream.add_argument(
+        "--buckets",
+        type=int,
+        default=rollups.SERIES_BUCKETS,
+        help=f"buckets of series for {' and '.join(_BUCKETED_STREAMS)}, fixed at the first start",
+    )
     return parser
 
 

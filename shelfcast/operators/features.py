@@ -115,7 +115,12 @@ def input_columns(
     return [name for name in columns if name in named or any(part in name for part in containing)]
 
 
+def complete_rows(features: DataFrame, required: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """The rows that lack none of the ``required`` columns."""
+    return features.dropna(subset=list(required))
+
+
 def model_rows(features: DataFrame, required: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """The key, label and model inputs of the rows that lack none of the ``required`` columns."""
-    complete = features.dropna(subset=list(required))
-    return complete.select(*SERIES_MONTH, LABEL, *input_columns(features.columns))
+    """The key, label and model inputs of the ``complete_rows``."""
+    inputs = input_columns(features.columns)
+    return complete_rows(features, required).select(*SERIES_MONTH, LABEL, *inputs)

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models.trees.ensembles import CompactEnsemble
 from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.operators import evaluation, next_month
+from shelfcast.operators.ordering import last_rows
 from shelfcast.operators.splits import sides
-from shelfcast.plans import evaluation_stage, learning, time_comparison
+from shelfcast.plans import ablation, evaluation_stage, learning, time_comparison
 from shelfcast.plans.learning import BOOSTED, FOREST, Recipe, can_train, fit_trees, tree_trainer
 from shelfcast.plans.workspace import Workspace
-from shelfcast.queries.features import model_rows, rollups_and_model_rows, split_model_rows
+from shelfcast.queries.features import (
+    feature_workspace,
+    model_rows,
+    rollups_and_model_rows,
+    split_model_rows,
+)
+from shelfcast.queries.inputs import clean_sales
 from shelfcast.schemas import HISTORY_COLUMNS, LABEL, MODEL_INPUTS, SERIES_MONTH
 from shelfcast.sources.scratch import materialize
 
@@ -32,7 +39,7 @@ _FORECAST = (
 
 def stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows with their ``split``, computed once for the many passes of a fit."""
-    return materialize(split_model_rows(spark, data_dir).drop("position"))
+    return split_model_rows(spark, data_dir).drop("position")
 
 
 def fit_boosted(workspace: Workspace, rows: DataFrame, recipe: Recipe) -> CompactEnsemble:
@@ -77,19 +84,25 @@ def lstm_loss_curve(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe(
     return workspace.reports.read(learning.LSTM_CURVE)
 
 
+def _scores(rows: DataFrame, scored: DataFrame, recipe: Recipe) -> DataFrame:
+    if not can_train(rows):
+        return rows.sparkSession.createDataFrame([], _SCORED)
+    models = learning.fit_all(Workspace.temporary(rows.sparkSession), rows, recipe)
+    columns = (*SERIES_MONTH, LABEL, *learning.PREDICTIONS.values())
+    return learning.score_all(scored, models).select(*columns)
+
+
 def batch_score(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The validation rows scored by three saved and reloaded models, and by their mean."""
     rows = stored_split(spark, data_dir)
-    if not can_train(rows):
-        return spark.createDataFrame([], _SCORED)
-    models = learning.fit_all(Workspace.temporary(spark), rows, recipe)
-    scored = learning.score_all(sides(rows)[1], models)
-    return scored.select(*SERIES_MONTH, LABEL, *learning.PREDICTIONS.values())
+    return _scores(rows, sides(rows)[1], recipe)
 
 
 def validation_tail(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
-    """The last 50 rows of ``batch_score``."""
-    return evaluation_stage.validation_tail(batch_score(spark, data_dir, recipe))
+    """The last 50 rows of ``batch_score``. Only those are scored."""
+    rows = stored_split(spark, data_dir)
+    last = last_rows(sides(rows)[1], SERIES_MONTH, evaluation_stage.TAIL_POINTS, "point")
+    return evaluation_stage.validation_tail(_scores(rows, last, recipe))
 
 
 def _attributions(rows: DataFrame, explained: DataFrame, recipe: Recipe) -> DataFrame:
@@ -119,6 +132,11 @@ def model_comparison_by_time(
     return time_comparison.compare_models(Workspace.temporary(spark), rows, recipe)
 
 
+def source_ablation(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
+    """What each further source adds, on the last six months, to boosted trees on sales alone."""
+    return ablation.run(feature_workspace(spark, data_dir), recipe, clean_sales(spark, data_dir))
+
+
 def recursive_forecast(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Six months for every series from boosted trees, each month feeding the next one's lags."""
     rollups, rows = rollups_and_model_rows(spark, data_dir)

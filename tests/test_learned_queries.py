@@ -3,20 +3,23 @@
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.saved import load_model
 from shelfcast.operators.evaluation import leaderboard, top_features
 from shelfcast.operators.splits import sides
 from shelfcast.plans import learning, time_comparison
 from shelfcast.plans.evaluation_stage import validation_tail
 from shelfcast.plans.workspace import Workspace
 from shelfcast.queries import learned, tuning, updates
-from shelfcast.schemas import HISTORY_COLUMNS, SERIES_MONTH
+from shelfcast.queries.sql import statement
+from shelfcast.schemas import HISTORY_COLUMNS, MODEL_INPUTS, SERIES_MONTH
 from shelfcast.session import concurrently
 from shelfcast.sources.scratch import materialize
 from tests.odd_tables import write_odd_tables
-from tests.support import column, tuples
+from tests.support import column, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,64 @@ def test_nested_tuning_never_sees_the_outer_months(spark, split_rows, quick_reci
     assert set(counted) == {split_rows.count()}
 
 
+def test_held_out_labels_and_inputs_reach_no_model_of_the_comparison(
+    spark, split_rows, quick_recipe
+):
+    late = F.col("month") > split_rows.agg(F.add_months(F.max("month"), -6)).scalar()
+
+    def compare(factor):
+        scaled = {
+            name: F.when(late, factor).otherwise(1) * F.col(name)
+            for name in ("sales", *MODEL_INPUTS)
+        }
+        workspace = Workspace.temporary(spark)
+        board = time_comparison.compare_models(
+            workspace, split_rows.withColumns(scaled), quick_recipe
+        )
+        names = learning.FOREST, learning.BOOSTED, learning.LSTM
+        models = [load_model(workspace.branch("by_time").models, name) for name in names]
+        scored = learning.score_all(split_rows, models).orderBy(*SERIES_MONTH)
+        return column(board, "rmse", "model"), scored.select("forest", "boosted", "lstm").toPandas()
+
+    (errors, plain), (larger, changed) = concurrently(
+        spark, [partial(compare, 1), partial(compare, 9)]
+    )
+    np.testing.assert_allclose(plain, changed, rtol=1e-9)
+    assert len(errors) == 5 and np.less(errors, larger).all()
+
+
+def test_ablation_adds_one_source_at_a_time(spark, small_dir, quick_recipe):
+    result = learned.source_ablation(spark, small_dir, quick_recipe).toPandas()
+    sets = dict(list(result.groupby("input_set")))
+    errors = {
+        name: ((rows.sales - rows.prediction) ** 2).mean() ** 0.5 for name, rows in sets.items()
+    }
+    assert len(sets) == 6 and len(set(map(len, sets.values()))) == 1
+    for name, rows in sets.items():
+        np.testing.assert_allclose(rows["rmse"], errors[name])
+        np.testing.assert_allclose(rows["gain"], errors["history"] - errors[name], atol=1e-6)
+        assert rows["added_value"].isna().all() == (name in ("history", "stores"))
+
+    receipts = run_sql(small_dir, statement("monthly_transactions")).to_pandas()
+    receipts["month"] = (pd.to_datetime(receipts["month"]) + pd.DateOffset(months=1)).dt.date
+    known = sets["transactions"].merge(receipts, "left", ["store_nbr", "month"])
+    assert (known["added_value"] == known["transactions"].fillna(0)).all()
+    promotions = run_sql(small_dir, statement("monthly_promotions")).to_pandas()
+    known = sets["promotions"].merge(promotions, "left", list(SERIES_MONTH))
+    assert (known["added_value"] == known["promo_count_sum"]).all()
+
+
+def test_the_queries_that_chain_stages_agree_with_each_other(spark, small_dir, quick_recipe):
+    chained = [tuning.resume_tuning, tuning.final_evaluation, tuning.model_ranking]
+    runs = [partial(query, spark, small_dir, quick_recipe) for query in chained]
+    trials, board, ranking = concurrently(spark, runs)
+    assert tuples(trials, "session") == [(1,)] * 4 + [(2,)] * 4
+    errors, ranked = (dict(tuples(each, "model", "rmse")) for each in (board, ranking))
+    ((best,), _) = tuples(trials.where("study = 'rf_study' AND session = 1"), "rmse")
+    assert errors["RandomForest"] == pytest.approx(best)
+    assert len(ranked) == 7 and {name: ranked[name] for name in errors} == pytest.approx(errors)
+
+
 def test_recursive_forecasts_follow_last_year(spark, small_dir):
     forecasts = learned.recursive_forecast(spark, small_dir).orderBy(*SERIES_MONTH).toPandas()
     fed_back, made = (forecasts[x].to_numpy().reshape(-1, 6) for x in ("sales_lag_1", "forecast"))
@@ -72,7 +133,9 @@ QUERIES = [
     learned.lstm_regressor,
     learned.lstm_loss_curve,
     learned.batch_score,
+    learned.validation_tail,
     learned.tree_attributions,
+    learned.top_features,
     learned.model_comparison_by_time,
     learned.recursive_forecast,
     updates.stream_score,
@@ -112,3 +175,13 @@ def test_separate_runs_fit_the_same_model(results, query, name):
     together, alone = (results[each][0].to_pandas() for each in (learned.batch_score, query))
     paired = together.merge(alone, "left", list(SERIES_MONTH))
     np.testing.assert_allclose(paired["prediction"], paired[name], rtol=1e-9)
+
+
+def test_the_tail_is_the_end_of_the_batch_scores(results):
+    tail, scores = (
+        results[each][0].to_pandas() for each in (learned.validation_tail, learned.batch_score)
+    )
+    expected = scores.sort_values(list(SERIES_MONTH)).tail(50).reset_index(drop=True)
+    pd.testing.assert_frame_equal(
+        tail.sort_values("point", ignore_index=True).drop(columns="point"), expected
+    )
