@@ -72,7 +72,11 @@ class BytePairTokenizer:
 
 
 def _build_tables(config: dict) -> SimpleNamespace:
-    """Everything that a worker needs, in types that it can load without this package."""
+    """Everything that a worker needs, in types that it can load without this package.
+
+    ``ranks`` has each merge by its pair, ``made`` each token's rank and halves, and ``shorter`` the
+    longest token that it begins with. Workers fill ``compatible`` (pairs) and ``encoded`` (pieces).
+    """
     _check_supported(config)
     vocabulary = config["model"]["vocab"]
     hidden = sorted(set(range(256)) - set(_PRINTABLE))
@@ -112,8 +116,9 @@ def _build_tables(config: dict) -> SimpleNamespace:
     tokens = {spelling[token]: token for token in tables.made}
     for text, token in tokens.items():
         tables.automaton.add_word(text, token)
-        prefixes = (text[:length] for length in range(len(text) - 1, 0, -1))
-        tables.shorter[token] = next((tokens[each] for each in prefixes if each in tokens), _NO_TOKEN)
+        beginnings = (text[:length] for length in range(len(text) - 1, 0, -1))
+        shorter = (tokens[beginning] for beginning in beginnings if beginning in tokens)
+        tables.shorter[token] = next(shorter, _NO_TOKEN)
     tables.automaton.make_automaton()
     return tables
 

@@ -63,7 +63,7 @@ def first_match(rules: list[Rule], features: Mapping[str, Column]) -> Column:
 def learn_rules(
     features: pd.DataFrame, flagged: np.ndarray, settings: CoveringSettings = CoveringSettings()
 ) -> list[Rule]:
-    """Ordered rules for the ``flagged`` rows. Each is learned on the rows that earlier ones left."""
+    """Ordered rules for the ``flagged`` rows, each learned on the rows that earlier ones left."""
     random, rules, failures = np.random.default_rng(settings.seed), [], 0
     while len(rules) < settings.max_rules and failures < _PATIENCE and flagged.any():
         growing = _stratified_share(random, flagged)

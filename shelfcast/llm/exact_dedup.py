@@ -29,7 +29,7 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STATE_STORE}.unloadOnCommit": "true",
 }
-_ENTRY_SCHEMA = "digest binary, keep_id long, locator struct<file: string, row: long>, arrivals long"
+_ENTRY = "digest binary, keep_id long, locator struct<file: string, row: long>, arrivals long"
 
 
 def sha256(content: Column) -> Column:
@@ -65,7 +65,8 @@ class CopyIndex:
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        state = self._arrivals(self._read(reader)).groupBy("digest").agg(F.min("rank"), F.count("*"))
+        arrivals = self._arrivals(self._read(reader))
+        state = arrivals.groupBy("digest").agg(F.min("rank"), F.count("*"))
         # The state is the result, so the changed entries that each batch puts out are not kept.
         writer = state.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
         with session_settings(self.spark, _STATE_SETTINGS):
@@ -74,7 +75,7 @@ class CopyIndex:
     def entries(self) -> DataFrame:
         """The state: ``digest``, ``keep_id``, that document's ``locator``, and ``arrivals``."""
         if not FileSystem(self.spark, self.state_dir).names(f"{self.state_dir}/commits"):
-            return self.spark.createDataFrame([], _ENTRY_SCHEMA).limit(0)
+            return self.spark.createDataFrame([], _ENTRY).limit(0)
         with session_settings(self.spark, _STATE_SETTINGS):
             state = self.spark.read.format("statestore").load(self.state_dir)
             return stored(
@@ -156,7 +157,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     decisions = CopyIndex(spark, f"{folder}/documents", f"{folder}/state").decisions()
     rows = spark.read.parquet(f"{folder}/documents").select("text", "others", _locator())
     kept = rows.join(stored(decisions.where("NOT kept").select("locator")), "locator", "anti")
-    return kept.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
+    whole_row = F.col("others").withField("text", F.col("text"))
+    return kept.select(whole_row.alias("row")).select("row.*")
 
 
 def _locator() -> Column:

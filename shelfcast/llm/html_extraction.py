@@ -97,7 +97,9 @@ class _Densities:
         counts = zip(self.chars, tags, self.link_chars, link_tags)
         self.density = [composite_density(*each, link_share) for each in counts]
         # Text that stands directly in an element counts as one more child.
-        self.sums = [composite_density(c, 1, links, 0, link_share) for c, links in zip(own, own_links)]
+        self.sums = [
+            composite_density(c, 1, links, 0, link_share) for c, links in zip(own, own_links)
+        ]
         for element in elements[1:]:
             self.sums[element.parent] += self.density[element.place]
 
@@ -121,13 +123,13 @@ class _Densities:
         return [within and shown and not links for within, shown, links in verdicts]
 
     def _parts(self, best: list[int | None], path: list[int], threshold: float) -> set[int]:
-        """The main part, its headline, and the best container of every branch that is dense enough."""
+        """The main part, its headline, and the best container of each dense enough branch."""
         main, ancestors = path[0], set(path[1:])
         sparse = self._inherited([density < threshold for density in self.density])
         found = {part for part, thin in zip(best, sparse) if part is not None and not thin}
         parts = {part for part in found if self.sums[part] >= _LEAST_PART * self.sums[main]}
-        before = reversed(self.elements[:main])
-        headlines = (each.place for each in before if each.name == "h1" and each.parent in ancestors)
+        beside_path = (each for each in reversed(self.elements[:main]) if each.parent in ancestors)
+        headlines = (each.place for each in beside_path if each.name == "h1")
         return parts | {main, next(headlines, main)}
 
     def _best_containers(self) -> list[int | None]:
@@ -147,7 +149,8 @@ class _Densities:
         """Which elements are marked as furniture. A wrapper around the article is spared."""
         names = [element.name for element in self.elements]
         chars = self._summed(own_chars)
-        mains, headlines = (self._summed([name == kind for name in names]) for kind in ("main", "h1"))
+        mains = self._summed([name == "main" for name in names])
+        headlines = self._summed([name == "h1" for name in names])
         in_article = self._inherited([name == "article" for name in names])
         verdicts = []
         for place, marks in enumerate(map(_furniture_marks, self.elements)):

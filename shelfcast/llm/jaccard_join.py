@@ -22,12 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.hashing import combine
 from shelfcast.llm.arrays import list_array, owners, ranges, row_sums
 from shelfcast.llm.components import smallest_reachable
 from shelfcast.llm.execution import id_and_text, map_texts, stored, text_function
 from shelfcast.llm.hot_keys import HotKeys, with_group_totals
 from shelfcast.llm.shared_hashes import Hashed, shared_hashes
-from shelfcast.llm.words import Words, combine, repeats
+from shelfcast.llm.words import Words, repeats
 
 _FILTER_ORDERS = ("by_hash", "commonest_first")
 
@@ -61,11 +62,9 @@ class JaccardJoin:
         """
         alone = {"group": F.col("set_id"), "outsider": F.lit(True)}
         links = self._verified(self._meetings(self._postings(self._prefixes).withColumns(alone)))
-        return links.where("doc_a != doc_b").select(
-            F.least("doc_a", "doc_b").alias("class_id"),
-            F.greatest("doc_a", "doc_b").alias("other_id"),
-            "jaccard",
-        ).distinct()
+        ids = "doc_id_a", "doc_id_b"
+        in_order = F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id")
+        return links.select(*in_order, "jaccard").where("class_id != other_id").distinct()
 
     def components(self) -> DataFrame:
         """``classes`` with ``component_id``, the least id that links lead to; null without an id.
@@ -76,7 +75,7 @@ class JaccardJoin:
         """
         led = stored(self._verified(self._leader_meetings()))
         others = self._verified(self._meetings(stored(self._grouped_postings(led))))
-        links = led.unionByName(others).select("doc_a", "doc_b")
+        links = led.unionByName(others).select("doc_id_a", "doc_id_b")
         roots = smallest_reachable(links.union(self.classes.select("doc_id", "class_id")))
         rooted = self.classes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         component = F.coalesce("root", "doc_id").alias("component_id")
@@ -166,7 +165,8 @@ class JaccardJoin:
         early = postings.where(self._suffices(F.col("rest"), "size", "size"))
         smaller = early.select("shingle", "outsider", member.alias("a"))
         partners = F.when(F.col("outsider"), F.lit([True, False])).otherwise(F.lit([True]))
-        larger = postings.select("shingle", F.explode(partners).alias("outsider"), member.alias("b"))
+        partner = F.explode(partners).alias("outsider")
+        larger = postings.select("shingle", partner, member.alias("b"))
         met = HotKeys(larger, ["shingle", "outsider"]).join(larger, smaller, by="b.set_id")
         possible = self._suffices(F.least("a.rest", "b.rest"), "a.size", "b.size")
         wanted = met.where("a.group != b.group AND a < b").where(possible)
@@ -177,12 +177,12 @@ class JaccardJoin:
         paired = _with_both_sides(candidates, self._prefixes, "rarity", *_FILTER_ORDERS)
         for order in _FILTER_ORDERS:
             paired = paired.where(F.arrays_overlap(f"{order}_a", f"{order}_b"))
-        sets = self._sets.withColumnRenamed("doc_id", "doc")
-        whole = _with_both_sides(paired.select("a", "b", "rarity_b"), sets, "doc", "size", "shingles")
+        passed = paired.select("a", "b", "rarity_b")
+        whole = _with_both_sides(passed, self._sets, "doc_id", "size", "shingles")
         overlap = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
         jaccard = overlap / (F.col("size_a") + F.col("size_b") - overlap)
         similar = whole.where(self._suffices(overlap, "size_a", "size_b"))
-        return similar.select("a", "b", "rarity_b", "doc_a", "doc_b", jaccard.alias("jaccard"))
+        return similar.select(*passed.columns, "doc_id_a", "doc_id_b", jaccard.alias("jaccard"))
 
     def _suffices(self, overlap: Column, size: str, other_size: str) -> Column:
         """Whether two sets with that many shingles in common are similar, in whole numbers."""

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.hashing import combine
 from shelfcast.llm.arrays import (
     binary_array,
     from_binary,
@@ -30,15 +31,15 @@ from shelfcast.llm.arrays import (
 )
 from shelfcast.llm.execution import BUCKET_BYTES, bucket_count, id_and_text, map_texts, stored
 from shelfcast.llm.hot_keys import LANE, HotKeys, with_group_totals
-from shelfcast.llm.words import Words, byte_class, combine, repeats
+from shelfcast.llm.words import Words, byte_class, repeats
 
 WILDCARD = "<*>"
 
 _DIGITS = byte_class(lambda byte: bytes([byte]).isdigit())
 _VARIABLE = 0
-_LINE_SCHEMA = "doc_id long, row_key long, line int, leaf long, bytes long, tokens binary"
-_MATCH_SCHEMA = "doc_id long, row_key long, line int, template long, first int, variables array<int>"
-_SCHEMA = "doc_id long, text string, n_lines long, n_dropped long, templates array<string>"
+_LINES = "doc_id long, row_key long, line int, leaf long, bytes long, tokens binary"
+_MATCHES = "doc_id long, row_key long, line int, template long, first int, variables array<int>"
+_RESULT = "doc_id long, text string, n_lines long, n_dropped long, templates array<string>"
 
 
 @dataclass(frozen=True)
@@ -78,12 +79,12 @@ def drop_template_lines(
     row = F.struct("doc_id", "row_key").alias("row")
     drops = recurring.groupBy(row).agg(F.collect_list(F.struct("line", "variables")).alias("drops"))
     marked = docs.select("doc_id", "text", row).join(drops, "row", "left").drop("row")
-    return map_texts(marked, _drop_lines, _SCHEMA)
+    return map_texts(marked, _drop_lines, _RESULT)
 
 
 def _match_templates(docs: DataFrame, settings: TemplateSettings, bucket_bytes: int) -> DataFrame:
-    """The lines that match a template. Leaves, or lanes of crowded ones, meet in bounded buckets."""
-    lines = map_texts(docs, partial(_parse_lines, depth=settings.leading_tokens), _LINE_SCHEMA)
+    """The lines that match a template. A bucket holds whole leaves, or lanes of crowded ones."""
+    lines = map_texts(docs, partial(_parse_lines, depth=settings.leading_tokens), _LINES)
     crowded = HotKeys(lines, ["leaf"], weight=F.col("bytes"), limit=max(1, bucket_bytes // 16))
     bucket = F.pmod(F.xxhash64("leaf", LANE), F.lit(bucket_count(docs, bucket_bytes)))
     placed = stored(
@@ -100,7 +101,7 @@ def _match_templates(docs: DataFrame, settings: TemplateSettings, bucket_bytes:
         return _generalise(lines, across_lanes, settings)
 
     together = placed.groupBy("bucket").cogroup(supported.groupBy("bucket"))
-    return together.applyInArrow(generalise, _MATCH_SCHEMA)
+    return together.applyInArrow(generalise, _MATCHES)
 
 
 def _parse_lines(batch: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
@@ -174,7 +175,8 @@ def _generalise(lines: pa.Table, across_lanes: pa.Table, settings: TemplateSetti
     tokens = np.where(weak, _VARIABLE, fields.tokens)
     template = row_sums(combine(fields.slots, tokens), fields.counts)
     variable = tokens == _VARIABLE
-    variables = list_array(fields.position[variable].astype(np.int32), row_sums(variable, fields.counts))
+    positions = fields.position[variable].astype(np.int32)
+    variables = list_array(positions, row_sums(variable, fields.counts))
 
     matching = backing >= settings.min_documents
     lines, template = lines.filter(matching), template[matching]

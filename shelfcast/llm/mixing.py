@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.hashing import combine
 from shelfcast.llm.arrays import owners, ranges
 from shelfcast.llm.execution import stored, text_function
-from shelfcast.llm.words import WORD_PATTERN, Words, combine
+from shelfcast.llm.words import WORD_PATTERN, Words
 from shelfcast.session import task_count
 
 Weights = Mapping[str | None, float]
@@ -106,12 +107,13 @@ class Mixture:
         """
         block_words = F.lit(self._settings.block_words)
         end = F.col("offset") + F.col("size")
-        blocks = F.sequence(*(F.call_function("div", at, block_words) for at in ("offset", end - 1)))
-        pieces = self._layout.where("size > 0").withColumn("block", F.explode(blocks))
+        blocks = (F.call_function("div", word, block_words) for word in ("offset", end - 1))
+        pieces = self._layout.where("size > 0").withColumn("block", F.explode(F.sequence(*blocks)))
         block_start = F.col("block") * block_words
         first = F.greatest("offset", block_start)
         runs = pieces.join(self.slots(), ["source_index", "block"]).select(
-            *["shard", "slot", "source", "pass", "doc_id", "size", *_ROW],
+            *("shard", "slot", "source", "pass", "doc_id", "size"),
+            *_ROW,
             (first - block_start).alias("position"),
             (first - F.col("offset")).alias("start"),
             (F.least(end, block_start + F.col("words")) - first).alias("length"),
@@ -119,7 +121,7 @@ class Mixture:
         return runs.where("length > 0")
 
     def account(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``source``."""
+        """Per given row: its ``size``, its source's size and ``target``, and words ``taken``."""
         taken = self.placements().groupBy(*_ROW).agg(F.sum("length").alias("taken"))
         rows = self._layout.join(taken, _ROW, "left").fillna(0, "taken")
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -145,9 +147,9 @@ class Mixture:
         cut = self._numbered_rows().join(takes, _ROW).withColumn("texts", _words_of_spans())
         pieces = cut.select("row.doc_id", F.inline(F.arrays_zip("spans", "texts")))
         in_order = F.sort_array(F.collect_list(F.struct("spans.position", "doc_id", "texts")))
-        filled = pieces.groupBy("spans.shard", "spans.slot", "spans.source").agg(in_order.alias("x"))
-        text = F.array_join("x.texts", " ").alias("text")
-        return filled.select("shard", "slot", "source", F.col("x.doc_id").alias("doc_ids"), text)
+        return pieces.groupBy("spans.shard", "spans.slot", "spans.source").agg(
+            in_order["doc_id"].alias("doc_ids"), F.array_join(in_order["texts"], " ").alias("text")
+        )
 
     def _row_hashes(self) -> list[Column]:
         """Two hashes that together identify a row's content; the first also orders the stream."""

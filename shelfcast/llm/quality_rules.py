@@ -40,7 +40,8 @@ def learn_quality_rules(
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = verdicts.agg((F.min(F.col("quality").cast("int")) == 0).alias("poor"))
     named = [value.alias(name) for name, value in _features().items()]
-    labelled = statistics.where(~_fails_base_checks()).select("doc_id", *named).join(verdicts, "doc_id")
+    passing = statistics.where(~_fails_base_checks())
+    labelled = passing.select("doc_id", *named).join(verdicts, "doc_id")
     drawn = labelled.orderBy(F.xxhash64("doc_id"), *labelled.columns).limit(max_examples)
     examples = drawn.drop("doc_id").toArrow().to_pandas()
     poor = examples.pop("poor").to_numpy(bool)

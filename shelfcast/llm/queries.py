@@ -95,7 +95,8 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text that they decode to."""
-    return tokenized(read_table(spark, data_dir, "documents"), standard_tokenizer(spark)).drop("ids")
+    docs = read_table(spark, data_dir, "documents")
+    return tokenized(docs, standard_tokenizer(spark)).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

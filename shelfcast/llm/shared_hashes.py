@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.hashing import scramble
 from shelfcast.llm.arrays import binary_array, from_binary, runs
 from shelfcast.llm.execution import BUCKET_BYTES, bucket_count, map_texts
-from shelfcast.llm.words import scramble
 
 _PACK_SCHEMA = "bucket long, settled boolean, hashes binary, holders binary"
 _SLICE_BYTES = 2 << 20

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.hashing import combine
 from shelfcast.llm.arrays import binary_array, list_array, owners, ranges, row_sums, runs
 from shelfcast.llm.execution import BUCKET_BYTES, id_and_text, map_texts, stored
 from shelfcast.llm.shared_hashes import Hashed, shared_hashes
-from shelfcast.llm.words import SECOND_BASE, Words, combine, covered
+from shelfcast.llm.words import SECOND_BASE, Words, covered
 
 _SCHEMA = (
     "doc_id long, text string, n_words long, n_removed long, "

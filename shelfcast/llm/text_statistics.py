@@ -47,7 +47,8 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     text, firsts = words.windows(REPEAT_WINDOW)
     recurring = firsts[repeats(words.hash_windows(firsts, REPEAT_WINDOW), text, with_first=True)]
     counts["n_repeat_words"] = row_sums(covered(recurring, REPEAT_WINDOW, len(words)), words.counts)
-    counts["n_distinct_words"] = row_sums(~repeats(words.hashes, owners(words.counts)), words.counts)
+    first_uses = ~repeats(words.hashes, owners(words.counts))
+    counts["n_distinct_words"] = row_sums(first_uses, words.counts)
     return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
 
 

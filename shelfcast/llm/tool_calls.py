@@ -24,7 +24,7 @@ _NEVER_READY = 2**31 - 1
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per item: ``conv_id``, the sort key ``order``, ``type``, ``json`` and ``problems``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role``, ``text`` and, if there is tool use, ``tool_calls``
+    ``turns`` has ``conv_id``, ``turn``, ``role``, ``text`` and, with tool use, ``tool_calls``
     (see ``CALLS_TYPE``) and ``tool_call_id``. A row of role ``tool`` is a result. ``tools`` maps
     each tool's name to the JSON Schema of its arguments.
 
@@ -103,7 +103,8 @@ def _in_waves(calls: Column) -> Column:
     """Kahn's topological sort of one message's calls. Those in or behind a cycle get no wave."""
 
     def entry(call: Column, index: Column) -> Column:
-        needs = F.array_intersect(F.array_compact(F.coalesce(call["after"], F.array())), calls["id"])
+        named = F.array_compact(F.coalesce(call["after"], F.array()))
+        needs = F.array_intersect(named, calls["id"])
         unplaced = F.lit(_NEVER_READY).alias("wave")
         return F.struct(call.alias("call"), index.alias("index"), needs.alias("needs"), unplaced)
 

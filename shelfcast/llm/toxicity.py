@@ -21,10 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.hashing import combine
 from shelfcast.llm.arrays import list_array, owners, ranges, runs
 from shelfcast.llm.execution import map_texts, stored, text_function, whole_text
 from shelfcast.llm.pu_learning import Design, fit_weights, sigmoid
-from shelfcast.llm.words import Words, byte_class, combine, repeats
+from shelfcast.llm.words import Words, byte_class, repeats
 
 _LETTERS = byte_class(lambda byte: byte > 127 or chr(byte).isalnum())
 # Latin-1 signs, general punctuation and CJK punctuation, which part words as ASCII marks do.

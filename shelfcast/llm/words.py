@@ -7,16 +7,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from shelfcast.functions.hashing import GOLDEN, MIX_SECOND, combine, scramble
 from shelfcast.llm.arrays import from_binary, offsets_of, owners, ranges, row_sums
 
 # A word is a run of anything but these bytes.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# The constants of the SplitMix64 generator (Steele et al., 2014). All three are odd.
-_GOLDEN, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 # Bases of two unrelated Rabin-Karp hashes.
-MAIN_BASE, SECOND_BASE = _GOLDEN, _MIX_SECOND
+MAIN_BASE, SECOND_BASE = GOLDEN, MIX_SECOND
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -29,21 +28,6 @@ def byte_class(belongs: Callable[[int], bool]) -> bytes:
 _NOT_WHITE_SPACE = byte_class(lambda byte: byte not in WHITE_SPACE)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of unsigned 64-bit integers in which every bit affects all others."""
-    values = values ^ (values >> 30)
-    values *= _MIX_FIRST
-    values ^= values >> 27
-    values *= _MIX_SECOND
-    values ^= values >> 31
-    return values
-
-
-def combine(hashes: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
-    """A hash of each pair of a hash and a number."""
-    return scramble(hashes + np.atleast_1d(numbers).astype(np.uint64) * _GOLDEN)
-
-
 def repeats(hashes: np.ndarray, owner: np.ndarray, with_first: bool = False) -> np.ndarray:
     """Whether the same owner has each hash at an earlier place, or with ``with_first`` at any."""
     return pd.Series(combine(hashes, owner)).duplicated(False if with_first else "first").to_numpy()

@@ -25,7 +25,9 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(source: random.Random, count: int) -> list[str]:
     """Words that are most unlikely to repeat."""
-    return ["".join(source.choices("abcdefghijklmnopé", k=source.randint(4, 11))) for _ in range(count)]
+    return [
+        "".join(source.choices("abcdefghijklmnopé", k=source.randint(4, 11))) for _ in range(count)
+    ]
 
 
 def corpus(spark: SparkSession, rows, schema: str = TEXTS) -> DataFrame:

@@ -59,7 +59,9 @@ def test_every_character_is_cut_as_the_library_cuts_it(tables, library):
 
 def test_very_long_pieces(tables, library):
     letters = "".join(random.Random(0).choices("etaoinsh", k=100_000))
-    assert_same_tokens(tables, library, [letters, "a" * 100_001, " " * 50_000, "-" * 9_999, "ab" * 9_999])
+    assert_same_tokens(
+        tables, library, [letters, "a" * 100_001, " " * 50_000, "-" * 9_999, "ab" * 9_999]
+    )
 
 
 @pytest.mark.parametrize("seed", range(4))

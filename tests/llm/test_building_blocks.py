@@ -59,8 +59,12 @@ def test_hot_keys_are_spread_and_change_no_result(scattered):
     assert tuples(with_group_totals(rows, ["key"], totals, "number"), "number", *totals) == expected
 
     hot = HotKeys(rows, ["key"])
-    assert max(row["count"] for row in hot.spread(rows, "number").groupBy("key", LANE).count().collect()) < 200
-    joined = hot.join(rows, table(scattered, "key long, name string", [(7, "a"), (8, "b")]), "number")
+    assert max(
+        row["count"] for row in hot.spread(rows, "number").groupBy("key", LANE).count().collect()
+    ) < 200
+    joined = hot.join(
+        rows, table(scattered, "key long, name string", [(7, "a"), (8, "b")]), "number"
+    )
     assert tuples(joined, "key", "number") == sorted(pair for pair in pairs if pair[0] in (7, 8))
 
 

@@ -27,15 +27,20 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
     after = outputs(spark, docs, medium_dir)
     *kept, tokens = after.values()
     assert all(stage.dtypes == docs.dtypes for stage in kept)
-    assert set(ids(docs)) > set(ids(kept[0])) > set(ids(kept[1])) > set(ids(kept[2])) >= set(ids(kept[3]))
+    given, harmless, distinct, dissimilar, mixed = (set(ids(stage)) for stage in (docs, *kept))
+    assert given > harmless > distinct > dissimilar >= mixed
 
     labels = dict(tuples(queries.read_table(spark, medium_dir, "labels"), "doc_id", "toxic"))
     survivors, everyone = Counter(map(labels.get, ids(kept[0]))), Counter(labels.values())
     assert survivors[0] > 0.97 * everyone[0] and survivors[1] < 0.3 * everyone[1]
 
-    contents = [["".join(words_of(text)) for (text,) in tuples(stage, "text")] for stage in kept[:2]]
+    contents = [
+        ["".join(words_of(text)) for (text,) in tuples(stage, "text")] for stage in kept[:2]
+    ]
     assert sorted(set(contents[0])) == sorted(contents[1])
-    before, mixed = (sum(len(words_of(text)) for (text,) in tuples(stage, "text")) for stage in kept[2:])
+    before, mixed = (
+        sum(len(words_of(text)) for (text,) in tuples(stage, "text")) for stage in kept[2:]
+    )
     assert mixed == pytest.approx(1.5 * before, abs=20)
     assert after["mixing"].where("n_chars != length(text)").isEmpty()
     assert ids(tokens) == ids(after["mixing"])

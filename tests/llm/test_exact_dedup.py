@@ -56,9 +56,10 @@ def test_state_outlives_a_run_and_a_longer_copy_takes_over(spark, tmp_path):
         "keep_id", "substring_index(locator.file, '/', -1)", "locator.row", "arrivals"
     )
     assert tuples(entries) == [(2, "first.parquet", 1, 2), (4, "second.parquet", 1, 302)]
-    assert list((tmp_path / "state").rglob("*.sst")) or list((tmp_path / "state").rglob("*.changelog"))
+    assert {".sst", ".changelog"} & {path.suffix for path in (tmp_path / "state").rglob("*")}
     keepers = index.decisions().where("kept")
-    assert tuples(keepers, "keep_id", "locator", "group_size") == tuples(index.entries().drop("digest"))
+    in_state = tuples(index.entries().drop("digest"))
+    assert tuples(keepers, "keep_id", "locator", "group_size") == in_state
 
 
 def test_kept_rows_come_back_with_all_their_columns(spark):

@@ -16,6 +16,7 @@ from tests.support import tuples
 STORY = [f"Paragraph {number} tells of the harvest. " * 5 + "End." for number in range(4)]
 PARAGRAPHS = "".join(f"<p>{paragraph}</p>" for paragraph in STORY)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+FRAGMENTS = [*"< > </ <!-- &# = ' p a li br h1 nav article script x".split(), " "]
 CHATTER = "<p>" + "A reader goes on and on. " * 80 + "</p>"
 
 
@@ -28,10 +29,11 @@ def test_the_density_of_a_worked_example():
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div>{LINKS}</div><div>We use cookies.</div><div>{PARAGRAPHS}</div><div>All rights.</div>",
-        f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(STORY)}<tr><td><a href=/>Home</a> 2024</table>",
+        f"<div>{LINKS}</div><div>We use cookies.</div><div>{PARAGRAPHS}</div><div>Imprint</div>",
+        f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(STORY)}<tr><td><a href=/>Home</a> 2024",
         f"<div><div>{PARAGRAPHS}<div>{LINKS}</div></div><div><h3>More</h3>{LINKS}</div></div>",
-        f"<div><p>{STORY[0]}<p>{STORY[1]}</div><div>{LINKS}</div><div><p>{STORY[2]}<p>{STORY[3]}</div>",
+        f"<div><p>{STORY[0]}<p>{STORY[1]}</div><div>{LINKS}</div>"
+        f"<div><p>{STORY[2]}<p>{STORY[3]}</div>",
     ],
 )
 def test_density_finds_the_article_in_markup_that_declares_nothing(page):
@@ -42,9 +44,9 @@ def test_density_finds_the_article_in_markup_that_declares_nothing(page):
     "page",
     [
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header>{PARAGRAPHS}"
-        f"<div class='ad-slot'>Buy now</div><footer>Tags</footer></article><aside>{CHATTER}</aside>",
+        f"<div class='ad-slot'>Buy</div><footer>Tags</footer></article><aside>{CHATTER}</aside>",
         f"<div><h1>Title</h1><div>{PARAGRAPHS}</div><div id=userComments>{CHATTER}</div></div>",
-        f"<form><div class='with-sidebar'>{LINKS}<div><h1>Title</h1>{PARAGRAPHS}</div></div></form>",
+        f"<form><div class='with-sidebar'>{LINKS}<div><h1>Title</h1>{PARAGRAPHS}</div></form>",
         f"<main><h1>Title</h1>{PARAGRAPHS}<p hidden>No</p><form><p>Sign up</form></main>"
         f"<div style='display: none'>{CHATTER}</div><div role=\"complementary\">{CHATTER}</div>",
     ],
@@ -57,14 +59,14 @@ def test_references_white_space_and_broken_markup():
     # Deliberately broken markup, made up for the test.
     page = (
         '<TITLE>No</TITLE><script>s = "<p>no</p>"</script><!-- <p>no --><![if x]></b></div>'
-        '<P title="a > b">Fish &amp;\n\t chi<b>ps&#33; 1 < 2 &lt;p&gt; &#x1F600;<p> </p><p>caf&eacute;'
-        f"&#{'9' * 5000};<p>cut off <a href='"
+        '<P title="a > b">Fish &amp;\n\t chi<b>ps&#33; 1 < 2 &lt;p&gt; &#x1F600;<p> </p>'
+        f"<p>caf&eacute;&#{'9' * 5000};<p>cut off <a href='"
     )
     assert extract(page) == "Fish & chips! 1 < 2 <p> 😀\ncafé\ufffd\ncut off"
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <!-- &# = ' p a li br h1 nav article script x".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_tidy_lines(fragments):
     text = extract("".join(fragments))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -28,7 +28,9 @@ def cleaned_by_brute_force(rows, settings):
         backing = ranked[math.ceil(settings.similarity * len(found) - 1e-9) - 1] if found else 0
         if backing >= settings.min_documents:
             needed = max(settings.min_documents, backing / 2)
-            return found[0][0], *(f[2] if count >= needed else None for f, count in zip(found, supports))
+            return found[0][0], *(
+                f[2] if count >= needed else None for f, count in zip(found, supports)
+            )
 
     lines = [(row, line) for row in rows for line in (row[1] or "").split("\n")]
     holders, users = defaultdict(set), defaultdict(set)
@@ -39,7 +41,10 @@ def cleaned_by_brute_force(rows, settings):
         users[template(line)].add(row)
     dropped = {each for each in users if each and len(users[each]) >= settings.min_documents}
     return sorted(
-        (doc_id, "\n".join(line for line in (text or "").split("\n") if template(line) not in dropped))
+        (
+            doc_id,
+            "\n".join(line for line in (text or "").split("\n") if template(line) not in dropped),
+        )
         for doc_id, text in rows
     )
 
@@ -50,11 +55,15 @@ def test_the_result_equals_a_plain_count_whether_or_not_leaves_are_split(scatter
 
     def line():
         rare = prose(source, 1)
-        choices = [source.choices(["a", "b", "c", "7", *rare], [12, 3, 1, 1, 3])[0] for _ in range(6)]
+        choices = [
+            source.choices(["a", "b", "c", "7", *rare], [12, 3, 1, 1, 3])[0] for _ in range(6)
+        ]
         return " ".join(choices[: source.choice([0, 1, 4, 6])])
 
     texts = ["\n".join(line() for _ in range(4)) for _ in range(200)]
-    rows = list(enumerate([*texts, *ODD_TEXTS, " ".join(prose(source, 20_000)), "a a a a\n" * 5000]))
+    rows = list(
+        enumerate([*texts, *ODD_TEXTS, " ".join(prose(source, 20_000)), "a a a a\n" * 5000])
+    )
     cleaned = drop_template_lines(corpus(scattered, rows), settings, bucket_bytes)
     assert tuples(cleaned, "doc_id", "text") == cleaned_by_brute_force(rows, settings)
 
@@ -64,7 +73,9 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     own = [" ".join(prose(source, 8)) for _ in range(6)]
     footer = "Last edited by {} on 2024-0{}-01 and never checked"
     texts = [
-        f"{own[at]}\n\n{footer.format(name, at)}\n{at} {at}" for at, name in enumerate(prose(source, 6))
+        f"{own[at]}\n\n{footer.format(name, at)}\n{at} {at}" for at, name in enumerate(
+            prose(source, 6)
+        )
     ]
     rows = [*zip([0, 1, 2, 3, 3, None], texts), *[(9, "the same row")] * 9, (10, None)]
     cleaned = drop_template_lines(corpus(spark, rows)).collect()

@@ -15,6 +15,7 @@ from shelfcast.llm.text_statistics import _measure
 from tests.llm.corpora import ODD_TEXTS, corpus, words_of
 from tests.support import table, tuples
 
+FRAGMENTS = ["a ", "a\n", "é#", "\r", "\n", "😀"]
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -29,7 +30,7 @@ def base_counts(text):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "é#", "\r", "\n", "😀"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_counts_equal_plain_python(texts):
     measured = [tuple(row[name] for name in BASE) for row in _measure(pa.array(texts)).to_pylist()]
     assert measured == list(map(base_counts, texts))
@@ -43,7 +44,8 @@ def test_covering_recovers_planted_rules_despite_wrong_labels():
     rules = learn_rules(features[:6000], noisy[:6000])
     flagged = np.any([rule.test(features) for rule in rules], axis=0)
     assert (flagged == truth)[6000:].mean() > 0.99
-    assert len(rules) <= 4 and "d" not in {condition.feature for rule in rules[:2] for condition in rule[:2]}
+    assert len(rules) <= 4
+    assert "d" not in {condition.feature for rule in rules[:2] for condition in rule[:2]}
 
 
 def test_labels_that_nothing_explains_give_no_rules():
@@ -53,7 +55,9 @@ def test_labels_that_nothing_explains_give_no_rules():
 
 
 def test_the_first_matching_rule_decides(spark):
-    rules = [Rule([Condition("x", True, 1), Condition("x", False, 2)]), Rule([Condition("x", True, 0)])]
+    rules = [
+        Rule([Condition("x", True, 1), Condition("x", False, 2)]), Rule([Condition("x", True, 0)])
+    ]
     matched = spark.range(4).select("id", first_match(rules, {"x": F.col("id")}))
     assert tuples(matched) == [(0, None), (1, "x > 0"), (2, "x > 1 AND x <= 2"), (3, "x > 0")]
 
@@ -63,17 +67,23 @@ def test_odd_rows_and_empty_tables(spark):
     rows = [*enumerate(texts), (6, texts[6]), (None, texts[6])]
     statistics = quality_rules.measure(corpus(spark, rows))
     for labels in ([], [(0, 0), (6, 1), (6, None), (None, 0)]):
-        rules = quality_rules.learn_quality_rules(statistics, table(spark, "doc_id long, quality int", labels))
+        rules = quality_rules.learn_quality_rules(
+            statistics, table(spark, "doc_id long, quality int", labels)
+        )
         assert rules == []
     kept = quality_rules.apply_quality_rules(statistics, rules).where("kept")
     assert tuples(kept, "doc_id", "n_words") == [(6, 300_000), (6, 300_000), (None, 300_000)]
-    assert quality_rules.apply_quality_rules(quality_rules.measure(corpus(spark, [])), []).collect() == []
+    assert quality_rules.apply_quality_rules(
+        quality_rules.measure(corpus(spark, [])), []
+    ).collect() == []
 
 
 def test_the_supplied_documents(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     rows = tuples(queries.read_table(spark, medium_dir, "documents"), "doc_id", "text")
-    assert tuples(verdicts, "doc_id", *BASE) == [(doc_id, *base_counts(text)) for doc_id, text in rows]
+    assert tuples(verdicts, "doc_id", *BASE) == [
+        (doc_id, *base_counts(text)) for doc_id, text in rows
+    ]
     assert verdicts.where("base_failed != (n_words < 10 OR 5 * n_repeat_words > n_words)").isEmpty()
 
     labels = queries.read_table(spark, medium_dir, "labels").where(queries.held_out())

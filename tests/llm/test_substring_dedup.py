@@ -33,7 +33,9 @@ def test_the_words_that_stay_equal_a_brute_force_search(scattered, monkeypatch,
     source = random.Random(width)
     passages = [prose(source, size) for size in (3, 12, 13, 14, 60)] + [["again"] * 40]
     texts = [
-        " ".join(word for _ in range(3) for word in source.choice(passages) + prose(source, index % 3))
+        " ".join(
+            word for _ in range(3) for word in source.choice(passages) + prose(source, index % 3)
+        )
         for index in range(60)
     ]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "\n".join(prose(source, 200_000) + passages[4])]
@@ -54,7 +56,8 @@ def test_the_words_that_stay_equal_a_brute_force_search(scattered, monkeypatch,
 
 def test_layout_survives_and_rows_without_an_id_take_no_part(spark):
     rows = [(None, "a b c x y"), (1, "a b c"), (2, " p\ta  b\nc q\n\nx y b c\n"), (3, None)]
-    assert tuples(remove_repeated_passages(corpus(spark, rows), 2), "doc_id", "text", "removed") == [
+    cut = remove_repeated_passages(corpus(spark, rows), 2)
+    assert tuples(cut, "doc_id", "text", "removed") == [
         (1, "a b c", []),
         (2, " p\tq\n\nx y ", [(1, 4), (7, 9)]),
         (3, "", []),

@@ -12,7 +12,10 @@ from shelfcast.llm.tool_calls import CALLS_TYPE, link_tool_calls, transcripts
 from tests.llm.corpora import corpus
 from tests.support import table, tuples
 
-TURNS = f"conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
+TURNS = (
+    "conv_id long, turn long, role string, text string, "
+    f"tool_calls {CALLS_TYPE}, tool_call_id string"
+)
 TOOLS = {"add": {"type": "object", "properties": {"a": {"type": "number"}}, "required": ["a"]}}
 
 
@@ -41,7 +44,8 @@ def test_a_late_result_moves_to_its_call_and_the_json_is_canonical(spark):
     assert chat[:-1] == (1, 0, 0, 4, 1, [], True)
     assert chat.json == (
         '[{"content":"Say \\"hi\\"\\n","role":"user","type":"message"},'
-        '{"arguments":{"a":2,"z":{"x":"é","y":[1.5,null]}},"id":"c","name":"add","type":"tool_call"},'
+        '{"arguments":{"a":2,"z":{"x":"é","y":[1.5,null]}},'
+        '"id":"c","name":"add","type":"tool_call"},'
         '{"call_id":"c","content":"done","name":"add","type":"tool_result"},'
         '{"content":"Hi","role":"assistant","type":"message"}]'
     )
@@ -83,10 +87,17 @@ def test_each_fault_is_named_and_nothing_is_dropped(spark):
         (["unmet_dependency"], [call("c", ["nobody", None])], "c"),
         (["malformed_arguments", "missing_result", "unknown_tool"], [None], ""),
     ]
-    rows = [asks(99, 0, call("c", ["d"])), asks(99, 1, call("d")), answers(99, 2, "c"), answers(99, 2, "d")]
+    rows = [
+        asks(99, 0, call("c", ["d"])),
+        asks(99, 1, call("d")),
+        answers(99, 2, "c"),
+        answers(99, 2, "d"),
+    ]
     expected = []
     for conv_id, (problems, calls, result_ids) in enumerate(cases):
-        rows += [asks(conv_id, 0, *calls), *(answers(conv_id, *each) for each in enumerate(result_ids))]
+        rows += [
+            asks(conv_id, 0, *calls), *(answers(conv_id, *each) for each in enumerate(result_ids))
+        ]
         expected.append((conv_id, problems, len(calls) + len(result_ids)))
     found = tuples(formatted(spark, rows), "conv_id", "problems", "n_items")
     assert found == [*expected, (99, ["unmet_dependency"], 4)]
@@ -107,21 +118,34 @@ def test_long_conversations_come_in_bounded_parts_and_nulls_have_a_place(spark):
 def test_the_supplied_conversations_survive_a_round_trip(spark, small_dir):
     turns = queries.read_table(spark, small_dir, "conversations")
     chats = tuples(transcripts(link_tool_calls(turns, {})), "conv_id", "json")
-    restored = [(key, item["role"], item["content"]) for key, text in chats for item in json.loads(text)]
+    restored = [
+        (key, item["role"], item["content"]) for key, text in chats for item in json.loads(text)
+    ]
     assert restored == [(key, role, text) for key, _, role, text in tuples(turns)]
 
 
 @pytest.mark.parametrize(
     ("schema", "good", "bad"),
     [
-        ({"type": "integer", "minimum": 1, "exclusiveMaximum": 3}, ["1", "2.0"], ["0", "3", "1.5", '"1"']),
+        (
+            {"type": "integer", "minimum": 1, "exclusiveMaximum": 3},
+            ["1", "2.0"],
+            ["0", "3", "1.5", '"1"'],
+        ),
         ({"type": ["null", "boolean"]}, ["null", "true"], ["0", '"true"', "{}"]),
         ({"minLength": 2, "pattern": "^é"}, ['"éa"', "7"], ['"é"', '"aé"']),
         ({"enum": ["a", 1, {"x": 1, "y": 2}]}, ['"a"', "1.0", '{"y":2,"x":1}'], ['"1"', "null"]),
-        ({"items": {"type": "string"}, "maxItems": 1}, ["[]", '["a"]', "{}"], ["[null]", '["a","b"]']),
+        (
+            {"items": {"type": "string"}, "maxItems": 1},
+            ["[]", '["a"]', "{}"],
+            ["[null]", '["a","b"]'],
+        ),
         ({"anyOf": [{"type": "array"}, {"type": "number", "maximum": 0}]}, ["[]", "-1e3"], ["1"]),
         (
-            {"properties": {"a.b": {"required": ["c"], "type": "object"}}, "additionalProperties": False},
+            {
+                "properties": {"a.b": {"required": ["c"], "type": "object"}},
+                "additionalProperties": False,
+            },
             ["{}", '{"a.b": {"c": null}}', "[]"],
             ['{"a.b": {}}', '{"a.b": null}', '{"other": 1}'],
         ),

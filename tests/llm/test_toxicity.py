@@ -70,14 +70,15 @@ def test_unconfirmed_toxic_texts_are_found_without_any_clean_label(spark):
 )
 def test_with_nothing_to_learn_every_text_scores_the_prior(spark, texts, labels, prior):
     model = toxicity.fit_from_labels(corpus(spark, enumerate(texts)), table(spark, LABELS, labels))
-    assert spark.range(1).select(model.score(F.lit("any"))).first()[0] == pytest.approx(prior, abs=1e-9)
+    (score,) = spark.range(1).select(model.score(F.lit("any"))).first()
+    assert score == pytest.approx(prior, abs=1e-9)
 
 
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, medium_dir, tmp_path):
     labels = queries.read_table(spark, medium_dir, "labels")
     scores = queries.toxicity_scores(spark, medium_dir)
-    judged = scores.where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted"))
-    (_, false_alarms), (_, caught) = tuples(judged)
+    judged = scores.where("held_out").join(labels, "doc_id").groupBy("toxic")
+    (_, false_alarms), (_, caught) = tuples(judged.agg(F.avg("predicted")))
     assert false_alarms < 0.03 and caught > 0.6
 
     flipped = F.when(queries.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
