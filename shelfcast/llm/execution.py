@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import task_count
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize_only
 
 # Text that a task works on at once. Its arrays take about twenty times as much memory.
 SLICE_BYTES = 1 << 20
@@ -39,8 +39,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and free the shuffle files behind them."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows)
+    return stored_only(rows.sparkSession, lambda: rows)
+
+
+def stored_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``stored`` for what ``build`` returns, also removing what that stored on the way."""
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        return materialize_only(spark, build)
 
 
 def whole_text(text: Column | str = "text") -> Column:
