@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.exact_dedup import drop_exact_copies
-from shelfcast.llm.execution import stored
+from shelfcast.llm.execution import stored_only
 from shelfcast.llm.jaccard_join import drop_near_copies
 from shelfcast.session import get_spark
 
@@ -55,11 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet, and removed again once the next one is written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return queries.read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return stored_only(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 if __name__ == "__main__":
