@@ -111,7 +111,8 @@ class Mixture:
         pieces = self._layout.where("size > 0").withColumn("block", F.explode(F.sequence(*blocks)))
         block_start = F.col("block") * block_words
         first = F.greatest("offset", block_start)
-        runs = pieces.join(self.slots(), ["source_index", "block"]).select(
+        # Spark sizes the slots by the few shard numbers behind them, and would broadcast them.
+        runs = pieces.join(self.slots().hint("merge"), ["source_index", "block"]).select(
             *("shard", "slot", "source", "pass", "doc_id", "size"),
             *_ROW,
             (first - block_start).alias("position"),
