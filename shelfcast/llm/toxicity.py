@@ -32,7 +32,8 @@ _LETTERS = byte_class(lambda byte: byte > 127 or chr(byte).isalnum())
 _WIDE_MARKS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # The lengths, in bytes, of the word beginnings that are terms.
 _BEGINNINGS = (4, 5, 6, 7, 8, 10, 12)
-# A term must be this much commoner in toxic text, as a G statistic (one in 100,000 by chance).
+# A term must multiply the odds of toxicity by this much, and its G statistic must rule out chance.
+_LEAST_ODDS_RATIO = 3
 _LEAST_EVIDENCE = 19.5
 # Each example nominates only its best terms, so many near copies of one cannot crowd out others.
 _NOMINATIONS = 16
@@ -102,7 +103,7 @@ def fit(
         raise ValueError("prior must lie between 0 and 1")
     unlabelled = unlabelled.select(whole_text().alias("text"))
     examples = _draw_examples(toxic, settings.max_examples)
-    terms = _choose_terms(examples, unlabelled, settings)
+    terms = _choose_terms(examples, unlabelled, prior, settings)
     if not len(terms) or prior in (0, 1):
         odds = (prior + 1e-12) / (1 - prior + 1e-12)
         return ToxicityModel(terms[:0], np.array([math.log(odds), 0.0]))
@@ -117,7 +118,7 @@ def _draw_examples(toxic: DataFrame, bound: int) -> DataFrame:
 
 
 def _choose_terms(
-    examples: DataFrame, unlabelled: DataFrame, settings: ToxicitySettings
+    examples: DataFrame, unlabelled: DataFrame, prior: float, settings: ToxicitySettings
 ) -> np.ndarray:
     """The terms whose share in the examples most clearly exceeds that in the unlabelled texts."""
     in_examples = stored(_term_counts(examples, lambda found: found.terms))
@@ -130,7 +131,7 @@ def _choose_terms(
         return found.terms[wanted.value.get_indexer(found.terms) >= 0]
 
     in_corpus = _as_series(_term_counts(unlabelled, among_candidates))
-    evidence = _evidence(candidates, in_corpus.reindex(candidates.index, fill_value=0))
+    evidence = _evidence(candidates, in_corpus.reindex(candidates.index, fill_value=0), prior)
     evidence = evidence[evidence >= _LEAST_EVIDENCE].sort_values(ascending=False, kind="stable")
     if evidence.empty:
         return np.empty(0, np.int64)
@@ -144,13 +145,14 @@ def _choose_terms(
     return _commonest(_term_counts(examples, nominated), settings.max_terms).index.to_numpy()
 
 
-def _evidence(in_examples: pd.Series, in_corpus: pd.Series) -> pd.Series:
+def _evidence(in_examples: pd.Series, in_corpus: pd.Series, prior: float) -> pd.Series:
     """The G statistic of each term's count in the examples against its rate in the corpus."""
     if not in_corpus.any():
         return in_corpus
     expected = in_corpus.clip(lower=1) * (in_examples.sum() / in_corpus.sum())
     excess = 2 * (in_examples * np.log(in_examples / expected) - in_examples + expected)
-    return excess.where(in_examples > expected, 0)
+    least_lift = _LEAST_ODDS_RATIO / (1 + (_LEAST_ODDS_RATIO - 1) * prior)
+    return excess.where(in_examples > least_lift * expected, 0)
 
 
 def _average_shards(
