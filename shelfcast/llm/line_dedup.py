@@ -29,7 +29,14 @@ from shelfcast.llm.arrays import (
     ranges,
     row_sums,
 )
-from shelfcast.llm.execution import BUCKET_BYTES, bucket_count, id_and_text, map_texts, stored
+from shelfcast.llm.execution import (
+    BUCKET_BYTES,
+    bucket_count,
+    id_and_text,
+    map_texts,
+    stored,
+    stored_only,
+)
 from shelfcast.llm.hot_keys import LANE, HotKeys, with_group_totals
 from shelfcast.llm.words import Words, byte_class, repeats
 
@@ -73,7 +80,7 @@ def drop_template_lines(
     if not 0 < settings.similarity <= 1 or settings.min_documents < 2:
         raise ValueError("similarity must be above 0 and at most 1, and min_documents at least 2")
     docs = id_and_text(docs).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    matches = stored(_match_templates(docs, settings, bucket_bytes))
+    matches = stored_only(docs.sparkSession, lambda: _match_lines(docs, settings, bucket_bytes))
     counted = with_group_totals(matches, ["template"], {"documents": F.sum("first")}, by="row_key")
     recurring = counted.where(F.col("documents") >= settings.min_documents)
     row = F.struct("doc_id", "row_key").alias("row")
@@ -82,7 +89,7 @@ def drop_template_lines(
     return map_texts(marked, _drop_lines, _RESULT)
 
 
-def _match_templates(docs: DataFrame, settings: TemplateSettings, bucket_bytes: int) -> DataFrame:
+def _match_lines(docs: DataFrame, settings: TemplateSettings, bucket_bytes: int) -> DataFrame:
     """The lines that match a template. A bucket holds whole leaves, or lanes of crowded ones."""
     lines = map_texts(docs, partial(_parse_lines, depth=settings.leading_tokens), _LINES)
     crowded = HotKeys(lines, ["leaf"], weight=F.col("bytes"), limit=max(1, bucket_bytes // 16))
