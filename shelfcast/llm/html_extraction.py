@@ -28,6 +28,8 @@ _FURNITURE_WORDS = frozenset(
     share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _NAMING = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.I)
+# A class such as "has-sidebar" tells what is beside an element, not what it is.
+_REMARK = re.compile(r"\b(?:has|with|no|category|tag)[-_][\w-]*", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -156,8 +158,9 @@ class _Densities:
         for place, marks in enumerate(map(_furniture_marks, self.elements)):
             if in_article[place] and headlines[place]:
                 marks -= {"header"}
-            holds_most = headlines[place] and 2 * chars[place] > chars[0] and "header" not in marks
-            verdicts.append(bool(marks) and not mains[place] and not holds_most)
+            may_wrap = marks == {"form"} or (headlines[place] and "header" not in marks)
+            wraps = mains[place] or (may_wrap and 2 * chars[place] > chars[0])
+            verdicts.append(bool(marks) and not wraps)
         return verdicts
 
     def _summed(self, values: list[int]) -> list[int]:
@@ -178,7 +181,7 @@ class _Densities:
 def _furniture_marks(element: Element) -> set[str]:
     marks = {element.name} & _FURNITURE_ELEMENTS
     if attributes := element.attributes:
-        words = _NAME_PART.findall(" ".join(_NAMING.findall(attributes)))
+        words = _NAME_PART.findall(_REMARK.sub("", " ".join(_NAMING.findall(attributes))))
         marks |= _FURNITURE_WORDS.intersection(word.lower().rstrip("0123456789") for word in words)
         bare = _QUOTED.sub(" ", attributes).lower().replace("=", " ").split()
         if "hidden" in bare or _HIDING_STYLE.search(attributes):

@@ -55,6 +55,11 @@ def test_declared_furniture_goes_and_the_headline_stays(page):
     assert extract(page).split("\n") == ["Title", *STORY]
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", "<div class='post has-comments tag-social'>"])
+def test_a_wrapper_that_only_sounds_like_furniture_is_spared(wrapper):
+    assert extract(f"{wrapper}{LINKS}<div>{PARAGRAPHS}</div>").split("\n") == STORY
+
+
 def test_references_white_space_and_broken_markup():
     # Deliberately broken markup, made up for the test.
     page = (
