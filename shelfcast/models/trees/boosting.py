@@ -39,7 +39,9 @@ def estimator(settings: BoostingSettings) -> GBTRegressor:
         stepSize=settings.eta / 2,
         subsamplingRate=settings.subsample,
         featureSubsetStrategy=str(float(settings.colsample)),
-        checkpointInterval=10,
+        # Every task carries the trees since the last checkpoint. Caching node ids costs more in
+        # further stages than it saves in trees this shallow.
+        checkpointInterval=5,
         seed=settings.seed,
     )
 

@@ -134,12 +134,17 @@ def run_trials(
         params = study.propose(trial)
         trials.record(study.name, trial, params, trainer.rmse(study.settings(params), validation))
 
+    def depth(study: Study, trial: int) -> int:
+        return study.settings(study.propose(trial)).max_depth
+
     ours = F.col("study").isin([study.name for study in studies]) & (F.col("trial") < until)
     stored = set(map(tuple, trials.read().where(ours).select("study", "trial").collect()))
     waiting = [
-        partial(run, study, trial)
+        (study, trial)
         for trial in range(until)
         for study in studies
         if (study.name, trial) not in stored
     ]
-    concurrently(trainer.spark, waiting, threads)
+    # The deepest trees take longest, so they start first and none is left to run alone at the end.
+    waiting.sort(key=lambda each: depth(*each), reverse=True)
+    concurrently(trainer.spark, [partial(run, *each) for each in waiting], threads)
