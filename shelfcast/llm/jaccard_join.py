@@ -174,11 +174,13 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs that also pass the other orders' filters, and then are similar."""
-        paired = _with_both_sides(candidates, self._prefixes, "rarity", *_FILTER_ORDERS)
+        candidates = stored(candidates)
+        sides = [HotKeys(candidates, [side]) for side in "ab"]
+        paired = _with_sides(candidates, sides, self._prefixes, "rarity", *_FILTER_ORDERS)
         for order in _FILTER_ORDERS:
             paired = paired.where(F.arrays_overlap(f"{order}_a", f"{order}_b"))
         passed = paired.select("a", "b", "rarity_b")
-        whole = _with_both_sides(passed, self._sets, "doc_id", "size", "shingles")
+        whole = _with_sides(passed, sides, self._sets, "doc_id", "size", "shingles")
         overlap = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
         jaccard = overlap / (F.col("size_a") + F.col("size_b") - overlap)
         similar = whole.where(self._suffices(overlap, "size_a", "size_b"))
@@ -208,14 +210,13 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     return once.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
-def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of set ``a`` and then of set ``b``, which may be a leader of very many.
-
-    In that order the rows of a hot leader are heavy, so adaptive execution splits their join.
-    """
-    for side in "ab":
-        named = (F.col(name).alias(f"{name}_{side}") for name in columns)
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *named), side)
+def _with_sides(pairs: DataFrame, sides: list[HotKeys], sets: DataFrame, *names: str) -> DataFrame:
+    """Add columns of set ``a`` and of set ``b``. A leader may be in a third of all pairs."""
+    for hot in sides:
+        (side,) = hot.keys
+        columns = (F.col(name).alias(f"{name}_{side}") for name in names)
+        lookup = sets.select(F.col("set_id").alias(side), *columns)
+        pairs = hot.join(pairs, lookup, by=F.struct("a", "b"))
     return pairs
 
 
