@@ -30,7 +30,8 @@ Weights = Mapping[str | None, float]
 # Weights are a setting, so the sources must be few enough to list.
 MAX_SOURCES = 100_000
 
-_ROW = ["row_key", "row_check", "copy"]
+_CONTENT = ["row_key", "row_check"]
+_ROW = [*_CONTENT, "copy"]
 _FEISTEL_ROUNDS = 6
 
 
@@ -131,6 +132,7 @@ class Mixture:
         """The given rows with all their columns, once for every pass that takes from them.
 
         A text that is taken whole stays as it is. Otherwise it is its taken words, with spaces.
+        Rows that agree in id, source and text all get the other columns of one of them.
         """
         spans = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans")
         whole = (F.sum("length") == F.max("size")).alias("whole")
@@ -138,14 +140,14 @@ class Mixture:
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(
             F.array_join(_words_of_spans(), " ")
         )
-        taken = self._numbered_rows().join(takes, _ROW)
+        taken = self._with_rows(takes)
         return taken.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def blocks(self) -> DataFrame:
         """The mix as a trainer reads it: ``shard``, ``slot``, ``source``, ``doc_ids``, ``text``."""
         span = F.struct("start", "length", "shard", "slot", "source", "position")
         takes = self.placements().groupBy(*_ROW).agg(F.collect_list(span).alias("spans"))
-        cut = self._numbered_rows().join(takes, _ROW).withColumn("texts", _words_of_spans())
+        cut = self._with_rows(takes).withColumn("texts", _words_of_spans())
         pieces = cut.select("row.doc_id", F.inline(F.arrays_zip("spans", "texts")))
         in_order = F.sort_array(F.collect_list(F.struct("spans.position", "doc_id", "texts")))
         return pieces.groupBy("spans.shard", "spans.slot", "spans.source").agg(
@@ -156,11 +158,13 @@ class Mixture:
         """Two hashes that together identify a row's content; the first also orders the stream."""
         content = F.col("doc_id"), F.col("source").isNull(), F.col("source"), F.col("text")
         seed = F.lit(self._settings.seed)
-        return [F.xxhash64(seed, F.lit(name), *content).alias(name) for name in _ROW[:2]]
+        return [F.xxhash64(seed, F.lit(name), *content).alias(name) for name in _CONTENT]
 
-    def _numbered_rows(self) -> DataFrame:
+    def _with_rows(self, takes: DataFrame) -> DataFrame:
+        """Add the given ``row``. One of equal rows serves for all, so texts are shuffled once."""
         rows = self._docs.select(F.struct("*").alias("row"), *self._row_hashes())
-        return rows.withColumn("copy", _copy_number())
+        distinct = rows.withColumn("copy", _copy_number()).where("copy = 1").drop("copy")
+        return distinct.join(takes, _CONTENT)
 
 
 def source_targets(
@@ -265,7 +269,7 @@ def _plan_shards(plan: _SlotPlan, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _copy_number(*within: str) -> Column:
     """Tells identical rows apart. They are interchangeable, so any numbering will do."""
-    return F.row_number().over(Window.partitionBy(*within, *_ROW[:2]).orderBy("row_key"))
+    return F.row_number().over(Window.partitionBy(*within, *_CONTENT).orderBy("row_key"))
 
 
 def _with_offsets(rows: DataFrame) -> DataFrame:
