@@ -25,7 +25,7 @@ from shelfcast.llm.execution import SLICE_BYTES, slices, text_function
 from shelfcast.llm.pieces import character_kinds, split_pieces
 
 # A worker forgets the pieces or pairs that it has worked out once they are this many.
-_REMEMBERED = 300_000
+_REMEMBERED = 130_000
 _NO_TOKEN = -1
 
 # Vocabulary files write these bytes as themselves, and all others as code points from 256 on.
