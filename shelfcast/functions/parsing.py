@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Text of fewer digits than this cannot overflow a double.
 _SAFE_DIGITS = 300
+# A number's sign, whole digits, fraction digits and exponent.
+_NUMBER_PARTS = r"\A *([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)"
 
 
 def finite(value: Column) -> Column:
@@ -34,12 +36,14 @@ def number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """A number cut toward zero, exact over all 64 bits and null beyond them."""
     size = F.abs(number(text))
-    # A plain fraction goes first, or the cast would round a long one up.
-    cut = F.regexp_replace(text, r"\.[0-9]*+(?![eE])", ".0")
+    # The digits are cut as text, since any cast would round a long fraction up.
+    sign, whole, fraction, power = (F.regexp_extract(text, _NUMBER_PARTS, n) for n in range(1, 5))
+    point = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
+    cut = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
     return (
         F.when(~text.rlike("[^0-9]"), text.try_cast("bigint"))
         .when(size < 1, 0)
-        .when(size < 1e19, cut.try_cast("decimal(38, 18)").try_cast("bigint"))
+        .when(size < 1e19, cut.try_cast("bigint"))
     )
 
 

@@ -26,6 +26,7 @@ READINGS = {
     whole_number: {"12.7": 12, "-12.7": -12, "-.9": 0, " 3.0 ": 3, "+1.5e3": 1500, "5.": 5}
     | {str(2**63 - 1): 2**63 - 1, f"{2**63 - 1}.9": 2**63 - 1, str(-(2**63)): -(2**63)}
     | {"1e-999999999": 0, "2." + "9" * 19: 2, "-." + "9" * 40: 0, "2.99e1": 29}
+    | {f"2.{'9' * 30}e1": 29, f"-9.{'9' * 30}e-1": 0, f".{'0' * 50}7E+52": 70, "0e2147483647": 0}
     | dict.fromkeys([*NOT_NUMBERS, str(2**63), str(-(2**63) - 1), "1e19", "1e300"]),
     day: dict.fromkeys(["2020-02-29", "2020-02-29 23:59", "2020-02-29Tx\ny"], date(2020, 2, 29))
     | {"0001-01-01": date(1, 1, 1), "9999-12-31 ": date(9999, 12, 31)}
