@@ -49,13 +49,25 @@ class HotKeys:
         lane = F.coalesce(F.pmod(F.xxhash64(by), "_hot._lanes"), F.lit(0))
         return self._marked(rows).withColumn(LANE, lane)
 
+    def copies(self, lookup: DataFrame) -> DataFrame:
+        """Each row once for every ``LANE`` of its key."""
+        lanes = F.sequence(F.lit(0).cast("long"), F.coalesce("_hot._lanes", F.lit(1)) - 1)
+        return self._marked(lookup).select(*lookup.columns, F.explode(lanes).alias(LANE))
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, by: Column | str, how: str = "inner"
     ) -> DataFrame:
         """An inner or left join on the keys, with ``lookup`` copied to all lanes of a hot key."""
-        lanes = F.sequence(F.lit(0).cast("long"), F.coalesce("_hot._lanes", F.lit(1)) - 1)
-        copies = self._marked(lookup).select(*lookup.columns, F.explode(lanes).alias(LANE))
-        return self.spread(rows, by).drop("_hot").join(copies, [*self.keys, LANE], how).drop(LANE)
+        spread = self.spread(rows, by).drop("_hot")
+        return spread.join(self.copies(lookup), [*self.keys, LANE], how).drop(LANE)
+
+    def is_empty(self) -> bool:
+        return self._table.isEmpty()
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        marked, ordinary = self._marked(rows), F.col("_hot").isNull()
+        return marked.where(ordinary).drop("_hot"), marked.where(~ordinary).drop("_hot")
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.execution import stored
+from shelfcast.llm.hot_keys import LANE, HotKeys
 from shelfcast.llm.json_schemas import conforms
+from shelfcast.operators.ordering import running_total
 
 # ``arguments`` is JSON text, and ``after`` lists the ids of the calls whose results a call needs.
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, after: array<string>>>"
@@ -40,30 +42,113 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     their content, and repeated rows give repeated items.
     """
     rows = _normalised(turns)
-    calls = _calls(rows)
-    results = rows.where("role <=> 'tool'").withColumn("key", _key("tool_call_id"))
-    ledger = stored(_ledger(calls, results)).hint("shuffle_hash")
+    calls = _calls(rows, _in_waves(F.col("tool_calls")))
+    results = rows.where("role <=> 'tool'").select(_key("tool_call_id"), "place", "text")
+    ledger = _Ledger(calls, results, _needs(rows))
     return (
         _message_items(rows)
-        .unionByName(_call_items(calls, ledger, tools))
-        .unionByName(_result_items(results, ledger))
+        .unionByName(_call_items(ledger.with_faults(calls), tools))
+        .unionByName(_result_items(ledger.with_calls(results)))
     )
 
 
-def transcripts(items: DataFrame, turns_per_part: int = 256, max_items: int = 4096) -> DataFrame:
+def transcripts(
+    items: DataFrame,
+    turns_per_part: int = 256,
+    max_items: int = 4096,
+    items_per_task: int = 100_000,
+) -> DataFrame:
     """The items of each conversation as one JSON array, in order and without repeats.
 
     A conversation of any length is kept whole, in parts: a new ``part`` begins every
     ``turns_per_part`` turns, and a new ``piece`` of it after ``max_items`` items. Each row has
     ``n_items``, ``n_calls``, its distinct ``problems``, ``valid`` if there are none, and ``json``.
+    A part of more than ``items_per_task`` items is sorted by several tasks, to the same result.
     """
     part = F.call_function("div", F.col("order.turn"), F.lit(turns_per_part))
-    placed = items.withColumn("part", part).repartition("conv_id", "part").distinct()
-    number = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("order")) - 1
-    pieces = placed.withColumn("piece", F.call_function("div", number, F.lit(max_items)))
+    placed = items.withColumn("part", part)
+    crowded = HotKeys(placed, ["conv_id", "part"], limit=items_per_task)
+    if crowded.is_empty():
+        return _pieces(_numbered_by_part(placed), max_items)
+    few, many = crowded.split(placed)
+    return _pieces(_numbered_by_part(few), max_items).union(
+        _pieces(_numbered_by_range(many), max_items)
+    )
+
+
+class _Ledger:
+    """The first call and the first result of every identifier, and the joins that look them up.
+
+    An identifier that a large share of all rows use, or lack, is spread over lanes in each join.
+    """
+
+    def __init__(self, calls: DataFrame, results: DataFrame, needs: DataFrame):
+        called = calls.select("key", F.struct("place", "index", "wave", "name").alias("call"))
+        answered = results.select("key", F.col("place").alias("result"))
+        uses = called.unionByName(answered, True).unionByName(needs.select("key"), True)
+        has_id = F.col("key.id").isNotNull()
+        entries = uses.groupBy("key").agg(
+            F.when(has_id, F.min("call")).alias("first_call"),
+            F.when(has_id, F.min("result")).alias("first_result"),
+            F.count("call").alias("calls"),
+            F.count("*").alias("uses"),
+        )
+        self._needs, self._entries = needs, stored(entries)
+        self._hot = HotKeys(self._entries, ["key"], weight=F.col("uses"))
+
+    def with_calls(self, results: DataFrame) -> DataFrame:
+        """The results with their ``first_call``, and whether each is ``repeated``."""
+        repeated = (F.col("first_result") != F.col("place")).alias("repeated")
+        return stored(self._looked_up(results).select(*results.columns, "first_call", repeated))
+
+    def with_faults(self, calls: DataFrame) -> DataFrame:
+        """The calls with ``repeated``, ``unanswered`` and ``unmet``, where null means no.
+
+        Only the faults are joined, so calls are not shuffled while Spark finds those few enough.
+        """
+        faulty = self._entries.where("calls > 1 OR calls = 1 AND first_result IS NULL").select(
+            "key",
+            F.struct("first_call.place", "first_call.index").alias("first"),
+            F.col("first_result").isNull().alias("unanswered"),
+        )
+        too_early = F.col("first_call").isNull() | (F.col("first_call.place") > F.col("place"))
+        waiting = self._looked_up(self._needs).where(too_early)
+        unmet = waiting.selectExpr("caller AS key", "place", "index", "true AS unmet").distinct()
+        marked = (
+            self._spread(calls)
+            .join(stored(self._hot.copies(faulty)), ["key", LANE], "left")
+            .join(stored(self._hot.copies(unmet)), ["key", LANE, "place", "index"], "left")
+        )
+        later = F.col("id").isNotNull() & (F.col("first") != F.struct("place", "index"))
+        return marked.withColumn("repeated", later)
+
+    def _looked_up(self, rows: DataFrame) -> DataFrame:
+        entries = self._hot.copies(self._entries).hint("shuffle_hash")
+        return self._spread(rows).join(entries, ["key", LANE], "left")
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Repeated rows differ only in the partition that they come from."""
+        return self._hot.spread(rows, F.struct("place", F.spark_partition_id())).drop("_hot")
+
+
+def _numbered_by_part(items: DataFrame) -> DataFrame:
+    """The distinct items with their ``number`` in the part, from 1."""
+    number = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("order"))
+    return items.repartition("conv_id", "part").distinct().withColumn("number", number)
+
+
+def _numbered_by_range(items: DataFrame) -> DataFrame:
+    """The same for parts that no task should hold. Repeats go before the first shuffle."""
+    counted = items.distinct().withColumns({"group": F.struct("conv_id", "part"), "one": F.lit(1)})
+    numbered = running_total(counted, "group", "order", "one")
+    return numbered.select(*items.columns, F.col("running_total").alias("number"))
+
+
+def _pieces(items: DataFrame, max_items: int) -> DataFrame:
+    piece = F.call_function("div", F.col("number") - 1, F.lit(max_items))
     in_order = F.sort_array(F.collect_list(F.struct("order", "json")))["json"]
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
-    return pieces.groupBy("conv_id", "part", "piece").agg(
+    return items.groupBy("conv_id", "part", piece.alias("piece")).agg(
         F.count("*").alias("n_items"),
         F.count_if(F.col("type") == "tool_call").alias("n_calls"),
         problems.alias("problems"),
@@ -89,14 +174,20 @@ def _normalised(turns: DataFrame) -> DataFrame:
 
 def _key(call_id: str) -> Column:
     """Ids are unique only within a conversation."""
-    return F.when(F.col(call_id).isNotNull(), F.struct("conv_id", F.col(call_id).alias("id")))
+    return F.struct("conv_id", F.col(call_id).alias("id")).alias("key")
 
 
-def _calls(rows: DataFrame) -> DataFrame:
-    """One row per call, with the ``wave`` in which it is ready and its ``index`` in the message."""
-    calls = rows.where(F.size("tool_calls") > 0)
-    calls = calls.select("conv_id", "place", F.inline(_in_waves(F.col("tool_calls"))))
-    return calls.select("conv_id", "place", "wave", "index", "call.*").withColumn("key", _key("id"))
+def _calls(rows: DataFrame, entries: Column) -> DataFrame:
+    """One row for each of a message's ``entries``, which hold a ``call`` and its ``index``."""
+    calls = rows.where(F.size("tool_calls") > 0).select("conv_id", "place", F.inline(entries))
+    return calls.select("*", "call.*", _key("call.id")).drop("call")
+
+
+def _needs(rows: DataFrame) -> DataFrame:
+    """One row per call and identifier that it waits for. ``caller`` is the call's own key."""
+    entries = F.transform("tool_calls", lambda x, i: F.struct(x.alias("call"), i.alias("index")))
+    needs = _calls(rows, entries).withColumn("needed", F.explode("after"))
+    return needs.select(F.col("key").alias("caller"), "place", "index", _key("needed"))
 
 
 def _in_waves(calls: Column) -> Column:
@@ -124,16 +215,6 @@ def _in_waves(calls: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(calls) - 1), F.transform(calls, entry), release)
 
 
-def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per identifier: the first call and the first result that carry it."""
-    called = calls.select("key", F.struct("place", "index", "wave", "name").alias("call"))
-    answered = results.select("key", F.col("place").alias("result"))
-    both = called.unionByName(answered, allowMissingColumns=True).where("key IS NOT NULL")
-    return both.groupBy("key").agg(
-        F.min("call").alias("first_call"), F.min("result").alias("first_result")
-    )
-
-
 def _message_items(rows: DataFrame) -> DataFrame:
     only_calls = (F.col("text") == "") & (F.coalesce(F.size("tool_calls"), F.lit(0)) > 0)
     order = _order(F.col("place"), F.lit(-1), _MESSAGE, F.lit(0))
@@ -141,24 +222,16 @@ def _message_items(rows: DataFrame) -> DataFrame:
     return _items(messages, "message", order, {"role": F.col("role"), "content": F.col("text")}, {})
 
 
-def _call_items(calls: DataFrame, ledger: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    itself = F.struct("conv_id", "place", "index").alias("itself")
-    needs = calls.select(itself, "conv_id", "place", F.explode("after").alias("needed"))
-    needs = needs.withColumn("key", _key("needed")).join(ledger, "key", "left")
-    unmet = needs.where("first_call IS NULL OR first_call.place > place")
-    unmet = unmet.select("itself", F.lit(True).alias("unmet")).distinct()
-    linked = calls.join(ledger, "key", "left").select("*", itself).join(unmet, "itself", "left")
-    linked = linked.withColumn("parsed", F.try_parse_json("arguments"))
-
+def _call_items(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    calls = calls.withColumn("parsed", F.try_parse_json("arguments"))
     parsed = F.col("parsed")
     checks = (F.when(F.col("name") == name, conforms(parsed, tools[name])) for name in tools)
-    first = F.struct("first_call.place", "first_call.index")
     problems = {
         "unknown_tool": F.col("name").isNull() | ~F.col("name").isin(*tools),
         "malformed_arguments": parsed.isNull(),
         "invalid_arguments": parsed.isNotNull() & ~F.coalesce(*checks, F.lit(True)),
-        "repeated_call_id": F.col("key").isNotNull() & (first != F.struct("place", "index")),
-        "missing_result": F.col("first_result").isNull(),
+        "repeated_call_id": F.col("repeated"),
+        "missing_result": F.col("unanswered"),
         "cyclic_dependency": F.col("wave") == _NEVER_READY,
         "unmet_dependency": F.col("unmet"),
     }
@@ -170,10 +243,10 @@ def _call_items(calls: DataFrame, ledger: DataFrame, tools: Mapping[str, Mapping
         "after": F.when(F.size("after") > 0, F.sort_array(F.array_distinct("after"))),
     }
     order = _order(F.col("place"), F.col("wave"), _CALL, F.col("index"))
-    return _items(linked, "tool_call", order, members, problems)
+    return _items(calls, "tool_call", order, members, problems)
 
 
-def _result_items(results: DataFrame, ledger: DataFrame) -> DataFrame:
+def _result_items(results: DataFrame) -> DataFrame:
     order = _order(
         F.coalesce("first_call.place", "place"),
         F.coalesce("first_call.wave", F.lit(-1)),
@@ -181,15 +254,15 @@ def _result_items(results: DataFrame, ledger: DataFrame) -> DataFrame:
         F.coalesce("first_call.index", F.lit(0)),
     )
     members = {
-        "call_id": F.col("tool_call_id"),
+        "call_id": F.col("key.id"),
         "name": F.col("first_call.name"),
         "content": F.col("text"),
     }
     problems = {
         "orphan_result": F.col("first_call").isNull(),
-        "repeated_result": F.col("first_result") != F.col("place"),
+        "repeated_result": F.col("repeated"),
     }
-    return _items(results.join(ledger, "key", "left"), "tool_result", order, members, problems)
+    return _items(results.select("*", "key.conv_id"), "tool_result", order, members, problems)
 
 
 def _order(message: Column, wave: Column, kind: int, index: Column) -> Column:

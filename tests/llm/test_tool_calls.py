@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,33 @@ def test_long_conversations_come_in_bounded_parts_and_nulls_have_a_place(spark):
     assert formatted(spark, []).collect() == []
 
 
+def test_a_crowded_part_is_sorted_by_several_tasks_to_the_same_result(scattered):
+    rows = [(1, 7, "user", str(number % 300), None, None) for number in range(400)]
+    rows += [asks(None, 0, call("c")), *(answers(None, turn, "c") for turn in range(300))]
+    rows += [answers(None, turn, "c", str(turn)) for turn in range(300)]
+    rows += [(2, turn, "user", "calm", None, None) for turn in range(5)]
+    items = link_tool_calls(corpus(scattered, rows, TURNS), TOOLS)
+    in_ranges = tuples(transcripts(items, max_items=70, items_per_task=50))
+    assert in_ranges == tuples(transcripts(items, max_items=70))
+    assert [piece[3] for piece in in_ranges] == [*[70] * 4, 20, 5, *[70] * 8, 41]
+
+
+def test_identifiers_that_most_rows_share_or_lack_keep_their_verdicts(scattered):
+    rows = [asks(1, turn, call("c"), call(None, ["c", "late"])) for turn in range(200)]
+    rows += [answers(1, turn, call_id) for turn in range(200) for call_id in ("c", None)]
+    rows += [asks(1, 1000, call("late", ["c"]))] * 100
+    items = link_tool_calls(corpus(scattered, rows, TURNS), TOOLS)
+    assert Counter((item.type, *item.problems) for item in items.collect()) == {
+        ("tool_call",): 1,
+        ("tool_call", "repeated_call_id"): 199,
+        ("tool_call", "missing_result"): 100,
+        ("tool_call", "missing_result", "unmet_dependency"): 200,
+        ("tool_result",): 1,
+        ("tool_result", "repeated_result"): 199,
+        ("tool_result", "orphan_result"): 200,
+    }
+
+
 def test_the_supplied_conversations_survive_a_round_trip(spark, small_dir):
     turns = queries.read_table(spark, small_dir, "conversations")
     chats = tuples(transcripts(link_tool_calls(turns, {})), "conv_id", "json")
