@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.hashing import combine
 from shelfcast.llm.arrays import owners, ranges
 from shelfcast.llm.execution import stored, text_function
+from shelfcast.llm.hot_keys import HotKeys
 from shelfcast.llm.words import WORD_PATTERN, Words
 from shelfcast.session import task_count
 
@@ -32,6 +33,7 @@ MAX_SOURCES = 100_000
 
 _CONTENT = ["row_key", "row_check"]
 _ROW = [*_CONTENT, "copy"]
+_COPIES_PER_RUN = 1024
 _FEISTEL_ROUNDS = 6
 
 
@@ -90,7 +92,7 @@ class Mixture:
         }
         listed = F.broadcast(spark.createDataFrame(pa.table(sources)))
         indexed = sized.join(listed, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        self._layout = stored(_with_offsets(indexed))
+        self._layout = stored(_row_per_copy(_with_offsets(indexed)))
 
     def slots(self) -> DataFrame:
         """Per ``shard`` and ``slot``: ``source_index``, ``pass``, ``block`` and its ``words``."""
@@ -161,10 +163,17 @@ class Mixture:
         return [F.xxhash64(seed, F.lit(name), *content).alias(name) for name in _CONTENT]
 
     def _with_rows(self, takes: DataFrame) -> DataFrame:
-        """Add the given ``row``. One of equal rows serves for all, so texts are shuffled once."""
+        """Add the given ``row``. One of equal rows serves for all, so texts are shuffled once.
+
+        The takes of a row that is repeated very often are spread over lanes.
+        """
         rows = self._docs.select(F.struct("*").alias("row"), *self._row_hashes())
-        distinct = rows.withColumn("copy", _copy_number()).where("copy = 1").drop("copy")
-        return distinct.join(takes, _CONTENT)
+        hot = HotKeys(self._layout, _CONTENT)
+        if hot.is_empty():
+            return _one_of_equal(rows).join(takes, _CONTENT)
+        (rows, hot_rows), (takes, hot_takes) = hot.split(rows), hot.split(stored(takes))
+        spread = hot.join(hot_takes, _one_of_equal(hot_rows), by="copy")
+        return _one_of_equal(rows).join(takes, _CONTENT).unionByName(spread)
 
 
 def source_targets(
@@ -267,13 +276,14 @@ def _plan_shards(plan: _SlotPlan, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield from map(plan.shard, batch["id"].to_pylist())
 
 
-def _copy_number(*within: str) -> Column:
-    """Tells identical rows apart. They are interchangeable, so any numbering will do."""
-    return F.row_number().over(Window.partitionBy(*within, *_CONTENT).orderBy("row_key"))
+def _one_of_equal(rows: DataFrame) -> DataFrame:
+    """Any one of each set of identical rows. Spark drops a task's repeats before the shuffle."""
+    number = F.row_number().over(Window.partitionBy(*_CONTENT).orderBy("row_key"))
+    return rows.withColumn("number", number).where("number = 1").drop("number")
 
 
 def _with_offsets(rows: DataFrame) -> DataFrame:
-    """Add the number of words before each row in its source's stream.
+    """Each distinct row with its ``copies``, and the words before them in its source's stream.
 
     The sum runs within ranges of ``row_key``, and only one total per range passes between them,
     so the largest source is spread over all tasks.
@@ -284,10 +294,22 @@ def _with_offsets(rows: DataFrame) -> DataFrame:
     ranges_so_far = Window.partitionBy("source_index").orderBy("range")
     totals = rows.groupBy(*keys).agg(F.sum("size").alias("size"))
     starts = totals.select(*keys, (F.sum("size").over(ranges_so_far) - F.col("size")).alias("base"))
-    rows_so_far = Window.partitionBy(*keys).orderBy(*_ROW)
-    numbered = rows.join(starts, keys).withColumn("copy", _copy_number(*keys))
-    offset = F.col("base") + F.sum("size").over(rows_so_far) - F.col("size")
-    return numbered.withColumn("offset", offset).drop("range", "base")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    rows_so_far = Window.partitionBy(*keys).orderBy(*_CONTENT)
+    words = F.col("size") * F.col("copies")
+    offset = F.col("base") + F.sum(words).over(rows_so_far) - words
+    return distinct.join(starts, keys).withColumn("offset", offset).drop("range", "base")
+
+
+def _row_per_copy(distinct: DataFrame) -> DataFrame:
+    """Lay the ``copies`` of each row end to end, numbered from 1. Tasks take them in runs."""
+    firsts = F.sequence(F.lit(1), F.col("copies"), F.lit(_COPIES_PER_RUN))
+    runs = distinct.withColumn("first", F.explode(firsts))
+    runs = runs.repartition(task_count(distinct.sparkSession), *_CONTENT, "first")
+    last = F.least(F.col("first") + (_COPIES_PER_RUN - 1), F.col("copies"))
+    rows = runs.withColumn("copy", F.explode(F.sequence(F.col("first"), last)))
+    offset = F.col("offset") + (F.col("copy") - 1) * F.col("size")
+    return rows.withColumn("offset", offset).drop("first", "copies")
 
 
 def _words_of_spans() -> Column:
