@@ -1,17 +1,30 @@
 """Forest, boosted trees and LSTM: predictions, explanations and forecasts.
 
+The three queries named after a model always fit it. Those that score with the models or explain
+them load what the same application saved for the same files and settings, and fit what is missing.
 Without train rows there is no model, and each query returns no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.saved import Model, load_model
 from shelfcast.models.trees.ensembles import CompactEnsemble
 from shelfcast.models.trees.training import TreeTrainer
 from shelfcast.operators import evaluation, next_month
 from shelfcast.operators.ordering import last_rows
 from shelfcast.operators.splits import sides
 from shelfcast.plans import ablation, evaluation_stage, learning, time_comparison
-from shelfcast.plans.learning import BOOSTED, FOREST, Recipe, can_train, fit_trees, tree_trainer
+from shelfcast.plans.learning import (
+    BOOSTED,
+    FOREST,
+    LSTM,
+    Recipe,
+    can_train,
+    fit_trees,
+    tree_trainer,
+)
 from shelfcast.plans.workspace import Workspace
 from shelfcast.queries.features import (
     feature_workspace,
@@ -19,8 +32,10 @@ from shelfcast.queries.features import (
     rollups_and_model_rows,
     split_model_rows,
 )
+from shelfcast.queries.finished_runs import FinishedRuns
 from shelfcast.queries.inputs import clean_sales
 from shelfcast.schemas import HISTORY_COLUMNS, LABEL, MODEL_INPUTS, SERIES_MONTH
+from shelfcast.session import concurrently
 from shelfcast.sources.scratch import materialize
 
 _KEY = "store_nbr bigint, family string, month date"
@@ -48,31 +63,59 @@ def fit_boosted(workspace: Workspace, rows: DataFrame, recipe: Recipe) -> Compac
     return model
 
 
+class _UntunedModels:
+    """A folder's stored model ``rows``, and the three models that learn from their train side."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, recipe: Recipe):
+        self._spark, self._runs = spark, FinishedRuns(spark, data_dir)
+        self._settings = {**recipe.untuned_trees(), LSTM: recipe.lstm}
+        self.rows = stored_split(spark, data_dir)
+        _, self.validation = sides(self.rows)
+
+    def fit_and_predict(self, name: str) -> DataFrame:
+        if not can_train(self.rows):
+            return self._spark.createDataFrame([], _PREDICTED)
+        return learning.validation_predictions(self._fit(name), self.rows)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        if not can_train(self.rows):
+            return self._spark.createDataFrame([], _SCORED)
+        models = concurrently(self._spark, [partial(self._saved, name) for name in self._settings])
+        columns = (*SERIES_MONTH, LABEL, *learning.PREDICTIONS.values())
+        return learning.score_all(rows, models).select(*columns)
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        if not can_train(self.rows):
+            return self._spark.createDataFrame([], _EXPLAINED)
+        return self._saved(BOOSTED).explain(rows.select(*SERIES_MONTH, *MODEL_INPUTS))
+
+    def _saved(self, name: str) -> Model:
+        earlier = self._runs.latest(self._settings[name])
+        return load_model(earlier.models, name) if earlier else self._fit(name)
+
+    def _fit(self, name: str) -> Model:
+        workspace, settings = Workspace.temporary(self._spark), self._settings[name]
+        if name == LSTM:
+            model = learning.fit_network(workspace, self.rows, settings)
+        else:
+            (model,) = fit_trees(workspace, tree_trainer(self.rows), {name: settings})
+        self._runs.record(settings, workspace)
+        return model
+
+
 def random_forest(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Fit and save a forest of 200 trees, and predict the validation rows."""
-    rows = stored_split(spark, data_dir)
-    if not can_train(rows):
-        return spark.createDataFrame([], _PREDICTED)
-    (model,) = fit_trees(Workspace.temporary(spark), tree_trainer(rows), {FOREST: recipe.forest})
-    return learning.validation_predictions(model, rows)
+    return _UntunedModels(spark, data_dir, recipe).fit_and_predict(FOREST)
 
 
 def boosted_trees(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Fit and save 300 rounds of boosted trees, and predict the validation rows."""
-    rows = stored_split(spark, data_dir)
-    if not can_train(rows):
-        return spark.createDataFrame([], _PREDICTED)
-    model = fit_boosted(Workspace.temporary(spark), rows, recipe)
-    return learning.validation_predictions(model, rows)
+    return _UntunedModels(spark, data_dir, recipe).fit_and_predict(BOOSTED)
 
 
 def lstm_regressor(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Train and save a one-step LSTM, and predict the validation rows."""
-    rows = stored_split(spark, data_dir)
-    if not can_train(rows):
-        return spark.createDataFrame([], _PREDICTED)
-    model = learning.fit_network(Workspace.temporary(spark), rows, recipe.lstm)
-    return learning.validation_predictions(model, rows)
+    return _UntunedModels(spark, data_dir, recipe).fit_and_predict(LSTM)
 
 
 def lstm_loss_curve(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
@@ -84,44 +127,29 @@ def lstm_loss_curve(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe(
     return workspace.reports.read(learning.LSTM_CURVE)
 
 
-def _scores(rows: DataFrame, scored: DataFrame, recipe: Recipe) -> DataFrame:
-    if not can_train(rows):
-        return rows.sparkSession.createDataFrame([], _SCORED)
-    models = learning.fit_all(Workspace.temporary(rows.sparkSession), rows, recipe)
-    columns = (*SERIES_MONTH, LABEL, *learning.PREDICTIONS.values())
-    return learning.score_all(scored, models).select(*columns)
-
-
 def batch_score(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The validation rows scored by three saved and reloaded models, and by their mean."""
-    rows = stored_split(spark, data_dir)
-    return _scores(rows, sides(rows)[1], recipe)
+    models = _UntunedModels(spark, data_dir, recipe)
+    return models.score(models.validation)
 
 
 def validation_tail(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The last 50 rows of ``batch_score``. Only those are scored."""
-    rows = stored_split(spark, data_dir)
-    last = last_rows(sides(rows)[1], SERIES_MONTH, evaluation_stage.TAIL_POINTS, "point")
-    return evaluation_stage.validation_tail(_scores(rows, last, recipe))
-
-
-def _attributions(rows: DataFrame, explained: DataFrame, recipe: Recipe) -> DataFrame:
-    if not can_train(rows):
-        return rows.sparkSession.createDataFrame([], _EXPLAINED)
-    model = fit_boosted(Workspace.temporary(rows.sparkSession), rows, recipe)
-    return model.explain(explained.select(*SERIES_MONTH, *MODEL_INPUTS))
+    models = _UntunedModels(spark, data_dir, recipe)
+    last = last_rows(models.validation, SERIES_MONTH, evaluation_stage.TAIL_POINTS, "point")
+    return evaluation_stage.validation_tail(models.score(last))
 
 
 def tree_attributions(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Each input's Shapley value in the boosted trees' prediction for every model row."""
-    rows = stored_split(spark, data_dir)
-    return _attributions(rows, rows, recipe)
+    models = _UntunedModels(spark, data_dir, recipe)
+    return models.explain(models.rows)
 
 
 def top_features(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The inputs ranked by their mean absolute Shapley value on the validation rows."""
-    rows = stored_split(spark, data_dir)
-    return evaluation.top_features(_attributions(rows, sides(rows)[1], recipe))
+    models = _UntunedModels(spark, data_dir, recipe)
+    return evaluation.top_features(models.explain(models.validation))
 
 
 def model_comparison_by_time(

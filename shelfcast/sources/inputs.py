@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.schemas import INPUT_SCHEMAS
 
@@ -30,6 +31,13 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(*(read_input(spark, data_dir, name) for name in SOURCE_TABLES))
 
 
+def source_version(spark: SparkSession, data_dir: str) -> int | None:
+    """A hash of the path, size and time of each file of the five sources. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{data_dir}/{name}.parquet" for name in SOURCE_TABLES])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

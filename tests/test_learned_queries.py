@@ -143,12 +143,17 @@ QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def results(spark, odd_dir, tmp_path_factory, quick_recipe):
-    """Each query's result on the odd tables and on tables without sales, run side by side."""
+def results(spark, tmp_path_factory, quick_recipe):
+    """Each query's result on the odd tables and on tables without sales, run side by side.
+
+    Every query has its own copy of the odd tables, so none loads a model that another saved.
+    """
+    odd = {query: write_odd_tables(tmp_path_factory.mktemp("odd")) for query in QUERIES}
     nothing_sold = write_odd_tables(tmp_path_factory.mktemp("unsold"), daily_sales=[])
 
     def run(query):
-        return [query(spark, folder, quick_recipe).toArrow() for folder in (odd_dir, nothing_sold)]
+        folders = odd[query], nothing_sold
+        return [query(spark, folder, quick_recipe).toArrow() for folder in folders]
 
     return dict(zip(QUERIES, concurrently(spark, [partial(run, query) for query in QUERIES], 6)))
 
