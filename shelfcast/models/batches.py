@@ -1,9 +1,24 @@
 """Moving rows of equal-length arrays between Arrow batches and NumPy matrices."""
 
+from collections.abc import Iterable, Iterator, Sized
+
 import numpy as np
 import pyarrow as pa
 
 
+def in_blocks(batches: Iterable[Sized], rows: int) -> Iterator[list]:
+    """Consecutive batches, gathered until they hold at least ``rows`` rows or run out."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield block
+            block, size = [], 0
+    if size:
+        yield block
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per list."""
     if isinstance(lists, pa.ChunkedArray):

@@ -1,22 +1,27 @@
 """Growing a forest with Spark jobs. Size decides where a node is split, never how.
 
-Every tree draws its own bootstrap sample, which travels in *packs*: rows that belong to one node of
-one tree. A node whose rows fit in a task is grown there to its leaves. A larger one is spread over
-*lanes*, Spark sums their histograms, and the packs are divided between its children for the next
-round (Panda et al., 2009). In the end the *parts* of each tree are put together in one row.
+A bootstrap draw follows from the row's key and the tree, so no tree's sample is ever stored. Nodes
+too large for a task are split level by level from histograms that Spark sums over the one copy of
+the rows (Panda et al., 2009). They form each tree's *top*.
+
+The small nodes below are grown to their leaves in tasks. Nodes of different trees that predict
+about the same hold largely the same rows, so a task takes one *band* of such nodes for a whole
+*team* of trees, and each row is sent to it once. In the end the *parts* of each tree are put
+together in one row.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.hashing import combine, scramble
-from shelfcast.models.batches import to_matrix
+from shelfcast.models.batches import in_blocks, to_matrix
 from shelfcast.models.trees.binning import BINS, MAX_BINS
 from shelfcast.models.trees.growing import Histograms, best_splits, grow, sample_type, tree_seed
 from shelfcast.models.trees.nodes import NODE, join, make_leaves
@@ -26,14 +31,55 @@ from shelfcast.sources.scratch import materialize
 
 ROWS_PER_TASK = 200_000
 
-_NODE_KEY = ["tree", "node"]
-_PACKS = "tree long, node long, lanes long, lane long, sample binary"
+# Bounds a task's memory even if the trees of its team have no row in common.
+_LARGEST_TEAM = 32
+# Trees are grown in as many turns as keep the large nodes of one level below this number.
+_LARGE_NODES_AT_ONCE = 100_000
+_ROWS_PER_BLOCK = 500_000
+# Above this many rows, a task splits a node quicker on its own than together with its level.
+_ROWS_PER_SUBTREE = 4096
+
+_PACKS = "team long, band long, rows binary"
 _PARTS = "tree long, node long, nodes binary"
-_SLOTS = "tree long, node long, slot long, weight double, total double"
+_COUNTS = "tree long, node long, histogram binary"
+_SPLITS = f"{_PARTS}, weights array<double>, means array<double>"
 # How often a bootstrap of many rows draws each one: the Poisson distribution with mean 1.
 _AT_MOST = np.cumsum([1 / (math.e * math.factorial(draws)) for draws in range(20)])
 
 
+@dataclass
+class _Top:
+    """By node number: a tree's splits so far, and the mean and weight of its small nodes."""
+
+    splits: dict[int, tuple[int, int]] = field(default_factory=dict)
+    small: dict[int, tuple[float, float]] = field(default_factory=dict)
+
+    def bands(self, rows_per_band: int) -> dict[int, int]:
+        """The band of each small node: its place when all are lined up by their means."""
+        bands, below = {}, 0.0
+        for number, (_, weight) in sorted(self.small.items(), key=lambda item: item[::-1]):
+            bands[number] = int((below + weight / 2) // rows_per_band)
+            below += weight
+        return bands
+
+    def route(
+        self, columns: np.ndarray, members: np.ndarray, wanted: Collection[int]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each wanted node that some of the rows ``members`` reach, with those rows."""
+        on_the_way = {number >> up for number in wanted for up in range(number.bit_length())}
+        waiting = [(1, members)] if wanted and len(members) else []
+        while waiting:
+            number, members = waiting.pop()
+            if number in wanted:
+                yield number, members
+                continue
+            feature, threshold = self.splits[number]
+            right = columns[feature].take(members) > threshold
+            for child, side in enumerate((~right, right), 2 * number):
+                if child in on_the_way and side.any():
+                    waiting.append((child, members.compress(side)))
+
+
 def grow_forest(
     examples: DataFrame,
     row_count: int,
@@ -42,132 +88,221 @@ def grow_forest(
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``tree`` and ``nodes`` for each tree that drew any of the examples."""
-    work, tasks = _TaskWork(settings, inputs, rows_per_task), task_count(examples.sparkSession)
-    lanes = work.lanes(row_count)
-    in_lanes = examples.withColumn("lane", F.pmod("key", F.lit(lanes))).groupBy("lane")
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return work.draw(pa.Table.from_batches(batches), lanes)
-
-    packs, parts, small = in_lanes.applyInArrow(draw, _PACKS), [], []
-    if lanes == 1:
-        small.append(packs)
-    else:
-        large = materialize(packs)
-        while not large.isEmpty():
-            splits, children = _split_large_nodes(large, work)
-            parts.append(splits.select(*_NODE_KEY, "nodes"))
-            small.append(children.where("lanes = 1"))
-            large = children.where("lanes > 1")
-    by_node = reduce(DataFrame.union, small).repartition(tasks, *_NODE_KEY).groupBy(*_NODE_KEY)
-    parts.append(by_node.applyInArrow(lambda packs: work.grow_subtree(packs), _PARTS))
-    if len(parts) == 1:
-        return parts[0].drop("node")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    trees, bands = range(settings.n_estimators), math.ceil(row_count / rows_per_task)
+    team_size = min(math.ceil(len(trees) * bands / (4 * cores)), _LARGEST_TEAM)
+    work = _TaskWork(settings, inputs, rows_per_task, team_size)
+    if bands == 1:
+        tops = {tree: _Top(small={1: (0.0, row_count)}) for tree in trees}
+        return _grow_small_nodes(examples, tops, work).drop("node")
+
+    lanes = max(min(cores, 2 * bands), math.ceil(row_count / _ROWS_PER_BLOCK))
+    examples = materialize(examples.repartition(lanes, "key"))
+    parts, at_once = [], max(_LARGE_NODES_AT_ONCE // bands, 1)
+    for first in trees[::at_once]:
+        tops = {tree: _Top() for tree in trees[first : first + at_once]}
+        parts.append(_grow_tops(examples, tops, work))
+        parts.append(_grow_small_nodes(examples, tops, work))
     by_tree = reduce(DataFrame.union, parts).groupBy("tree")
-    return by_tree.applyInArrow(_assemble, "tree long, nodes binary")
+    return by_tree.applyInArrow(_whole_tree, "tree long, nodes binary")
+
+
+def _grow_tops(examples: DataFrame, tops: dict[int, _Top], work: "_TaskWork") -> DataFrame:
+    """Extend the tops until only small nodes are open, and return each large node as a part."""
+    large, parts = {tree: {1} for tree in tops}, []
+    while large:
+        level, large = _split_large_nodes(examples, tops, large, work), {}
+        parts.append(level.select(["tree", "node", "nodes"]))
+        for split in level.to_pylist():
+            top, (node,) = tops[split["tree"]], np.frombuffer(split["nodes"], NODE)
+            top.splits[split["node"]] = int(node["feature"]), int(node["threshold"])
+            children = zip(split["means"], split["weights"])
+            for child, (mean, weight) in enumerate(children, 2 * split["node"]):
+                if weight > work.rows_per_task:
+                    large.setdefault(split["tree"], set()).add(child)
+                else:
+                    top.small[child] = mean, weight
+    return examples.sparkSession.createDataFrame(pa.concat_tables(parts).combine_chunks(), _PARTS)
 
 
-def _split_large_nodes(packs: DataFrame, work: "_TaskWork") -> tuple[DataFrame, DataFrame]:
-    """One round: each node as a part of its own, and the packs of the children."""
-    slots = packs.mapInArrow(work.count, _SLOTS).groupBy(*_NODE_KEY, "slot")
-    histograms = slots.agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-    by_node = histograms.groupBy(*_NODE_KEY)
-    schema = f"{_PARTS}, child_lanes array<long>"
-    splits = materialize(by_node.applyInArrow(lambda slots: work.split(slots), schema))
-    # Packs halve with each round, so those of a lane are joined again before they are divided.
-    by_lane = packs.groupBy(*_NODE_KEY, "lane")
-    copies = packs.select(*_NODE_KEY, "lane").distinct().join(splits, _NODE_KEY)
-    together = by_lane.cogroup(materialize(copies).groupBy(*_NODE_KEY, "lane"))
-    return splits, materialize(together.applyInArrow(lambda a, b: work.divide(a, b), _PACKS))
+def _split_large_nodes(
+    examples: DataFrame, tops: dict[int, _Top], large: dict[int, set[int]], work: "_TaskWork"
+) -> pa.Table:
+    """One level: a row for each large node, from one pass over the examples."""
+    shared = examples.sparkSession.sparkContext.broadcast((tops, large))
+    counts = examples.mapInArrow(lambda batches: work.count(batches, *shared.value), _COUNTS)
+    splits = counts.groupBy("tree", "node").applyInArrow(lambda each: work.split(each), _SPLITS)
+    try:
+        return splits.toArrow()
+    finally:
+        shared.unpersist()
+
+
+def _grow_small_nodes(examples: DataFrame, tops: dict[int, _Top], work: "_TaskWork") -> DataFrame:
+    """The subtree of each small node as a part."""
+    spark = examples.sparkSession
+    shared = spark.sparkContext.broadcast(tops)
+    packs = examples.mapInArrow(lambda batches: work.deal(batches, shared.value), _PACKS)
+    teams = math.ceil(work.settings.n_estimators / work.team_size)
+    numbered = packs.withColumn("task", (packs["band"] * teams + packs["team"]).cast("int"))
+    by_task = numbered.repartitionById(task_count(spark), "task").groupBy("task")
+    return by_task.applyInArrow(lambda each: work.grow_band(each, shared.value), _PARTS)
 
 
 class _TaskWork:
     """The steps that run inside tasks."""
 
-    def __init__(self, settings: ForestSettings, inputs: int, rows_per_task: int):
-        self.settings, self.inputs, self.rows_per_task = settings, inputs, rows_per_task
-
-    def lanes(self, rows: float) -> int:
-        return math.ceil(rows / self.rows_per_task)
-
-    def draw(self, examples: pa.Table, lanes: int) -> Iterator[pa.RecordBatch]:
-        """Every tree's pack of one lane. A draw follows from the row's key and the tree alone."""
-        rows = np.zeros(len(examples), sample_type(self.inputs))
-        rows["label"], rows["bins"] = examples["label"].to_numpy(), to_matrix(examples[BINS])
-        keys, lane = examples["key"].to_numpy().view(np.uint64), examples["lane"][0].as_py()
-        for tree in range(self.settings.n_estimators):
-            chance = scramble(keys ^ tree_seed(self.settings, tree)) / 2.0**64
-            rows["weight"] = _AT_MOST.searchsorted(chance)
-            if len(sample := rows.compress(rows["weight"] > 0)):
-                yield pa.RecordBatch.from_pylist([_pack(tree, 1, lanes, lane, sample)])
-
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The histogram of each pack; a ``slot`` is an input and one of its bins."""
-        for batch in batches:
-            for pack in batch.to_pylist():
-                sample = np.frombuffer(pack["sample"], sample_type(self.inputs))
-                slots = (sample["bins"] + np.arange(self.inputs) * MAX_BINS).ravel()
-                weights = sample["weight"].astype(float).repeat(self.inputs)
-                weight = np.bincount(slots, weights)
-                total = np.bincount(slots, weights * sample["label"].repeat(self.inputs))
-                (used,) = weight.nonzero()
-                keys = {name: np.full(len(used), pack[name]) for name in _NODE_KEY}
-                sums = {"slot": used, "weight": weight[used], "total": total[used]}
-                yield pa.record_batch({**keys, **sums})
-
-    def split(self, histogram: pa.Table) -> pa.Table:
-        """A large node from its summed histogram. Any nonzero jump marks it as split."""
-        tree, number = _node_of(histogram)
-        slot, *sums = (histogram.sort_by("slot")[x].to_numpy() for x in ("slot", "weight", "total"))
-        ends = slot.searchsorted(np.arange(1, self.inputs + 1)[None] * MAX_BINS)
-        lots = combine(tree_seed(self.settings, tree), number)
-        best = best_splits(Histograms(slot % MAX_BINS, ends, *sums), self.settings, lots)
-        node, child_lanes = make_leaves(best.totals.sum(axis=0) / best.weights.sum(axis=0)), []
-        if best.worthwhile[0] and number.bit_length() <= self.settings.max_depth:
-            node["feature"], node["threshold"], node["jump"] = best.feature, best.threshold, 1
-            child_lanes = list(map(self.lanes, best.weights[:, 0]))
-        listed = pa.array([child_lanes], pa.list_(pa.int64()))
-        return _part(tree, number, node).append_column("child_lanes", listed)
+    def __init__(self, settings: ForestSettings, inputs: int, rows_per_task: int, team_size: int):
+        self.settings, self.inputs = settings, inputs
+        self.rows_per_task, self.team_size = rows_per_task, team_size
+        self._row_type = np.dtype([("key", "<u8"), ("label", "<i4"), ("bins", "u1", (inputs,))])
+
+    def count(
+        self, batches: Iterator[pa.RecordBatch], tops: dict[int, _Top], large: dict[int, set[int]]
+    ) -> Iterator[pa.RecordBatch]:
+        """The histogram of each large node over each block of rows."""
+        for rows in self._blocks(batches):
+            keys, labels, columns = _columns(rows)
+            for tree, numbers in large.items():
+                weights, drawn = self._draw(keys, tree)
+                for number, members in tops[tree].route(columns, drawn, numbers):
+                    counted = _histogram(columns, labels, weights, members).tobytes()
+                    yield pa.record_batch(
+                        {"tree": [tree], "node": [number], "histogram": [counted]}
+                    )
+
+    def split(self, counts: pa.Table) -> pa.Table:
+        """A large node from its histograms, with the weight and mean of any children."""
+        tree, number = counts["tree"][0].as_py(), counts["node"][0].as_py()
+        histogram = sum(np.frombuffer(each.as_py()) for each in counts["histogram"])
+        node, weights, means = self._node(histogram, tree, number)
+        part = {"tree": [tree], "node": [number], "nodes": [node.tobytes()]}
+        return pa.table({**part, "weights": [weights], "means": [means]})
 
-    def divide(self, packs: pa.Table, split: pa.Table) -> pa.Table:
-        """One lane of a large node as one pack for each child."""
-        (parent,), sample, children = split.to_pylist(), self._sample(packs), []
-        (node,) = np.frombuffer(parent["nodes"], NODE)
-        right = sample["bins"][:, node["feature"]] > node["threshold"]
-        for side, lanes in enumerate(parent["child_lanes"]):
-            if len(rows := sample.compress(right == side)):
-                number, lane = 2 * parent["node"] + side, parent["lane"] % lanes
-                children.append(_pack(parent["tree"], number, lanes, lane, rows))
-        return pa.Table.from_pylist(children, packs.schema)
+    def deal(
+        self, batches: Iterator[pa.RecordBatch], tops: dict[int, _Top]
+    ) -> Iterator[pa.RecordBatch]:
+        """For each team and band, the rows that any tree of the team needs there."""
+        teams = defaultdict(dict)
+        for tree, top in tops.items():
+            teams[tree // self.team_size][tree] = top.bands(self.rows_per_task)
+        for rows in self._blocks(batches):
+            keys, _, columns = _columns(rows)
+            for team, trees in teams.items():
+                needed = defaultdict(list)
+                for tree, bands in trees.items():
+                    _, drawn = self._draw(keys, tree)
+                    for number, members in tops[tree].route(columns, drawn, bands):
+                        needed[bands[number]].append(members.astype(np.int32))
+                for band, members in needed.items():
+                    chosen = np.zeros(len(rows), bool)
+                    chosen[np.concatenate(members)] = True
+                    pack = rows.compress(chosen).tobytes()
+                    yield pa.record_batch({"team": [team], "band": [band], "rows": [pack]})
+
+    def grow_band(self, packs: pa.Table, tops: dict[int, _Top]) -> pa.Table:
+        """The subtrees of one team in one band."""
+        team, band = packs["team"][0].as_py(), packs["band"][0].as_py()
+        rows = np.frombuffer(b"".join(packs["rows"].to_pylist()), self._row_type)
+        (keys, labels, columns), parts = _columns(rows), []
+        for tree in (tree for tree in tops if tree // self.team_size == team):
+            bands = tops[tree].bands(self.rows_per_task)
+            wanted = {number for number in bands if bands[number] == band}
+            weights, drawn = self._draw(keys, tree)
+            for number, members in tops[tree].route(columns, drawn, wanted):
+                nodes = self._subtree(columns, labels, weights, members, tree, number)
+                parts.append({"tree": tree, "node": number, "nodes": nodes.tobytes()})
+        return pa.Table.from_pylist(parts)
+
+    def _subtree(
+        self,
+        columns: np.ndarray,
+        labels: np.ndarray,
+        weights: np.ndarray,
+        members: np.ndarray,
+        tree: int,
+        top: int,
+    ) -> np.ndarray:
+        """Only the smaller child of a node is counted; the other has the rest of its histogram."""
+        parts, waiting = {}, [(top, members, _histogram(columns, labels, weights, members))]
+        while waiting:
+            number, members, histogram = waiting.pop()
+            if len(members) <= _ROWS_PER_SUBTREE:
+                sample = np.empty(len(members), sample_type(self.inputs))
+                sample["label"], sample["weight"] = labels.take(members), weights.take(members)
+                sample["bins"] = columns.take(members, axis=1).T
+                parts[number] = grow(sample, self.settings, tree, number)
+                continue
+            (node,) = parts[number] = self._node(histogram, tree, number)[0]
+            if node["jump"]:
+                right = columns[node["feature"]].take(members) > node["threshold"]
+                children = enumerate(map(members.compress, (~right, right)), 2 * number)
+                smaller, larger = sorted(children, key=lambda child: len(child[1]))
+                counted = _histogram(columns, labels, weights, smaller[1])
+                waiting += [(*larger, histogram - counted), (*smaller, counted)]
+        return _assemble(parts)
+
+    def _node(self, histogram: np.ndarray, tree: int, number: int) -> tuple[np.ndarray, ...]:
+        """A node, and the weights and means of its children. Any nonzero jump marks it as split."""
+        weights, totals = histogram.reshape(2, -1)
+        (slot,) = weights.nonzero()
+        ends = slot.searchsorted(np.arange(1, self.inputs + 1)[None] * MAX_BINS)
+        occupied = Histograms(slot % MAX_BINS, ends, weights[slot], totals[slot])
+        best = best_splits(occupied, self.settings, combine(tree_seed(self.settings, tree), number))
+        node = make_leaves(best.totals.sum(axis=0) / best.weights.sum(axis=0))
+        if not best.worthwhile[0] or number.bit_length() > self.settings.max_depth:
+            return node, np.empty(0), np.empty(0)
+        node["feature"], node["threshold"], node["jump"] = best.feature, best.threshold, 1
+        return node, best.weights[:, 0], best.totals[:, 0] / best.weights[:, 0]
 
-    def grow_subtree(self, packs: pa.Table) -> pa.Table:
-        tree, number = _node_of(packs)
-        return _part(tree, number, grow(self._sample(packs), self.settings, tree, number))
+    def _draw(self, keys: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """How often the tree draws each row, and the rows that it draws at all."""
+        chance = scramble(keys ^ tree_seed(self.settings, tree)) / 2.0**64
+        weights = np.zeros(len(keys), np.uint8)
+        for share in _AT_MOST[_AT_MOST < chance.max()]:
+            weights += chance > share
+        return weights, np.flatnonzero(weights > 0)
 
-    def _sample(self, packs: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(packs["sample"].to_pylist()), sample_type(self.inputs))
+    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for examples in map(pa.Table.from_batches, in_blocks(batches, _ROWS_PER_BLOCK)):
+            rows = np.empty(len(examples), self._row_type)
+            rows["key"] = examples["key"].to_numpy().view(np.uint64)
+            rows["label"], rows["bins"] = examples["label"].to_numpy(), to_matrix(examples[BINS])
+            yield rows
 
 
-def _node_of(rows: pa.Table) -> tuple[int, int]:
-    return rows["tree"][0].as_py(), rows["node"][0].as_py()
+def _columns(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys, the labels and each input's bins, all contiguous."""
+    return tuple(map(np.ascontiguousarray, (rows["key"], rows["label"], rows["bins"].T)))
 
 
-def _pack(tree: int, node: int, lanes: int, lane: int, sample: np.ndarray) -> dict:
-    return {"tree": tree, "node": node, "lanes": lanes, "lane": lane, "sample": sample.tobytes()}
+def _histogram(
+    columns: np.ndarray, labels: np.ndarray, weights: np.ndarray, members: np.ndarray
+) -> np.ndarray:
+    """The weight and the label total of the rows ``members``, by input and bin."""
+    weight = weights.take(members).astype(float)
+    total = weight * labels.take(members)
+    histogram = np.empty((2, len(columns), MAX_BINS))
+    for index, column in enumerate(columns):
+        bins = column.take(members).astype(np.intp)
+        histogram[0, index] = np.bincount(bins, weight, MAX_BINS)
+        histogram[1, index] = np.bincount(bins, total, MAX_BINS)
+    return histogram
 
 
-def _part(tree: int, node: int, nodes: np.ndarray) -> pa.Table:
-    return pa.table({"tree": [tree], "node": [node], "nodes": [nodes.tobytes()]})
+def _whole_tree(parts: pa.Table) -> pa.Table:
+    subtrees = (np.frombuffer(nodes, NODE) for nodes in parts["nodes"].to_pylist())
+    nodes = _assemble(dict(zip(parts["node"].to_pylist(), subtrees)))
+    return pa.table({"tree": parts["tree"][:1], "nodes": [nodes.tobytes()]})
 
 
-def _assemble(parts: pa.Table) -> pa.Table:
-    """A whole tree: the top nodes of its parts in the order of their numbers, then all the rest."""
-    parts = parts.sort_by("node")
-    numbers = parts["node"].to_numpy()
-    subtrees = list(map(partial(np.frombuffer, dtype=NODE), parts["nodes"].to_pylist()))
+def _assemble(parts: dict[int, np.ndarray]) -> np.ndarray:
+    """Parts as one tree: their top nodes in the order of their numbers, then all the rest."""
+    numbers = np.array(sorted(parts))
+    subtrees = [parts[number] for number in numbers]
     tops, below = join([nodes[:1] for nodes in subtrees]), [nodes[1:] for nodes in subtrees]
     sizes = np.array(list(map(len, below)))
     starts = len(tops) + sizes.cumsum() - sizes
     left = np.where(sizes > 0, starts, numbers.searchsorted(2 * numbers))
     tops["jump"] = np.where(tops["jump"] != 0, left - np.arange(len(tops)), 0)
-    return pa.table({"tree": parts["tree"][:1], "nodes": [join([tops, *below]).tobytes()]})
+    return join([tops, *below])
