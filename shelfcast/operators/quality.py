@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import day, number
+from shelfcast.functions.parsing import day, number, once
+from shelfcast.operators.sieve import sieve
 from shelfcast.sources.inputs import Sources
 
 
@@ -74,8 +75,23 @@ def repeated_keys(raw: Sources) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
 
 
+def _near_repeated_days(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Every row whose series has its day twice, and few others.
+
+    The days of a stretch of 32 are bits of one number, so a stretch is shuffled as one narrow row.
+    It holds a repeat exactly if it has more rows than bits.
+    """
+    dated = rows.withColumn("_day", once(F.unix_date(day(F.col("date")))))
+    keyed = dated.dropna(subset=["_day", *series]).withColumn("_stretch", F.shiftright("_day", 5))
+    stretch, days = [*series, "_stretch"], F.expr("bit_count(bit_or(shiftleft(1L, _day & 31)))")
+    crowded = keyed.groupBy(*stretch).agg((F.count("*") > days).alias("repeats")).where("repeats")
+    return sieve(keyed, crowded, stretch)[0].select(*rows.columns)
+
+
 def _repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Two aggregations that both combine before the shuffle, so no hot key lands in one task."""
+    if "date" in key:
+        rows = _near_repeated_days(rows, [name for name in key if name != "date"])
     versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     if "date" in key:
         versions = versions.withColumn("date", day(F.col("date")))
