@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.months import month_start
 from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.sieve import sieve
 from shelfcast.operators.skew import salted_anti_join
 from shelfcast.schemas import SERIES, SERIES_MONTH
+from shelfcast.sources.scratch import materialize
 
 _DAY_KEY = ["date", *SERIES]
-# Revised store months are broadcast as hashes below this number, which bounds their size.
-_STORE_MONTH_HASHES = 1 << 22
 
 
 def _latest(revisions: DataFrame) -> DataFrame:
@@ -33,24 +33,19 @@ def with_revision_stamps(sales: DataFrame) -> DataFrame:
     )
 
 
-def merge_revisions(sales: DataFrame, winners: DataFrame) -> DataFrame:
-    """Let each winner replace all rows of its key.
+def merge_revisions(sales: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let each winner replace all rows of its key. Returns the rows left in place, and the rest.
 
     Revised rows keep their stamp and compete with the new winners, so batches of revisions may
-    come in any order and any number of times. Rows of a store and month without a winner pass by
-    the join and are never shuffled for it.
+    come in any order and any number of times. Nearly all rows without a winner pass by the join
+    and are never shuffled.
     """
     stamped = with_revision_stamps(sales)
-    store_month = F.pmod(F.xxhash64("store_nbr", month_start("date")), F.lit(_STORE_MONTH_HASHES))
-    touched = F.broadcast(winners.select(store_month.alias("_touched")).distinct())
-    unrevised = stamped.where(F.col("revision_id").isNull())
-    near, far = (
-        unrevised.join(touched, store_month == F.col("_touched"), how) for how in ("semi", "anti")
-    )
-    original = far.unionByName(salted_anti_join(near, winners, _DAY_KEY))
+    near, far = sieve(stamped.where(F.col("revision_id").isNull()), winners, _DAY_KEY)
+    original = salted_anti_join(materialize(near), winners, _DAY_KEY)
     revised = stamped.where(F.col("revision_id").isNotNull())
     current = _latest(revised.unionByName(winners, allowMissingColumns=True))
-    return original.unionByName(current).select(*stamped.columns)
+    return far, original.unionByName(current).select(*stamped.columns)
 
 
 def revised_months(winners: DataFrame) -> DataFrame:

@@ -98,6 +98,6 @@ def _merge(workspace: Workspace, winners: DataFrame) -> set[str]:
     tables = workspace.tables
     touched = tables.partitions_of(CLEAN_SALES, winners)
     if touched:
-        merged = merge_revisions(tables.read(CLEAN_SALES, touched), winners)
-        tables.replace_partitions(CLEAN_SALES, merged)
+        in_place, merged = merge_revisions(tables.read(CLEAN_SALES, touched), winners)
+        tables.replace_partitions(CLEAN_SALES, merged, in_place)
     return touched

@@ -175,9 +175,15 @@ class TableStore:
         after = before._replace(folders=folders, properties=properties, appends=before.appends + 1)
         self._commit(name, after)
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in and keep the files of all others."""
-        folders = self._write(name, rows, self._current(name))
+    def replace_partitions(
+        self, name: str, rows: DataFrame, in_place: DataFrame | None = None
+    ) -> None:
+        """Replace the partitions that the rows fall in and keep the files of all others.
+
+        ``in_place`` are further rows that come straight from the table's files. They already lie
+        by partition, so they are written without a shuffle.
+        """
+        folders = self._write(name, rows, self._current(name), in_place)
         rewritten = set(map(_partition_of, folders))
         with self._commit_lock:
             before = self._current(name)
@@ -232,15 +238,19 @@ class TableStore:
         paths = [f"{self.root}/{name}/{folder}" for folder in folders]
         return reader.load(paths, layout.file_format, **_FORMAT_OPTIONS[layout.file_format])
 
-    def _write(self, name: str, rows: DataFrame, layout: _Version) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, layout: _Version, in_place: DataFrame | None = None
+    ) -> list[str]:
         folder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         writer = rows.write
         if layout.partitioning:
             expression, gather = layout.partitioning
             labelled = rows.withColumn(_PART, F.expr(expression))
             # Rebalancing merges small partitions into few files and splits a hot one over tasks.
-            writer = (labelled.hint("rebalance", _PART) if gather else labelled).write
-            writer = writer.partitionBy(_PART)
+            placed = labelled.hint("rebalance", _PART) if gather else labelled
+            if in_place is not None:
+                placed = placed.unionByName(in_place.withColumn(_PART, F.expr(expression)))
+            writer = placed.write.partitionBy(_PART)
         writer = writer.format(layout.file_format).options(**_FORMAT_OPTIONS[layout.file_format])
         writer.save(f"{self.root}/{name}/{folder}")
         return self._partition_folders(name, folder) if layout.partitioning else [folder]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.forecasting import sarima_forecast
 from shelfcast.operators import cleaning
 from shelfcast.operators.monthly import monthly_sales
+from shelfcast.operators.revisions import merge_revisions, winning_revisions
 from shelfcast.operators.skew import salted_anti_join
 from shelfcast.plans import cleaning_stage, feature_stage, revision_stage
 from shelfcast.queries import baselines, updates
@@ -74,6 +75,18 @@ def test_revising_one_store_in_every_month_leaves_other_buckets_alone(spark, wor
     assert tuples(untouched, "store_nbr") == [(500,)] * 3 + [(900,)] * 3
 
 
+def test_unrevised_days_of_a_revised_month_stay_in_place(spark):
+    days = [f"2020-01-{day:02}" for day in range(1, 31)]
+    sold = [(1, day, store, "A", "1", "") for store in range(20) for day in days]
+    revised = [(store, days[0], store, "A", "5", "", datetime(2024, 1, 1)) for store in range(20)]
+    in_place, merged = merge_revisions(
+        cleaning.clean_sales(table(spark, "daily_sales", sold)),
+        winning_revisions(table(spark, "sales_revisions", revised)),
+    )
+    assert tuples(in_place, "sales") == [(1,)] * 580
+    assert tuples(merged, "store_nbr", "sales") == [(store, 5) for store in range(20)]
+
+
 def test_refreshed_forecasts_equal_a_full_refit_and_remember_the_first(spark, odd_dir):
     def by_key(forecasts):
         return {row[:3]: row[3] for row in tuples(forecasts, *SERIES_MONTH, "forecast")}
