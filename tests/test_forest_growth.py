@@ -1,13 +1,10 @@
 """What growing a forest over several tasks stores, and that it grows the same trees."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
 import pytest
 
 from shelfcast.models.trees.settings import ForestSettings
 from shelfcast.models.trees.training import TreeTrainer
-from shelfcast.sources.scratch import checkpoint_root, materialize
+from shelfcast.sources.scratch import materialize
 from tests.support import column
 
 
@@ -17,14 +14,14 @@ def rows(spark):
     return materialize(inputs.selectExpr("*", "double(a * b + pmod(hash(id), 50)) AS sales"))
 
 
-def test_more_trees_store_no_more_rows(spark, rows):
+def test_more_trees_store_no_more_rows(rows, tmp_path, monkeypatch):
     trainer = TreeTrainer(rows, ["a", "b"], keys=["id"], rows_per_task=9000)
-    root = Path(urlparse(checkpoint_root(spark)).path)
+    monkeypatch.setattr("shelfcast.sources.scratch.checkpoint_root", lambda _: str(tmp_path))
 
     def stored_bytes(trees):
-        before = set(root.rglob("*.parquet"))
+        before = set(tmp_path.rglob("*.parquet"))
         assert trainer.fit(ForestSettings(trees, max_depth=3)).trees.count() == trees
-        return sum(file.stat().st_size for file in set(root.rglob("*.parquet")) - before)
+        return sum(file.stat().st_size for file in set(tmp_path.rglob("*.parquet")) - before)
 
     assert 0 < stored_bytes(40) < 1.5 * stored_bytes(2)
 
