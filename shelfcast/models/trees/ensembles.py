@@ -1,16 +1,18 @@
 """Fitted tree ensembles: scoring, explaining, saving and loading."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.batches import in_blocks, to_lists, to_matrix
 from shelfcast.models.trees.binning import BINS, Edges, with_bins
-from shelfcast.models.trees.nodes import COMPACT_NODES, NODE, sum_of_trees
+from shelfcast.models.trees.nodes import COMPACT_NODES, NODE, TICK, leaf_ticks, sum_of_trees
 from shelfcast.models.trees.shapley import MAX_INPUTS, shapley_values
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import TableStore
@@ -117,27 +119,35 @@ class Forest:
 
     KIND = "forest"
 
-    def __init__(self, encoding: Encoding, trees: DataFrame):
-        self.encoding, self.trees = encoding, trees
+    def __init__(self, encoding: Encoding, trees: DataFrame, stored: bool = False):
+        self.encoding, self.trees, self._stored = encoding, trees, stored
 
     def transform(
         self, rows: DataFrame, output: str = "prediction", rows_per_lane: int = 500_000
     ) -> DataFrame:
         """Add the prediction as column ``output``.
 
-        Each task holds one lane of the rows, and the trees pass by it in order.
+        Each task pairs one lane of the rows with a share of the trees, which it reads from their
+        files. Only rows and their sums are shuffled.
         """
         # The serial numbers are stored before use, so a retried task sees the same ones.
         binned = with_bins(rows, self.encoding.edges)
-        serial = F.monotonically_increasing_id().alias(_LANE)
+        serial = F.monotonically_increasing_id().alias("serial")
         numbered = materialize(binned.select(F.struct(*rows.columns).alias("row"), BINS, serial))
         lanes = numbered.count() // rows_per_lane + 1
-        placed = numbered.withColumn(_LANE, F.pmod(F.xxhash64(_LANE), F.lit(lanes)).cast("int"))
-        copies = self.trees.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        together = placed.unionByName(copies, allowMissingColumns=True)
-        in_order = together.repartitionById(lanes, _LANE).sortWithinPartitions("tree")
-        schema = in_order.select("row", F.lit(0.0).alias("sum")).schema
-        summed = in_order.mapInArrow(_score_lane, schema)
+
+        def by_lane(column: str) -> GroupedData:
+            lane = F.pmod(F.xxhash64("serial"), F.lit(lanes)).alias(_LANE)
+            return numbered.select(lane, "serial", column).groupBy(_LANE)
+
+        packed = by_lane(BINS).applyInArrow(_pack_lane, f"{_LANE} long, rows long, bins binary")
+        spread = packed.repartitionById(lanes, F.col(_LANE).cast("int"))
+        shares = math.ceil(2 * rows.sparkSession.sparkContext.defaultParallelism / lanes)
+        trees = (self.trees if self._stored else materialize(self.trees)).select("nodes")
+        pairs = trees.coalesce(shares).crossJoin(spread.hint("shuffle_replicate_nl"))
+        sums = pairs.mapInArrow(_score_lanes, f"{_LANE} long, ticks binary").groupBy(_LANE)
+        schema = numbered.select("row", F.lit(0.0).alias("sum")).schema
+        summed = by_lane("row").cogroup(sums).applyInArrow(_with_sums, schema)
         return summed.select("row.*", self.encoding.prediction(F.col("sum")).alias(output))
 
     def save(self, store: TableStore, name: str) -> None:
@@ -146,17 +156,25 @@ class Forest:
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "Forest":
-        return cls(Encoding(**store.properties(name)["encoding"]), store.read(name))
-
-
-def _score_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows, which have no ``tree`` and so come first, with the sum of their leaves."""
-    held, bins, total = [], None, 0.0
-    for batch in batches:
-        held.append(batch.filter(batch["tree"].is_null()).select(["row", BINS]))
-        for nodes in batch["nodes"].drop_null():
-            bins = to_matrix(pa.Table.from_batches(held)[BINS]) if bins is None else bins
-            total += sum_of_trees(np.frombuffer(nodes.as_py(), NODE), [0], bins)
-    if held:
-        rows = pa.Table.from_batches(held)["row"]
-        yield from pa.table({"row": rows, "sum": total + np.zeros(len(rows))}).to_batches()
+        return cls(Encoding(**store.properties(name)["encoding"]), store.read(name), stored=True)
+
+
+def _pack_lane(rows: pa.Table) -> pa.Table:
+    bins = to_matrix(rows.sort_by("serial")[BINS]).astype(np.uint8)
+    return pa.table({_LANE: rows[_LANE][:1], "rows": [len(bins)], "bins": [bins.tobytes()]})
+
+
+def _score_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each lane, the sum of its rows' leaves in the trees that it is paired with."""
+    sums = defaultdict(int)
+    for pair in (pair for batch in batches for pair in batch.to_pylist()):
+        bins = np.frombuffer(pair["bins"], np.uint8).reshape(pair["rows"], -1)
+        sums[pair[_LANE]] += leaf_ticks(np.frombuffer(pair["nodes"], NODE), bins)
+    for lane, ticks in sums.items():
+        yield pa.record_batch({_LANE: [lane], "ticks": [ticks.tobytes()]})
+
+
+def _with_sums(rows: pa.Table, sums: pa.Table) -> pa.Table:
+    parts = (np.frombuffer(ticks.as_py(), np.int64) for ticks in sums["ticks"])
+    ticks = sum(parts, np.zeros(len(rows), np.int64))
+    return pa.table({"row": rows.sort_by("serial")["row"], "sum": ticks * TICK})
