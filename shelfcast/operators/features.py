@@ -84,11 +84,14 @@ def monthly_features(
     if openings is None:
         openings = opening_prices(rollups)
     # Stores are joined to one row per series. Monthly rows thus stay narrow until their last
-    # shuffle, which the join by series and the window share.
-    series = openings.select("series", "series.store_nbr", "opening_price")
+    # shuffle, which the join by series and the window share. Both sort by the series' hash first,
+    # since Spark compares numbers much faster than structs.
+    hashed, key = F.xxhash64("series").alias("_hash"), ["_hash", "series"]
+    series = openings.select(hashed, "series", "series.store_nbr", "opening_price")
     described = with_stores(series, one_row_per_store(stores)).drop("store_nbr")
-    rows = with_month_context(rollups).select("*", series_key()).join(described, "series")
-    by_month = Window.partitionBy("series").orderBy(F.asc_nulls_last("month"))
+    rows = with_month_context(rollups).select("*", series_key())
+    rows = rows.select("*", hashed).join(described, key)
+    by_month = Window.partitionBy(*key).orderBy(F.asc_nulls_last("month"))
     oil_price = F.coalesce(last_known("oil_price", by_month), "opening_price")
     rows = rows.withColumns({"oil_price": oil_price, **_history_columns(by_month)})
     return with_calendar(rows).fillna(0, ["holiday_count", "transactions"]).select(*FEATURE_COLUMNS)

@@ -7,6 +7,7 @@ changed. Running the job again, or after a stop, therefore reaches the same tabl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.matching import unmatched
 from shelfcast.models.forecasting import sarima_forecast
 from shelfcast.operators.features import monthly_features, opening_prices, series_key
 from shelfcast.operators.monthly import monthly_sales
@@ -45,7 +46,8 @@ def refresh_features(workspace: Workspace, revisions: DataFrame) -> DataFrame:
     """Merge raw revisions, update the monthly tables, and return the features with ``revised``."""
     tables, winners = workspace.tables, materialize(winning_revisions(revisions))
     merged_months = tables.read(CLEAN_SALES, _merge(workspace, winners))
-    totals = monthly_sales(merged_months).join(revised_months(winners), list(SERIES_MONTH), "semi")
+    # Spark would move a semi join below the sum, where it may shuffle every daily row.
+    totals = monthly_sales(merged_months).join(revised_months(winners), list(SERIES_MONTH))
     tables.upsert(MONTHLY_SALES, totals, SERIES_MONTH, BY_YEAR)
 
     # Revisions add months but never remove one. A series' features can thus change only if it was
@@ -59,9 +61,7 @@ def refresh_features(workspace: Workspace, revisions: DataFrame) -> DataFrame:
         .distinct()
     )
     rebuilt = monthly_features(rollups, tables.read(CLEAN_STORES), affected)
-    stored = read_features(workspace).select(series_key(), F.struct("*").alias("stored"))
-    outdated = stored.join(affected, "series", "semi")
-    changed = rebuilt.join(outdated, F.struct(*rebuilt.columns) == F.col("stored"), "anti")
+    changed = unmatched(rebuilt, read_features(workspace), rebuilt.columns)
     tables.upsert(FEATURES, changed, SERIES_MONTH, BY_YEAR)
     return with_revised_flag(read_features(workspace), winners)
 

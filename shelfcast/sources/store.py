@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.matching import unmatched
 from shelfcast.session import cached
 from shelfcast.sources.csv_files import CSV_OPTIONS
 from shelfcast.sources.filesystem import FileSystem
@@ -205,9 +206,7 @@ class TableStore:
         with cached(changes):
             touched = self.partitions_of(name, changes)
             if touched:
-                changed_keys = changes.select(F.struct(*keys).alias("_key"))
-                same_key = F.struct(*keys) == F.col("_key")
-                kept = self.read(name, touched).join(changed_keys, same_key, "anti")
+                kept = unmatched(self.read(name, touched), changes, keys)
                 self.replace_partitions(name, kept.unionByName(changes))
 
     def unused_folders(self, name: str) -> list[str]:
