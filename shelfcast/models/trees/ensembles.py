@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.batches import in_blocks, to_lists, to_matrix
 from shelfcast.models.trees.binning import BINS, Edges, with_bins
 from shelfcast.models.trees.nodes import COMPACT_NODES, NODE, TICK, leaf_ticks, sum_of_trees
+from shelfcast.models.trees.packing import pack, unpack
 from shelfcast.models.trees.shapley import MAX_INPUTS, shapley_values
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import TableStore
@@ -114,19 +115,24 @@ class CompactEnsemble:
 class Forest:
     """Deep trees, whose size grows with the training rows and which therefore stay a table.
 
-    ``trees`` has ``tree`` and ``nodes``. It may be a lazy plan; save and load the model to use it
-    more than once.
+    That table has ``tree`` and its ``packed`` nodes. It may be a lazy plan; save and load the model
+    to use it more than once.
     """
 
     KIND = "forest"
 
-    def __init__(self, encoding: Encoding, trees: Callable[[], DataFrame], stored: bool = False):
-        self.encoding, self._trees, self._stored = encoding, trees, stored
+    def __init__(self, encoding: Encoding, packed: Callable[[], DataFrame], stored: bool = False):
+        self.encoding, self._packed, self._stored = encoding, packed, stored
 
     @cached_property
-    def trees(self) -> DataFrame:
+    def packed(self) -> DataFrame:
         """Made on first use, since a forest that is only measured needs no such table."""
-        return self._trees()
+        return self._packed()
+
+    @property
+    def trees(self) -> DataFrame:
+        """``tree`` and its plain ``nodes``, for looking into the model."""
+        return _recode(self.packed, "packed", "nodes", lambda packed: unpack(packed).tobytes())
 
     def transform(
         self, rows: DataFrame, output: str = "prediction", rows_per_lane: int = 500_000
@@ -149,7 +155,7 @@ class Forest:
         packed = by_lane(BINS).applyInArrow(_pack_lane, f"{_LANE} long, rows long, bins binary")
         spread = packed.repartitionById(lanes, F.col(_LANE).cast("int"))
         shares = math.ceil(2 * rows.sparkSession.sparkContext.defaultParallelism / lanes)
-        trees = (self.trees if self._stored else materialize(self.trees)).select("nodes")
+        trees = (self.packed if self._stored else materialize(self.packed)).select("packed")
         pairs = trees.coalesce(shares).crossJoin(spread.hint("shuffle_replicate_nl"))
         sums = pairs.mapInArrow(_score_lanes, f"{_LANE} long, ticks binary").groupBy(_LANE)
         schema = numbered.select("row", F.lit(0.0).alias("sum")).schema
@@ -158,14 +164,27 @@ class Forest:
 
     def save(self, store: TableStore, name: str) -> None:
         properties = {"kind": self.KIND, "encoding": asdict(self.encoding)}
-        store.replace(name, self.trees, properties=properties)
+        store.replace(name, self.packed, properties=properties)
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "Forest":
+        """Also reads a forest that was saved with plain nodes."""
         trees = store.read(name)
+        if "nodes" in trees.columns:
+            trees = _recode(trees, "nodes", "packed", lambda tree: pack(np.frombuffer(tree, NODE)))
         return cls(Encoding(**store.properties(name)["encoding"]), lambda: trees, stored=True)
 
 
+def _recode(trees: DataFrame, old: str, new: str, convert: Callable[[bytes], bytes]) -> DataFrame:
+    """Turn column ``old`` into ``new``, one tree at a time, since each may be large."""
+
+    def each_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield pa.record_batch({"tree": [row["tree"]], new: [convert(row[old])]})
+
+    return trees.mapInArrow(each_tree, f"tree long, {new} binary")
+
+
 def _pack_lane(rows: pa.Table) -> pa.Table:
     bins = to_matrix(rows.sort_by("serial")[BINS]).astype(np.uint8)
     return pa.table({_LANE: rows[_LANE][:1], "rows": [len(bins)], "bins": [bins.tobytes()]})
@@ -176,7 +195,7 @@ def _score_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(int)
     for pair in (pair for batch in batches for pair in batch.to_pylist()):
         bins = np.frombuffer(pair["bins"], np.uint8).reshape(pair["rows"], -1)
-        sums[pair[_LANE]] += leaf_ticks(np.frombuffer(pair["nodes"], NODE), bins)
+        sums[pair[_LANE]] += leaf_ticks(unpack(pair["packed"]), bins)
     for lane, ticks in sums.items():
         yield pa.record_batch({_LANE: [lane], "ticks": [ticks.tobytes()]})
 

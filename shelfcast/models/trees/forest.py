@@ -26,7 +26,8 @@ from shelfcast.functions.hashing import combine, scramble
 from shelfcast.models.batches import in_blocks, to_matrix
 from shelfcast.models.trees.binning import BINS, MAX_BINS
 from shelfcast.models.trees.growing import Histograms, best_splits, grow, sample_type, tree_seed
-from shelfcast.models.trees.nodes import NODE, join, leaf_ticks, make_leaves
+from shelfcast.models.trees.nodes import join, leaf_ticks, make_leaves
+from shelfcast.models.trees.packing import pack, unpack
 from shelfcast.models.trees.settings import ForestSettings
 from shelfcast.session import task_count
 from shelfcast.sources.scratch import materialize
@@ -43,7 +44,7 @@ _ROWS_PER_SUBTREE = 4096
 
 _PACKS = "team long, band long, scored boolean, rows binary"
 _TICKS = "key long, ticks long"
-_PARTS = "tree long, node long, nodes binary"
+_PARTS = "tree long, node long, packed binary"
 _COUNTS = "tree long, node long, histogram binary"
 _SPLITS = f"{_PARTS}, weights array<double>, means array<double>"
 # How often a bootstrap of many rows draws each one: the Poisson distribution with mean 1.
@@ -94,7 +95,7 @@ def grow_forest(
     settings: ForestSettings,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """``tree`` and ``nodes`` for each tree that drew any of the examples."""
+    """``tree`` and its ``packed`` nodes for each tree that drew any of the examples."""
     parts = []
     for rows, tops, work, large in _turns(examples, row_count, inputs, settings, rows_per_task):
         small = _grow_small_nodes(rows, tops, work)
@@ -102,7 +103,7 @@ def grow_forest(
             return small.drop("node")
         parts += [examples.sparkSession.createDataFrame(large, _PARTS), small]
     by_tree = reduce(DataFrame.union, parts).groupBy("tree")
-    return by_tree.applyInArrow(_whole_tree, "tree long, nodes binary")
+    return by_tree.applyInArrow(_whole_tree, "tree long, packed binary")
 
 
 def grow_and_score(
@@ -151,9 +152,9 @@ def _grow_tops(examples: DataFrame, tops: dict[int, _Top], work: "_TaskWork") ->
     large, parts = {tree: {1} for tree in tops}, []
     while large:
         level, large = _split_large_nodes(examples, tops, large, work), {}
-        parts.append(level.select(["tree", "node", "nodes"]))
+        parts.append(level.select(["tree", "node", "packed"]))
         for split in level.to_pylist():
-            top, (node,) = tops[split["tree"]], np.frombuffer(split["nodes"], NODE)
+            top, (node,) = tops[split["tree"]], unpack(split["packed"])
             top.splits[split["node"]] = int(node["feature"]), int(node["threshold"])
             if not node["jump"]:
                 top.leaves[split["node"]] = float(node["value"])
@@ -224,7 +225,7 @@ class _TaskWork:
         tree, number = counts["tree"][0].as_py(), counts["node"][0].as_py()
         histogram = sum(np.frombuffer(each.as_py()) for each in counts["histogram"])
         node, weights, means = self._node(histogram, tree, number)
-        part = {"tree": [tree], "node": [number], "nodes": [node.tobytes()]}
+        part = {"tree": [tree], "node": [number], "packed": [pack(node)]}
         return pa.table({**part, "weights": [weights], "means": [means]})
 
     def deal(
@@ -256,7 +257,7 @@ class _TaskWork:
         """The subtrees of one team in one band."""
         return pa.Table.from_pylist(
             [
-                {"tree": tree, "node": number, "nodes": nodes.tobytes()}
+                {"tree": tree, "node": number, "packed": pack(nodes)}
                 for tree, parts in self._band_parts(packs, tops)
                 for number, nodes in parts.items()
             ]
@@ -368,9 +369,9 @@ def _histogram(
 
 
 def _whole_tree(parts: pa.Table) -> pa.Table:
-    subtrees = (np.frombuffer(nodes, NODE) for nodes in parts["nodes"].to_pylist())
+    subtrees = map(unpack, parts["packed"].to_pylist())
     nodes = _assemble(dict(zip(parts["node"].to_pylist(), subtrees)))
-    return pa.table({"tree": parts["tree"][:1], "nodes": [nodes.tobytes()]})
+    return pa.table({"tree": parts["tree"][:1], "packed": [pack(nodes)]})
 
 
 def _assemble(parts: dict[int, np.ndarray]) -> np.ndarray:
