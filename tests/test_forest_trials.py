@@ -32,6 +32,17 @@ def test_deeper_trees_make_a_trial_shuffle_no_more(spark, rows):
     assert 0 < shuffled(20) < 1.1 * shuffled(1)
 
 
+def test_more_trees_make_a_trial_shuffle_its_rows_no_more_often(spark, rows):
+    trainer = TreeTrainer(rows, ["a", "b"], keys=["id"])
+
+    def shuffled(trees):
+        before = shuffled_bytes(spark)
+        trainer.rmse(ForestSettings(trees, 2), rows.where("id < 10"))
+        return shuffled_bytes(spark) - before
+
+    assert 0 < shuffled(12) < 1.5 * shuffled(2)
+
+
 @pytest.mark.parametrize("held_out", ["id >= 7000", "id = 8998"])
 def test_a_trial_over_many_tasks_measures_the_fitted_forest(rows, held_out, monkeypatch):
     monkeypatch.setattr("shelfcast.models.trees.forest._LARGE_NODES_AT_ONCE", 12)
