@@ -54,3 +54,31 @@ def test_a_forest_saved_with_plain_nodes_still_loads(trainer, rows, workspace):
         for model in (forest, load_model(workspace.models, "plain"))
     )
     assert found == expected
+
+
+def test_a_large_forest_is_saved_in_turns_and_leaves_no_copy_of_its_rows(
+    trainer, rows, workspace, tmp_path, monkeypatch
+):
+    settings, scratch = ForestSettings(n_estimators=60, max_depth=3), tmp_path / "scratch"
+    spread = TreeTrainer(rows, ["a", "b"], keys=["id"], rows_per_task=5000)
+    monkeypatch.setattr("shelfcast.sources.scratch.checkpoint_root", lambda _: str(scratch))
+    forest = keep(workspace, "forest", spread.fit(settings))
+    assert len(workspace.models.locations("forest")) == 2
+    assert workspace.models.version("forest") == 1 and not list(scratch.iterdir())
+    expected, found = (
+        column(model.transform(rows), "prediction", "id")
+        for model in (trainer.fit(settings), forest)
+    )
+    assert found == expected
+
+
+def test_a_stop_between_turns_leaves_the_earlier_table(spark, workspace):
+    def turns():
+        yield spark.range(5, 9)
+        raise RuntimeError("stopped")
+
+    workspace.models.replace_in_turns("model", [spark.range(1), spark.range(1, 2)], {"run": 1})
+    with pytest.raises(RuntimeError, match="stopped"):
+        workspace.models.replace_in_turns("model", turns(), {"run": 2})
+    assert column(workspace.models.read("model"), "id", "id") == [0, 1]
+    assert workspace.models.properties("model") == {"run": 1}
